@@ -1,0 +1,24 @@
+"""Which batches a site still has to load, and telling what became of them."""
+
+import logging
+from collections.abc import Iterable
+
+from siltgate.batches import Batch, Status
+from siltgate.site import Site
+
+log = logging.getLogger(__name__)
+
+
+def waiting_batches(site: Site, batches: Iterable[Batch]) -> list[Batch]:
+    """The batches that were not loaded, except those that a loaded full batch has outdated."""
+    loaded = site.bronze.loads()
+    last_full = max((batch for batch in loaded if batch.is_full), default=Batch("", ""))
+    return [batch for batch in batches if batch not in loaded and batch > last_full]
+
+
+def log_outcomes(outcomes: dict[Batch, Status]) -> dict[Batch, Status]:
+    """Log each outcome, as a warning if the batch is not in the table, and pass them on."""
+    for batch, status in outcomes.items():
+        fine = status in (Status.LOADED, Status.ALREADY_LOADED)
+        log.log(logging.INFO if fine else logging.WARNING, "Batch %s: %s", batch, status)
+    return outcomes
