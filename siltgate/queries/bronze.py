@@ -100,5 +100,7 @@ def full_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def full_load_loss_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who the newest full batch would drop, and whether only because their row is quarantined."""
     rows = landing_area(spark, data_dir, FULL)
-    newest = rows.where(is_among(list_batches(rows)[-1:]))
-    return compare.overwrite_losses(read_table(spark, data_dir, "bronze_base"), newest, RULES, KEYS)
+    newest = list_batches(rows)[-1:]
+    stored = read_table(spark, data_dir, "bronze_base")
+    losses = compare.overwrite_losses(stored, rows.where(is_among(newest)), RULES, KEYS)
+    return losses if newest else losses.limit(0)
