@@ -4,18 +4,26 @@ from siltgate.batches import Batch, BatchCounts
 
 
 class SiltgateError(Exception):
-    """A job refused to go on. Whatever it stored before that is consistent."""
+    """A job could not go on. Whatever it stored before that is consistent."""
 
 
-class NoBatchError(SiltgateError):
+class ConcurrentWriteError(SiltgateError):
+    """Another job committed to the table first."""
+
+
+class Refusal(SiltgateError):
+    """A job declined its input. Running it again gives the same answer until the input changes."""
+
+
+class NoBatchError(Refusal):
     """There is no batch folder to read."""
 
 
-class NoTableError(SiltgateError):
+class NoTableError(Refusal):
     """A table that the job needs was never created."""
 
 
-class GateError(SiltgateError):
+class GateError(Refusal):
     """Too many rows of a batch are invalid. Its errors are quarantined and nothing is loaded."""
 
     def __init__(self, batch: Batch, counts: BatchCounts, threshold: float):
@@ -27,7 +35,7 @@ class GateError(SiltgateError):
         self.counts = counts
 
 
-class RepeatedKeysError(SiltgateError):
+class RepeatedKeysError(Refusal):
     """A batch holds a key twice, so a merge cannot tell which row is meant."""
 
     def __init__(self, batch: Batch):
@@ -35,13 +43,9 @@ class RepeatedKeysError(SiltgateError):
         self.batch = batch
 
 
-class LayoutError(SiltgateError):
+class LayoutError(Refusal):
     """A batch lacks columns of the table into which it is to be merged."""
 
 
-class StaleCheckpointError(SiltgateError):
+class StaleCheckpointError(Refusal):
     """Stored progress belongs to another source or another stream than the one being run."""
-
-
-class ConcurrentWriteError(SiltgateError):
-    """Another job committed to the table first."""

@@ -6,6 +6,8 @@ from datetime import UTC, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+BATCH_NAME_LENGTH = 14
+
 # Fourteen digits that give a real date and time. Matching costs far less per row than parsing.
 _REAL_TIME = r"""(?x: (?!0000)
     (?: [0-9]{4} (?: (?:0[1-9]|1[0-2]) (?:0[1-9]|1[0-9]|2[0-8])
@@ -14,6 +16,8 @@ _REAL_TIME = r"""(?x: (?!0000)
       | (?: [0-9]{2} (?:0[48]|[2468][048]|[13579][26]) | (?:[02468][048]|[13579][26]) 00 ) 0229 )
     (?:[01][0-9]|2[0-3]) [0-5][0-9] [0-5][0-9] )"""
 
+_FIRST_DAY = "0001-01-01"
+
 
 def is_batch_name(name: str) -> bool:
     """Whether a folder name is a batch time."""
@@ -59,6 +63,16 @@ def seconds_between(start: Column, end: Column) -> Column:
     return (end - start).cast("bigint")
 
 
+def second_number(time: Column) -> Column:
+    """The number of the second in which a time falls; far cheaper to group by than its text."""
+    return seconds_between(moment(_FIRST_DAY), time)
+
+
+def start_of_second(number: Column) -> Column:
+    """The time at which the second with that ``second_number`` begins."""
+    return moment(_FIRST_DAY) + number.cast("interval second")
+
+
 def epoch_micros(time: Column) -> Column:
     """Microseconds since 1970."""
     return ((time - moment("1970-01-01")).cast("decimal(18,6)") * 1_000_000).cast("bigint")

@@ -1,12 +1,14 @@
 """Measuring batches against the current state: drift of a distribution, and learned ranges."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siltgate.batches import BATCH
 from siltgate.functions.checks import in_range, length_in_range
+from siltgate.operators.landing import per_batch
 from siltgate.operators.ordering import running_total
 from siltgate.operators.rules import Rule
 
@@ -29,12 +31,11 @@ def drift(rows: DataFrame, baseline: DataFrame, band: Column, bands: int) -> Dat
         for number in range(bands)
     )
     distance = sum(gaps, F.lit(0.0)) / 2
-    return (
-        rows.withColumn("_band", band)
-        .groupBy(*BATCH)
-        .agg(F.count("*").alias("row_count"), distance.alias("distance"))
-        .withColumn("distance", F.when(F.col("distance") > 1, 1.0).otherwise(F.col("distance")))
-    )
+    # Sums of shares may overshoot 1 in the last digit.
+    capped = F.when(F.col("distance") > 1, 1.0).otherwise(F.col("distance"))
+    return per_batch(
+        rows.withColumn("_band", band), F.count("*").alias("row_count"), distance.alias("distance")
+    ).withColumn("distance", capped)
 
 
 def learn_ranges(baseline: DataFrame, rules: Sequence[Rule], one_in: int = 200) -> list[Rule]:
@@ -60,14 +61,14 @@ def learn_ranges(baseline: DataFrame, rules: Sequence[Rule], one_in: int = 200)
         .agg(value_at(F.col("_before") + F.col("_k")), value_at(F.col("_last") - F.col("_k") + 1))
     )
     learned = {name: {"low": low, "high": high} for name, low, high in bounds.collect()}
-    return [Rule(rule.name, rule.column, rule.check, learned.get(rule.name, {})) for rule in rules]
+    return [replace(rule, arguments=learned.get(rule.name, {})) for rule in rules]
 
 
 def range_outliers(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Per batch and range rule: its bounds, the rows it checks, and those below and above."""
 
     def summary(rule: Rule) -> Column:
-        value = _MEASURES[rule.check](rule.column)
+        value = _measure(rule)
         low, high = (_bound(rule.arguments, side) for side in ("low", "high"))
         return F.struct(
             F.lit(rule.name).alias("feature"),
@@ -78,15 +79,19 @@ def range_outliers(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
             F.count_if(value > high).alias("above_rows"),
         )
 
-    summaries = rows.groupBy(*BATCH).agg(F.array(*map(summary, rules)).alias("_rules"))
+    summaries = per_batch(rows, F.array(*map(summary, rules)).alias("_rules"))
     return summaries.select(*BATCH, F.inline("_rules"))
 
 
+def _measure(rule: Rule) -> Column:
+    return _MEASURES[rule.check](rule.column)
+
+
 def _bound(arguments: Mapping, side: str) -> Column:
     return F.lit(arguments.get(side)).cast("bigint")
 
 
 def _measured(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """One row per row and rule: the rule's name as ``feature`` and the ``value`` it measures."""
-    measures = [_MEASURES[rule.check](rule.column).cast("bigint").alias(rule.name) for rule in rules]
+    measures = [_measure(rule).cast("bigint").alias(rule.name) for rule in rules]
     return rows.select(*measures).unpivot([], None, "feature", "value")

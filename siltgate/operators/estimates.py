@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from siltgate.batches import BATCH
-from siltgate.functions.times import is_batch_name, seconds_between
-from siltgate.operators.landing import with_batch_details
+from siltgate.functions.times import seconds_between
+from siltgate.operators.landing import per_batch, with_batch_details
 from siltgate.operators.rules import Rule, is_invalid
 
 # 2^14 registers give a standard error of 0.8%.
@@ -25,15 +25,12 @@ def distinct_keys(rows: DataFrame, key: str) -> DataFrame:
     """Per batch: its rows, and the estimated distinct keys in it and in all batches up to it."""
     # This window sees one sketch per batch.
     so_far = F.hll_union_agg("_sketch").over(Window.orderBy("folder"))
-    return (
-        rows.groupBy(*BATCH)
-        .agg(F.count("*").alias("row_count"), F.hll_sketch_agg(key, _HLL_BITS).alias("_sketch"))
-        .select(
-            *BATCH,
-            "row_count",
-            F.hll_sketch_estimate("_sketch").alias("batch_ids"),
-            F.hll_sketch_estimate(so_far).alias("ids_so_far"),
-        )
+    sketch = F.hll_sketch_agg(key, _HLL_BITS)
+    return per_batch(rows, F.count("*").alias("row_count"), sketch.alias("_sketch")).select(
+        *BATCH,
+        "row_count",
+        F.hll_sketch_estimate("_sketch").alias("batch_ids"),
+        F.hll_sketch_estimate(so_far).alias("ids_so_far"),
     )
 
 
@@ -93,11 +90,7 @@ def sampled_invalid_rate(
     Every row draws a random number and the lowest draws are the sample. Only the rows that can
     be among them are shuffled, and only the sample is checked.
     """
-    sizes = [
-        row.asDict()
-        for row in rows.groupBy(*BATCH).agg(F.count("*").alias("total_rows")).collect()
-        if is_batch_name(row.folder)
-    ]
+    sizes = [row.asDict() for row in per_batch(rows, F.count("*").alias("total_rows")).collect()]
     # Twelve standard deviations to spare: fewer candidates than needed never happens in practice.
     candidates = (6 + math.sqrt(sample_size + 36)) ** 2
     lowest_first = Window.partitionBy(*BATCH).orderBy("_draw")

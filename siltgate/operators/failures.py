@@ -6,35 +6,40 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from siltgate.batches import BATCH, Batch
-from siltgate.operators.landing import is_among
+from siltgate.batches import Batch
+from siltgate.operators.landing import list_batches, with_turns
 from siltgate.operators.rules import Rule, is_invalid
 from siltgate.session import pin
 
 
-def failures_per_batch(rows: DataFrame, rules: Sequence[Rule], keys: Sequence[str]) -> DataFrame:
-    """One row per key and batch; ``failed`` if any of the key's rows there is invalid."""
+def failures_per_batch(
+    rows: DataFrame, batches: Sequence[Batch], rules: Sequence[Rule], keys: Sequence[str]
+) -> DataFrame:
+    """One row per key and batch (``_turn``); ``failed`` if any of its rows there is invalid."""
     return (
-        rows.dropna(subset=list(keys))
-        .groupBy(*keys, *BATCH)
+        with_turns(rows.dropna(subset=list(keys)), batches)
+        .groupBy(*keys, "_turn")
         .agg(F.bool_or(is_invalid(rules)).alias("failed"))
     )
 
 
-def failure_streaks(outcomes: DataFrame, keys: Sequence[str], at_least: int = 2) -> DataFrame:
+def failure_streaks(
+    rows: DataFrame, rules: Sequence[Rule], keys: Sequence[str], at_least: int = 2
+) -> DataFrame:
     """The longest and the current run of failures of each key that failed ``at_least`` times."""
     # However many rows a key has, this window sees one per batch.
-    in_load_order = Window.partitionBy(*keys).orderBy("folder", "load_type")
-    last_success = F.max(F.when(~F.col("failed"), F.col("_turn"))).over(in_load_order)
+    in_load_order = Window.partitionBy(*keys).orderBy("_turn")
+    last_success = F.max(F.when(~F.col("failed"), F.col("_seen"))).over(in_load_order)
     return (
-        outcomes.withColumn("_turn", F.row_number().over(in_load_order).cast("bigint"))
-        .withColumn("_streak", F.col("_turn") - F.zeroifnull(last_success))
+        failures_per_batch(rows, list_batches(rows), rules, keys)
+        .withColumn("_seen", F.row_number().over(in_load_order).cast("bigint"))
+        .withColumn("_streak", F.col("_seen") - F.zeroifnull(last_success))
         .groupBy(*keys)
         .agg(
             F.count("*").alias("batches_seen"),
             F.count_if("failed").alias("batches_failed"),
             F.max("_streak").alias("longest_streak"),
-            F.max_by("_streak", "_turn").alias("current_streak"),
+            F.max_by("_streak", "_seen").alias("current_streak"),
         )
         .where(F.col("batches_failed") >= at_least)
     )
@@ -67,11 +72,14 @@ class FailureModel:
         return (failures + self.base_rate * self.prior_batches) / (batches + self.prior_batches)
 
 
-def failure_risk(outcomes: DataFrame, keys: Sequence[str], scored: Batch) -> DataFrame:
-    """Each key of the ``scored`` batch with its risk, learned from earlier folders only."""
-    earlier = F.col("folder") < scored.folder
+def failure_risk(rows: DataFrame, rules: Sequence[Rule], keys: Sequence[str]) -> DataFrame:
+    """Each key of the newest full batch with its risk, learned from earlier folders only."""
+    batches = list_batches(rows)
+    scored = max((batch for batch in batches if batch.is_full), default=None)
+    past = [batch for batch in batches if scored and batch.folder < scored.folder]
+    earlier = F.col("_turn") < len(past)
     records = pin(
-        outcomes.where(earlier | is_among([scored]))
+        failures_per_batch(rows, [*past, scored] if scored else [], rules, keys)
         .groupBy(*keys)
         .agg(
             F.count_if(earlier).alias("earlier_batches"),

@@ -17,7 +17,7 @@ from siltgate.functions.changes import (
     is_old_image,
     operation_counts,
 )
-from siltgate.functions.times import batch_name, clock_time, moment
+from siltgate.functions.times import batch_name, clock_time, moment, second_number, start_of_second
 from siltgate.operators.skew import join_per_key, repeat_rows
 
 
@@ -38,10 +38,11 @@ def operation_log(feed: DataFrame) -> DataFrame:
 
     A removed image keeps its old stamp, so deletes count under the batch that wrote the row.
     """
+    source_batch = batch_name(start_of_second(F.col("_second"))).alias("source_batch")
     return (
-        feed.groupBy("commit_version", batch_name(F.col("batch_ts")).alias("source_batch"))
+        feed.groupBy("commit_version", second_number(F.col("batch_ts")).alias("_second"))
         .agg(*operation_counts(), F.max("commit_timestamp").alias("logged_at"))
-        .drop("commit_version")
+        .select(source_batch, "inserts", "updates", "deletes", "logged_at")
     )
 
 
@@ -86,14 +87,15 @@ def last_commits(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.max("commit_version").alias("_last"),
         F.max(F.when(is_new_image(), F.col("commit_version"))).alias("_last_written"),
     )
+    is_there = F.col("_last").eqNullSafe(F.col("_last_written"))
     present = join_per_key(
         images.where(is_new_image()),
-        last,
+        last.where(is_there),
         keys,
         "left_semi",
         F.col("commit_version") == F.col("_last"),
     )
-    gone = last.where(~F.col("_last").eqNullSafe(F.col("_last_written"))).select(
+    gone = last.where(~is_there).select(
         *keys, F.lit(DELETE).alias("change_type"), F.col("_last").alias("commit_version")
     )
     return present.unionByName(gone, allowMissingColumns=True)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siltgate.batches import BATCH, FULL, Batch, BatchCounts, Status
-from siltgate.functions.times import is_batch_name
+from siltgate.operators.landing import in_batches, per_batch
 from siltgate.operators.rules import Rule, is_invalid
 
 DEFAULT_THRESHOLD = 0.10
@@ -23,16 +23,15 @@ def validity_counts(rules: Sequence[Rule]) -> list[Column]:
 
 
 def batch_counts(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """``total_rows`` and ``invalid_rows`` per batch."""
-    return rows.groupBy(*BATCH).agg(*validity_counts(rules))
+    """``total_rows`` and ``invalid_rows`` per batch. Stray folders are left out."""
+    return per_batch(rows, *validity_counts(rules))
 
 
 def count_batches(rows: DataFrame, rules: Sequence[Rule]) -> dict[Batch, BatchCounts]:
-    """The counts of every batch, in load order. Stray folders are left out."""
+    """The counts of every batch, in load order."""
     counts = {
         Batch(row.folder, row.load_type): BatchCounts(row.total_rows, row.invalid_rows)
         for row in batch_counts(rows, rules).collect()
-        if is_batch_name(row.folder)
     }
     return dict(sorted(counts.items()))
 
@@ -87,7 +86,8 @@ def batch_verdicts(
     per_key = rows.groupBy(*BATCH, merged_key.alias("_key")).agg(
         *validity_counts(rules), *(F.count_if(fires).alias(name) for name, fires in fired.items())
     )
-    per_batch = per_key.groupBy(*BATCH).agg(
+    totals = per_batch(
+        per_key,
         F.bool_or(F.col("_key").isNotNull() & (F.col("total_rows") > 1)).alias("_repeats"),
         F.sum("total_rows").alias("total_rows"),
         F.sum("invalid_rows").alias("invalid_rows"),
@@ -98,7 +98,7 @@ def batch_verdicts(
         .when(F.col("_repeats"), Status.REPEATED_IDS.value)
         .otherwise(Status.LOADED.value)
     )
-    return per_batch.select(*BATCH, status.alias("status"), "total_rows", "invalid_rows", "fired")
+    return totals.select(*BATCH, status.alias("status"), "total_rows", "invalid_rows", "fired")
 
 
 def ambiguous_merges(rows: DataFrame, keys: Sequence[str]) -> set[Batch]:
@@ -116,11 +116,13 @@ def repeated_keys(
     valid: DataFrame, stored: DataFrame, keys: Sequence[str], values: Sequence[str]
 ) -> DataFrame:
     """Each key that a batch holds more than once: its rows, their variants, and its stored rows."""
-    repeated = (
-        valid.groupBy(*BATCH, *keys)
-        .agg(F.count("*").alias("row_count"), F.count_distinct(F.struct(*values)).alias("variants"))
-        .where(F.col("row_count") > 1)
+    per_key = (
+        valid.groupBy(*BATCH, *keys, *values)
+        .agg(F.count("*").alias("_copies"))
+        .groupBy(*BATCH, *keys)
+        .agg(F.sum("_copies").alias("row_count"), F.count("*").alias("variants"))
     )
+    repeated = in_batches(per_key, having=F.col("row_count") > 1)
     stored_rows = stored.groupBy(*keys).agg(F.count("*").alias("bronze_rows"))
     return repeated.join(stored_rows, list(keys), "left").select(
         *repeated.columns, F.zeroifnull("bronze_rows").alias("bronze_rows")

@@ -32,6 +32,8 @@ class HistorySpec:
         precedence: Among rows with the same key and sequence, the greatest by these counts.
         relevant: SQL condition for the rows to consider.
         removal: SQL condition for the rows that close a version without opening one.
+        batched: The sequence has one value per batch or commit. No key can then have more events
+            than there are batches, and none needs to be split over several tasks.
     """
 
     keys: Sequence[str]
@@ -41,12 +43,19 @@ class HistorySpec:
     precedence: Sequence[str] = ()
     relevant: str = "true"
     removal: str = "false"
+    batched: bool = False
 
     @property
     def columns(self) -> list[str]:
         """The columns of the history."""
         return [*self.keys, *self.tracked, *self.untracked, "start_at", "end_at"]
 
+    def timeline(self, rows: DataFrame) -> Timeline:
+        """The order of each key's events, with any key that is busy in ``rows`` cut into slices."""
+        if self.batched:
+            return Timeline(self.keys, self.sequence)
+        return Timeline.of(rows, self.keys, self.sequence)
+
 
 def feed_spec(
     keys: Sequence[str],
@@ -68,6 +77,7 @@ def feed_spec(
         precedence=("commit_version", UPSERT, *tie_break),
         relevant=f"change_type IN ('{INSERT}', '{POSTIMAGE}', '{DELETE}')",
         removal=f"change_type = '{DELETE}'",
+        batched=True,
     )
 
 
@@ -114,7 +124,7 @@ def build_history(
     rows: DataFrame, spec: HistorySpec, timeline: Timeline | None = None
 ) -> DataFrame:
     """The history that the rows give, in whatever order they arrived."""
-    timeline = timeline or Timeline.of(rows, spec.keys, spec.sequence)
+    timeline = timeline or spec.timeline(rows)
     return _stretches(to_events(rows, spec), spec, timeline).where(UPSERT).select(*spec.columns)
 
 
@@ -122,7 +132,7 @@ def annotated_history(
     rows: DataFrame, spec: HistorySpec, timeline: Timeline | None = None
 ) -> DataFrame:
     """The history with ``version_no`` per key and ``closed_by``: an update or a delete."""
-    timeline = timeline or Timeline.of(rows, spec.keys, spec.sequence)
+    timeline = timeline or spec.timeline(rows)
     versions = _stretches(to_events(rows, spec), spec, timeline).where(UPSERT)
     by_upsert = F.col("_next")[UPSERT]
     closed_by = F.when(by_upsert, "update").when(~by_upsert, "delete")
@@ -136,9 +146,9 @@ def continue_history(
 ) -> DataFrame:
     """Apply later events to the open versions of an existing history.
 
-    Returns the given versions, closed where an event ends them, and the new ones. ``_changed`` is
-    false for those that stay as they were. A key may have several open versions; each is closed
-    unless the key's first event repeats its tracked values.
+    Returns the given versions (``_was_open``), closed where an event ends them, and the new ones.
+    ``_changed`` is false for those that stay as they were. A key may have several open versions;
+    each is closed unless the key's first event repeats its tracked values.
     """
     stretches = _stretches(events, spec, timeline)
     tracked = F.struct(*spec.tracked)
@@ -148,7 +158,9 @@ def continue_history(
     first = F.col("_opening")
     goes_on = (first[UPSERT] & (first["_tracked"] == tracked)).eqNullSafe(True)
     end_at = F.when(goes_on, first["end_at"]).otherwise(first["start_at"])
-    overwritten = {name: F.when(goes_on, first[name]).otherwise(F.col(name)) for name in spec.untracked}
+    overwritten = {
+        name: F.when(goes_on, first[name]).otherwise(F.col(name)) for name in spec.untracked
+    }
     changed = (end_at.isNotNull() | goes_on) if spec.untracked else end_at.isNotNull()
     existing = join_per_key(open_versions, firsts, spec.keys).withColumns(
         {**overwritten, "end_at": end_at, "_changed": changed}
@@ -159,8 +171,9 @@ def continue_history(
     added = join_per_key(
         stretches.where(UPSERT), already_open, identity, "left_anti", F.col("_first")
     )
-    return existing.select(*spec.columns, "_changed").unionByName(
-        added.select(*spec.columns, F.lit(True).alias("_changed"))
+    yes, no = F.lit(True), F.lit(False)
+    return existing.select(*spec.columns, "_changed", yes.alias("_was_open")).unionByName(
+        added.select(*spec.columns, yes.alias("_changed"), no.alias("_was_open"))
     )
 
 
@@ -172,19 +185,24 @@ def history_of_loads(
     loaded_at: Column,
     cleared_at: Column,
 ) -> DataFrame:
-    """The history of rows that hold from ``loaded_at`` and, unless sent again, end at ``cleared_at``.
+    """The history of rows that hold from ``loaded_at`` until ``cleared_at``, unless sent again.
 
     This is the history of full extracts, which say who is gone only by leaving them out. A key
     has at most one event per load.
     """
-    spec = HistorySpec(keys, ("_at",), tracked, precedence=(UPSERT, *tie_break), removal="_ends")
+    spec = HistorySpec(
+        keys, ("_at",), tracked, precedence=(UPSERT, *tie_break), removal="_ends", batched=True
+    )
     both_ends = F.stack(F.lit(2), loaded_at, F.lit(False), cleared_at, F.lit(True))
-    events = rows.select(*keys, *tracked, both_ends.alias("_at", "_ends"))
-    return build_history(events, spec, Timeline(spec.keys, spec.sequence))
+    return build_history(rows.select(*keys, *tracked, both_ends.alias("_at", "_ends")), spec)
 
 
 def history_of_extracts(
-    rows: DataFrame, keys: Sequence[str], tracked: Sequence[str], tie_break: Sequence[str], time: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    tracked: Sequence[str],
+    tie_break: Sequence[str],
+    time: str,
 ) -> DataFrame:
     """The history of successive full extracts, each distinct ``time`` being one of them."""
     extracts = rows.select(F.lit(0).alias("_all"), time).distinct()

@@ -1,19 +1,34 @@
-"""Rows that carry their batch in ``load_type`` and ``folder``: choosing and listing batches."""
+"""Rows that carry their batch in ``load_type`` and ``folder``: choosing and listing batches.
 
-from collections.abc import Collection, Iterable, Mapping, Sequence
+There are a few batches a day, however large each is. A list of batches, or a frame with one row
+per batch, is therefore small enough to collect, to broadcast and to sort in one task.
+"""
+
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from siltgate.batches import BATCH, Batch
-from siltgate.functions.literals import literal_frame
-from siltgate.functions.times import batch_time, is_batch_name, names_a_time
+from siltgate.functions.literals import constant, literal_frame
+from siltgate.functions.times import batch_time, is_batch_name, names_a_time, parse_batch_name
 from siltgate.operators.skew import drop_superseded
 
 
-def in_batches(rows: DataFrame) -> DataFrame:
-    """Leave out the rows of stray folders, whose names are no batch time."""
-    return rows.where(names_a_time(F.col("folder")))
+def in_batches(rows: DataFrame, having: Column | None = None) -> DataFrame:
+    """Leave out the rows of stray folders, whose names are no batch time.
+
+    ``having`` is a further condition, tested first. If it is on an aggregate, the optimizer cannot
+    move the test of the name down to the scan, so it runs once per group instead of once per row.
+    """
+    folder = F.col("folder") if having is None else F.when(having, F.col("folder"))
+    return rows.where(names_a_time(folder))
+
+
+def per_batch(rows: DataFrame, *aggregates: Column) -> DataFrame:
+    """One row of aggregates for each batch. Stray folders are left out."""
+    totals = rows.groupBy(*BATCH).agg(*aggregates, F.count("*").alias("_rows"))
+    return in_batches(totals, having=F.col("_rows") > 0).drop("_rows")
 
 
 def list_batches(rows: DataFrame) -> list[Batch]:
@@ -31,17 +46,33 @@ def is_among(batches: Collection[Batch]) -> Column:
     return wanted
 
 
-def with_batch_details(rows: DataFrame, details: Iterable[Mapping], schema: str) -> DataFrame:
+def with_batch_details(rows: DataFrame, details: Sequence[Mapping], schema: str) -> DataFrame:
     """Add the columns of ``schema`` from one dictionary per batch, and drop all other batches."""
-    per_batch = literal_frame(
-        rows.sparkSession, details, f"load_type string, folder string, {schema}"
-    )
-    return rows.join(F.broadcast(per_batch), list(BATCH))
+    if len(details) == 1:
+        only = Batch(details[0]["folder"], details[0]["load_type"])
+        added = constant(details[0], f"struct<{schema}>").alias("_details")
+        return rows.where(is_among([only])).select("*", added).select(*rows.columns, "_details.*")
+    listed = literal_frame(rows.sparkSession, details, f"load_type string, folder string, {schema}")
+    return rows.join(F.broadcast(listed), list(BATCH))
+
+
+def with_turns(rows: DataFrame, batches: Sequence[Batch]) -> DataFrame:
+    """Keep the rows of a series of loads, and add their place in it.
+
+    ``_turn`` numbers the batches from 0. ``_cleared`` is the turn of the next full batch, which
+    deletes whatever is stored by then, or null if none follows.
+    """
+    details, cleared = [], None
+    for turn, batch in reversed(list(enumerate(batches))):
+        details.append({**batch._asdict(), "_turn": turn, "_cleared": cleared})
+        cleared = turn if batch.is_full else cleared
+    return with_batch_details(rows, details, "_turn int, _cleared int")
 
 
-def stamped(rows: DataFrame) -> DataFrame:
-    """Set each row's ``batch_ts`` to the time of its folder."""
-    return rows.withColumn("batch_ts", batch_time(F.col("folder")))
+def stamped(rows: DataFrame, batches: Sequence[Batch]) -> DataFrame:
+    """The rows of the given batches, with ``batch_ts`` set to the time of their folder."""
+    times = [{**batch._asdict(), "batch_ts": parse_batch_name(batch.folder)} for batch in batches]
+    return with_batch_details(rows.drop("batch_ts"), times, "batch_ts timestamp_ntz")
 
 
 def batch_catalog(rows: DataFrame) -> DataFrame:
@@ -62,5 +93,5 @@ def lost_updates(valid: DataFrame, taken: Collection[Batch], keys: Sequence[str]
     """The rows of batches that no run took, unless a later batch that was taken has their key."""
     timed = valid.withColumn("_time", F.col("folder").try_cast("bigint"))
     was_taken = is_among(taken)
-    lost = drop_superseded(timed.where(~was_taken), timed.where(was_taken), keys, "_time")
-    return lost.drop("_time")
+    missed = in_batches(timed.where(~was_taken))
+    return drop_superseded(missed, timed.where(was_taken), keys, "_time").drop("_time")

@@ -1,4 +1,7 @@
-"""Accounts of a series of loads, worked out in one query instead of one run per batch."""
+"""Accounts of a series of loads, worked out in one query instead of one run per batch.
+
+Nothing is stored, so these also serve as a dry run of a backlog.
+"""
 
 from collections.abc import Sequence
 
@@ -6,17 +9,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from siltgate.batches import BATCH, Batch, Status
-from siltgate.functions.changes import operation_counts
 from siltgate.functions.literals import literal_frame
 from siltgate.operators.gate import batch_verdicts
 from siltgate.operators.history import history_of_loads
-from siltgate.operators.landing import in_batches, with_batch_details
-from siltgate.operators.merge import load_changes, next_overwrites
+from siltgate.operators.landing import with_turns
+from siltgate.operators.merge import load_operations
 from siltgate.operators.rules import Rule, valid_rows
 
 _VERDICTS = (
     "load_type string, folder string, status string, total_rows bigint, invalid_rows bigint, "
-    "fired array<bigint>, commit_version bigint"
+    "fired array<bigint>, _turn int"
 )
 
 
@@ -25,21 +27,19 @@ def load_ledger(
 ) -> DataFrame:
     """Per batch loaded onto ``stored``: its outcome, its operations and the table's size after."""
     verdicts, loaded = _decide(rows, rules, keys, threshold)
-    # Counting operations needs only the keys, so no other column is shuffled.
-    sent = valid_rows(rows, rules).select(*BATCH, *keys)
-    operations = (
-        load_changes(stored.select(*keys), sent, loaded, keys)
-        .groupBy("commit_version")
-        .agg(*operation_counts())
-    )
-    size = F.lit(stored.count()) + _so_far(F.col("inserts") - F.col("deletes"))
-    return verdicts.join(operations, "commit_version", "left").select(
-        *BATCH,
-        "status",
-        "total_rows",
-        "invalid_rows",
-        *(F.zeroifnull(name).alias(name) for name in ("inserts", "updates", "deletes")),
-        size.alias("bronze_rows"),
+    operations = load_operations(stored, valid_rows(rows, rules), loaded, keys)
+    # The rows stored to begin with belong to no batch. They sort first and so open the balance.
+    return (
+        verdicts.join(operations, "_turn", "full")
+        .select(
+            *BATCH,
+            "status",
+            "total_rows",
+            "invalid_rows",
+            *(F.zeroifnull(name).alias(name) for name in ("inserts", "updates", "deletes")),
+            _so_far(F.col("inserts") - F.col("deletes")).alias("bronze_rows"),
+        )
+        .where("folder IS NOT NULL")
     )
 
 
@@ -53,21 +53,17 @@ def running_scorecard(
 ) -> DataFrame:
     """The history and quarantine totals after each batch, starting from empty tables."""
     verdicts, loaded = _decide(rows, rules, keys, threshold)
-    commits = [
-        {**batch._asdict(), "_commit": position, "_cleared": cleared}
-        for position, (batch, cleared) in enumerate(zip(loaded, next_overwrites(loaded)))
-    ]
-    sent = with_batch_details(valid_rows(rows, rules), commits, "_commit bigint, _cleared bigint")
-    history = history_of_loads(sent, keys, tracked, tie_break, F.col("_commit"), F.col("_cleared"))
+    sent = with_turns(valid_rows(rows, rules), loaded)
+    history = history_of_loads(sent, keys, tracked, tie_break, F.col("_turn"), F.col("_cleared"))
     both_ends = F.stack(F.lit(2), F.col("start_at"), F.lit(True), F.col("end_at"), F.lit(False))
     turnover = (
-        history.select(both_ends.alias("commit_version", "_opens"))
-        .groupBy("commit_version")
+        history.select(both_ends.alias("_turn", "_opens"))
+        .groupBy("_turn")
         .agg(F.count_if("_opens").alias("opened"), F.count_if(~F.col("_opens")).alias("closed"))
     )
     fired = [_so_far(F.col("fired")[position]) for position in range(len(rules))]
     zero = F.lit(0).cast("bigint")
-    return verdicts.join(turnover, "commit_version", "left").select(
+    return verdicts.join(turnover, "_turn", "left").select(
         *BATCH,
         _so_far(F.col("opened") - F.col("closed")).alias("silver_active"),
         _so_far(F.col("closed")).alias("silver_closed"),
@@ -79,14 +75,14 @@ def running_scorecard(
 def _decide(
     rows: DataFrame, rules: Sequence[Rule], keys: Sequence[str], threshold: float
 ) -> tuple[DataFrame, list[Batch]]:
-    """Every batch's verdict with the ``commit_version`` it gets, and the batches that load."""
+    """Every batch's verdict with the ``_turn`` at which it loads, and the batches that load."""
     verdicts = {
         Batch(row.folder, row.load_type): row.asDict()
-        for row in batch_verdicts(in_batches(rows), rules, keys, threshold).collect()
+        for row in batch_verdicts(rows, rules, keys, threshold).collect()
     }
     loaded = sorted(batch for batch in verdicts if verdicts[batch]["status"] == Status.LOADED)
-    for position, batch in enumerate(loaded):
-        verdicts[batch]["commit_version"] = position
+    for turn, batch in enumerate(loaded):
+        verdicts[batch]["_turn"] = turn
     return literal_frame(rows.sparkSession, verdicts.values(), _VERDICTS), loaded
 
 

@@ -1,8 +1,8 @@
 """Overwrites and upserts of a keyed table, expressed as the change rows that they cause.
 
-A whole series of loads is one query, so a backlog reads the stored table once, not once per batch.
-Every overwrite begins an *era*. Within an era, a stored row is replaced by each merged row of its
-key in turn, and the last one is deleted by the next overwrite. That chain gives every change row.
+A whole series of loads is one query, so a backlog does not go over the stored table once per batch.
+Between two overwrites, a stored row is replaced by each merged row of its key in turn, and the last
+of them is deleted by the next overwrite. That *chain* gives every change row.
 """
 
 from collections.abc import Sequence
@@ -14,20 +14,9 @@ from siltgate.batches import BATCH, FULL, Batch
 from siltgate.functions.changes import DELETE, INSERT, POSTIMAGE, PREIMAGE
 from siltgate.functions.literals import constant
 from siltgate.functions.times import parse_batch_name
-from siltgate.operators.landing import with_batch_details
+from siltgate.operators.landing import with_turns
 from siltgate.operators.skew import join_per_key
 
-_COMMIT = "struct<version: bigint, batch_ts: timestamp_ntz>"
-
-
-def next_overwrites(batches: Sequence[Batch]) -> list[int | None]:
-    """For each batch, the position of the first full batch after it."""
-    following: list[int | None] = []
-    for position, batch in enumerate(batches):
-        if batch.is_full:
-            following += [position] * (position - len(following))
-    return following + [None] * (len(batches) - len(following))
-
 
 def load_changes(
     stored: DataFrame,
@@ -43,79 +32,65 @@ def load_changes(
     stored row of its keys, changed or not, and inserts the rest. The result has the stored
     columns, ``change_type``, ``commit_version`` and ``commit_batch_ts``.
     """
-    commits = {
-        position: {"version": first_version + position, "batch_ts": parse_batch_name(batch.folder)}
-        for position, batch in enumerate(batches)
-    }
-    # An era is known by the commit that ends it; the last one has none.
-    details = [
-        {**batch._asdict(), "_written": commits[position], "_cleared": commits.get(cleared)}
-        for position, (batch, cleared) in enumerate(zip(batches, next_overwrites(batches)))
-    ]
-    first_overwrite = next((commits[n] for n, batch in enumerate(batches) if batch.is_full), None)
-    loads = with_batch_details(rows, details, f"_written {_COMMIT}, _cleared {_COMMIT}")
-
-    present = stored.withColumns(
-        {"_written": constant(None, _COMMIT), "_cleared": constant(first_overwrite, _COMMIT)}
-    )
-    if first_overwrite:
-        present = present.unionByName(loads.where(F.col("load_type") == FULL).drop(*BATCH))
+    present, merged = _present_and_merged(stored, rows, batches)
     if all(batch.is_full for batch in batches):
-        lives = present.withColumns({"_first": F.lit(True), "_replaced": constant(None, _COMMIT)})
+        lives = present.withColumns({"_first": F.lit(True), "_replaced": F.lit(None).cast("int")})
     else:
-        lives = _merge_chains(present, loads.where(F.col("load_type") != FULL), keys)
-    return _images(lives, stored.columns)
-
+        lives = _follow_chains(present, merged, batches, keys)
 
-def _merge_chains(present: DataFrame, merged: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Every row that is ever stored, with ``_first`` of its chain and the commit ``_replaced``."""
-    slot = [*keys, "_cleared"]
-    values = [name for name in present.columns if name not in (*slot, "_written")]
-    link = F.struct("_written", *values)
-    # At most one link per merge in this series, since no merge repeats a key.
-    updates = merged.groupBy(*slot).agg(F.sort_array(F.collect_list(link)).alias("_chain"))
-
-    matched = join_per_key(present, updates, slot)
-    touched = matched.where(
-        F.col("_chain").isNotNull() | F.col("_written").isNotNull() | F.col("_cleared").isNotNull()
-    )
-    continued = touched.select(
-        *slot, F.concat(F.array(link), F.coalesce("_chain", F.array())).alias("_chain")
-    )
-    known = matched.where(F.col("_chain").isNotNull()).select(*slot).distinct()
-    chains = continued.unionByName(join_per_key(updates, known, slot, "left_anti"))
-
-    links = chains.select("*", F.posexplode("_chain").alias("_position", "_link"))
-    return links.select(
-        *slot,
-        "_link.*",
-        (F.col("_position") == 0).alias("_first"),
-        F.get("_chain", F.col("_position") + 1)["_written"].alias("_replaced"),
-    )
-
-
-def _images(lives: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One change row for the commit that wrote each row, and one for the commit that removed it."""
     entered = F.struct(
-        F.when(F.col("_first"), INSERT).otherwise(POSTIMAGE).alias("change_type"),
-        F.col("_written").alias("_commit"),
+        F.when(F.col("_first"), INSERT).otherwise(POSTIMAGE).alias("change_type"), "_turn"
     )
     left = F.struct(
         F.when(F.col("_replaced").isNull(), DELETE).otherwise(PREIMAGE).alias("change_type"),
-        F.coalesce("_replaced", "_cleared").alias("_commit"),
+        F.coalesce("_replaced", "_cleared").alias("_turn"),
     )
+    times = constant([parse_batch_name(batch.folder) for batch in batches], "array<timestamp_ntz>")
     return (
-        lives.select(*columns, F.inline(F.array(entered, left)))
-        .where(F.col("_commit").isNotNull())
+        lives.select(*stored.columns, F.inline(F.array(entered, left)))
+        .where("_turn IS NOT NULL")
         .select(
-            *columns,
+            *stored.columns,
             "change_type",
-            F.col("_commit.version").alias("commit_version"),
-            F.col("_commit.batch_ts").alias("commit_batch_ts"),
+            (F.col("_turn").cast("bigint") + first_version).alias("commit_version"),
+            F.get(times, "_turn").alias("commit_batch_ts"),
         )
     )
 
 
+def load_operations(
+    stored: DataFrame, rows: DataFrame, batches: Sequence[Batch], keys: Sequence[str]
+) -> DataFrame:
+    """The ``inserts``, ``updates`` and ``deletes`` that ``load_changes`` gives at each ``_turn``.
+
+    Counting needs no join: one aggregation tells how often each key is stored and when it is
+    merged. The rows that are stored to begin with count as inserts at turn -1.
+    """
+    present, merged = _present_and_merged(stored.select(*keys), rows.select(*BATCH, *keys), batches)
+    fates = (
+        present.select(*keys, "_cleared", F.coalesce("_turn", F.lit(-1)).alias("_since"))
+        .unionByName(merged, allowMissingColumns=True)
+        .groupBy(*keys, "_cleared")
+        .agg(
+            F.greatest(F.count("_since"), F.lit(1)).alias("_copies"),
+            F.min(F.coalesce("_since", "_turn")).alias("_inserted"),
+            F.collect_list("_turn").alias("_merges"),
+        )
+    )
+    turn, inserted, cleared = F.col("_turn"), F.col("_inserted"), F.col("_cleared")
+    kinds = {
+        "inserts": turn == inserted,
+        "updates": (turn != inserted) & ~turn.eqNullSafe(cleared),
+        "deletes": turn == cleared,
+    }
+    return (
+        fates.withColumn("_turn", F.explode(F.array_union("_merges", F.array(inserted, cleared))))
+        .where(turn.isNotNull())
+        .groupBy("_turn")
+        .agg(*(_copies_where(is_kind).alias(kind) for kind, is_kind in kinds.items()))
+    )
+
+
 def latest_wins_changes(
     stored: DataFrame, candidates: DataFrame, keys: Sequence[str], precedence: Sequence[str]
 ) -> DataFrame:
@@ -144,3 +119,49 @@ def latest_wins_changes(
     return old.select(*stored.columns, change_type(PREIMAGE, DELETE)).unionByName(
         changed.select(*keys, "_winner.row.*", change_type(POSTIMAGE, INSERT))
     )
+
+
+def _present_and_merged(
+    stored: DataFrame, rows: DataFrame, batches: Sequence[Batch]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that merges find, stored or from full batches, and the rows that they bring."""
+    loads = with_turns(rows, batches)
+    first_overwrite = next((turn for turn, batch in enumerate(batches) if batch.is_full), None)
+    present = stored.withColumns(
+        {"_turn": F.lit(None).cast("int"), "_cleared": F.lit(first_overwrite).cast("int")}
+    )
+    if first_overwrite is not None:
+        present = present.unionByName(loads.where(F.col("load_type") == FULL).drop(*BATCH))
+    return present, loads.where(F.col("load_type") != FULL).drop(*BATCH)
+
+
+def _follow_chains(
+    present: DataFrame, merged: DataFrame, batches: Sequence[Batch], keys: Sequence[str]
+) -> DataFrame:
+    """Every row that a load touches, with ``_first`` of its chain and the turn ``_replaced``."""
+    slot = [*keys, "_cleared"]
+    link = F.struct("_turn", *(name for name in present.columns if name not in (*slot, "_turn")))
+    if len(batches) == 1:
+        updates = merged.select(*slot, F.array(link).alias("_chain"))
+    else:
+        # At most one link per batch, since no merge repeats a key.
+        updates = merged.groupBy(*slot).agg(F.sort_array(F.collect_list(link)).alias("_chain"))
+
+    # Without an overwrite only the matched rows matter, so small batches never shuffle the table.
+    overwrites = any(batch.is_full for batch in batches)
+    touched = join_per_key(present, updates, slot, "left" if overwrites else "inner")
+    known = (present if overwrites else touched).select(*slot).distinct()
+    chains = touched.select(
+        *slot, F.concat(F.array(link), F.coalesce("_chain", F.array())).alias("_chain")
+    ).unionByName(join_per_key(updates, known, slot, "left_anti"))
+
+    return chains.select("*", F.posexplode("_chain").alias("_position", "_link")).select(
+        *slot,
+        "_link.*",
+        (F.col("_position") == 0).alias("_first"),
+        F.get("_chain", F.col("_position") + 1)["_turn"].alias("_replaced"),
+    )
+
+
+def _copies_where(condition: Column) -> Column:
+    return F.sum(F.when(condition, F.col("_copies")).otherwise(0))

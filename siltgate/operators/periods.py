@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from siltgate.functions.times import epoch_micros, moment
 from siltgate.operators.skew import join_per_key
 from siltgate.operators.timeline import BUSY_ROWS, Timeline, busy_keys
+from siltgate.session import pin
 
 # Stands in for the end of an open version; later than any date with a four-digit year.
 _NEVER = "20000-01-01"
@@ -60,11 +61,15 @@ def with_version_at(
     begin or only end, so a running maximum, forwards or backwards, finds the best one. A row
     asks one cell of each size that occurs for its key.
     """
-    asked = rows.select(*keys, time).dropna().distinct()
+    asked = pin(rows.select(*keys, time).dropna().distinct())
     first = epoch_micros(F.col("start_at")) + _ORIGIN_MICROS
     last = epoch_micros(_end()) + _ORIGIN_MICROS - 1
-    versions = history.where(_has_length()).withColumn(
-        "_size", F.length(F.bin(first.bitwiseXOR(last))) - 1
+    spans = asked.groupBy(*keys).agg(F.min(time).alias("_from"), F.max(time).alias("_until"))
+    in_span = (F.col("start_at") <= F.col("_until")) & (_end() > F.col("_from"))
+    versions = pin(
+        join_per_key(history.where(_has_length()), spans, keys, "left_semi", in_span).withColumn(
+            "_size", F.length(F.bin(first.bitwiseXOR(last))) - 1
+        )
     )
     pieces = versions.select(
         *keys,
@@ -87,8 +92,8 @@ def with_version_at(
         .groupBy(*keys, "_size", cell.alias("_cell"), step.alias("_step"))
         .agg(F.max("version").alias("version"), F.max(time).alias(time))
     )
-    instants = rows.select(*keys, time).union(history.select(*keys, "start_at"))
-    busy = busy_keys(instants.union(history.select(*keys, "end_at")), keys, time, busy_rows)
+    bounds = versions.select(*keys, F.explode(F.array("start_at", "end_at")))
+    busy = busy_keys(asked.union(bounds), keys, time, busy_rows)
     answers = (
         Timeline([*keys, "_size", "_cell"], ["_step"], busy)
         .max_so_far(points, F.col("version"), "_best")

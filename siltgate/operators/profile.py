@@ -1,11 +1,13 @@
 """What the rules found in each batch: counts, frequent failing values and examples."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from siltgate.batches import BATCH
+from siltgate.operators.landing import per_batch
 from siltgate.operators.rules import ERRORS, Rule, invalid_rows, is_invalid, violations
 
 SAMPLE_SIZE = 20
@@ -29,7 +31,8 @@ def rule_counts(
         tallies = rows.select(*BATCH, counted).unionByName(
             invalid.select(*BATCH, *verdicts), allowMissingColumns=True
         )
-    return tallies.groupBy(*BATCH).agg(
+    return per_batch(
+        tallies,
         F.count("_counted").alias("total_rows"),
         F.count_if("_invalid").alias("invalid_rows"),
         F.array(*(F.count_if(f"_fired_{n}") for n in range(len(rules))))
@@ -139,17 +142,21 @@ def rule_combinations(rows: DataFrame, rules: Sequence[Rule], by: str) -> DataFr
 
 
 def column_profile(rows: DataFrame, measures: Mapping[str, Column]) -> DataFrame:
-    """Per batch and column: nulls, exact distinct values, and the range of an integer measure."""
-    summaries = [
-        F.struct(
+    """Per batch and column: nulls, exact distinct values, and the range of an integer measure.
+
+    Each column is scanned and counted by value on its own. Several distinct counts in one
+    aggregation would copy every row once per column, each time with all their fields.
+    """
+
+    def profile(name: str, measure: Column) -> DataFrame:
+        return per_batch(
+            rows.groupBy(*BATCH, name).agg(F.count("*").alias("_copies")),
             F.lit(name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            F.count_if(F.col(name).isNull()).alias("null_count"),
-            F.count_distinct(name).alias("distinct_count"),
+            F.sum("_copies").alias("row_count"),
+            F.sum(F.when(F.col(name).isNull(), F.col("_copies")).otherwise(0)).alias("null_count"),
+            F.count(name).alias("distinct_count"),
             F.min(measure).cast("bigint").alias("min_value"),
             F.max(measure).cast("bigint").alias("max_value"),
         )
-        for name, measure in measures.items()
-    ]
-    profiled = rows.groupBy(*BATCH).agg(F.array(*summaries).alias("_columns"))
-    return profiled.select(*BATCH, F.inline("_columns"))
+
+    return reduce(DataFrame.unionByName, (profile(*column) for column in measures.items()))

@@ -78,8 +78,8 @@ def with_last_run(rows: DataFrame, runs: DataFrame) -> tuple[DataFrame, RunConte
 
 def with_payload_fields(records: DataFrame, schema: str) -> DataFrame:
     """Add the fields of ``row_payload`` that ``schema`` names as typed columns."""
-    parsed = records.withColumn("_row", from_payload(F.col("row_payload"), schema))
-    return parsed.select(*records.columns, "_row.*")
+    # Behind a generator the text is parsed once; a filter on a projection would parse it again.
+    return records.select("*", F.inline(F.array(from_payload(F.col("row_payload"), schema))))
 
 
 def rejected_rows(records: DataFrame, schema: str) -> DataFrame:
@@ -111,7 +111,8 @@ def repair(
     The donor is the greatest by ``precedence``, and only those columns are mended. ``status`` is
     ``no_id``, ``repaired`` or ``unrepaired``.
     """
-    best = donors.dropna(subset=[key]).groupBy(key).agg(F.max(F.struct(*precedence)).alias("_donor"))
+    greatest = F.max(F.struct(*precedence)).alias("_donor")
+    best = donors.dropna(subset=[key]).groupBy(key).agg(greatest)
     donor = F.col("_donor")
     mended = {
         column: F.when(
@@ -140,13 +141,13 @@ def resolution_lag(records: DataFrame, valid: DataFrame, keys: Sequence[str]) ->
         )
     )
     afterwards = F.col("batch_ts") > F.col("last_error_at")
-    resolved = (
-        join_per_key(valid, errors, keys, "left_semi", afterwards)
-        .groupBy(*keys)
+    later_rows = join_per_key(valid.select(*keys, "batch_ts"), errors, keys, "inner", afterwards)
+    return (
+        errors.unionByName(later_rows, allowMissingColumns=True)
+        .groupBy(*errors.columns)
         .agg(F.min("batch_ts").alias("resolved_at"))
+        .withColumn("lag_seconds", seconds_between(F.col("last_error_at"), F.col("resolved_at")))
     )
-    lag = seconds_between(F.col("last_error_at"), F.col("resolved_at"))
-    return errors.join(resolved, list(keys), "left").withColumn("lag_seconds", lag)
 
 
 def without_retries(records: DataFrame) -> DataFrame:

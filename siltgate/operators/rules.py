@@ -3,6 +3,7 @@
 Everything here is a projection or a filter, so checking never shuffles.
 """
 
+import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
@@ -17,6 +18,9 @@ from siltgate.functions.checks import BUILT_IN_CHECKS, is_not_null, matches
 ERRORS = "_errors"
 _ERRORS_TYPE = "array<struct<name: string, message: string, columns: array<string>>>"
 
+# A column prints its operators as calls, such as >=(age, 0). SQL takes those in backticks.
+_TEXT_OR_OPERATOR = re.compile(r"('(?:\\.|[^'\\])*')|([-+*/%<=>!]+|\band|\bor)(?=\()")
+
 Check = Callable[..., Column]
 
 
@@ -58,7 +62,8 @@ class Rule:
 
     def failure_condition(self) -> str:
         """The text of a filter that finds the rows that break the rule."""
-        return f"NOT {repr(self.holds()).removeprefix("Column<'").removesuffix("'>")}"
+        printed = repr(self.holds()).removeprefix("Column<'").removesuffix("'>")
+        return "NOT " + _TEXT_OR_OPERATOR.sub(lambda found: found[1] or f"`{found[2]}`", printed)
 
     def to_dict(self) -> dict[str, Any]:
         """The rule as plain data, with its check given by name."""

@@ -34,23 +34,8 @@ def side_by_side(*totals: DataFrame) -> DataFrame:
     return stacked.agg(*(F.max(name).alias(name) for name in stacked.columns))
 
 
-def health_totals(bronze: DataFrame, history: DataFrame, quarantine: DataFrame) -> DataFrame:
-    """The five headline counts as one row, from one narrow scan of each table."""
-    return side_by_side(
-        bronze.agg(F.count("*").alias("bronze_rows")),
-        history.agg(
-            F.count_if(F.col("end_at").isNull()).alias("silver_active"),
-            F.count("end_at").alias("silver_closed"),
-        ),
-        quarantine.agg(
-            F.count("*").alias("total_errors"),
-            F.count_distinct("rule_name").alias("distinct_rules"),
-        ),
-    )
-
-
 def scorecard(totals: DataFrame) -> DataFrame:
-    """``health_totals`` for reading: one line per metric, with its value and an explanation."""
+    """A row of health totals for reading: one line per metric, with value and explanation."""
     lines = [
         F.struct(
             F.lit(title).alias("metric"),

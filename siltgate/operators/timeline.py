@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import DataType, NumericType, TimestampType
 
 from siltgate.functions.times import epoch_micros
 
@@ -41,11 +41,13 @@ def busy_keys(
     return key.isin([row.key for row in found]) if found else None
 
 
-def position(rows: DataFrame, time: str) -> Column:
-    """A column of times as microseconds; a column of numbers as it is."""
-    if isinstance(rows.schema[time].dataType, NumericType):
-        return F.col(time)
-    return epoch_micros(F.col(time).cast("timestamp_ntz"))
+def position(time: Column, data_type: DataType) -> Column:
+    """A whole number that never falls as a time or a number rises; microseconds for a time."""
+    if isinstance(data_type, NumericType):
+        return F.floor(time).cast("bigint")
+    if isinstance(data_type, TimestampType):
+        return F.unix_micros(time)
+    return epoch_micros(time.cast("timestamp_ntz"))
 
 
 def _earlier(window: WindowSpec) -> WindowSpec:
@@ -119,7 +121,8 @@ class Timeline:
             return rows.withColumn(name, look(value, by_key.orderBy(*self.order)))
 
         if "_slice" not in rows.columns:
-            minute = F.when(self.busy, F.floor(position(rows, self.order[0]) / _SLICE_MICROS))
+            time = position(F.col(self.order[0]), rows.schema[self.order[0]].dataType)
+            minute = F.when(self.busy, F.floor(time / _SLICE_MICROS))
             rows = rows.withColumn("_slice", F.struct(*self.keys, minute.alias("_minute")))
         from_other_slices = (
             rows.where(self.busy)

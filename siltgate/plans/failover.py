@@ -1,8 +1,8 @@
 """Taking over at the replica, also while the primary site's folders are still being copied."""
 
 from siltgate.batches import Batch, Status
-from siltgate.plans.outcomes import log_outcomes, waiting_batches
-from siltgate.plans.replay import load_clean_folders, sync_quarantine
+from siltgate.plans.loading import load_clean_folders, log_outcomes, waiting_batches
+from siltgate.plans.replay import sync_quarantine
 from siltgate.site import Site
 
 

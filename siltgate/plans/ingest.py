@@ -10,13 +10,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from siltgate.batches import BATCH, Batch, BatchCounts, Status, require_load_type
+from siltgate.batches import Batch, BatchCounts, Status, require_load_type
 from siltgate.errors import GateError
-from siltgate.operators.landing import stamped
+from siltgate.operators.landing import list_batches, stamped
 from siltgate.operators.profile import rule_counts, rule_report
 from siltgate.operators.quarantine import NO_CONTEXT, RunContext, ad_hoc_records, batch_records
 from siltgate.operators.rules import invalid_rows, valid_rows
-from siltgate.plans.outcomes import log_outcomes, waiting_batches
+from siltgate.plans.loading import load_clean_folders, log_outcomes, waiting_batches
 from siltgate.site import Site
 
 log = logging.getLogger(__name__)
@@ -24,7 +24,7 @@ log = logging.getLogger(__name__)
 
 def publish(site: Site, rows: DataFrame) -> list[Batch]:
     """Put rows in the landing folders that they name, stamped with their folder's time."""
-    return site.landing.write(stamped(rows.drop("batch_ts").hint("rebalance", *BATCH)))
+    return site.landing.write(stamped(rows, list_batches(rows)))
 
 
 def ingest(
@@ -55,13 +55,11 @@ def ingest_batch(site: Site, batch: Batch, context: RunContext = NO_CONTEXT) ->
 def ingest_backlog(site: Site, context: RunContext = NO_CONTEXT) -> dict[Batch, Status]:
     """Load all waiting batches in time order, one commit each, skipping those that are refused."""
     batches = waiting_batches(site, site.landing.batches())
-    if not batches:
-        return {}
-    rows = site.landing.read(batches)
-    passed = _pass_gate(site, rows, check_and_quarantine(site, rows, batches, context))
     outcomes = dict.fromkeys(batches, Status.OVER_THRESHOLD)
-    if passed:
-        outcomes |= site.bronze.load(site.outbox.clean.read(passed), passed, skip_refused=True)
+    for series in site.landing.series(batches):
+        rows = site.landing.read(series)
+        passed = _pass_gate(site, rows, check_and_quarantine(site, rows, series, context))
+        outcomes |= load_clean_folders(site, passed)
     return log_outcomes(outcomes)
 
 

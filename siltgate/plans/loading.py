@@ -1,7 +1,7 @@
-"""Which batches a site still has to load, and telling what became of them."""
+"""What both sites share: finding the waiting batches, loading them, and telling the outcome."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from siltgate.batches import Batch, Status
 from siltgate.site import Site
@@ -16,6 +16,14 @@ def waiting_batches(site: Site, batches: Iterable[Batch]) -> list[Batch]:
     return [batch for batch in batches if batch not in loaded and batch > last_full]
 
 
+def load_clean_folders(site: Site, batches: Sequence[Batch]) -> dict[Batch, Status]:
+    """Commit the batches' clean folders in the given order, skipping merges that are refused."""
+    clean, outcomes = site.outbox.clean, {}
+    for series in clean.series(batches):
+        outcomes |= site.bronze.load(clean.read(series), series, skip_refused=True)
+    return outcomes
+
+
 def log_outcomes(outcomes: dict[Batch, Status]) -> dict[Batch, Status]:
     """Log each outcome, as a warning if the batch is not in the table, and pass them on."""
     for batch, status in outcomes.items():

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from siltgate.batches import FULL, PARTIAL, Batch, Status, require_load_type
 from siltgate.errors import NoBatchError, RepeatedKeysError
-from siltgate.plans.outcomes import log_outcomes, waiting_batches
+from siltgate.plans.loading import load_clean_folders, log_outcomes, waiting_batches
 from siltgate.site import Site
 
 
@@ -47,13 +47,6 @@ def replay_all(site: Site) -> dict[Batch, Status]:
     return log_outcomes(dict(sorted((outcomes | dict.fromkeys(stopped, Status.STOPPED)).items())))
 
 
-def load_clean_folders(site: Site, batches: Sequence[Batch]) -> dict[Batch, Status]:
-    """Commit the batches' clean folders in the given order, skipping merges that are refused."""
-    if not batches:
-        return {}
-    return site.bronze.load(site.outbox.clean.read(batches), batches, skip_refused=True)
-
-
 def sync_quarantine(site: Site, only: Iterable[Batch] | None = None) -> list[Batch]:
     """Append the quarantine folders that the table lacks, and list them.
 

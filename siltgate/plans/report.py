@@ -15,7 +15,8 @@ from siltgate.site import Site
 
 def health_totals(site: Site) -> DataFrame:
     """The five headline counts as one row. A table that does not exist yet counts as empty."""
-    return summaries.health_totals(site.bronze.read(), site.silver.read(), site.quarantine.read())
+    tables = (site.bronze, site.silver, site.quarantine)
+    return summaries.side_by_side(*(table.totals() for table in tables))
 
 
 def scorecard(site: Site) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from siltgate.batches import FULL, PARTIAL
 from siltgate.functions.times import batch_name
 from siltgate.operators import compare, feed, gate
-from siltgate.operators.landing import in_batches, is_among, list_batches
+from siltgate.operators.landing import in_batches
 from siltgate.operators.rules import valid_rows
 from siltgate.plans.ingest import ingest
 from siltgate.queries.inputs import (
@@ -14,10 +14,10 @@ from siltgate.queries.inputs import (
     RULES,
     TIE_BREAK,
     VALUES,
-    landed_batches,
     landing_area,
-    lay_out,
+    landing_rows,
     new_site,
+    newest_batch,
     read_table,
     refusal_logged,
     stored_copy,
@@ -27,16 +27,14 @@ from siltgate.settings import Layout
 
 def _changes_of_newest(spark: SparkSession, data_dir: str, load_type: str) -> DataFrame:
     site = new_site(spark, data_dir, "bronze_base")
-    rows = landing_area(spark, data_dir, load_type)
-    counts = gate.count_batches(rows, RULES)
-    newest = [batch for batch in list(counts)[-1:] if counts[batch].passes(site.threshold)]
+    rows, _ = newest_batch(landing_area(spark, data_dir, load_type))
     with refusal_logged():
-        site.bronze.load(valid_rows(rows.where(is_among(newest)), RULES), newest)
+        site.bronze.load(valid_rows(rows, RULES), gate.passing_batches(rows, RULES, site.threshold))
     return site.bronze.changes()
 
 
 def change_feed_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The change rows of merging the newest partial batch: image pairs for matches, else inserts."""
+    """The change rows of merging the newest partial batch: two images per match, else an insert."""
     return _changes_of_newest(spark, data_dir, PARTIAL)
 
 
@@ -46,8 +44,8 @@ def change_feed_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ids that occur more than once among a batch's valid rows, and would make a merge ambiguous."""
-    valid = valid_rows(landed_batches(spark, data_dir), RULES)
+    """Ids that repeat among a batch's valid rows, and would make a merge ambiguous."""
+    valid = valid_rows(landing_rows(spark, data_dir), RULES)
     return gate.repeated_keys(valid, read_table(spark, data_dir, "bronze_base"), KEYS, VALUES)
 
 
@@ -63,15 +61,15 @@ def bronze_schema_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current state after a full load in the newer layout has replaced rows and columns."""
     site = new_site(spark, data_dir, "bronze_base", layout=Layout(schema=None))
     extracts = read_table(spark, data_dir, "landing_wide")
-    newest = extracts.join(extracts.agg(F.max("batch_ts").alias("batch_ts")), "batch_ts", "left_semi")
-    batch = [F.lit(FULL).alias("load_type"), batch_name(F.col("batch_ts")).alias("folder")]
-    lay_out(site.landing, newest.select(*extracts.columns, *batch))
+    newest = extracts.where(F.col("batch_ts") == extracts.agg(F.max("batch_ts")).scalar())
+    batch = {"load_type": F.lit(FULL), "folder": batch_name(F.col("batch_ts"))}
+    site.landing.write(newest.withColumns(batch))
     with refusal_logged():
         ingest(site, FULL)
     return site.bronze.read().unionByName(extracts.limit(0), allowMissingColumns=True)
 
 
-def bronze_restore(spark: SparkSession, data_dir: str, at: str = "2025-03-15 09:00:00") -> DataFrame:
+def bronze_restore(spark: SparkSession, data_dir: str, at: str = "2025-03-15 09:00") -> DataFrame:
     """The current-state table as it stood at an earlier moment, stored from its feed alone."""
     changes = read_table(spark, data_dir, "bronze_feed")
     return stored_copy(feed.state_at(changes, [*KEYS, *VALUES, "batch_ts"], at))
@@ -99,8 +97,6 @@ def full_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def full_load_loss_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who the newest full batch would drop, and whether only because their row is quarantined."""
-    rows = landing_area(spark, data_dir, FULL)
-    newest = list_batches(rows)[-1:]
-    stored = read_table(spark, data_dir, "bronze_base")
-    losses = compare.overwrite_losses(stored, rows.where(is_among(newest)), RULES, KEYS)
+    rows, newest = newest_batch(landing_area(spark, data_dir, FULL))
+    losses = compare.overwrite_losses(read_table(spark, data_dir, "bronze_base"), rows, RULES, KEYS)
     return losses if newest else losses.limit(0)

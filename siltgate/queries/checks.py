@@ -18,14 +18,7 @@ from siltgate.operators.rules import (
     violations,
     with_errors,
 )
-from siltgate.queries.inputs import (
-    LANDED_COLUMNS,
-    RULES,
-    landed_batches,
-    lay_out,
-    new_site,
-    read_table,
-)
+from siltgate.queries.inputs import LANDED_COLUMNS, RULES, landing_rows, new_site, read_table
 
 CONTACT_RULES = (
     Rule("site_not_null", "site", is_not_null),
@@ -39,7 +32,7 @@ CANDIDATE_PERCENTS = (0, 2, 5, 10, 15, 25, 50)
 
 def check_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landing row with the names of the rules that it breaks."""
-    return with_errors(read_table(spark, data_dir, "landing_rows"), RULES).select(
+    return with_errors(landing_rows(spark, data_dir), RULES).select(
         *LANDED_COLUMNS,
         F.col(ERRORS)["name"].alias("failed_rules"),
         (F.size(ERRORS) == 0).alias("is_valid"),
@@ -48,7 +41,7 @@ def check_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rows_failing_rule(spark: SparkSession, data_dir: str, rule: str = "name_format") -> DataFrame:
     """All landing rows that break one rule."""
-    rows = read_table(spark, data_dir, "landing_rows")
+    rows = landing_rows(spark, data_dir)
     return rows_failing(rows, RULES, rule).select(*LANDED_COLUMNS)
 
 
@@ -63,26 +56,27 @@ def custom_rules(
 def split_clean_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean folders for the replica: the valid rows of every batch that passes the gate."""
     site = new_site(spark, data_dir)
-    rows = read_table(spark, data_dir, "landing_rows")
+    rows = landing_rows(spark, data_dir)
     passing = gate.passing_batches(rows, RULES, site.threshold)
-    lay_out(site.outbox.clean, valid_rows(rows, RULES), passing)
+    site.outbox.clean.write(valid_rows(rows, RULES), passing)
     return site.outbox.clean.read(passing).select(*LANDED_COLUMNS)
 
 
 def rule_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of each batch fail each rule, including rules that never fire."""
-    counts = profile.rule_counts(landed_batches(spark, data_dir), RULES)
+    counts = profile.rule_counts(landing_rows(spark, data_dir), RULES)
     return profile.rule_profile(counts, RULES).drop("invalid_rows")
 
 
 def rule_top_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most frequent failing values of each batch and rule."""
-    return profile.top_failing_values(invalid_rows(landed_batches(spark, data_dir), RULES), RULES)
+    invalid = in_batches(invalid_rows(landing_rows(spark, data_dir), RULES))
+    return profile.top_failing_values(invalid, RULES)
 
 
 def rule_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to twenty example failing values, and a short list of five, for each batch and rule."""
-    rows = landed_batches(spark, data_dir)
+    rows = landing_rows(spark, data_dir)
     report = profile.rule_report(profile.rule_counts(rows, RULES), invalid_rows(rows, RULES), RULES)
     return report.select(
         *BATCH,
@@ -95,7 +89,7 @@ def rule_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which rules fire together on one row, and so why errors outnumber rejected rows."""
-    rows = read_table(spark, data_dir, "landing_rows")
+    rows = landing_rows(spark, data_dir)
     return profile.rule_combinations(rows, RULES, by="load_type")
 
 
@@ -103,7 +97,7 @@ def gate_by_batch(
     spark: SparkSession, data_dir: str, threshold: float = gate.DEFAULT_THRESHOLD
 ) -> DataFrame:
     """Valid and quarantined rows of each batch that landed or was run, and the gate's verdict."""
-    counts = gate.batch_counts(landed_batches(spark, data_dir), RULES)
+    counts = gate.batch_counts(landing_rows(spark, data_dir), RULES)
     runs = in_batches(read_table(spark, data_dir, "load_runs"))
     return gate.gate_decisions(counts, runs, threshold)
 
@@ -112,4 +106,4 @@ def gate_threshold_sweep(
     spark: SparkSession, data_dir: str, percents: Sequence[int] = CANDIDATE_PERCENTS
 ) -> DataFrame:
     """How many batches and good rows each candidate threshold would hold back."""
-    return gate.threshold_sweep(gate.batch_counts(landed_batches(spark, data_dir), RULES), percents)
+    return gate.threshold_sweep(gate.batch_counts(landing_rows(spark, data_dir), RULES), percents)

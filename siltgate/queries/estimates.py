@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from siltgate.operators import estimates
 from siltgate.operators.rules import is_invalid
-from siltgate.queries.inputs import RULES, landed_batches, read_table
+from siltgate.queries.inputs import RULES, landing_rows, read_table
 
 
 def approx_distinct_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many persons each batch holds, and how many have been seen so far."""
-    return estimates.distinct_keys(landed_batches(spark, data_dir), "id")
+    return estimates.distinct_keys(landing_rows(spark, data_dir), "id")
 
 
 def approx_version_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,11 +19,11 @@ def approx_version_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_frequent_values(spark: SparkSession, data_dir: str, share: float = 0.005) -> DataFrame:
     """The ids and names, such as placeholders, that account for many of the rejected rows."""
-    rejected = read_table(spark, data_dir, "landing_rows").where(is_invalid(RULES))
+    rejected = landing_rows(spark, data_dir).where(is_invalid(RULES))
     return estimates.frequent_values(rejected, ["id", "name"], share)
 
 
 def sampled_gate_estimate(spark: SparkSession, data_dir: str, sample_size: int = 2000) -> DataFrame:
     """An early estimate of each batch's invalid rate, from checking only a random sample."""
-    rows = read_table(spark, data_dir, "landing_rows")
+    rows = landing_rows(spark, data_dir)
     return estimates.sampled_invalid_rate(rows, RULES, sample_size)

@@ -1,21 +1,20 @@
 """The exported tables that queries read, and laying them out as a site or as arriving files."""
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siltgate import schemas
 from siltgate.batches import BATCH, Batch
-from siltgate.errors import SiltgateError
-from siltgate.functions.times import names_a_time
-from siltgate.operators.landing import in_batches
-from siltgate.session import scratch_path
+from siltgate.errors import Refusal
+from siltgate.operators.landing import is_among, list_batches
+from siltgate.session import concurrently, scratch_path
 from siltgate.settings import PERSONS, Layout, Settings
 from siltgate.site import Site
-from siltgate.sources.batch_folders import BatchFolders
 from siltgate.sources.feed import file_stream
 from siltgate.sources.location import Location
 
@@ -60,14 +59,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
-def landed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landing rows that belong to a batch."""
-    return in_batches(read_table(spark, data_dir, "landing_rows"))
+def landing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of both landing areas, in any folder."""
+    return read_table(spark, data_dir, "landing_rows")
 
 
 def landing_area(spark: SparkSession, data_dir: str, load_type: str) -> DataFrame:
     """The landing rows of one load type, in any folder."""
-    return read_table(spark, data_dir, "landing_rows").where(F.col("load_type") == load_type)
+    return landing_rows(spark, data_dir).where(F.col("load_type") == load_type)
+
+
+def newest_batch(rows: DataFrame) -> tuple[DataFrame, list[Batch]]:
+    """The rows of the last batch in load order, and that batch in a list, if there is one."""
+    newest = list_batches(rows)[-1:]
+    return rows.where(is_among(newest)), newest
 
 
 def scratch(spark: SparkSession) -> Location:
@@ -95,60 +100,54 @@ def new_site(spark: SparkSession, data_dir: str, *stored: str, layout: Layout =
     return site
 
 
-def lay_out(folders: BatchFolders, rows: DataFrame, batches: Sequence[Batch] | None = None) -> None:
-    """Write exported rows, unchanged, back into the batch folders that they name."""
-    folders.write(rows.hint("rebalance", *BATCH), batches)
-
-
 @contextmanager
 def refusal_logged() -> Iterator[None]:
     """Log a job's refusal to go on, so that the query can still show what is stored."""
     try:
         yield
-    except SiltgateError as refusal:
+    except Refusal as refusal:
         log.warning("%s", refusal)
 
 
 class Inbox:
-    """A folder into which an exported table arrives in several deliveries.
+    """A folder into which an exported table arrives, unchanged, in several deliveries.
 
     Args:
         rows: The table.
-        arrival: A number that tells how late each row comes; null means last.
-        deliveries: Into how many equal ranges of that number the table is split.
+        order: The column, with one value per batch or commit, in whose order the rows arrive.
+        deliveries: Into how many runs of those values the table is split.
     """
 
-    def __init__(self, rows: DataFrame, arrival: Column, deliveries: int):
+    def __init__(self, rows: DataFrame, order: str, deliveries: int):
         root = scratch(rows.sparkSession)
-        self.files = root / "inbox" / "*"
-        self._root = root
+        self._arrived = root / "inbox"
+        self._waiting = [root / "waiting" / str(number) for number in range(deliveries)]
         self._schema = rows.schema
-        self._deliveries = deliveries
-        first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
-        bounds = (F.lit(bound).cast("double") for bound in (first, last))
-        number = F.least(F.width_bucket(arrival, *bounds, deliveries), F.lit(deliveries))
-        numbered = rows.withColumn("delivery", number)
-        numbered.write.partitionBy("delivery").parquet((root / "waiting").uri)
-        (root / "inbox").make_folder()
+        self.files = self._arrived / "*"
+
+        values = sorted(row[0] for row in rows.select(order).distinct().collect())
+        writes = []
+        for number, waiting in enumerate(self._waiting):
+            start, stop = (len(values) * edge // deliveries for edge in (number, number + 1))
+            delivery = rows.where(F.col(order).isin(values[start:stop]))
+            writes.append(partial(delivery.write.parquet, waiting.uri))
+        concurrently(rows.sparkSession, *writes)
+        self._arrived.make_folder()
 
     @classmethod
     def of_feed(cls, spark: SparkSession, data_dir: str, deliveries: int = 2) -> "Inbox":
         """The change feed, arriving in the order of its commits."""
-        return cls(read_table(spark, data_dir, "bronze_feed"), F.col("commit_version"), deliveries)
+        return cls(read_table(spark, data_dir, "bronze_feed"), "commit_version", deliveries)
 
     @classmethod
     def of_landing(cls, spark: SparkSession, data_dir: str, deliveries: int = 2) -> "Inbox":
         """The landing rows, arriving in the order of their folders."""
-        folder = F.col("folder")
-        arrival = F.when(names_a_time(folder), folder).cast("bigint")
-        return cls(read_table(spark, data_dir, "landing_rows"), arrival, deliveries)
+        return cls(landing_rows(spark, data_dir), "folder", deliveries)
 
     def deliveries(self) -> Iterator[int]:
         """Let one more delivery arrive at each step, and give its number."""
-        for number in range(1, self._deliveries + 1):
-            waiting = self._root / "waiting" / f"delivery={number}"
-            if waiting.exists():
-                waiting.move_to(self._root / "inbox" / str(number))
+        for number, waiting in enumerate(self._waiting):
+            waiting.move_to(self._arrived / str(number))
             yield number
 
     def stream(self) -> DataFrame:

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siltgate.batches import FULL, Batch
 from siltgate.functions.checks import in_range, length_in_range
 from siltgate.operators import baselines, failures, profile
 from siltgate.operators.landing import batch_catalog, list_batches, lost_updates
@@ -13,8 +12,7 @@ from siltgate.queries.inputs import (
     KEYS,
     LANDED_COLUMNS,
     RULES,
-    landed_batches,
-    landing_area,
+    landing_rows,
     new_site,
     read_table,
     scratch,
@@ -24,27 +22,27 @@ from siltgate.sources.rule_files import load_rules, save_rules
 
 def landing_batch_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which landing folders are batches, which is the newest, and how many rows came late."""
-    return batch_catalog(read_table(spark, data_dir, "landing_rows"))
+    return batch_catalog(landing_rows(spark, data_dir))
 
 
 def publish_landing_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incoming records published as stamped batch folders, and read back from there."""
     site = new_site(spark, data_dir)
-    batches = publish(site, read_table(spark, data_dir, "landing_rows"))
+    batches = publish(site, landing_rows(spark, data_dir))
     return site.landing.read(batches).select(*LANDED_COLUMNS)
 
 
 def missed_batch_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid rows that were lost because no run took their batch, and that nothing has replaced."""
     taken = list_batches(read_table(spark, data_dir, "load_runs"))
-    valid = valid_rows(landed_batches(spark, data_dir), RULES)
+    valid = valid_rows(landing_rows(spark, data_dir), RULES)
     return lost_updates(valid, taken, KEYS).select(*LANDED_COLUMNS)
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, distinct values and range of every column of every batch; for names, of the length."""
     measures = {"id": F.col("id"), "name": F.length("name"), "age": F.col("age")}
-    return profile.column_profile(landed_batches(spark, data_dir), measures)
+    return profile.column_profile(landing_rows(spark, data_dir), measures)
 
 
 def batch_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +53,7 @@ def batch_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(age >= 120, 12).when(age < 0, 13).when(age.isNull(), 14).otherwise(F.floor(age / 10))
     )
     current = read_table(spark, data_dir, "bronze_base")
-    return baselines.drift(landed_batches(spark, data_dir), current, band, bands=15)
+    return baselines.drift(landing_rows(spark, data_dir), current, band, bands=15)
 
 
 def learned_range_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,17 +62,14 @@ def learned_range_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     learned = baselines.learn_ranges(read_table(spark, data_dir, "bronze_base"), candidates)
     file = scratch(spark) / "learned_rules.json"
     save_rules(file, learned)
-    return baselines.range_outliers(landed_batches(spark, data_dir), load_rules(file))
+    return baselines.range_outliers(landing_rows(spark, data_dir), load_rules(file))
 
 
 def failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Persons whose rows are rejected batch after batch, to be fixed at the source."""
-    outcomes = failures.failures_per_batch(landed_batches(spark, data_dir), RULES, KEYS)
-    return failures.failure_streaks(outcomes, KEYS)
+    return failures.failure_streaks(landing_rows(spark, data_dir), RULES, KEYS)
 
 
 def failure_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's chance of being rejected in the newest full batch, and whether they were."""
-    newest = max(list_batches(landing_area(spark, data_dir, FULL)), default=Batch("", FULL))
-    outcomes = failures.failures_per_batch(landed_batches(spark, data_dir), RULES, KEYS)
-    return failures.failure_risk(outcomes, KEYS, newest)
+    return failures.failure_risk(landing_rows(spark, data_dir), RULES, KEYS)

@@ -17,29 +17,31 @@ from siltgate.queries.inputs import (
     TIE_BREAK,
     VALUES,
     landing_area,
-    lay_out,
+    landing_rows,
     new_site,
+    newest_batch,
     read_table,
     refusal_logged,
 )
 from siltgate.site import Site
 
 
-def _site_with_area(spark: SparkSession, data_dir: str, load_type: str, *stored: str) -> Site:
+def _site_with_newest(spark: SparkSession, data_dir: str, load_type: str, *stored: str) -> Site:
+    """A primary site at which the newest batch of a load type has landed."""
     site = new_site(spark, data_dir, *stored)
-    lay_out(site.landing, landing_area(spark, data_dir, load_type))
+    site.landing.write(*newest_batch(landing_area(spark, data_dir, load_type)))
     return site
 
 
 def _history_after_job(spark: SparkSession, data_dir: str, load_type: str) -> DataFrame:
-    site = _site_with_area(spark, data_dir, load_type, "bronze_base", "silver_base")
+    site = _site_with_newest(spark, data_dir, load_type, "bronze_base", "silver_base")
     with refusal_logged():
         jobs.load_job(site, load_type, context=_this_run(spark, f"{load_type}_load_job"))
     return site.silver.read()
 
 
 def _state_after_ingest(spark: SparkSession, data_dir: str, load_type: str) -> DataFrame:
-    site = _site_with_area(spark, data_dir, load_type, "bronze_base")
+    site = _site_with_newest(spark, data_dir, load_type, "bronze_base")
     with refusal_logged():
         ingest.ingest(site, load_type, context=_this_run(spark, f"ingest_{load_type}_batch"))
     return site.bronze.read()
@@ -52,7 +54,7 @@ def _this_run(spark: SparkSession, job: str) -> RunContext:
 def site_after_backlog(spark: SparkSession, data_dir: str, *stored: str) -> Site:
     """A primary site that has worked off all landing batches."""
     site = new_site(spark, data_dir, *stored)
-    lay_out(site.landing, read_table(spark, data_dir, "landing_rows"))
+    site.landing.write(landing_rows(spark, data_dir))
     ingest.ingest_backlog(site, _this_run(spark, "ingest_backlog"))
     return site
 
@@ -93,23 +95,23 @@ def stacked_loads_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each waiting batch: its outcome, rejected rows, operations and the table's size after."""
     stored = read_table(spark, data_dir, "bronze_base")
-    rows = read_table(spark, data_dir, "landing_rows")
+    rows = landing_rows(spark, data_dir)
     return ledger.load_ledger(stored, rows, RULES, KEYS, DEFAULT_THRESHOLD)
 
 
 def scorecard_after_each_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history and quarantine totals that each of a series of scheduled runs reports."""
-    rows = read_table(spark, data_dir, "landing_rows")
+    rows = landing_rows(spark, data_dir)
     return ledger.running_scorecard(rows, RULES, KEYS, VALUES, TIE_BREAK, DEFAULT_THRESHOLD)
 
 
 def ingest_gate_abort(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is stored after the job ran on the last batch with too many invalid rows."""
     site = new_site(spark, data_dir, "bronze_base", "quarantine_log")
-    rows = read_table(spark, data_dir, "landing_rows")
+    rows = landing_rows(spark, data_dir)
     counts = count_batches(rows, RULES)
     worst = [batch for batch in counts if not counts[batch].passes(site.threshold)][-1:]
-    lay_out(site.landing, rows, worst)
+    site.landing.write(rows, worst)
     stops = []
     for batch in worst:
         try:
@@ -133,7 +135,7 @@ def ingest_gate_abort(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of each store after a partial load stopped halfway and was started again."""
-    site = _site_with_area(spark, data_dir, PARTIAL, "bronze_base", "quarantine_log")
+    site = _site_with_newest(spark, data_dir, PARTIAL, "bronze_base", "quarantine_log")
     with refusal_logged():
         # The first attempt gets no further than the quarantine table.
         batch = site.landing.find(PARTIAL)

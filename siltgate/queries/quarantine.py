@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siltgate.batches import BATCH
 from siltgate.operators import quarantine
+from siltgate.operators.landing import in_batches
 from siltgate.operators.periods import with_version_at
 from siltgate.operators.rules import invalid_rows, valid_rows
 from siltgate.plans import ingest
@@ -13,7 +13,7 @@ from siltgate.queries.inputs import (
     RULES,
     TIE_BREAK,
     VALUES,
-    landed_batches,
+    landing_rows,
     new_site,
     read_table,
     stored_copy,
@@ -27,10 +27,9 @@ _PAYLOAD_KEY = "id bigint"
 def quarantine_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored record of every invalid row and broken rule, with the last run of its batch."""
     site = new_site(spark, data_dir)
-    invalid = invalid_rows(landed_batches(spark, data_dir), RULES)
+    invalid = in_batches(invalid_rows(landing_rows(spark, data_dir), RULES))
     invalid, context = quarantine.with_last_run(invalid, read_table(spark, data_dir, "load_runs"))
-    clustered = invalid.hint("rebalance", *BATCH)
-    ingest.quarantine(site, quarantine.batch_records(clustered, site.layout.payload, context))
+    ingest.quarantine(site, quarantine.batch_records(invalid, site.layout.payload, context))
     return site.quarantine.read()
 
 
@@ -91,7 +90,7 @@ def quarantine_repair(spark: SparkSession, data_dir: str, target: str = "") -> D
 def quarantine_resolution_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each rejected person waited for a valid row, and who is still waiting."""
     records = read_table(spark, data_dir, "quarantine_log")
-    valid = valid_rows(read_table(spark, data_dir, "landing_rows"), RULES)
+    valid = valid_rows(landing_rows(spark, data_dir), RULES)
     return quarantine.resolution_lag(
         quarantine.with_payload_fields(records, _PAYLOAD_KEY), valid, KEYS
     )

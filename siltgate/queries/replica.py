@@ -1,40 +1,58 @@
 """The replica's jobs, run on the exported clean and quarantine folders."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siltgate.batches import FULL, PARTIAL, Status
+from siltgate.batches import FULL, PARTIAL, Batch, Status
 from siltgate.operators.compare import copies_on_each_side, table_difference
 from siltgate.operators.gate import folder_audit
-from siltgate.operators.landing import is_among, list_batches
+from siltgate.operators.landing import list_batches
 from siltgate.plans import jobs, replay
+from siltgate.plans.loading import load_clean_folders
 from siltgate.plans.report import health_totals, stored_per_batch
 from siltgate.queries.inputs import (
     KEYS,
     RULES,
     VALUES,
-    lay_out,
     new_site,
+    newest_batch,
     read_table,
     refusal_logged,
 )
 from siltgate.queries.loads import site_after_backlog
-from siltgate.session import scratch_path
+from siltgate.session import concurrently, scratch_path
 from siltgate.settings import Settings
 from siltgate.site import Site
 
 
-def site_with_outbox(spark: SparkSession, data_dir: str, *stored: str) -> Site:
-    """A site whose outbox holds the exported clean and quarantine folders."""
+def site_with_outbox(
+    spark: SparkSession, data_dir: str, *stored: str, only: Collection[Batch] | None = None
+) -> Site:
+    """A site that the exported clean and quarantine folders have reached: all, or ``only`` some."""
     site = new_site(spark, data_dir, *stored)
-    lay_out(site.outbox.clean, read_table(spark, data_dir, "replica_clean"))
-    lay_out(site.outbox.quarantine, read_table(spark, data_dir, "replica_errors"))
+    clean = read_table(spark, data_dir, "replica_clean")
+    errors = read_table(spark, data_dir, "replica_errors")
+    if only is not None:
+        errors = errors.where(F.col("folder").isin([batch.folder for batch in only]))
+    concurrently(
+        spark,
+        lambda: site.outbox.clean.write(clean, only),
+        lambda: site.outbox.quarantine.write(errors),
+    )
     return site
 
 
+def _clean_batches(spark: SparkSession, data_dir: str, load_type: str | None = None) -> list[Batch]:
+    batches = list_batches(read_table(spark, data_dir, "replica_clean"))
+    return [batch for batch in batches if load_type in (None, batch.load_type)]
+
+
 def replica_full_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history after the replica has overwritten its state with the newest full batch."""
-    site = site_with_outbox(spark, data_dir, "bronze_base", "silver_base")
+    newest = _clean_batches(spark, data_dir, FULL)[-1:]
+    site = site_with_outbox(spark, data_dir, "bronze_base", "silver_base", only=newest)
     with refusal_logged():
         jobs.replica_job(site, FULL)
     return site.silver.read()
@@ -42,28 +60,32 @@ def replica_full_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replica_partial_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The health totals after the replica has merged the newest clean folder."""
-    site = site_with_outbox(spark, data_dir, "bronze_base", "silver_base", "quarantine_log")
+    batches = _clean_batches(spark, data_dir)
+    newest = [batch for batch in batches if batch.folder == batches[-1].folder]
+    stored = ("bronze_base", "silver_base", "quarantine_log")
+    site = site_with_outbox(spark, data_dir, *stored, only=newest)
     with refusal_logged():
         jobs.replica_job(site, PARTIAL)
     return health_totals(site)
 
 
-def replica_catchup_job(spark: SparkSession, data_dir: str, missed: int = 3) -> DataFrame:
+def replica_catchup_job(spark: SparkSession, data_dir: str, behind: int = 3) -> DataFrame:
     """The history after the replica has caught up on the last few partial batches."""
-    site = site_with_outbox(spark, data_dir, "bronze_base", "silver_base")
-    names = [batch.folder for batch in site.outbox.clean.batches(PARTIAL)]
+    missed = _clean_batches(spark, data_dir, PARTIAL)[-behind:]
+    site = site_with_outbox(spark, data_dir, "bronze_base", "silver_base", only=missed)
     with refusal_logged():
-        jobs.catch_up_job(site, names[-missed:])
+        jobs.catch_up_job(site, [batch.folder for batch in missed])
     return site.silver.read()
 
 
 def replica_named_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current state after replaying, by name, the oldest partial batch that had no errors."""
-    site = site_with_outbox(spark, data_dir, "bronze_base")
-    names = {batch.folder for batch in site.outbox.clean.batches(PARTIAL)}
-    faultless = names - {batch.folder for batch in site.outbox.quarantine.batches()}
+    faulty = {batch.folder for batch in list_batches(read_table(spark, data_dir, "replica_errors"))}
+    merges = _clean_batches(spark, data_dir, PARTIAL)
+    named = [batch for batch in merges if batch.folder not in faulty][:1]
+    site = site_with_outbox(spark, data_dir, "bronze_base", only=named)
     with refusal_logged():
-        replay.replay(site, PARTIAL, sorted(faultless)[:1])
+        replay.replay(site, PARTIAL, [batch.folder for batch in named])
     return site.bronze.read()
 
 
@@ -79,16 +101,16 @@ def replica_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     site = site_with_outbox(spark, data_dir, "bronze_base")
     batches = site.outbox.clean.batches()
     # The first attempt commits half of the batches and stops before it has stored their errors.
-    replay.load_clean_folders(site, batches[: len(batches) // 2])
+    load_clean_folders(site, batches[: len(batches) // 2])
     replay.replay_all(site)
     applied = dict.fromkeys(site.bronze.loads(), Status.LOADED)
     return stored_per_batch(site, applied).drop("status")
 
 
 def replica_quarantine_sync(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quarantine table after the replicated errors were brought in, and the job was repeated."""
+    """The quarantine table after the job that brings in the replicated errors has run twice."""
     site = new_site(spark, data_dir, "quarantine_log")
-    lay_out(site.outbox.quarantine, read_table(spark, data_dir, "replica_errors"))
+    site.outbox.quarantine.write(read_table(spark, data_dir, "replica_errors"))
     replay.sync_quarantine(site)
     replay.sync_quarantine(site)
     return site.quarantine.read()
@@ -103,7 +125,7 @@ def replica_folder_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def replica_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that would differ if the site fell back to the newest replicated full batch."""
     full = read_table(spark, data_dir, "replica_clean").where(F.col("load_type") == FULL)
-    newest = full.where(is_among(list_batches(full)[-1:]))
+    newest, _ = newest_batch(full)
     return (
         copies_on_each_side(read_table(spark, data_dir, "bronze_base"), newest, [*KEYS, *VALUES])
         .where(F.col("left_copies") != F.col("right_copies"))
@@ -112,7 +134,7 @@ def replica_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def primary_to_replica_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load everything at one site, replay its folders at another, and compare the two row by row."""
+    """Two sites compared row by row, after one loaded everything and the other replayed it."""
     primary = site_after_backlog(spark, data_dir)
     replica = Site(spark, Settings(scratch_path(spark), outbox=primary.outbox.root.uri))
     replay.replay_all(replica)

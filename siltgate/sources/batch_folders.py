@@ -1,16 +1,16 @@
 """Parquet folders named by batch time: ``<root>/<load type>/<yyyyMMddHHmmss>/``."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siltgate.batches import BATCH, LOAD_TYPES, Batch
 from siltgate.errors import NoBatchError
 from siltgate.functions.literals import as_struct, empty_frame
-from siltgate.functions.times import is_batch_name
-from siltgate.operators.landing import in_batches, is_among
+from siltgate.functions.times import BATCH_NAME_LENGTH, is_batch_name
+from siltgate.operators.landing import is_among
 from siltgate.sources.location import Location
 
 # Any other load type than the usual two gets a folder with this prefix and its name in hex.
@@ -56,14 +56,18 @@ class BatchFolders:
             raise NoBatchError(f"No batch {name or 'folder'} in {self._area(load_type)}")
         return found[-1]
 
+    def series(self, batches: Sequence[Batch]) -> list[Sequence[Batch]]:
+        """The batches in groups that share a layout: all together, or else each on its own."""
+        return [batches] if batches and self.schema else [[batch] for batch in batches]
+
     def read(self, batches: Collection[Batch] | None = None) -> DataFrame:
         """The rows of the given batches, or of all, with one scan per load type."""
         batches = self.batches() if batches is None else batches
         if not batches:
             if self.schema is None:
                 raise NoBatchError(f"No batch folder in {self.root} to take a schema from")
-            blank = F.lit(None).cast("string")
-            return empty_frame(self.root.spark, self.schema).withColumns(dict.fromkeys(BATCH, blank))
+            no_batch = dict.fromkeys(BATCH, F.lit(None).cast("string"))
+            return empty_frame(self.root.spark, self.schema).withColumns(no_batch)
         areas = (
             self._read_area([batch for batch in batches if batch.load_type == load_type])
             for load_type in sorted({batch.load_type for batch in batches})
@@ -78,31 +82,32 @@ class BatchFolders:
         """
         if batches is not None and not batches:
             return []
-        rows = in_batches(rows) if batches is None else rows.where(is_among(batches))
-        stored = self._stored_columns(rows)
         with self.root.staging() as staging:
-            if batches is not None and len(batches) == 1:
-                rows.select(*stored).write.parquet(staging.uri)
-                staged = dict.fromkeys(batches, staging)
-            else:
-                staged = self._stage(rows, stored, staging)
-            for number, batch in enumerate(sorted(set(batches or ()) - set(staged))):
-                staged[batch] = staging / f"empty-{number}"
-                rows.select(*stored).limit(0).write.parquet(staged[batch].uri)
+            staged = self._stage(rows, batches, staging)
             for load_type in {batch.load_type for batch in staged}:
                 self._area(load_type).make_folder()
             for batch, files in staged.items():
                 self._publish(files, self.location(batch))
         return sorted(staged)
 
-    def _stage(self, rows: DataFrame, stored: list[str], staging: Location) -> dict[Batch, Location]:
-        tag = F.concat_ws("-", "folder", F.hex("load_type")).alias("_batch")
-        rows.select(*stored, tag).write.partitionBy("_batch").parquet(staging.uri)
-        staged = {}
-        for name in staging.names():
-            if name.startswith("_batch="):
-                folder, load_type = name.removeprefix("_batch=").split("-")
-                staged[Batch(folder, bytes.fromhex(load_type).decode())] = staging / name
+    def _stage(
+        self, rows: DataFrame, batches: Collection[Batch] | None, staging: Location
+    ) -> dict[Batch, Location]:
+        """Write the rows below a hidden folder, and tell where each batch's files are."""
+        declared = as_struct(self.schema).names if self.schema else []
+        stored = [name for name in rows.columns if name not in BATCH or name in declared]
+        if batches is None:
+            candidates = rows.where(F.octet_length("folder") == BATCH_NAME_LENGTH)
+            return _write_apart(candidates, stored, staging)
+
+        chosen = rows.where(is_among(batches))
+        if len(batches) == 1:
+            chosen.select(*stored).write.parquet(staging.uri)
+            return dict.fromkeys(batches, staging)
+        staged = _write_apart(chosen, stored, staging)
+        for number, batch in enumerate(sorted(set(batches) - set(staged))):
+            staged[batch] = staging / f"empty-{number}"
+            chosen.select(*stored).limit(0).write.parquet(staged[batch].uri)
         return staged
 
     def _publish(self, files: Location, target: Location) -> None:
@@ -118,16 +123,9 @@ class BatchFolders:
         else:
             reader = reader.schema(self.schema)
         rows = reader.parquet(*(self.location(batch).uri for batch in batches))
-        if len(batches) == 1:
-            folder = F.lit(batches[0].folder)
-        else:
-            folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+        folder = F.lit(batches[0].folder) if len(batches) == 1 else _folder_of_file()
         return rows.withColumns({"load_type": F.lit(batches[0].load_type), "folder": folder})
 
-    def _stored_columns(self, rows: DataFrame) -> list[str]:
-        declared = as_struct(self.schema).names if self.schema else []
-        return [name for name in rows.columns if name not in BATCH or name in declared]
-
     def _area(self, load_type: str) -> Location:
         name = load_type if load_type in LOAD_TYPES else _OTHER_AREA + load_type.encode().hex()
         return self._areas.get(load_type) or self.root / name
@@ -136,3 +134,26 @@ class BatchFolders:
         others = (name for name in self.root.names() if name.startswith(_OTHER_AREA))
         decoded = (bytes.fromhex(name.removeprefix(_OTHER_AREA)).decode() for name in others)
         return [*LOAD_TYPES, *decoded]
+
+
+def _write_apart(rows: DataFrame, stored: list[str], target: Location) -> dict[Batch, Location]:
+    """Write one partition per folder, and tell where those lie that are batches.
+
+    There is no shuffle, so a batch that holds most of the rows is still written by many tasks.
+    """
+    # In hex, any text is a safe folder name.
+    tag = F.concat_ws("-", F.hex("folder"), F.hex("load_type")).alias("_batch")
+    rows.select(*stored, tag).write.partitionBy("_batch").parquet(target.uri)
+    written = {}
+    for name in target.names():
+        if name.startswith("_batch="):
+            texts = name.removeprefix("_batch=").split("-")
+            written[Batch(*(bytes.fromhex(text).decode() for text in texts))] = target / name
+    return {batch: files for batch, files in written.items() if is_batch_name(batch.folder)}
+
+
+def _folder_of_file() -> Column:
+    """The batch folder of a row's file. Cutting it out by position is much faster than searching."""
+    start = -(F.octet_length("_metadata.file_name") + len("/") + BATCH_NAME_LENGTH)
+    path = F.col("_metadata.file_path").cast("binary")
+    return F.substring(path, start, BATCH_NAME_LENGTH).cast("string")

@@ -25,7 +25,7 @@ from siltgate.operators.merge import latest_wins_changes, load_changes
 from siltgate.operators.skew import drop_superseded
 from siltgate.sources.feed import ChangeFeed
 from siltgate.sources.location import Location
-from siltgate.sources.tables import State, Versioned
+from siltgate.sources.tables import SNAPSHOT_AFTER, State, Versioned
 
 # Stands in for the commit version of rows that a snapshot holds.
 _BEFORE_ALL_COMMITS = -1
@@ -46,13 +46,12 @@ class BronzeTable(Versioned):
         root: Location,
         keys: Sequence[str],
         schema: str = schemas.LANDING,
-        snapshot_after: int = 32,
+        snapshot_after: int = SNAPSHOT_AFTER,
     ):
         super().__init__(root)
         self.keys = keys
         self._first_schema = schema
         self._snapshot_after = snapshot_after
-        self._feed_files = root / "v*" / "changes"
 
     def adopt(self, path: str, schema: str | None = None) -> None:
         """Create the table over existing Parquet files, which are neither copied nor changed."""
@@ -63,12 +62,19 @@ class BronzeTable(Versioned):
 
     def create(self, rows: DataFrame) -> None:
         """Create the table from rows that belong to no batch; its feed starts by inserting them."""
-        self._append({**self._blank_state(), "schema": schema_text(rows)}, as_inserts(rows, 0), [True])
+        state = {**self._blank_state(), "schema": schema_text(rows)}
+        self._append(state, as_inserts(rows, commit_version=0), overwrites=[True])
 
     def read(self) -> DataFrame:
         """The current rows; none if the table does not exist."""
         return self._rows(self._state())
 
+    def totals(self) -> DataFrame:
+        """One row with ``bronze_rows``: rows written less rows replaced, which needs no join."""
+        written, replaced = self._written_and_replaced(self._state())
+        signs = written.select(F.lit(1).alias("_sign")).union(replaced.select(F.lit(-1)))
+        return signs.agg(F.zeroifnull(F.sum("_sign")).alias("bronze_rows"))
+
     def columns(self) -> list[str]:
         """The names of the table's columns."""
         return as_struct(self._state()["schema"]).names
@@ -78,7 +84,7 @@ class BronzeTable(Versioned):
         state = self._state()
         if not state["next_commit"]:
             return empty_frame(self.spark, _feed_schema(state))
-        return self.spark.read.schema(_feed_schema(state)).parquet(self._feed_files.uri)
+        return self.spark.read.schema(_feed_schema(state)).parquet(self._feed_files(state).uri)
 
     def feed(self) -> ChangeFeed:
         """The change feed, for reading as a stream."""
@@ -88,11 +94,11 @@ class BronzeTable(Versioned):
         opening = None
         if state["adopted"]:
             opening = as_inserts(self.scan(state["adopted"], state["schema"]), _BEFORE_ALL_COMMITS)
-        return ChangeFeed(self._feed_files, _feed_schema(state), state["table_id"], opening)
+        return ChangeFeed(self._feed_files(state), _feed_schema(state), state["table_id"], opening)
 
     def loads(self) -> dict[Batch, int]:
         """The commit version of every batch that was loaded."""
-        return _loads(self._state())
+        return {Batch(*batch): version for *batch, version in self._state()["loads"]}
 
     def load(
         self, rows: DataFrame, batches: Sequence[Batch], skip_refused: bool = False
@@ -101,17 +107,19 @@ class BronzeTable(Versioned):
 
         A merge that repeats a key is refused. The batches before it are committed and
         ``RepeatedKeysError`` is raised, or with ``skip_refused`` the later ones go ahead too.
+
+        A full batch also replaces the table's columns. If it changes a column's type, the earlier
+        change rows can no longer be read with the new ones, and the table counts as recreated.
         """
-        state = self._state()
-        done = _loads(state)
+        done = self.loads()
         waiting = [batch for batch in dict.fromkeys(batches) if batch not in done]
         merges = [batch for batch in waiting if not batch.is_full]
         refused = ambiguous_merges(rows.where(is_among(merges)), self.keys) if merges else set()
         if refused and not skip_refused:
             accepted = list(takewhile(lambda batch: batch not in refused, waiting))
-            self._commit(state, rows, accepted)
+            self._commit(rows, accepted)
             raise RepeatedKeysError(waiting[len(accepted)])
-        self._commit(state, rows, [batch for batch in waiting if batch not in refused])
+        self._commit(rows, [batch for batch in waiting if batch not in refused])
         return {
             **dict.fromkeys(batches, Status.ALREADY_LOADED),
             **dict.fromkeys(waiting, Status.LOADED),
@@ -128,7 +136,7 @@ class BronzeTable(Versioned):
             "commit_timestamp": now,
             "commit_batch_ts": now,
         }
-        self._append(state, changes.withColumns(details), [False])
+        self._append(state, changes.withColumns(details), overwrites=[False])
 
     def write_snapshot(self) -> None:
         """Write the current rows out, so that reading them no longer involves the merges."""
@@ -146,6 +154,7 @@ class BronzeTable(Versioned):
             "snapshot": [],
             "changes": [],
             "base_commit": 0,
+            # How many of the latest commits are merges that no snapshot holds.
             "merges": 0,
             "next_commit": 0,
             "loads": [],
@@ -154,55 +163,62 @@ class BronzeTable(Versioned):
     def _state(self) -> State:
         return self.state() or self._blank_state()
 
+    def _feed_files(self, state: State) -> Location:
+        return self.every_part(_feed_part(state))
+
     def _rows(self, state: State) -> DataFrame:
-        snapshot = self.scan(state["snapshot"], state["schema"])
-        if not state["changes"]:
-            return snapshot
-        version = F.col("commit_version")
-        changes = self.scan(state["changes"], _feed_schema(state))
-        rows = snapshot.withColumn("commit_version", F.lit(_BEFORE_ALL_COMMITS)).unionByName(
-            changes.where(is_new_image() & (version >= state["base_commit"])).select(
-                *snapshot.columns, version
-            )
-        )
+        rows, replaced = self._written_and_replaced(state)
         if state["merges"]:
-            first_merge = state["next_commit"] - state["merges"]
-            replaced = changes.where(is_old_image() & (version >= first_merge))
             rows = drop_superseded(rows, replaced, self.keys, "commit_version")
         return rows.drop("commit_version")
 
-    def _commit(self, state: State, rows: DataFrame, batches: list[Batch]) -> None:
+    def _written_and_replaced(self, state: State) -> tuple[DataFrame, DataFrame]:
+        """All rows stored since the last overwrite or snapshot, and those that merges replaced."""
+        snapshot = self.scan(state["snapshot"], state["schema"])
+        changes = self.scan(state["changes"], _feed_schema(state))
+        version = F.col("commit_version")
+        entered = changes.where(is_new_image() & (version >= state["base_commit"]))
+        written = snapshot.withColumn("commit_version", F.lit(_BEFORE_ALL_COMMITS)).unionByName(
+            entered.select(*snapshot.columns, version)
+        )
+        first_merge = state["next_commit"] - state["merges"]
+        return written, changes.where(is_old_image() & (version >= first_merge))
+
+    def _commit(self, rows: DataFrame, batches: list[Batch]) -> None:
+        """Load accepted batches, each in the layout that the table has at its turn."""
         if not batches:
             return
-        stored = self._rows(state)
-        overwrites = [batch.is_full for batch in batches]
-        is_new = "version" not in state
-        layout = rows.drop(*BATCH) if is_new or any(overwrites) else stored
-        if layout.dtypes != stored.dtypes and not (is_new or overwrites[0]):
-            # The merges before the first overwrite still go into the old layout.
-            first = overwrites.index(True)
-            self._commit(state, rows, batches[:first])
-            self._commit(self._state(), rows, batches[first:])
-            return
-        if missing := [name for name in layout.columns if name not in rows.columns]:
-            raise LayoutError(f"A merge into {self.root} needs the columns {missing}")
-
+        state = self._state()
+        stored, sent = self._rows(state), rows.drop(*BATCH)
+        early_merges = list(takewhile(lambda batch: not batch.is_full, batches))
+        if early_merges and "version" in state and sent.dtypes != stored.dtypes:
+            if missing := [name for name in stored.columns if name not in sent.columns]:
+                raise LayoutError(f"A merge into {self.root} needs the columns {missing}")
+            self._append_loads(state, stored, _conformed(rows, stored, BATCH), early_merges)
+            self._commit(rows, batches[len(early_merges) :])
+        elif any(dict(stored.dtypes).get(name, kind) != kind for name, kind in sent.dtypes):
+            recreated = {**state, "table_id": uuid.uuid4().hex, "adopted": []}
+            self._append_loads(recreated, sent.limit(0), rows, batches)
+        else:
+            self._append_loads(state, _conformed(stored, sent), rows, batches)
+
+    def _append_loads(
+        self, state: State, stored: DataFrame, rows: DataFrame, batches: list[Batch]
+    ) -> None:
         first_version = state["next_commit"]
-        changes = load_changes(
-            _in_layout(stored, layout), _in_layout(rows, layout, BATCH), batches, self.keys, first_version
-        )
+        changes = load_changes(stored, rows, batches, self.keys, first_version)
         loads = [[*batch, version] for version, batch in enumerate(batches, first_version)]
         self._append(
-            {**state, "schema": schema_text(layout), "loads": state["loads"] + loads},
+            {**state, "schema": schema_text(stored), "loads": state["loads"] + loads},
             changes.withColumn("commit_timestamp", clock_time()),
-            overwrites,
+            overwrites=[batch.is_full for batch in batches],
         )
 
     def _append(self, state: State, changes: DataFrame, overwrites: list[bool]) -> None:
         """Store the change rows of consecutive commits; ``overwrites`` tells the kind of each."""
         next_commit = state["next_commit"] + len(overwrites)
         with self.draft(state) as draft:
-            part = draft.write(changes, "changes")
+            part = draft.write(changes, _feed_part(state))
             if any(overwrites):
                 merges = overwrites[::-1].index(True)
                 parts = {"snapshot": [], "changes": [part], "base_commit": next_commit - merges - 1}
@@ -214,15 +230,18 @@ class BronzeTable(Versioned):
             self.write_snapshot()
 
 
-def _feed_schema(state: State) -> str:
-    return f"{state['schema']}, {schemas.CHANGE_DETAILS}"
+def _feed_part(state: State) -> str:
+    return f"changes-{state['table_id']}"
 
 
-def _loads(state: State) -> dict[Batch, int]:
-    return {Batch(folder, load_type): version for folder, load_type, version in state["loads"]}
+def _feed_schema(state: State) -> str:
+    return f"{state['schema']}, {schemas.CHANGE_DETAILS}"
 
 
-def _in_layout(rows: DataFrame, layout: DataFrame, also: Sequence[str] = ()) -> DataFrame:
-    """The rows with the columns and types of ``layout``; null where they have no such column."""
-    sources = {name: F.col(name) if name in rows.columns else F.lit(None) for name in layout.columns}
-    return rows.select(*also, *(sources[name].cast(kind).alias(name) for name, kind in layout.dtypes))
+def _conformed(rows: DataFrame, model: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """The rows with the columns and types of ``model``; null where they have no such column."""
+    columns = (
+        (F.col(name) if name in rows.columns else F.lit(None)).cast(kind).alias(name)
+        for name, kind in model.dtypes
+    )
+    return rows.select(*also, *columns)

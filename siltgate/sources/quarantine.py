@@ -3,6 +3,7 @@
 from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from siltgate import schemas
 from siltgate.batches import Batch
@@ -26,6 +27,13 @@ class QuarantineTable(Versioned):
         records = self.scan(list(self.state().get("parts", {})), _STORED)
         return records if with_folder else records.drop("folder")
 
+    def totals(self) -> DataFrame:
+        """One row with ``total_errors`` and ``distinct_rules``."""
+        return self.read().agg(
+            F.count("*").alias("total_errors"),
+            F.count_distinct("rule_name").alias("distinct_rules"),
+        )
+
     def batches(self) -> set[Batch]:
         """The batches whose records were stored."""
         return set().union(*_parts(self.state()).values())
@@ -50,4 +58,5 @@ class QuarantineTable(Versioned):
 
 
 def _parts(state: State) -> dict[str, set[Batch]]:
-    return {part: {Batch(*batch) for batch in held} for part, held in state.get("parts", {}).items()}
+    parts = state.get("parts", {})
+    return {part: {Batch(*batch) for batch in held} for part, held in parts.items()}

@@ -6,6 +6,7 @@ the layers that reach past it are worked out anew from their events, as one laye
 """
 
 from collections.abc import Sequence
+from itertools import takewhile
 from typing import Any, TypedDict
 
 from pyspark.sql import DataFrame, Observation
@@ -17,17 +18,25 @@ from siltgate.operators.history import HistorySpec, continue_history, to_events,
 from siltgate.operators.skew import drop_superseded
 from siltgate.operators.timeline import BUSY_ROWS, Timeline, position
 from siltgate.sources.location import Location
-from siltgate.sources.tables import Draft, Versioned
+from siltgate.sources.tables import SNAPSHOT_AFTER, Draft, State, Versioned
+
+
+class Delivery(TypedDict):
+    """The stored events of one update: their part, their number, and the span of their times."""
+
+    part: str
+    events: int
+    earliest: int
+    latest: int
 
 
 class Layer(TypedDict):
-    """One update of the history, as its state records it."""
+    """The stored versions of one update. A ``complete`` layer holds all that were then open."""
 
-    versions: str
-    # Whether these versions include all that are open, and not only those that changed.
+    part: str
+    number: int
     complete: bool
-    events: list[str]
-    latest_event: int | None
+    deliveries: list[Delivery]
 
 
 class SilverTable(Versioned):
@@ -39,91 +48,120 @@ class SilverTable(Versioned):
         snapshot_after: How many layers may pile up before all open versions are written afresh.
     """
 
-    def __init__(self, root: Location, schema: str = schemas.HISTORY, snapshot_after: int = 32):
+    def __init__(
+        self, root: Location, schema: str = schemas.HISTORY, snapshot_after: int = SNAPSHOT_AFTER
+    ):
         super().__init__(root)
         self._first_schema = schema
         self._snapshot_after = snapshot_after
 
     def adopt(self, path: str, schema: str | None = None) -> None:
         """Create the table over an existing history, whose files are neither copied nor changed."""
-        layer = Layer(versions=self.outside_part(path), complete=True, events=[], latest_event=None)
+        layer = Layer(part=self.outside_part(path), number=0, complete=True, deliveries=[])
         with self.draft({}) as draft:
-            draft.commit(schema=schema or schema_text(self.spark.read.parquet(path)), layers=[layer])
+            schema = schema or schema_text(self.spark.read.parquet(path))
+            draft.commit(schema=schema, layers=[layer])
 
     def read(self) -> DataFrame:
         """All versions; none if the table does not exist."""
-        state = self.state()
-        layers, schema = state.get("layers", []), state.get("schema", self._first_schema)
-        versions = self.scan([layer["versions"] for layer in layers], schema)
+        state = self._state()
+        layers, schema = state["layers"], state["schema"]
+        versions = self.scan([layer["part"] for layer in layers], schema)
         if len(layers) < 2:
             return versions
-        closed = versions.where(F.col("end_at").isNotNull())
+        closed = versions.where("end_at IS NOT NULL")
         return closed.unionByName(self._open_versions(layers, schema, state["identity"]))
 
+    def totals(self) -> DataFrame:
+        """One row with ``silver_active`` and ``silver_closed``, counted without a join."""
+        state = self._state()
+        base = max((layer["number"] for layer in state["layers"] if layer["complete"]), default=0)
+        opened = F.count_if(F.col("end_at").isNull() & (F.col("_layer") >= base))
+        replaced = F.count_if(F.col("_was_open") & (F.col("_layer") > base))
+        return self._scan_layers(state["layers"], state["schema"]).agg(
+            (opened - replaced).alias("silver_active"), F.count("end_at").alias("silver_closed")
+        )
+
     def apply(self, changes: DataFrame, spec: HistorySpec, **remembered: Any) -> None:
         """Carry changes into the history, and store the keyword arguments in the same step."""
-        with self.draft(self.state()) as draft:
-            layers = draft.previous.get("layers", [])
-            draft.commit(**self._extend(draft, layers, changes, spec), **remembered)
+        with self.draft(self._state()) as draft:
+            contents = self._extend(draft, draft.previous["layers"], changes, spec)
+            draft.commit(**contents, **remembered)
 
     def restart(self, opening: DataFrame | None, spec: HistorySpec, **remembered: Any) -> None:
         """Discard all versions and begin again, empty or from the ``opening`` changes."""
-        with self.draft(self.state()) as draft:
+        with self.draft(self._state()) as draft:
             contents = {"layers": []} if opening is None else self._extend(draft, [], opening, spec)
             draft.commit(**contents, **remembered)
 
+    def _state(self) -> State:
+        return {"schema": self._first_schema, "layers": [], **self.state()}
+
     def _extend(
         self, draft: Draft, layers: list[Layer], changes: DataFrame, spec: HistorySpec
-    ) -> dict[str, Any]:
+    ) -> State:
         """Write the next layer, and return the state entries that describe the result."""
-        arrived = to_events(changes, spec)
-        time = position(arrived, spec.sequence[0])
-        seen = Observation()
-        extent = (F.min(time).alias("earliest"), F.max(time).alias("latest"), F.count("*").alias("n"))
-        events_part = draft.write(arrived.observe(seen, *extent), "events")
-        if not seen.get["n"]:
+        events, arrived = _store_events(draft, to_events(changes, spec), spec.sequence[0])
+        if not arrived["events"]:
             return {"layers": layers}
 
-        settled = [
-            layer
-            for layer in layers
-            if layer["latest_event"] is None or layer["latest_event"] < seen.get["earliest"]
-        ]
-        redone = layers[len(settled) :]
-        earlier_parts = [part for layer in redone for part in layer["events"]]
-        events = draft.read_back("events", arrived.schema)
-        if redone:
-            events = events.unionByName(self.scan(earlier_parts, arrived.schema))
+        settled = list(takewhile(lambda layer: _ends_before(layer, arrived["earliest"]), layers))
+        redone = [delivery for layer in layers[len(settled) :] for delivery in layer["deliveries"]]
+        deliveries = [*redone, arrived]
+        events = events.unionByName(self.scan([old["part"] for old in redone], events.schema))
         timeline = Timeline(spec.keys, spec.sequence)
-        if redone or seen.get["n"] >= BUSY_ROWS:
-            timeline = Timeline.of(events, spec.keys, spec.sequence)
+        if sum(delivery["events"] for delivery in deliveries) >= BUSY_ROWS:
+            timeline = spec.timeline(events)
         if redone:
             events = winning_events(events, spec)
 
         period = dict.fromkeys(("start_at", "end_at"), F.col(spec.sequence[0]))
-        schema = schema_text(arrived.withColumns(period).select(*spec.columns))
+        schema = schema_text(events.withColumns(period).select(*spec.columns))
         identity = [*spec.keys, *spec.tracked]
         open_versions = self._open_versions(settled, schema, identity)
         versions = continue_history(open_versions, events, spec, timeline)
         complete = not settled or len(_since_complete(settled)) > self._snapshot_after
-        written = versions if complete else versions.where("_changed")
+        written = versions.where(F.lit(complete) | F.col("_changed")).select(
+            *spec.columns, "_was_open", F.lit(draft.version).alias("_layer")
+        )
         layer = Layer(
-            versions=draft.write(written.select(*spec.columns, F.lit(draft.version).alias("_layer"))),
-            complete=complete,
-            events=[*earlier_parts, events_part],
-            latest_event=max([seen.get["latest"], *(layer["latest_event"] for layer in redone)]),
+            part=draft.write(written), number=draft.version, complete=complete, deliveries=deliveries
         )
         return {"schema": schema, "identity": identity, "layers": [*settled, layer]}
 
-    def _open_versions(self, layers: list[Layer], schema: str, identity: Sequence[str]) -> DataFrame:
+    def _scan_layers(self, layers: list[Layer], schema: str) -> DataFrame:
+        """The layers' rows. Those that take the place of an earlier one have ``_was_open`` set."""
+        parts = [layer["part"] for layer in layers]
+        rows = self.scan(parts, f"{schema}, _was_open boolean, _layer int")
+        return rows.withColumn("_layer", F.zeroifnull("_layer"))
+
+    def _open_versions(
+        self, layers: list[Layer], schema: str, identity: Sequence[str]
+    ) -> DataFrame:
         """The open rows of the layers, less those that a later layer has closed or overwritten."""
-        parts = [layer["versions"] for layer in _since_complete(layers)]
-        layered = f"{schema}, _layer int"
-        rows = self.scan(parts, layered).where(F.col("end_at").isNull())
-        if len(parts) > 1:
-            numbered = rows.withColumn("_layer", F.zeroifnull("_layer"))
-            rows = drop_superseded(numbered, self.scan(parts[1:], layered), identity, "_layer")
-        return rows.drop("_layer")
+        layers = _since_complete(layers)
+        rows = self._scan_layers(layers, schema).where("end_at IS NULL")
+        if len(layers) > 1:
+            successors = self._scan_layers(layers[1:], schema).where("_was_open")
+            rows = drop_superseded(rows, successors, identity, "_layer")
+        return rows.drop("_was_open", "_layer")
+
+
+def _store_events(draft: Draft, events: DataFrame, time: str) -> tuple[DataFrame, Delivery]:
+    """Write events, measuring them on the way, and read them back."""
+    measured, time_type = Observation(), events.schema[time].dataType
+    observed = events.observe(
+        measured,
+        F.count("*").alias("events"),
+        position(F.min(time), time_type).alias("earliest"),
+        position(F.max(time), time_type).alias("latest"),
+    )
+    part = draft.write(observed, "events")
+    return draft.read_back("events", events.schema), Delivery(part=part, **measured.get)
+
+
+def _ends_before(layer: Layer, time: int) -> bool:
+    return all(delivery["latest"] < time for delivery in layer["deliveries"])
 
 
 def _since_complete(layers: list[Layer]) -> list[Layer]:

@@ -22,6 +22,9 @@ from siltgate.sources.location import Location
 
 State = dict[str, Any]
 
+# How many updates a table lays over its rows before it writes them out afresh.
+SNAPSHOT_AFTER = 32
+
 _STATE_FILE = "_state.json"
 
 
@@ -88,6 +91,10 @@ class Versioned:
         paths = [part if ":" in part else (self.root / part).uri for part in parts]
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def every_part(self, name: str) -> Location:
+        """A glob for the parts of that name in all committed versions, present and future."""
+        return self.root / "v*" / name
+
     def outside_part(self, path: str) -> str:
         """The name by which a state refers to Parquet files that lie elsewhere."""
         return Location(self.spark, path).uri

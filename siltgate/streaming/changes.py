@@ -15,7 +15,7 @@ from siltgate.operators.compare import unseen_rows, within_range_of
 from siltgate.operators.feed import last_commits, update_pairs
 from siltgate.operators.skew import drop_superseded
 from siltgate.sources.location import Location
-from siltgate.sources.tables import Table, Versioned
+from siltgate.sources.tables import SNAPSHOT_AFTER, Table, Versioned
 from siltgate.streaming.runner import start_appending, start_deliveries
 
 
@@ -43,7 +43,7 @@ class Mirror:
         root: Location,
         keys: Sequence[str],
         schema: str = schemas.LANDING,
-        snapshot_after: int = 32,
+        snapshot_after: int = SNAPSHOT_AFTER,
     ):
         self._table = Table(root, as_struct(f"{schema}, change_type string, commit_version bigint"))
         self._keys = keys
