@@ -19,6 +19,10 @@ class NoBatchError(Refusal):
     """There is no batch folder to read."""
 
 
+class IncompleteBatchError(Refusal):
+    """A replicated batch has not arrived whole."""
+
+
 class NoTableError(Refusal):
     """A table that the job needs was never created."""
 

@@ -29,6 +29,11 @@ def parse_batch_name(name: str) -> datetime:
     return datetime.strptime(name, "%Y%m%d%H%M%S")
 
 
+def batch_name_for_now() -> str:
+    """The present UTC time as a batch name."""
+    return f"{datetime.now(UTC):%Y%m%d%H%M%S}"
+
+
 def names_a_time(folder: Column) -> Column:
     """True where a folder name is a batch time."""
     return folder.rlike(rf"\A{_REAL_TIME}\z")

@@ -92,7 +92,7 @@ def snapshot_diff(
     is_later = F.col("folder") == F.col("_folder")
     sides = (
         with_batch_details(rows, roles, "_folder string, previous_folder string")
-        .groupBy("_folder", "previous_folder", *keys)
+        .groupBy(*keys, "_folder", "previous_folder")
         .agg(
             F.max(F.when(~is_later, image)).alias("old"),
             F.max(F.when(is_later, image)).alias("new"),

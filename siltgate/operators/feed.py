@@ -28,7 +28,7 @@ def as_inserts(rows: DataFrame, commit_version: int) -> DataFrame:
             "change_type": F.lit(INSERT),
             "commit_version": F.lit(commit_version).cast("bigint"),
             "commit_timestamp": clock_time(),
-            "commit_batch_ts": F.col("batch_ts"),
+            "commit_batch_ts": F.col("batch_ts").cast("timestamp_ntz"),
         }
     )
 
@@ -76,6 +76,40 @@ def state_at(feed: DataFrame, columns: Sequence[str], time: str | datetime) -> D
     return repeat_rows(balance, "_copies")
 
 
+def feed_faults(feed: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Per commit, the signs that change rows were lost or doubled on their way.
+
+    ``unpaired_images`` are update images for which their key has no partner in the commit.
+    ``unknown_removals`` are old images of rows that the table, going by the feed, did not hold.
+    """
+    per_row = (
+        feed.where(is_image())
+        .groupBy(*keys, *values, "commit_version")
+        .agg(
+            F.count_if(is_new_image()).alias("_entered"),
+            F.count_if(is_old_image()).alias("_left"),
+            (F.count_if(is_change(POSTIMAGE)) - F.count_if(is_change(PREIMAGE))).alias("_odd"),
+        )
+    )
+    # A row's window sees one line per commit. A removal that finds nothing leaves nothing owed,
+    # so the shortfall of each commit is how far it pushes the balance below its lowest so far.
+    so_far = Window.partitionBy(*keys, *values).orderBy("commit_version")
+    balance = F.sum(F.col("_entered") - F.col("_left")).over(so_far) - F.col("_entered")
+    lowest = F.min("_balance").over(so_far.rowsBetween(Window.unboundedPreceding, -1))
+    shortfall = F.greatest(F.least(lowest, F.lit(0)) - F.col("_balance"), F.lit(0))
+    per_key = (
+        per_row.withColumn("_balance", balance)
+        .withColumns({"_unknown": shortfall, "_images": F.col("_entered") + F.col("_left")})
+        .groupBy(*keys, "commit_version")
+        .agg(*(F.sum(name).alias(name) for name in ("_images", "_odd", "_unknown")))
+    )
+    return per_key.groupBy("commit_version").agg(
+        F.sum("_images").alias("images"),
+        F.sum(F.abs("_odd")).alias("unpaired_images"),
+        F.sum("_unknown").alias("unknown_removals"),
+    )
+
+
 def last_commits(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The new images of each key's highest commit, or one bare delete if that commit has none.
 
@@ -158,7 +192,7 @@ def real_changes(
     image = F.struct(*dict.fromkeys([*tie_break, *values, "batch_ts"]))
     sides = (
         feed.where(is_image())
-        .groupBy("commit_version", *keys)
+        .groupBy(*keys, "commit_version")
         .agg(
             F.max(F.when(is_old_image(), image)).alias("old"),
             F.max(F.when(is_new_image(), image)).alias("new"),

@@ -20,7 +20,7 @@ def handovers(history: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
     boundaries = history.select(key, *values, both_ends.alias("_at", "_starts")).where(
         F.col("_at").isNotNull()
     )
-    hubs = (
+    hubs = pin(
         boundaries.groupBy(*meeting)
         .agg(
             F.min(key).alias("low"),
@@ -56,6 +56,12 @@ def connected_groups(edges: DataFrame) -> DataFrame:
     )
 
 
+def with_group(history: DataFrame, groups: DataFrame, key: str) -> DataFrame:
+    """Add ``group_id``, which is the row's own key unless ``groups`` links that to others."""
+    members = groups.select(F.col("member").alias(key), "group_id")
+    return join_per_key(history, members, [key]).withColumn("group_id", F.coalesce("group_id", key))
+
+
 def _smallest_neighbours(edges: DataFrame, name: str) -> DataFrame:
     return edges.groupBy(F.col("high").alias(name)).agg(F.min("low").alias("_smallest"))
 

@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 
 from siltgate.batches import BATCH, Batch
 from siltgate.functions.literals import constant, literal_frame
-from siltgate.functions.times import batch_time, is_batch_name, names_a_time, parse_batch_name
+from siltgate.functions.times import (
+    batch_time,
+    is_batch_name,
+    names_a_time,
+    parse_batch_name,
+    seconds_between,
+)
 from siltgate.operators.skew import drop_superseded
 
 
@@ -89,6 +95,33 @@ def batch_catalog(rows: DataFrame) -> DataFrame:
     )
 
 
+def arrival_watch(
+    rows: DataFrame, period_hours: Mapping[str, int], earlier: int = 5, factor: float = 2.0
+) -> DataFrame:
+    """Per batch: how many scheduled batches failed to come before it, and whether its size is odd.
+
+    Row rules see neither, and a full batch that was cut short deletes everyone it leaves out. A
+    size is odd if it is off by more than ``factor`` from the median of the ``earlier`` batches of
+    its load type. ``period_hours`` is the schedule; a load type without one misses nothing.
+    """
+    in_order = Window.partitionBy("load_type").orderBy("folder")
+    time = batch_time(F.col("folder"))
+    period = F.try_element_at(constant(dict(period_hours), "map<string, bigint>"), "load_type")
+    periods = F.round(seconds_between(F.lag(time).over(in_order), time) / (period * 3600))
+    size, usual = F.col("row_count"), F.col("usual_rows")
+    off = (size > usual * factor) | (size * factor < usual)
+    return (
+        per_batch(rows, F.count("*").alias("row_count"))
+        .withColumns(
+            {
+                "missed_before": F.greatest(periods.cast("bigint") - 1, F.lit(0)),
+                "usual_rows": F.percentile(size, 0.5).over(in_order.rowsBetween(-earlier, -1)),
+            }
+        )
+        .withColumn("odd_size", off.eqNullSafe(True))
+    )
+
+
 def lost_updates(valid: DataFrame, taken: Collection[Batch], keys: Sequence[str]) -> DataFrame:
     """The rows of batches that no run took, unless a later batch that was taken has their key."""
     timed = valid.withColumn("_time", F.col("folder").try_cast("bigint"))

@@ -13,27 +13,28 @@ def fail_over(site: Site) -> dict[Batch, Status]:
     ``incomplete``, whole merges are ``held_back``, since they would be applied out of order; a
     whole full batch makes the gap irrelevant. Run it again as more files arrive.
     """
-    outbox = site.outbox
+    outbox, loaded = site.outbox, site.bronze.loads()
     present = [*outbox.clean.batches(), *outbox.quarantine.batches()]
     outcomes = dict.fromkeys(present, Status.INCOMPLETE)
     arrivals = outbox.arrivals()
     ready, after_gap = [], False
     for batch, passed, whole in arrivals:
-        if not whole:
+        if batch in loaded:
+            outcomes[batch] = Status.ALREADY_LOADED
+            after_gap &= not batch.is_full
+        elif not whole:
+            outcomes[batch] = Status.INCOMPLETE
             after_gap |= passed
-            if batch:
-                outcomes[batch] = Status.INCOMPLETE
         elif not passed:
             outcomes[batch] = Status.STOPPED
         elif after_gap and not batch.is_full:
             outcomes[batch] = Status.HELD_BACK
         else:
-            after_gap = False
+            # Stays so only if a later full batch was loaded while this one was on its way.
+            outcomes[batch] = Status.SUPERSEDED
             ready.append(batch)
+            after_gap = False
 
-    loaded_before = site.bronze.loads()
-    for batch in ready:
-        outcomes[batch] = Status.ALREADY_LOADED if batch in loaded_before else Status.SUPERSEDED
     outcomes |= load_clean_folders(site, waiting_batches(site, ready))
     sync_quarantine(site, (arrival.batch for arrival in arrivals if arrival.whole))
-    return log_outcomes(dict(sorted(outcomes.items())))
+    return log_outcomes({batch: outcomes[batch] for batch in sorted(filter(None, outcomes))})

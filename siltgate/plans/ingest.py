@@ -9,9 +9,11 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from siltgate.batches import Batch, BatchCounts, Status, require_load_type
 from siltgate.errors import GateError
+from siltgate.functions.times import batch_name_for_now, is_batch_name
 from siltgate.operators.landing import list_batches, stamped
 from siltgate.operators.profile import rule_counts, rule_report
 from siltgate.operators.quarantine import NO_CONTEXT, RunContext, ad_hoc_records, batch_records
@@ -27,6 +29,18 @@ def publish(site: Site, rows: DataFrame) -> list[Batch]:
     return site.landing.write(stamped(rows, list_batches(rows)))
 
 
+def publish_batch(site: Site, records: DataFrame, load_type: str, batch_name: str = "") -> Batch:
+    """Put records in one landing folder, which is named for the present if the name is blank."""
+    require_load_type(load_type)
+    batch = Batch(batch_name.strip() or batch_name_for_now(), load_type)
+    if not is_batch_name(batch.folder):
+        raise ValueError(f"A batch is named by its time as yyyyMMddHHmmss, not {batch_name!r}")
+    rows = records.withColumns({name: F.lit(text) for name, text in batch._asdict().items()})
+    site.landing.write(stamped(rows, [batch]), [batch])
+    log.info("Batch %s: published", batch)
+    return batch
+
+
 def ingest(
     site: Site, load_type: str, batch_name: str = "", context: RunContext = NO_CONTEXT
 ) -> dict[Batch, Status]:

@@ -20,11 +20,13 @@ def replay(site: Site, load_type: str, batch_names: Sequence[str] = ("",)) -> di
 
     Raises:
         NoBatchError: A batch is not there. Nothing was loaded.
+        IncompleteBatchError: A batch is still being copied. Nothing was loaded.
         RepeatedKeysError: A merge was refused. Only the batches before it were loaded.
     """
     require_load_type(load_type)
     present = site.outbox.clean.batches(FULL if load_type == FULL else None)
     sources = [batch for name in batch_names for batch in _find(site, present, name.strip())]
+    site.outbox.require_whole(sources)
     rows = site.outbox.clean.read(set(sources)).withColumn("load_type", F.lit(load_type))
     batches = [Batch(source.folder, load_type) for source in sources]
     try:
@@ -40,9 +42,14 @@ def replay_all(site: Site) -> dict[Batch, Status]:
     """Load every waiting clean folder as the primary site did, and store all errors once.
 
     This builds a replica from nothing and also resumes a replay that has stopped.
+
+    Raises:
+        IncompleteBatchError: A batch is still being copied; ``fail_over`` loads what is safe.
     """
     clean = site.outbox.clean.batches()
-    outcomes = load_clean_folders(site, waiting_batches(site, clean))
+    waiting = waiting_batches(site, clean)
+    site.outbox.require_whole(waiting)
+    outcomes = load_clean_folders(site, waiting)
     stopped = [batch for batch in sync_quarantine(site) if batch not in clean]
     return log_outcomes(dict(sorted((outcomes | dict.fromkeys(stopped, Status.STOPPED)).items())))
 
@@ -55,6 +62,7 @@ def sync_quarantine(site: Site, only: Iterable[Batch] | None = None) -> list[Bat
     missing = set(site.outbox.quarantine.batches()) - site.quarantine.batches()
     batches = sorted(missing if only is None else missing.intersection(only))
     if batches:
+        site.outbox.require_whole(batches)
         site.quarantine.put(site.outbox.quarantine.read(batches), batches)
     return batches
 

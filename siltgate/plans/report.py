@@ -10,6 +10,8 @@ from siltgate.errors import NoTableError
 from siltgate.functions.changes import operation_counts
 from siltgate.functions.literals import literal_frame
 from siltgate.operators import summaries
+from siltgate.operators.ledger import load_ledger
+from siltgate.plans.loading import waiting_batches
 from siltgate.site import Site
 
 
@@ -39,6 +41,14 @@ def report(site: Site) -> dict[str, DataFrame]:
     }
 
 
+def backlog_preview(site: Site) -> DataFrame:
+    """What loading each waiting batch would do, in load order. Nothing is stored."""
+    rows = site.landing.read(waiting_batches(site, site.landing.batches()))
+    layout = site.layout
+    ledger = load_ledger(site.bronze.read(), rows, layout.rules, layout.keys, site.threshold)
+    return ledger.orderBy("folder", "load_type")
+
+
 def stored_per_batch(site: Site, outcomes: Mapping[Batch, Status]) -> DataFrame:
     """Each batch's outcome next to the operations and error records that are stored for it."""
     commits = site.bronze.loads()

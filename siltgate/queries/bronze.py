@@ -20,8 +20,8 @@ from siltgate.queries.inputs import (
     newest_batch,
     read_table,
     refusal_logged,
-    stored_copy,
 )
+from siltgate.session import pin
 from siltgate.settings import Layout
 
 
@@ -72,7 +72,7 @@ def bronze_schema_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_restore(spark: SparkSession, data_dir: str, at: str = "2025-03-15 09:00") -> DataFrame:
     """The current-state table as it stood at an earlier moment, stored from its feed alone."""
     changes = read_table(spark, data_dir, "bronze_feed")
-    return stored_copy(feed.state_at(changes, [*KEYS, *VALUES, "batch_ts"], at))
+    return pin(feed.state_at(changes, [*KEYS, *VALUES, "batch_ts"], at))
 
 
 def feed_net_changes(
@@ -88,6 +88,11 @@ def feed_real_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.real_changes(read_table(spark, data_dir, "bronze_feed"), KEYS, VALUES, TIE_BREAK)
 
 
+def feed_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Before trusting a feed for a restore: each commit's unpaired images and unknown removals."""
+    return feed.feed_faults(read_table(spark, data_dir, "bronze_feed"), KEYS, [*VALUES, "batch_ts"])
+
+
 def full_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who was added, removed or changed from each accepted full batch to the next."""
     rows = landing_area(spark, data_dir, FULL)

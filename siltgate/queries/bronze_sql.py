@@ -77,6 +77,29 @@ FROM (FROM sides WHERE NOT is_new) o
 FULL JOIN (FROM sides WHERE is_new) n USING (commit_version, id)
 GROUP BY commit_version"""
 
+# Replays each row's commits one by one, never letting its number of copies fall below zero.
+FEED_INTEGRITY_AUDIT = f"""WITH RECURSIVE {_IMAGES},
+steps AS (
+    SELECT commit_version, count(*) FILTER (is_new) AS entered, count(*) - entered AS removed,
+        dense_rank() OVER (ORDER BY id, name, age, batch_ts) AS stored_row,
+        row_number() OVER (PARTITION BY id, name, age, batch_ts ORDER BY commit_version) AS step
+    FROM images GROUP BY id, name, age, batch_ts, commit_version),
+replayed AS (
+    SELECT stored_row, step, commit_version, entered AS held, removed AS missing
+    FROM steps WHERE step = 1
+    UNION ALL
+    SELECT s.stored_row, s.step, s.commit_version, greatest(held - removed, 0) + entered,
+        greatest(removed - held, 0)
+    FROM replayed r JOIN steps s ON s.stored_row = r.stored_row AND s.step = r.step + 1),
+per_id AS (
+    SELECT commit_version, count(*) AS n, abs(count(*) FILTER (change_type = 'update_preimage')
+        - count(*) FILTER (change_type = 'update_postimage')) AS unpaired
+    FROM images GROUP BY commit_version, id)
+SELECT commit_version, sum(n)::BIGINT AS images, sum(unpaired)::BIGINT AS unpaired_images,
+    (SELECT sum(missing) FROM replayed r WHERE r.commit_version = per_id.commit_version)::BIGINT
+        AS unknown_removals
+FROM per_id GROUP BY commit_version"""
+
 FULL_SNAPSHOT_DIFF = f"""WITH {LANDING},
 accepted AS (
     SELECT folder, lag(folder) OVER (ORDER BY folder) AS previous_folder
@@ -95,7 +118,8 @@ WHERE o.name IS DISTINCT FROM n.name OR o.age IS DISTINCT FROM n.age"""
 FULL_LOAD_LOSS_PREVIEW = f"""WITH {LANDING},
 batch AS (FROM landed WHERE load_type = 'full' QUALIFY folder = max(folder) OVER ()),
 sent AS (
-    SELECT id, bool_or(valid) AS stays, list_sort(list_distinct(flatten(list(failed_rules)))) AS fired
+    SELECT id, bool_or(valid) AS stays,
+        list_sort(list_distinct(flatten(list(failed_rules)))) AS fired
     FROM batch GROUP BY id)
 SELECT id, bronze_rows, if(stays IS NULL, 'absent', 'quarantined') AS reason,
     coalesce(fired, []) AS failed_rules

@@ -23,8 +23,8 @@ from siltgate.queries.inputs import (
     new_site,
     read_table,
     refusal_logged,
-    stored_copy,
 )
+from siltgate.session import pin
 from siltgate.settings import Settings
 from siltgate.site import Site
 from siltgate.sources.feed import ChangeFeed
@@ -100,7 +100,7 @@ def oplog_by_commit(spark: SparkSession, data_dir: str) -> DataFrame:
 def scd2_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole history stored in one run, with version numbers and why each version ended."""
     feed = read_table(spark, data_dir, "bronze_feed")
-    return stored_copy(annotated_history(feed, feed_spec(KEYS, VALUES, TIE_BREAK)))
+    return pin(annotated_history(feed, feed_spec(KEYS, VALUES, TIE_BREAK)))
 
 
 def scd2_row_sequenced(spark: SparkSession, data_dir: str) -> DataFrame:

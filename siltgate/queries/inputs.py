@@ -80,13 +80,6 @@ def scratch(spark: SparkSession) -> Location:
     return Location(spark, scratch_path(spark))
 
 
-def stored_copy(rows: DataFrame) -> DataFrame:
-    """Store a result as a Parquet table in a new folder, and read it from there."""
-    path = scratch_path(rows.sparkSession)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def new_site(spark: SparkSession, data_dir: str, *stored: str, layout: Layout = PERSONS) -> Site:
     """A site in a new folder, whose tables start as the named exported ones or else are absent."""
     site = Site(spark, Settings(scratch_path(spark), layout=layout))

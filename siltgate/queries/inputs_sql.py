@@ -34,7 +34,8 @@ batches AS (
         count(*) AS total_rows,
         count(*) FILTER (NOT valid) AS invalid_rows,
         CASE WHEN 10 * invalid_rows > total_rows THEN 'over_threshold'
-            WHEN load_type <> 'full' AND count(id) FILTER (valid) > count(DISTINCT id) FILTER (valid)
+            WHEN load_type <> 'full'
+                AND count(id) FILTER (valid) > count(DISTINCT id) FILTER (valid)
             THEN 'repeated_ids' ELSE 'loaded' END AS status,
         row_number() OVER (ORDER BY folder, load_type) AS turn
     FROM landed GROUP BY load_type, folder, folder_time)"""
@@ -148,6 +149,7 @@ MERGE_EVENTS = """events AS (
 OVERWRITE_EVENTS = """events AS (
     SELECT *, time AS turn FROM (
         SELECT id, name, age, true AS upsert, folder_time AS time FROM batch
-        UNION ALL SELECT id, name, age, false, (SELECT max(folder_time) FROM batch) FROM bronze_base)
+        UNION ALL
+        SELECT id, name, age, false, (SELECT max(folder_time) FROM batch) FROM bronze_base)
     WHERE time IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY upsert DESC, age DESC, name DESC) = 1)"""

@@ -3,15 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siltgate.batches import FULL, PARTIAL
 from siltgate.functions.checks import in_range, length_in_range
 from siltgate.operators import baselines, failures, profile
-from siltgate.operators.landing import batch_catalog, list_batches, lost_updates
+from siltgate.operators.landing import arrival_watch, batch_catalog, list_batches, lost_updates
 from siltgate.operators.rules import Rule, valid_rows
 from siltgate.plans.ingest import publish
 from siltgate.queries.inputs import (
     KEYS,
     LANDED_COLUMNS,
     RULES,
+    landing_area,
     landing_rows,
     new_site,
     read_table,
@@ -19,12 +21,26 @@ from siltgate.queries.inputs import (
 )
 from siltgate.sources.rule_files import load_rules, save_rules
 
+SCHEDULE_HOURS = {FULL: 7 * 24, PARTIAL: 6}
+
 
 def landing_batch_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which landing folders are batches, which is the newest, and how many rows came late."""
     return batch_catalog(landing_rows(spark, data_dir))
 
 
+def landing_arrival_watch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outages of the weekly and six-hourly deliveries, and batches of an unusual size."""
+    return arrival_watch(landing_rows(spark, data_dir), SCHEDULE_HOURS)
+
+
+def read_latest_batch(spark: SparkSession, data_dir: str, load_type: str = FULL) -> DataFrame:
+    """The rows of the newest batch, found by listing the folders of its landing area."""
+    landing = new_site(spark, data_dir).landing
+    landed = landing.write(landing_area(spark, data_dir, load_type))
+    return (landing.read_latest(load_type) if landed else landing.read([])).select(*LANDED_COLUMNS)
+
+
 def publish_landing_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incoming records published as stamped batch folders, and read back from there."""
     site = new_site(spark, data_dir)

@@ -8,6 +8,19 @@ SELECT load_type, folder, folder_time, count(*) AS row_count,
     coalesce(folder_time = max(folder_time) OVER (PARTITION BY load_type), false) AS is_latest
 FROM checked GROUP BY load_type, folder, folder_time"""
 
+LANDING_ARRIVAL_WATCH = f"""WITH {LANDING}
+SELECT load_type, folder, total_rows AS row_count,
+    greatest(round(epoch(folder_time - lag(folder_time) OVER w) / 3600
+        / CASE load_type WHEN 'full' THEN 168 WHEN 'partial' THEN 6 END)::BIGINT - 1, 0)
+        AS missed_before,
+    median(total_rows) OVER (w ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING) AS usual_rows,
+    coalesce(total_rows NOT BETWEEN usual_rows / 2 AND usual_rows * 2, false) AS odd_size
+FROM batches WINDOW w AS (PARTITION BY load_type ORDER BY folder)"""
+
+READ_LATEST_BATCH = f"""WITH {LANDING}
+SELECT load_type, folder, id, name, age, batch_ts FROM landed WHERE load_type = 'full'
+QUALIFY folder = max(folder) OVER ()"""
+
 PUBLISH_LANDING_BATCHES = f"""WITH {LANDING}
 SELECT load_type, folder, id, name, age, folder_time AS batch_ts FROM landed"""
 
@@ -37,7 +50,8 @@ expected AS (
     FROM bronze_base GROUP BY band),
 found AS (SELECT load_type, folder, {_AGE_BAND} AS band, count(*) AS n FROM landed GROUP BY ALL)
 SELECT load_type, folder, total_rows AS row_count,
-    if(EXISTS (FROM expected), sum(greatest(n / total_rows - coalesce(share, 0), 0)), NULL) AS distance
+    if(EXISTS (FROM expected), sum(greatest(n / total_rows - coalesce(share, 0), 0)), NULL)
+        AS distance
 FROM found JOIN batches USING (load_type, folder) LEFT JOIN expected USING (band)
 GROUP BY load_type, folder, total_rows"""
 
@@ -64,7 +78,8 @@ SELECT id, batches_seen, batches_failed, length(list_max(streaks)) AS longest_st
     length(streaks[-1]) AS current_streak
 FROM (
     SELECT id, count(*) AS batches_seen, count(*) FILTER (failed) AS batches_failed,
-        string_split(string_agg(if(failed, 'x', '.'), '' ORDER BY folder, load_type), '.') AS streaks
+        string_split(string_agg(if(failed, 'x', '.'), '' ORDER BY folder, load_type), '.')
+            AS streaks
     FROM outcomes GROUP BY id)
 WHERE batches_failed >= 2"""
 

@@ -13,7 +13,9 @@ from siltgate.queries.inputs_sql import (
     newest_sent,
 )
 
-FULL_LOAD_JOB = f"WITH {newest_sent('full')}, {OVERWRITE_EVENTS}, {CONTINUED_HISTORY} FROM continued"
+FULL_LOAD_JOB = (
+    f"WITH {newest_sent('full')}, {OVERWRITE_EVENTS}, {CONTINUED_HISTORY} FROM continued"
+)
 
 PARTIAL_LOAD_JOB = (
     f"WITH {newest_sent('partial')}, {MERGE_EVENTS}, {CONTINUED_HISTORY} FROM continued"
@@ -36,7 +38,8 @@ events AS (
         SELECT id, NULL, NULL, false, folder_time, turn
         FROM (SELECT id, min(turn) AS first_turn FROM sent GROUP BY id)
         JOIN batches ON load_type = 'full' AND status = 'loaded' AND turn > first_turn)
-    QUALIFY row_number() OVER (PARTITION BY id, turn ORDER BY upsert DESC, age DESC, name DESC) = 1),
+    QUALIFY row_number() OVER (
+        PARTITION BY id, turn ORDER BY upsert DESC, age DESC, name DESC) = 1),
 {VERSIONS}"""
 
 STACKED_LOADS_HISTORY = f"WITH {_STACKED_VERSIONS} FROM versions"

@@ -16,9 +16,8 @@ from siltgate.queries.inputs import (
     landing_rows,
     new_site,
     read_table,
-    stored_copy,
 )
-from siltgate.session import scratch_path
+from siltgate.session import pin, scratch_path
 
 _PAYLOAD = "id bigint, name string, age bigint"
 _PAYLOAD_KEY = "id bigint"
@@ -72,7 +71,7 @@ def quarantine_repair(spark: SparkSession, data_dir: str, target: str = "") -> D
     """
     rejected = ["quarantine_timestamp", "row_payload"]
     records = read_table(spark, data_dir, "quarantine_log").select(*rejected).distinct()
-    mended = stored_copy(
+    mended = pin(
         quarantine.repair(
             quarantine.with_payload_fields(records, _PAYLOAD),
             read_table(spark, data_dir, "bronze_base"),

@@ -2,7 +2,8 @@
 
 from siltgate.queries.inputs_sql import FAILED_RULES, LANDING, NAME_OK, RULES, VALID
 
-_PAYLOAD = """'{' || concat_ws(',', '"id":' || id, '"name":' || to_json(name), '"age":' || age) || '}'"""
+_PAYLOAD = """'{' || concat_ws(
+    ',', '"id":' || id, '"name":' || to_json(name), '"age":' || age) || '}'"""
 
 _PARSED = """parsed AS (
     SELECT * EXCLUDE (fields),

@@ -12,6 +12,11 @@ def health_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return scorecard(new_site(spark, data_dir, "bronze_base", "silver_base", "quarantine_log"))
 
 
+def scorecard_no_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headline counts of a site that has never rejected a row, and so has no table for that."""
+    return scorecard(new_site(spark, data_dir, "bronze_base", "silver_base"))
+
+
 def errors_by_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which rules and columns cause the most errors."""
     return summaries.errors_by_rule(read_table(spark, data_dir, "quarantine_log"))

@@ -12,6 +12,9 @@ UNION ALL SELECT 'Total quarantine errors', count(*),
 UNION ALL SELECT 'Distinct rules triggered', count(DISTINCT rule_name),
     'Rules that rejected at least one row' FROM quarantine_log"""
 
+SCORECARD_NO_QUARANTINE = f"""
+WITH quarantine_log AS (SELECT '' AS rule_name WHERE false) {HEALTH_SCORECARD}"""
+
 ERRORS_BY_RULE = """
 SELECT rule_name, faulty_column, count(*) AS error_count FROM quarantine_log GROUP BY ALL"""
 

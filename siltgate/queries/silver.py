@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from siltgate.operators import periods
 from siltgate.operators.compare import reconcile
-from siltgate.operators.identity import connected_groups, handovers
+from siltgate.operators.identity import connected_groups, handovers, with_group
 from siltgate.operators.summaries import most_changed
-from siltgate.queries.inputs import KEYS, TIE_BREAK, VALUES, read_table, stored_copy
+from siltgate.queries.inputs import KEYS, TIE_BREAK, VALUES, read_table
+from siltgate.session import pin
 
 
 def silver_as_of(spark: SparkSession, data_dir: str, at: str = "2025-02-01 00:00:00") -> DataFrame:
@@ -27,7 +28,7 @@ def silver_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history stored anew, with equal versions united that reloads had closed and reopened."""
-    return stored_copy(periods.compact(read_table(spark, data_dir, "silver_base")))
+    return pin(periods.compact(read_table(spark, data_dir, "silver_base")))
 
 
 def bronze_silver_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,3 +46,10 @@ def rekeyed_id_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that one person has had, so that their split histories can be read as one."""
     links = handovers(read_table(spark, data_dir, "silver_base"), "id", VALUES)
     return connected_groups(links).withColumnRenamed("member", "id")
+
+
+def united_person_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history under one id per person, with versions that a change of id had split reunited."""
+    history = read_table(spark, data_dir, "silver_base")
+    grouped = with_group(history, connected_groups(handovers(history, "id", VALUES)), "id")
+    return periods.compact(grouped.select("group_id", *VALUES, "start_at", "end_at"))

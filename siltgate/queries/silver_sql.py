@@ -16,7 +16,8 @@ SELECT calendar_day,
     (SELECT count(*) FROM spans WHERE first_day = calendar_day) AS opened,
     (SELECT count(*) FROM spans WHERE end_day = calendar_day) AS closed,
     (SELECT count(DISTINCT id) FROM spans
-        WHERE first_day <= calendar_day AND coalesce(end_day, 'infinity') > calendar_day) AS active_ids
+        WHERE first_day <= calendar_day AND coalesce(end_day, 'infinity') > calendar_day
+    ) AS active_ids
 FROM calendar"""
 
 _LASTING = """lasting AS (
@@ -26,7 +27,8 @@ _EARLIER = "ORDER BY start_at, ends ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECE
 
 SILVER_INTEGRITY_AUDIT = f"""WITH {_LASTING},
 faults AS (
-    SELECT id, count(*) FILTER (start_at < reach) AS early, count(*) FILTER (start_at > reach) AS late
+    SELECT id, count(*) FILTER (start_at < reach) AS early,
+        count(*) FILTER (start_at > reach) AS late
     FROM (SELECT *, max(ends) OVER (PARTITION BY id {_EARLIER}) AS reach FROM lasting) GROUP BY id)
 SELECT id, count(*) AS versions, count(*) - count(end_at) AS open_versions,
     count(*) FILTER (end_at <= start_at) AS empty_versions,
@@ -34,16 +36,19 @@ SELECT id, count(*) AS versions, count(*) - count(end_at) AS open_versions,
 FROM silver_base LEFT JOIN faults USING (id) GROUP BY id
 HAVING open_versions > 1 OR empty_versions + overlap_count + gap_count > 0"""
 
-SILVER_COMPACT = f"""WITH {_LASTING},
-marked AS (
+# The rows of ``lasting`` united where they are equal and overlap or touch.
+_UNITED = f"""marked AS (
     SELECT *, start_at > max(ends) OVER (PARTITION BY id, name, age {_EARLIER}) AS after_gap
-    FROM (SELECT DISTINCT * FROM lasting))
-SELECT id, name, age, min(start_at) AS start_at, nullif(max(ends), 'infinity') AS end_at
-FROM (
-    SELECT *, count(*) FILTER (after_gap) OVER (
-        PARTITION BY id, name, age ORDER BY start_at, ends) AS gaps
-    FROM marked)
-GROUP BY id, name, age, gaps"""
+    FROM (SELECT DISTINCT * FROM lasting)),
+united AS (
+    SELECT id, name, age, min(start_at) AS start_at, nullif(max(ends), 'infinity') AS end_at
+    FROM (
+        SELECT *, count(*) FILTER (after_gap) OVER (
+            PARTITION BY id, name, age ORDER BY start_at, ends) AS gaps
+        FROM marked)
+    GROUP BY id, name, age, gaps)"""
+
+SILVER_COMPACT = f"WITH {_LASTING}, {_UNITED} FROM united"
 
 BRONZE_SILVER_RECONCILE = """
 SELECT id,
@@ -59,8 +64,8 @@ FULL JOIN (
 WHERE b.pairs IS DISTINCT FROM s.pairs"""
 
 SILVER_CHURN = """
-SELECT id, (row_number() OVER (ORDER BY count(*) DESC, id))::INT AS churn_rank, count(*) AS versions,
-    count(DISTINCT name) AS name_count, count(DISTINCT age) AS age_count,
+SELECT id, (row_number() OVER (ORDER BY count(*) DESC, id))::INT AS churn_rank,
+    count(*) AS versions, count(DISTINCT name) AS name_count, count(DISTINCT age) AS age_count,
     min(start_at) AS first_start, max(start_at) AS last_start, bool_or(end_at IS NULL) AS is_active
 FROM (SELECT DISTINCT * FROM silver_base) GROUP BY id QUALIFY churn_rank <= 100"""
 
@@ -74,3 +79,10 @@ reached(id, origin) AS (
     UNION SELECT other, origin FROM reached JOIN links USING (id) WHERE origin < other)
 SELECT id, min(origin) AS group_id, count(*) OVER (PARTITION BY min(origin)) AS group_size
 FROM reached GROUP BY id"""
+
+UNITED_PERSON_HISTORY = f"""WITH
+lasting AS (
+    SELECT coalesce(group_id, id) AS id, name, age, start_at, coalesce(end_at, 'infinity') AS ends
+    FROM silver_base LEFT JOIN ({REKEYED_ID_GROUPS}) USING (id) WHERE ends > start_at),
+{_UNITED}
+SELECT id AS group_id, name, age, start_at, end_at FROM united"""

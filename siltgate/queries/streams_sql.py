@@ -15,7 +15,8 @@ QUALIFY commit_version = max(commit_version) OVER (PARTITION BY id)
 
 STREAM_UPDATE_PAIRS = """
 WITH images AS (SELECT DISTINCT commit_version, id, name, age, change_type FROM bronze_feed)
-SELECT commit_version, id, o.name AS old_name, o.age AS old_age, n.name AS new_name, n.age AS new_age
+SELECT commit_version, id,
+    o.name AS old_name, o.age AS old_age, n.name AS new_name, n.age AS new_age
 FROM images o JOIN images n USING (commit_version, id)
 WHERE o.change_type = 'update_preimage' AND n.change_type = 'update_postimage'
     AND (o.name <> n.name OR o.age <> n.age)"""

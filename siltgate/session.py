@@ -44,9 +44,13 @@ def scratch_path(spark: SparkSession) -> str:
 
 
 def pin(rows: DataFrame) -> DataFrame:
-    """Compute rows once into the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute rows once into a new Parquet table in the shared folder, and read them from there.
+
+    They then outlive any executor, and the optimizer knows their true size when it plans a join.
+    """
+    path = scratch_path(rows.sparkSession)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> None:

@@ -35,6 +35,18 @@ class Layout:
 
 PERSONS = Layout()
 
+LOCATIONS = {
+    "root": "the folder that holds every location that is left blank",
+    "landing_full": "where full batches arrive",
+    "landing_partial": "where partial batches arrive",
+    "outbox": "the clean and quarantine folders, which are replicated to the second site",
+    "bronze": "the current-state table and its change feed",
+    "silver": "the type 2 history",
+    "quarantine": "the table of error records",
+    "operation_log": "the counts of inserts, updates and deletes",
+    "checkpoints": "the progress of the streams that read the change feed",
+}
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -63,11 +75,14 @@ class Settings:
         """Read a TOML file whose entries are named like the fields here and in ``Layout``."""
         entries = tomllib.loads(Path(path).read_text(encoding="utf-8"))
         layout = entries.pop("layout", {})
-        if "rules" in layout:
-            layout["rules"] = [Rule.from_dict(declared) for declared in layout["rules"]]
         if layout.get("schema") == "":
             layout["schema"] = None
-        return cls(**entries, layout=Layout(**layout))
+        try:
+            if "rules" in layout:
+                layout["rules"] = [Rule.from_dict(declared) for declared in layout["rules"]]
+            return cls(**entries, layout=Layout(**layout))
+        except (KeyError, TypeError) as problem:
+            raise ValueError(f"{path} has a missing or unknown entry: {problem}") from problem
 
     def override(self, **overrides: str | float | None) -> "Settings":
         """These settings with some replaced. An override that is None or blank changes nothing."""

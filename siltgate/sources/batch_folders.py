@@ -74,6 +74,10 @@ class BatchFolders:
         )
         return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), areas)
 
+    def read_latest(self, load_type: str) -> DataFrame:
+        """The rows of a load type's newest batch."""
+        return self.read([self.find(load_type)])
+
     def write(self, rows: DataFrame, batches: Collection[Batch] | None = None) -> list[Batch]:
         """Write one folder per batch in a single job, replacing only those, and list them.
 
@@ -153,7 +157,7 @@ def _write_apart(rows: DataFrame, stored: list[str], target: Location) -> dict[B
 
 
 def _folder_of_file() -> Column:
-    """The batch folder of a row's file. Cutting it out by position is much faster than searching."""
+    """The batch folder of a row's file. Cutting by position is much faster than searching."""
     start = -(F.octet_length("_metadata.file_name") + len("/") + BATCH_NAME_LENGTH)
     path = F.col("_metadata.file_path").cast("binary")
     return F.substring(path, start, BATCH_NAME_LENGTH).cast("string")

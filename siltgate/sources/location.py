@@ -38,11 +38,17 @@ class Location:
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path()))
 
     def contents(self) -> dict[str, int] | None:
-        """The number of ``files`` below this folder and their ``bytes``; None if it is missing."""
+        """This folder's number of Parquet ``files`` and all its ``bytes``; None if it is missing.
+
+        A file that is being copied under a temporary name does not count among the files.
+        """
         if not self.exists():
             return None
-        summary = self._files.getContentSummary(self._path())
-        return {"files": summary.getFileCount(), "bytes": summary.getLength()}
+        finished = getattr(self.spark._jvm, "org.apache.hadoop.fs.GlobFilter")("part-*.parquet")
+        return {
+            "files": len(self._files.listStatus(self._path(), finished)),
+            "bytes": self._files.getContentSummary(self._path()).getLength(),
+        }
 
     def read_json(self) -> Any:
         """The value in this small JSON file."""

@@ -7,17 +7,18 @@ site can tell a whole batch from a half-copied one, and notice a batch of which
 
 import json
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 from siltgate import schemas
 from siltgate.batches import Batch
+from siltgate.errors import IncompleteBatchError
 from siltgate.sources.batch_folders import BatchFolders
 from siltgate.sources.location import Location
 
 
 class Arrival(NamedTuple):
-    """A batch that was sent: whether it had passed the gate, and whether all its files are here."""
+    """A batch that was sent: whether it passed the gate, and whether all its files are here."""
 
     batch: Batch | None
     passed: bool
@@ -60,6 +61,14 @@ class Outbox:
                 )
         return list(arrivals.values())
 
+    def require_whole(self, batches: Iterable[Batch]) -> None:
+        """Refuse batches that are still being copied. An outbox without manifests is trusted."""
+        arrivals = self.arrivals()
+        partial = set(batches) - {arrival.batch for arrival in arrivals if arrival.whole}
+        if arrivals and partial:
+            names = ", ".join(map(str, sorted(partial)))
+            raise IncompleteBatchError(f"Not all files of {names} have reached {self.root}")
+
     def _contents(self, batch: Batch) -> dict:
         return {
             "clean": self.clean.location(batch).contents(),

@@ -124,9 +124,8 @@ class SilverTable(Versioned):
         written = versions.where(F.lit(complete) | F.col("_changed")).select(
             *spec.columns, "_was_open", F.lit(draft.version).alias("_layer")
         )
-        layer = Layer(
-            part=draft.write(written), number=draft.version, complete=complete, deliveries=deliveries
-        )
+        part = draft.write(written)
+        layer = Layer(part=part, number=draft.version, complete=complete, deliveries=deliveries)
         return {"schema": schema, "identity": identity, "layers": [*settled, layer]}
 
     def _scan_layers(self, layers: list[Layer], schema: str) -> DataFrame:

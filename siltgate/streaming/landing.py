@@ -1,4 +1,4 @@
-"""Landing rows as they arrive: checking and routing them, watching their quality, dropping copies."""
+"""Landing rows as they arrive: routing them by the rules, watching quality, dropping copies."""
 
 from collections.abc import Sequence
 from typing import Any
