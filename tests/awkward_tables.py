@@ -18,7 +18,7 @@ EVENTS = "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string"
 IDS = [-3, 0, *range(1, 25), 999, 2**62]
 AGES = [-1, 0, 30, 30, 31, 119, 120, 2**40]
 GOOD_NAMES = ["Ann", "Ann", "ann", "Ann ", "Bo Li", " ", "Cy\n", "\x0b"]
-BAD_NAMES = ["", "J4n", "Zoé", 'a"b\\c', "Ann ", " ", "\U0001f600", "￮", "x\x01"]
+BAD_NAMES = ["", "J4n", "Zo\xe9", 'a"b\\c', "Ann\u2028", "\xa0", "\U0001f600", "\uffee", "x\x01"]
 CHANGE_TYPES = ["insert", "delete", "update_preimage", "update_postimage", "INSERT", ""]
 RULE_COLUMNS = {
     "id_not_null": "id",
@@ -98,7 +98,8 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
 
     def change() -> tuple:
         commit = draw.randrange(12)
-        details = (pick(CHANGE_TYPES), 2 * commit, sorted(TIMES)[10 + commit], TIMES[commit * 5 % 9])
+        made_at, batch_time = sorted(TIMES)[10 + commit], TIMES[commit * 5 % 9]
+        details = (pick(CHANGE_TYPES), 2 * commit, made_at, batch_time)
         return (*person(), pick(TIMES[12:15] + TIMES[19:20]), *details)
 
     def extract_row() -> tuple:
@@ -130,7 +131,7 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
             for load_type, folder, valid, _, repeats in BATCHES + strays
             for row in batch(load_type, folder, valid, 0, repeats)
         ]
-        + [(77, "Zoé", 5, TIMES[0], "partial", "20250315000000")],
+        + [(77, "Zo\u00e9", 5, TIMES[0], "partial", "20250315000000")],
         "replica_errors": with_repeats(
             [(*error_record(), pick(BATCHES[2:] + strays)[1]) for _ in range(60)]
         ),

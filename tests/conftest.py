@@ -15,11 +15,11 @@ from tests.awkward_tables import awkward_tables, write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    """Its time zone has daylight saving, which no result may depend on."""
+    """It retries failed tasks, and its time zone has daylight saving, which must not matter."""
     scratch = tmp_path_factory.mktemp("spark")
     session = build_session(
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*, 2]",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",

@@ -49,6 +49,11 @@ def landed(spark: SparkSession, batches: dict[tuple[int, str], list[tuple]]) ->
     return frame(spark, rows, TABLES["landing_rows"])
 
 
+def people(ids: Iterable[int], age: int = 30) -> list[tuple]:
+    """One valid ``(id, name, age)`` per id."""
+    return [(person_id, "Ann", age) for person_id in ids]
+
+
 def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
     """Rows with their number of occurrences. Floats are rounded and lists become tuples."""
 
