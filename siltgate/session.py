@@ -13,7 +13,9 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Recording the Python line of every column expression doubles the time to build a plan.
+    # One job runs more generated classes than the default cache holds, and repeats many of them.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording the Python line of every column expression slows down building the plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
