@@ -1,5 +1,6 @@
 """What identifies a batch, and what can become of one."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from enum import StrEnum
 from typing import NamedTuple
@@ -32,10 +33,13 @@ class Status(StrEnum):
 
     LOADED = "loaded"
     ALREADY_LOADED = "already_loaded"
+    # Refused for its rows.
     OVER_THRESHOLD = "over_threshold"
     REPEATED_IDS = "repeated_ids"
-    STOPPED = "stopped"
+    # Not needed, because a later full batch replaces whatever it brings.
     SUPERSEDED = "superseded"
+    # At the replica: refused by the primary site, still being copied, or waiting behind a copy.
+    STOPPED = "stopped"
     INCOMPLETE = "incomplete"
     HELD_BACK = "held_back"
 
@@ -57,6 +61,12 @@ class BatchCounts:
         return self.invalid_rate <= threshold
 
 
+def since_last_full(batches: Sequence[Batch]) -> list[Batch]:
+    """The part of a series that decides the final state: its last full batch and all after it."""
+    start = max((turn for turn, batch in enumerate(batches) if batch.is_full), default=0)
+    return list(batches[start:])
+
+
 def require_load_type(load_type: str) -> None:
     """Refuse anything but ``full`` and ``partial``."""
     if load_type not in LOAD_TYPES:

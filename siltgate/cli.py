@@ -52,7 +52,7 @@ def _load(site: Site, args: Namespace) -> None:
 
 
 def _backlog(site: Site, args: Namespace) -> None:
-    ingest.ingest_backlog(site, _context(site, args))
+    ingest.ingest_backlog(site, _context(site, args), args.skip_superseded)
 
 
 def _preview(site: Site, args: Namespace) -> None:
@@ -67,8 +67,8 @@ def _replay(site: Site, args: Namespace) -> None:
     replay.replay(site, args.load_type, args.batches or [""])
 
 
-def _rebuild(site: Site, _: Namespace) -> None:
-    replay.replay_all(site)
+def _rebuild(site: Site, args: Namespace) -> None:
+    replay.replay_all(site, args.skip_superseded)
 
 
 def _failover(site: Site, _: Namespace) -> None:
@@ -102,8 +102,8 @@ def _parser() -> argparse.ArgumentParser:
     for name, purpose in LOCATIONS.items():
         parser.add_argument(f"--{name.replace('_', '-')}", metavar="FOLDER", help=purpose)
 
-    typed, named, source, traced, loading, shown = (
-        argparse.ArgumentParser(add_help=False) for _ in range(6)
+    typed, named, source, traced, loading, many, shown = (
+        argparse.ArgumentParser(add_help=False) for _ in range(7)
     )
     typed.add_argument("load_type", choices=LOAD_TYPES)
     named.add_argument("--batch", default="", metavar="yyyyMMddHHmmss", help="the batch's name")
@@ -116,6 +116,11 @@ def _parser() -> argparse.ArgumentParser:
         action="store_false",
         help="stop at the current-state table; a later history run still sees every load",
     )
+    many.add_argument(
+        "--skip-superseded",
+        action="store_true",
+        help="commit only from the last full batch on; the history then lacks the states before it",
+    )
     shown.add_argument("--rows", type=int, default=50, help="how many lines of a table to print")
 
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
@@ -128,13 +133,13 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_publish, "put records in a landing folder, named for now", typed, source, named)
     command(_load, "load the newest or a named landing batch", typed, named, traced, loading)
-    command(_backlog, "load all waiting landing batches in time order", traced, loading)
+    command(_backlog, "load all waiting landing batches in time order", traced, loading, many)
     command(_preview, "show what loading the backlog would do, without doing it", shown)
     command(_check, "quarantine the errors of rows that belong to no batch", source, traced)
     command(_replay, "load the newest or named replicated batches", typed, loading).add_argument(
         "batches", nargs="*", metavar="yyyyMMddHHmmss", help="in the order in which to load them"
     )
-    command(_rebuild, "load all replicated batches that are not loaded yet", loading)
+    command(_rebuild, "load all replicated batches that are not loaded yet", loading, many)
     command(_failover, "load as much as is safe while folders are still being copied", loading)
     command(_history, "carry new commits into the history and the operation log").add_argument(
         "--full-refresh", action="store_true", help="discard both and start again"

@@ -20,7 +20,8 @@ def join_per_key(
     ``per_key`` is usually an aggregate by the same keys. A plain equi-join would then run in the
     aggregate's own stage, where adaptive execution cannot split a hot partition. Null-safe keys
     give the join its own shuffle on both sides, so the hot key is spread over many tasks, or
-    ``per_key`` is broadcast if its measured size allows.
+    ``per_key`` is broadcast if its measured size allows. For the same reason, two such joins in a
+    row must differ in their keys.
     """
     renamed = {key: f"_key_{key}" for key in keys}
     conditions = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
@@ -35,7 +36,10 @@ def drop_superseded(
 ) -> DataFrame:
     """Keep the rows whose key does not occur in ``updates`` with a higher ``version``."""
     newest = updates.groupBy(*keys).agg(F.max(version).alias("_newest"))
-    return join_per_key(rows, newest, keys, "left_anti", F.col("_newest") > F.col(version))
+    # Also joining on the keys' hash keeps a join on the same keys from sharing this one's stage.
+    sides = (side.withColumn("_hash", F.hash(*keys)) for side in (rows, newest))
+    is_older = F.col(version) < F.col("_newest")
+    return join_per_key(*sides, [*keys, "_hash"], "left_anti", is_older).drop("_hash")
 
 
 def repeat_rows(rows: DataFrame, times: str, chunk: int = 100_000) -> DataFrame:

@@ -17,7 +17,7 @@ from siltgate.functions.times import batch_name_for_now, is_batch_name
 from siltgate.operators.landing import list_batches, stamped
 from siltgate.operators.profile import rule_counts, rule_report
 from siltgate.operators.quarantine import NO_CONTEXT, RunContext, ad_hoc_records, batch_records
-from siltgate.operators.rules import invalid_rows, valid_rows
+from siltgate.operators.rules import invalid_rows, is_invalid, valid_rows, with_errors
 from siltgate.plans.loading import load_clean_folders, log_outcomes, waiting_batches
 from siltgate.site import Site
 
@@ -66,14 +66,20 @@ def ingest_batch(site: Site, batch: Batch, context: RunContext = NO_CONTEXT) ->
     return log_outcomes(site.bronze.load(site.outbox.clean.read([batch]), [batch]))
 
 
-def ingest_backlog(site: Site, context: RunContext = NO_CONTEXT) -> dict[Batch, Status]:
-    """Load all waiting batches in time order, one commit each, skipping those that are refused."""
+def ingest_backlog(
+    site: Site, context: RunContext = NO_CONTEXT, skip_superseded: bool = False
+) -> dict[Batch, Status]:
+    """Load all waiting batches in time order, one commit each, skipping those that are refused.
+
+    With ``skip_superseded``, the batches that a later full one replaces are checked and get their
+    folders, but no commit. That is quicker if the history does not need the states in between.
+    """
     batches = waiting_batches(site, site.landing.batches())
     outcomes = dict.fromkeys(batches, Status.OVER_THRESHOLD)
     for series in site.landing.series(batches):
         rows = site.landing.read(series)
         passed = _pass_gate(site, rows, check_and_quarantine(site, rows, series, context))
-        outcomes |= load_clean_folders(site, passed)
+        outcomes |= load_clean_folders(site, passed, skip_superseded)
     return log_outcomes(outcomes)
 
 
@@ -83,10 +89,11 @@ def check_and_quarantine(
     """Check the batches' rows, log what each rule found, and store the errors."""
     rules = site.layout.rules
     # The rules run over all rows once; counts, examples and records come from the invalid ones.
-    invalid = invalid_rows(rows, rules).persist()
+    rejected = rows.where(is_invalid(rules)).persist()
     try:
+        invalid = with_errors(rejected, rules)
         counts = dict.fromkeys(batches, BatchCounts())
-        for line in rule_report(rule_counts(rows, rules, invalid), invalid, rules).collect():
+        for line in rule_report(rule_counts(rows, rules, rejected), invalid, rules).collect():
             log.info("Rule profile: %s", json.dumps(line.asDict(recursive=True)))
             batch = Batch(line.folder, line.load_type)
             counts[batch] = BatchCounts(line.element_count, line.invalid_rows)
@@ -98,7 +105,7 @@ def check_and_quarantine(
         ]
         quarantine(site, batch_records(invalid, site.layout.payload, context), affected)
     finally:
-        invalid.unpersist()
+        rejected.unpersist()
     return counts
 
 

@@ -16,11 +16,15 @@ def waiting_batches(site: Site, batches: Iterable[Batch]) -> list[Batch]:
     return [batch for batch in batches if batch not in loaded and batch > last_full]
 
 
-def load_clean_folders(site: Site, batches: Sequence[Batch]) -> dict[Batch, Status]:
+def load_clean_folders(
+    site: Site, batches: Sequence[Batch], skip_superseded: bool = False
+) -> dict[Batch, Status]:
     """Commit the batches' clean folders in the given order, skipping merges that are refused."""
     clean, outcomes = site.outbox.clean, {}
     for series in clean.series(batches):
-        outcomes |= site.bronze.load(clean.read(series), series, skip_refused=True)
+        outcomes |= site.bronze.load(
+            clean.read(series), series, skip_refused=True, skip_superseded=skip_superseded
+        )
     return outcomes
 
 

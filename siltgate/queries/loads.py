@@ -51,11 +51,13 @@ def _this_run(spark: SparkSession, job: str) -> RunContext:
     return RunContext(script_path=job, run_id=spark.sparkContext.applicationId)
 
 
-def site_after_backlog(spark: SparkSession, data_dir: str, *stored: str) -> Site:
+def site_after_backlog(
+    spark: SparkSession, data_dir: str, *stored: str, skip_superseded: bool = False
+) -> Site:
     """A primary site that has worked off all landing batches."""
     site = new_site(spark, data_dir, *stored)
     site.landing.write(landing_rows(spark, data_dir))
-    ingest.ingest_backlog(site, _this_run(spark, "ingest_backlog"))
+    ingest.ingest_backlog(site, _this_run(spark, "ingest_backlog"), skip_superseded)
     return site
 
 
@@ -81,7 +83,7 @@ def ingest_partial_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current state after all waiting batches were taken in time order."""
-    return site_after_backlog(spark, data_dir, "bronze_base").bronze.read()
+    return site_after_backlog(spark, data_dir, "bronze_base", skip_superseded=True).bronze.read()
 
 
 def stacked_loads_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -92,7 +92,7 @@ def replica_named_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def replica_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current state of a replica that was built from nothing but the replicated folders."""
     site = site_with_outbox(spark, data_dir)
-    replay.replay_all(site)
+    replay.replay_all(site, skip_superseded=True)
     return site.bronze.read()
 
 
@@ -135,9 +135,9 @@ def replica_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def primary_to_replica_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two sites compared row by row, after one loaded everything and the other replayed it."""
-    primary = site_after_backlog(spark, data_dir)
+    primary = site_after_backlog(spark, data_dir, skip_superseded=True)
     replica = Site(spark, Settings(scratch_path(spark), outbox=primary.outbox.root.uri))
-    replay.replay_all(replica)
+    replay.replay_all(replica, skip_superseded=True)
 
     def compared(store: str, at_primary: DataFrame, at_replica: DataFrame) -> DataFrame:
         return table_difference(at_primary, at_replica).select(

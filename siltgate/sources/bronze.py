@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siltgate import schemas
-from siltgate.batches import BATCH, Batch, Status
+from siltgate.batches import BATCH, Batch, Status, since_last_full
 from siltgate.errors import LayoutError, NoTableError, RepeatedKeysError
 from siltgate.functions.changes import is_new_image, is_old_image
 from siltgate.functions.literals import as_struct, empty_frame, schema_text
@@ -22,7 +22,7 @@ from siltgate.operators.feed import as_inserts
 from siltgate.operators.gate import ambiguous_merges
 from siltgate.operators.landing import is_among
 from siltgate.operators.merge import latest_wins_changes, load_changes
-from siltgate.operators.skew import drop_superseded
+from siltgate.operators.skew import drop_superseded, join_per_key
 from siltgate.sources.feed import ChangeFeed
 from siltgate.sources.location import Location
 from siltgate.sources.tables import SNAPSHOT_AFTER, State, Versioned
@@ -101,13 +101,20 @@ class BronzeTable(Versioned):
         return {Batch(*batch): version for *batch, version in self._state()["loads"]}
 
     def load(
-        self, rows: DataFrame, batches: Sequence[Batch], skip_refused: bool = False
+        self,
+        rows: DataFrame,
+        batches: Sequence[Batch],
+        skip_refused: bool = False,
+        skip_superseded: bool = False,
     ) -> dict[Batch, Status]:
         """Give each batch one commit, in the given order, unless it was loaded before.
 
         A merge that repeats a key is refused. The batches before it are committed and
         ``RepeatedKeysError`` is raised, or with ``skip_refused`` the later ones go ahead too.
 
+        With ``skip_superseded``, the batches before the last full one get no commit. The table
+        ends up the same for less work, but its feed lacks the states in between.
+
         A full batch also replaces the table's columns. If it changes a column's type, the earlier
         change rows can no longer be read with the new ones, and the table counts as recreated.
         """
@@ -119,10 +126,14 @@ class BronzeTable(Versioned):
             accepted = list(takewhile(lambda batch: batch not in refused, waiting))
             self._commit(rows, accepted)
             raise RepeatedKeysError(waiting[len(accepted)])
-        self._commit(rows, [batch for batch in waiting if batch not in refused])
+        accepted = [batch for batch in waiting if batch not in refused]
+        if skip_superseded:
+            accepted = since_last_full(accepted)
+        self._commit(rows, accepted)
         return {
             **dict.fromkeys(batches, Status.ALREADY_LOADED),
-            **dict.fromkeys(waiting, Status.LOADED),
+            **dict.fromkeys(waiting, Status.SUPERSEDED),
+            **dict.fromkeys(accepted, Status.LOADED),
             **dict.fromkeys(refused, Status.REPEATED_IDS),
         }
 
@@ -166,9 +177,12 @@ class BronzeTable(Versioned):
     def _feed_files(self, state: State) -> Location:
         return self.every_part(_feed_part(state))
 
-    def _rows(self, state: State) -> DataFrame:
+    def _rows(self, state: State, needed: DataFrame | None = None) -> DataFrame:
+        """The current rows. Those whose keys are not among the ``needed`` may be left out."""
         rows, replaced = self._written_and_replaced(state)
         if state["merges"]:
+            if needed is not None:
+                rows = join_per_key(rows, needed.select(*self.keys), self.keys, "left_semi")
             rows = drop_superseded(rows, replaced, self.keys, "commit_version")
         return rows.drop("commit_version")
 
@@ -189,8 +203,9 @@ class BronzeTable(Versioned):
         if not batches:
             return
         state = self._state()
-        stored, sent = self._rows(state), rows.drop(*BATCH)
+        sent = rows.where(is_among(batches)).drop(*BATCH)
         early_merges = list(takewhile(lambda batch: not batch.is_full, batches))
+        stored = self._rows(state, needed=sent if early_merges == batches else None)
         if early_merges and "version" in state and sent.dtypes != stored.dtypes:
             if missing := [name for name in stored.columns if name not in sent.columns]:
                 raise LayoutError(f"A merge into {self.root} needs the columns {missing}")

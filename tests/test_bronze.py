@@ -68,6 +68,16 @@ def test_loads_give_the_same_rows_and_changes_however_they_are_grouped(spark, br
     assert bag(bronze.changes().drop("commit_timestamp")) == bag(feed)
 
 
+def test_skipping_superseded_batches_changes_the_feed_but_not_the_rows(spark, bronze):
+    series = random_series(seed=4)
+
+    outcomes = load(bronze, landed(spark, series), skip_superseded=True)
+
+    assert list(outcomes.values()) == [Status.SUPERSEDED] * 3 + [Status.LOADED] * 5
+    assert list(bronze.loads().values()) == [0, 1, 2, 3, 4]
+    assert bag(bronze.read()) == bag(modelled(series)[0])
+
+
 def test_counting_operations_agrees_with_making_them(spark, bronze):
     series = random_series(seed=5)
     rows = landed(spark, series)

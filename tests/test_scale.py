@@ -11,6 +11,8 @@ from siltgate.operators.skew import drop_superseded, repeat_rows
 from siltgate.operators.timeline import Timeline
 from siltgate.queries import checks, silver
 from siltgate.session import pin
+from siltgate.sources.bronze import BronzeTable
+from siltgate.sources.location import Location
 from tests.support import final_plan, folder_of
 
 ROWS = 300_000
@@ -45,9 +47,9 @@ def largest_share(rows):
     return max(sizes) / sum(sizes)
 
 
-def merge_batch(session, size):
+def merge_batch(session, size, batch=MERGE):
     rows = session.range(size).selectExpr("id AS key", "id AS value")
-    return rows.withColumns({name: F.lit(text) for name, text in MERGE._asdict().items()})
+    return rows.withColumns({name: F.lit(text) for name, text in batch._asdict().items()})
 
 
 def test_a_merge_spreads_a_hot_key_over_many_tasks(large, skewed):
@@ -56,6 +58,21 @@ def test_a_merge_spreads_a_hot_key_over_many_tasks(large, skewed):
     assert largest_share(changes) < 0.1
 
 
+def test_a_merge_on_top_of_earlier_merges_spreads_a_hot_key(large, skewed, tmp_path):
+    folder = Location(large, str(tmp_path))
+    skewed.write.parquet((folder / "start").uri)
+    bronze = BronzeTable(folder / "bronze", ["key"])
+    bronze.adopt((folder / "start").uri)
+    later = Batch(folder_of(2), "partial")
+    bronze.load(merge_batch(large, ROWS).where("key > 0"), [MERGE])
+
+    bronze.load(merge_batch(large, ROWS, later), [later])
+
+    per_file = bronze.changes().where("commit_version = 1").groupBy("_metadata.file_path").count()
+    sizes = [size for _, size in per_file.collect()]
+    assert max(sizes) / sum(sizes) < 0.1
+
+
 def test_reading_merged_rows_spreads_a_hot_key(large, skewed):
     updates = large.range(ROWS).selectExpr("id AS key", "id % 2 AS version")
 
