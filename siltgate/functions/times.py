@@ -5,6 +5,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, NumericType, TimestampType
 
 BATCH_NAME_LENGTH = 14
 
@@ -17,6 +18,7 @@ _REAL_TIME = r"""(?x: (?!0000)
     (?:[01][0-9]|2[0-3]) [0-5][0-9] [0-5][0-9] )"""
 
 _FIRST_DAY = "0001-01-01"
+_EPOCH = "1970-01-01"
 
 
 def is_batch_name(name: str) -> bool:
@@ -80,4 +82,22 @@ def start_of_second(number: Column) -> Column:
 
 def epoch_micros(time: Column) -> Column:
     """Microseconds since 1970."""
-    return ((time - moment("1970-01-01")).cast("decimal(18,6)") * 1_000_000).cast("bigint")
+    return ((time - moment(_EPOCH)).cast("decimal(18,6)") * 1_000_000).cast("bigint")
+
+
+def position(time: Column, data_type: DataType) -> Column:
+    """A whole number that never falls as a time or a number rises; microseconds for a time."""
+    if isinstance(data_type, NumericType):
+        return F.floor(time).cast("bigint")
+    if isinstance(data_type, TimestampType):
+        return F.unix_micros(time)
+    return epoch_micros(time.cast("timestamp_ntz"))
+
+
+def at_position(number: Column, data_type: DataType) -> Column:
+    """The least value of a type that has this ``position``."""
+    if isinstance(data_type, NumericType):
+        return number
+    if isinstance(data_type, TimestampType):
+        return F.timestamp_micros(number)
+    return moment(_EPOCH) + F.expr("INTERVAL 1 MICROSECOND") * number

@@ -7,7 +7,7 @@ rows before the shuffle. A version is then a stretch of upserts with equal track
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from siltgate.functions.changes import DELETE, INSERT, POSTIMAGE, PREIMAGE
@@ -45,6 +45,11 @@ class HistorySpec:
     removal: str = "false"
     batched: bool = False
 
+    @property
+    def time(self) -> str:
+        """The column that gives ``start_at`` and ``end_at``."""
+        return self.sequence[0]
+
     @property
     def columns(self) -> list[str]:
         """The columns of the history."""
@@ -103,7 +108,7 @@ def to_events(rows: DataFrame, spec: HistorySpec) -> DataFrame:
     removal = F.expr(spec.removal).eqNullSafe(True)
     flagged = (
         rows.where(spec.relevant)
-        .dropna(subset=[*spec.keys, spec.sequence[0]])
+        .dropna(subset=[*spec.keys, spec.time])
         .withColumns({UPSERT: ~removal, REMOVAL: removal})
     )
     return winning_events(flagged, spec)
@@ -141,16 +146,14 @@ def annotated_history(
     )
 
 
-def continue_history(
-    open_versions: DataFrame, events: DataFrame, spec: HistorySpec, timeline: Timeline
-) -> DataFrame:
+def continue_history(open_versions: DataFrame, events: DataFrame, spec: HistorySpec) -> DataFrame:
     """Apply later events to the open versions of an existing history.
 
     Returns the given versions (``_was_open``), closed where an event ends them, and the new ones.
     ``_changed`` is false for those that stay as they were. A key may have several open versions;
     each is closed unless the key's first event repeats its tracked values.
     """
-    stretches = _stretches(events, spec, timeline)
+    stretches = _stretches(events, spec, spec.timeline(events))
     tracked = F.struct(*spec.tracked)
 
     opening = F.struct(UPSERT, tracked.alias("_tracked"), *spec.untracked, "start_at", "end_at")
@@ -205,9 +208,10 @@ def history_of_extracts(
     time: str,
 ) -> DataFrame:
     """The history of successive full extracts, each distinct ``time`` being one of them."""
-    extracts = rows.select(F.lit(0).alias("_all"), time).distinct()
-    successors = Timeline(["_all"], [time]).following(extracts, F.col(time), "_next_extract")
-    timed = join_per_key(rows, successors.select(time, "_next_extract"), [time], "inner")
+    # This window sees one row per extract.
+    successor = F.lead(time).over(Window.orderBy(time))
+    extracts = rows.select(time).distinct().withColumn("_next_extract", successor)
+    timed = join_per_key(rows, extracts, [time], "inner")
     return history_of_loads(timed, keys, tracked, tie_break, F.col(time), F.col("_next_extract"))
 
 
@@ -224,7 +228,7 @@ def _stretches(events: DataFrame, spec: HistorySpec, timeline: Timeline) -> Data
         stretches = _with_last_values(compared, spec, timeline)
     else:
         stretches = compared.where("_begins")
-    start_at = F.col(spec.sequence[0])
+    start_at = F.col(spec.time)
     linked = timeline.following(stretches, F.struct(start_at.alias("at"), UPSERT), "_next")
     return linked.withColumns({"start_at": start_at, "end_at": F.col("_next.at")})
 

@@ -10,9 +10,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, NumericType, TimestampType
 
-from siltgate.functions.times import epoch_micros
+from siltgate.functions.times import position
 
 BUSY_ROWS = 100_000
 _SAMPLED_PER_BUSY_KEY = 50
@@ -41,15 +40,6 @@ def busy_keys(
     return key.isin([row.key for row in found]) if found else None
 
 
-def position(time: Column, data_type: DataType) -> Column:
-    """A whole number that never falls as a time or a number rises; microseconds for a time."""
-    if isinstance(data_type, NumericType):
-        return F.floor(time).cast("bigint")
-    if isinstance(data_type, TimestampType):
-        return F.unix_micros(time)
-    return epoch_micros(time.cast("timestamp_ntz"))
-
-
 def _earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 

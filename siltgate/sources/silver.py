@@ -1,42 +1,49 @@
 """The stored type 2 history (silver).
 
 Each update adds a *layer* with the versions that it closed or opened, so closed versions are not
-read or written again. A layer also keeps the events that it came from. When an event arrives late,
-the layers that reach past it are worked out anew from their events, as one layer.
+read or written again. The update's events are kept too. When an event arrives late, the history is
+rewound to its time, and only the events from then on are applied again.
 """
 
 from collections.abc import Sequence
-from itertools import takewhile
 from typing import Any, TypedDict
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from siltgate import schemas
-from siltgate.functions.literals import schema_text
+from siltgate.functions.literals import constant, schema_text
+from siltgate.functions.times import at_position, position
 from siltgate.operators.history import HistorySpec, continue_history, to_events, winning_events
 from siltgate.operators.skew import drop_superseded
-from siltgate.operators.timeline import BUSY_ROWS, Timeline, position
 from siltgate.sources.location import Location
 from siltgate.sources.tables import SNAPSHOT_AFTER, Draft, State, Versioned
 
 
 class Delivery(TypedDict):
-    """The stored events of one update: their part, their number, and the span of their times."""
+    """The stored events of one update, and the positions in time of the first and the last."""
 
     part: str
-    events: int
     earliest: int
     latest: int
 
 
 class Layer(TypedDict):
-    """The stored versions of one update. A ``complete`` layer holds all that were then open."""
+    """The stored versions of one update.
+
+    Attributes:
+        part: Its files.
+        number: Its rows carry this as ``_layer``.
+        complete: It holds every version that was open, and not only those that changed.
+        since: The position in time of its first event; None for an adopted history.
+        until: If it was rewound, the position from which on its changes are void.
+    """
 
     part: str
     number: int
     complete: bool
-    deliveries: list[Delivery]
+    since: int | None
+    until: int | None
 
 
 class SilverTable(Versioned):
@@ -52,13 +59,13 @@ class SilverTable(Versioned):
         self, root: Location, schema: str = schemas.HISTORY, snapshot_after: int = SNAPSHOT_AFTER
     ):
         super().__init__(root)
-        self._first_schema = schema
+        self._blank = {"schema": schema, "layers": [], "deliveries": []}
         self._snapshot_after = snapshot_after
 
     def adopt(self, path: str, schema: str | None = None) -> None:
         """Create the table over an existing history, whose files are neither copied nor changed."""
-        layer = Layer(part=self.outside_part(path), number=0, complete=True, deliveries=[])
-        with self.draft({}) as draft:
+        layer = Layer(part=self.outside_part(path), number=0, complete=True, since=None, until=None)
+        with self.draft(self._blank) as draft:
             schema = schema or schema_text(self.spark.read.parquet(path))
             draft.commit(schema=schema, layers=[layer])
 
@@ -66,7 +73,7 @@ class SilverTable(Versioned):
         """All versions; none if the table does not exist."""
         state = self._state()
         layers, schema = state["layers"], state["schema"]
-        versions = self.scan([layer["part"] for layer in layers], schema)
+        versions = self._scan_layers(layers, schema).drop("_was_open", "_layer")
         if len(layers) < 2:
             return versions
         closed = versions.where("end_at IS NOT NULL")
@@ -85,54 +92,59 @@ class SilverTable(Versioned):
     def apply(self, changes: DataFrame, spec: HistorySpec, **remembered: Any) -> None:
         """Carry changes into the history, and store the keyword arguments in the same step."""
         with self.draft(self._state()) as draft:
-            contents = self._extend(draft, draft.previous["layers"], changes, spec)
-            draft.commit(**contents, **remembered)
+            draft.commit(**self._extend(draft, changes, spec), **remembered)
 
     def restart(self, opening: DataFrame | None, spec: HistorySpec, **remembered: Any) -> None:
         """Discard all versions and begin again, empty or from the ``opening`` changes."""
-        with self.draft(self._state()) as draft:
-            contents = {"layers": []} if opening is None else self._extend(draft, [], opening, spec)
+        with self.draft(self.state() | self._blank) as draft:
+            contents = {} if opening is None else self._extend(draft, opening, spec)
             draft.commit(**contents, **remembered)
 
     def _state(self) -> State:
-        return {"schema": self._first_schema, "layers": [], **self.state()}
-
-    def _extend(
-        self, draft: Draft, layers: list[Layer], changes: DataFrame, spec: HistorySpec
+        return self._blank | self.state()
+
+    def _extend(self, draft: Draft, changes: DataFrame, spec: HistorySpec) -> State:
+        """Store and apply the events in ``changes``, and return the state entries that changed."""
+        events, arrived = _store_events(draft, to_events(changes, spec), spec.time)
+        if arrived["earliest"] is None:
+            return {}
+
+        layers, deliveries = draft.previous["layers"], draft.previous["deliveries"]
+        since = arrived["earliest"]
+        if any(delivery["latest"] >= since for delivery in deliveries):
+            layers, since = _rewind(layers, since, whole_layers=bool(spec.untracked))
+            parts = [delivery["part"] for delivery in deliveries if delivery["latest"] >= since]
+            start = at_position(F.lit(since), events.schema[spec.time].dataType)
+            undone = self.scan(parts, events.schema).where(F.col(spec.time) >= start)
+            events = winning_events(events.unionByName(undone), spec)
+        entries = self._add_layer(draft, layers, events, spec, since)
+        return {**entries, "deliveries": [*deliveries, arrived]}
+
+    def _add_layer(
+        self, draft: Draft, layers: list[Layer], events: DataFrame, spec: HistorySpec, since: int
     ) -> State:
-        """Write the next layer, and return the state entries that describe the result."""
-        events, arrived = _store_events(draft, to_events(changes, spec), spec.sequence[0])
-        if not arrived["events"]:
-            return {"layers": layers}
-
-        settled = list(takewhile(lambda layer: _ends_before(layer, arrived["earliest"]), layers))
-        redone = [delivery for layer in layers[len(settled) :] for delivery in layer["deliveries"]]
-        deliveries = [*redone, arrived]
-        events = events.unionByName(self.scan([old["part"] for old in redone], events.schema))
-        timeline = Timeline(spec.keys, spec.sequence)
-        if sum(delivery["events"] for delivery in deliveries) >= BUSY_ROWS:
-            timeline = spec.timeline(events)
-        if redone:
-            events = winning_events(events, spec)
-
-        period = dict.fromkeys(("start_at", "end_at"), F.col(spec.sequence[0]))
+        """Write what events, all later than the ``layers``, do to their open versions."""
+        period = dict.fromkeys(("start_at", "end_at"), F.col(spec.time))
         schema = schema_text(events.withColumns(period).select(*spec.columns))
         identity = [*spec.keys, *spec.tracked]
-        open_versions = self._open_versions(settled, schema, identity)
-        versions = continue_history(open_versions, events, spec, timeline)
-        complete = not settled or len(_since_complete(settled)) > self._snapshot_after
-        written = versions.where(F.lit(complete) | F.col("_changed")).select(
-            *spec.columns, "_was_open", F.lit(draft.version).alias("_layer")
+        versions = continue_history(self._open_versions(layers, schema, identity), events, spec)
+
+        complete = not layers or len(_since_complete(layers)) > self._snapshot_after
+        part = draft.write(
+            versions.where(F.lit(complete) | F.col("_changed")).select(
+                *spec.columns, "_was_open", F.lit(draft.version).alias("_layer")
+            )
         )
-        part = draft.write(written)
-        layer = Layer(part=part, number=draft.version, complete=complete, deliveries=deliveries)
-        return {"schema": schema, "identity": identity, "layers": [*settled, layer]}
+        layer = Layer(part=part, number=draft.version, complete=complete, since=since, until=None)
+        return {"schema": schema, "identity": identity, "layers": [*layers, layer]}
 
     def _scan_layers(self, layers: list[Layer], schema: str) -> DataFrame:
         """The layers' rows. Those that take the place of an earlier one have ``_was_open`` set."""
         parts = [layer["part"] for layer in layers]
-        rows = self.scan(parts, f"{schema}, _was_open boolean, _layer int")
-        return rows.withColumn("_layer", F.zeroifnull("_layer"))
+        stored = self.scan(parts, f"{schema}, _was_open boolean, _layer int")
+        rows = stored.withColumn("_layer", F.zeroifnull("_layer"))
+        cuts = {layer["number"]: layer["until"] for layer in layers if layer["until"] is not None}
+        return _without_void_changes(rows, cuts) if cuts else rows
 
     def _open_versions(
         self, layers: list[Layer], schema: str, identity: Sequence[str]
@@ -147,20 +159,40 @@ class SilverTable(Versioned):
 
 
 def _store_events(draft: Draft, events: DataFrame, time: str) -> tuple[DataFrame, Delivery]:
-    """Write events, measuring them on the way, and read them back."""
-    measured, time_type = Observation(), events.schema[time].dataType
+    """Write events, noting the span of their times on the way, and read them back."""
+    span, time_type = Observation(), events.schema[time].dataType
     observed = events.observe(
-        measured,
-        F.count("*").alias("events"),
+        span,
         position(F.min(time), time_type).alias("earliest"),
         position(F.max(time), time_type).alias("latest"),
     )
     part = draft.write(observed, "events")
-    return draft.read_back("events", events.schema), Delivery(part=part, **measured.get)
+    return draft.read_back("events", events.schema), Delivery(part=part, **span.get)
+
 
+def _rewind(layers: list[Layer], time: int, whole_layers: bool) -> tuple[list[Layer], int]:
+    """The layers without what happened from ``time`` on, and the time from which to go on.
 
-def _ends_before(layer: Layer, time: int) -> bool:
-    return all(delivery["latest"] < time for delivery in layer["deliveries"])
+    A value that was overwritten in place cannot be brought back. For a history that has such
+    values, ``whole_layers`` goes back to the start of the layer in which the time falls.
+    """
+    adopted = [layer for layer in layers if layer["since"] is None]
+    own = layers[len(adopted) :]
+    if whole_layers:
+        time = max((layer["since"] for layer in own if layer["since"] <= time), default=time)
+    kept = [layer for layer in own if layer["since"] < time]
+    if kept:
+        kept[-1] = {**kept[-1], "until": time}
+    return [*adopted, *kept], time
+
+
+def _without_void_changes(rows: DataFrame, cuts: dict[int, int]) -> DataFrame:
+    """Drop the versions that a layer opened after its cut, and reopen those that it then closed."""
+    by_number = constant([cuts.get(number) for number in range(max(cuts) + 1)], "array<bigint>")
+    cut = at_position(F.get(by_number, "_layer"), rows.schema["end_at"].dataType)
+    stands = cut.isNull() | F.col("_was_open") | (F.col("start_at") < cut)
+    end_at = F.when(cut.isNull() | (F.col("end_at") < cut), F.col("end_at"))
+    return rows.where(stands).withColumn("end_at", end_at)
 
 
 def _since_complete(layers: list[Layer]) -> list[Layer]:

@@ -53,9 +53,10 @@ def test_version_numbers_run_on_across_slices(spark):
     "deliveries",
     [
         [by_time(FEED, ranks) for ranks in ([0, 1], [2], [3, 4], [5, 7], [8], [6])],
+        [by_time(FEED, ranks) for ranks in ([0, 1, 4], [3, 6], [5, 8], [7], [2])],
         [FEED[::2], [], FEED[1::2], random.Random(0).sample(FEED, 50)],
     ],
-    ids=["one commit late", "commits split and repeated"],
+    ids=["one commit late", "every delivery late", "commits split and repeated"],
 )
 def test_a_stored_history_takes_changes_in_any_order(spark, folder, spec, deliveries):
     start = TABLES["silver_base"]
@@ -83,3 +84,19 @@ def test_an_update_writes_only_the_versions_that_it_changes(spark, folder):
     written = spark.read.parquet(newest.uri).select(*spec.columns)
     assert bag(written) == bag([(0, 0, 1, 2), (0, None, 2, None)])
     assert silver.read().count() == 101
+
+
+@pytest.mark.parametrize(
+    "time", ["n - 10", "n + 0.5", "date_from_unix_date(int(n))", "timestamp_micros(n - 10)"]
+)
+def test_a_late_event_redoes_only_what_came_after_it(spark, folder, time):
+    spec = HistorySpec(keys=["key"], sequence=["time"], tracked=["n"])
+    events = spark.range(20).toDF("n").selectExpr("1 AS key", "n", f"{time} AS time")
+    silver = SilverTable(folder / "silver")
+    silver.apply(events.where("n != 17"), spec)
+
+    silver.apply(events.where("n = 17"), spec)
+
+    newest = silver.root / silver.state()["layers"][-1]["part"]
+    assert sorted(row.n for row in spark.read.parquet(newest.uri).collect()) == [16, 17, 18, 19]
+    assert bag(silver.read()) == bag(build_history(events, spec))
