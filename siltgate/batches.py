@@ -60,6 +60,9 @@ class BatchCounts:
         """Whether the batch may be loaded. A rate exactly at the threshold passes."""
         return self.invalid_rate <= threshold
 
+    def __str__(self) -> str:
+        return f"{self.invalid_rows} of {self.total_rows} rows ({self.invalid_rate:.2%}) invalid"
+
 
 def since_last_full(batches: Sequence[Batch]) -> list[Batch]:
     """The part of a series that decides the final state: its last full batch and all after it."""

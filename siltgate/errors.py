@@ -31,10 +31,7 @@ class GateError(Refusal):
     """Too many rows of a batch are invalid. Its errors are quarantined and nothing is loaded."""
 
     def __init__(self, batch: Batch, counts: BatchCounts, threshold: float):
-        super().__init__(
-            f"Batch {batch} was not loaded: {counts.invalid_rows} of {counts.total_rows} rows "
-            f"({counts.invalid_rate:.2%}) are invalid, and the threshold is {threshold:.2%}"
-        )
+        super().__init__(f"Batch {batch} was not loaded: {counts}, threshold {threshold:.2%}")
         self.batch = batch
         self.counts = counts
 

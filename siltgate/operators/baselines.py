@@ -46,6 +46,7 @@ def learn_ranges(baseline: DataFrame, rules: Sequence[Rule], one_in: int = 200)
     """
     counts = _measured(baseline, rules).dropna().groupBy("feature", "value").count()
     ranked = running_total(counts, ["feature", "value"], "count", "_through")
+    # One row per rule, and so safe to broadcast.
     spans = ranked.groupBy("feature").agg(
         F.min(F.col("_through") - F.col("count")).alias("_before"),
         F.max("_through").alias("_last"),

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siltgate.batches import Batch
+from siltgate.functions.literals import constant
 from siltgate.operators.feed import old_and_new
-from siltgate.operators.landing import with_batch_details
+from siltgate.operators.landing import with_turns
 from siltgate.operators.rules import Rule, is_invalid
 
 
@@ -83,27 +84,26 @@ def snapshot_diff(
     tie_break: Sequence[str],
 ) -> DataFrame:
     """The keys added, removed or changed from each of the ``snapshots`` to the next."""
-    roles = [
-        {**batch._asdict(), "_folder": later.folder, "previous_folder": earlier.folder}
-        for earlier, later in zip(snapshots, snapshots[1:])
-        for batch in (earlier, later)
-    ]
+    # A snapshot is the new side of the comparison at its own turn, and the old side of the next.
+    turn, later = F.col("_turn"), F.col("_later")
     image = F.struct(*dict.fromkeys([*tie_break, *values]))
-    is_later = F.col("folder") == F.col("_folder")
     sides = (
-        with_batch_details(rows, roles, "_folder string, previous_folder string")
-        .groupBy(*keys, "_folder", "previous_folder")
+        with_turns(rows, snapshots)
+        .withColumn("_later", F.explode(F.array(turn, turn + 1)))
+        .where(later.between(1, len(snapshots) - 1))
+        .groupBy(*keys, "_later")
         .agg(
-            F.max(F.when(~is_later, image)).alias("old"),
-            F.max(F.when(is_later, image)).alias("new"),
+            F.max(F.when(turn < later, image)).alias("old"),
+            F.max(F.when(turn == later, image)).alias("new"),
         )
     )
     old, new = F.col("old"), F.col("new")
     kind = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
+    folders = constant([batch.folder for batch in snapshots], "array<string>")
     return sides.where(~old.eqNullSafe(new)).select(
-        F.col("_folder").alias("folder"),
+        F.get(folders, later).alias("folder"),
         *keys,
-        "previous_folder",
+        F.get(folders, later - 1).alias("previous_folder"),
         kind.alias("change_kind"),
         *old_and_new(values),
     )

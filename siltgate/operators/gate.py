@@ -9,6 +9,7 @@ from siltgate.batches import BATCH, FULL, Batch, BatchCounts, Status
 from siltgate.operators.landing import in_batches, per_batch
 from siltgate.operators.rules import Rule, is_invalid
 
+# The greatest share of invalid rows with which a batch is still loaded.
 DEFAULT_THRESHOLD = 0.10
 
 

@@ -146,14 +146,25 @@ def annotated_history(
     )
 
 
-def continue_history(open_versions: DataFrame, events: DataFrame, spec: HistorySpec) -> DataFrame:
+def continue_history(
+    open_versions: DataFrame, events: DataFrame, spec: HistorySpec, simultaneous: bool = False
+) -> DataFrame:
     """Apply later events to the open versions of an existing history.
 
     Returns the given versions (``_was_open``), closed where an event ends them, and the new ones.
     ``_changed`` is false for those that stay as they were. A key may have several open versions;
     each is closed unless the key's first event repeats its tracked values.
+
+    Events are ``simultaneous`` if they share one sequence value, as those of a single commit do.
+    No key then has a second event, and they need not be shuffled and sorted to find it.
     """
-    stretches = _stretches(events, spec, spec.timeline(events))
+    if simultaneous:
+        no_end = F.lit(None).cast(events.schema[spec.time].dataType)
+        stretches = events.withColumns(
+            {"_first": F.lit(True), "start_at": F.col(spec.time), "end_at": no_end}
+        )
+    else:
+        stretches = _stretches(events, spec, spec.timeline(events))
     tracked = F.struct(*spec.tracked)
 
     opening = F.struct(UPSERT, tracked.alias("_tracked"), *spec.untracked, "start_at", "end_at")

@@ -18,7 +18,7 @@ _POSITION_MASK = (1 << 33) - 1
 
 
 def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str) -> DataFrame:
-    """Sort the rows and put their number, from 1 and without gaps, in a new first column."""
+    """Put each row's place in that order, from 1 and without gaps, in a new first column."""
     ranges, before = _sorted_ranges(rows, order, F.lit(1))
     return ranges.select((before + F.col("_position") + 1).alias(name), *rows.columns)
 

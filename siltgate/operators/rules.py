@@ -79,6 +79,7 @@ class Rule:
         return cls(**{**declared, "check": checks[declared["check"]]})
 
 
+# The rules for person records, under the names by which quarantine records know them.
 PERSON_RULES = (
     Rule("id_not_null", "id", is_not_null, message="id is missing"),
     Rule("name_not_null", "name", is_not_null, message="name is missing"),

@@ -116,7 +116,7 @@ def most_changed(history: DataFrame, key: str, values: Sequence[str], top: int)
         .limit(top)
         .withColumn("churn_rank", F.row_number().over(Window.orderBy(*order)))
     )
-    # The costly distinct counts are taken for the leaders only.
+    # The costly distinct counts are taken only for the leaders, of which there are at most top.
     return (
         history.join(F.broadcast(leaders), key)
         .groupBy(key, "churn_rank", "versions")

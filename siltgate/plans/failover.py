@@ -16,16 +16,18 @@ def fail_over(site: Site) -> dict[Batch, Status]:
     outbox, loaded = site.outbox, site.bronze.loads()
     present = [*outbox.clean.batches(), *outbox.quarantine.batches()]
     outcomes = dict.fromkeys(present, Status.INCOMPLETE)
-    arrivals = outbox.arrivals()
+    sendings = outbox.sendings()
+    whole = {sending.batch for sending in sendings if outbox.has_arrived(sending)}
     ready, after_gap = [], False
-    for batch, passed, whole in arrivals:
+    for sending in sendings:
+        batch = sending.batch
         if batch in loaded:
             outcomes[batch] = Status.ALREADY_LOADED
             after_gap &= not batch.is_full
-        elif not whole:
+        elif batch not in whole:
             outcomes[batch] = Status.INCOMPLETE
-            after_gap |= passed
-        elif not passed:
+            after_gap |= not sending.was_stopped
+        elif sending.was_stopped:
             outcomes[batch] = Status.STOPPED
         elif after_gap and not batch.is_full:
             outcomes[batch] = Status.HELD_BACK
@@ -36,5 +38,5 @@ def fail_over(site: Site) -> dict[Batch, Status]:
             after_gap = False
 
     outcomes |= load_clean_folders(site, waiting_batches(site, ready))
-    sync_quarantine(site, (arrival.batch for arrival in arrivals if arrival.whole))
+    sync_quarantine(site, whole)
     return log_outcomes({batch: outcomes[batch] for batch in sorted(filter(None, outcomes))})

@@ -113,18 +113,20 @@ def quarantine(site: Site, records: DataFrame, batches: Sequence[Batch] | None =
     """Write records to their batches' quarantine folders, and from there to the table."""
     written = site.outbox.quarantine.write(records, batches)
     if written:
-        site.quarantine.put(site.outbox.quarantine.read(written), written)
+        site.quarantine.put(site.outbox.quarantine.read(written), dict.fromkeys(written))
 
 
 def check_table(site: Site, rows: DataFrame, context: RunContext = NO_CONTEXT) -> None:
     """Check rows that belong to no batch, and append any errors straight to the table."""
     invalid = invalid_rows(rows, site.layout.rules)
     if not invalid.isEmpty():
-        site.quarantine.put(ad_hoc_records(invalid, site.layout.payload, context))
+        site.quarantine.append(ad_hoc_records(invalid, site.layout.payload, context))
 
 
 def _pass_gate(site: Site, rows: DataFrame, counts: dict[Batch, BatchCounts]) -> list[Batch]:
     """Write the clean folders of the batches within the threshold, and announce all batches."""
+    for batch, size in counts.items():
+        log.info("Batch %s: %s", batch, size)
     passed = [batch for batch in counts if counts[batch].passes(site.threshold)]
     site.outbox.clean.write(valid_rows(rows, site.layout.rules), passed)
     site.outbox.write_manifest(list(counts))

@@ -3,7 +3,7 @@
 The primary site has checked these rows, so there are no rules and no gate here.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import functions as F
 
@@ -55,17 +55,22 @@ def replay_all(site: Site, skip_superseded: bool = False) -> dict[Batch, Status]
     return log_outcomes(dict(sorted((outcomes | dict.fromkeys(stopped, Status.STOPPED)).items())))
 
 
-def sync_quarantine(site: Site, only: Iterable[Batch] | None = None) -> list[Batch]:
-    """Append the quarantine folders that the table lacks, and list them.
+def sync_quarantine(site: Site, only: Collection[Batch] | None = None) -> list[Batch]:
+    """Store the quarantine folders that the table lacks or that were sent anew, and list them.
 
     A batch that the gate stopped has no clean folder, but its errors are brought in like others.
     """
-    missing = set(site.outbox.quarantine.batches()) - site.quarantine.batches()
-    batches = sorted(missing if only is None else missing.intersection(only))
-    if batches:
-        site.outbox.require_whole(batches)
-        site.quarantine.put(site.outbox.quarantine.read(batches), batches)
-    return batches
+    outbox, stored = site.outbox, site.quarantine.batches()
+    sent = {sending.batch: sending.manifest for sending in outbox.sendings()}
+    due = {
+        batch: sent.get(batch)
+        for batch in outbox.quarantine.batches()
+        if (only is None or batch in only) and (batch, sent.get(batch)) not in stored.items()
+    }
+    if due:
+        outbox.require_whole(due)
+        site.quarantine.put(outbox.quarantine.read(due), due)
+    return list(due)
 
 
 def _find(site: Site, present: list[Batch], name: str) -> list[Batch]:
@@ -80,4 +85,4 @@ def _find(site: Site, present: list[Batch], name: str) -> list[Batch]:
 
 def _append_errors_of(site: Site, batches: Sequence[Batch]) -> None:
     folders = {batch.folder for batch in batches}
-    sync_quarantine(site, (b for b in site.outbox.quarantine.batches() if b.folder in folders))
+    sync_quarantine(site, [b for b in site.outbox.quarantine.batches() if b.folder in folders])

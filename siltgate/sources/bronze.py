@@ -202,8 +202,8 @@ class BronzeTable(Versioned):
         """Load accepted batches, each in the layout that the table has at its turn."""
         if not batches:
             return
-        state = self._state()
-        sent = rows.where(is_among(batches)).drop(*BATCH)
+        state, rows = self._state(), rows.where(is_among(batches))
+        sent = rows.drop(*BATCH)
         early_merges = list(takewhile(lambda batch: not batch.is_full, batches))
         stored = self._rows(state, needed=sent if early_merges == batches else None)
         if early_merges and "version" in state and sent.dtypes != stored.dtypes:

@@ -17,12 +17,20 @@ from siltgate.sources.batch_folders import BatchFolders
 from siltgate.sources.location import Location
 
 
-class Arrival(NamedTuple):
-    """A batch that was sent: whether it passed the gate, and whether all its files are here."""
+class Sending(NamedTuple):
+    """What a manifest says of one batch: what its folders held when it was written.
 
-    batch: Batch | None
-    passed: bool
-    whole: bool
+    A manifest that is missing or cut short counts as one sending of an unknown batch.
+    """
+
+    manifest: int
+    batch: Batch | None = None
+    holds: dict | None = None
+
+    @property
+    def was_stopped(self) -> bool:
+        """Whether the batch is known to have had no clean folder."""
+        return self.holds is not None and self.holds["clean"] is None
 
 
 class Outbox:
@@ -37,37 +45,29 @@ class Outbox:
     def write_manifest(self, batches: Sequence[Batch]) -> None:
         """Record what the folders of these batches now hold."""
         entries = [{**batch._asdict(), "holds": self._contents(batch)} for batch in batches]
-        number = max(self._manifest_numbers(), default=-1) + 1
         with self._manifests.staging() as staged:
             staged.write_json(entries)
-            staged.move_to(self._manifest(number))
-
-    def arrivals(self) -> list[Arrival]:
-        """What the manifests announce, in the order in which it was sent.
-
-        A batch that was sent again counts as of its last sending. A manifest that is missing or
-        cut short stands for batches that are not known and have not arrived.
-        """
-        arrivals: dict[Batch | int, Arrival] = {}
-        for number in range(max(self._manifest_numbers(), default=-1) + 1):
-            entries = self._read_manifest(number)
-            if entries is None:
-                arrivals[number] = Arrival(None, passed=True, whole=False)
-            for entry in entries or ():
-                batch, holds = Batch(entry["folder"], entry["load_type"]), entry["holds"]
-                arrivals.pop(batch, None)
-                arrivals[batch] = Arrival(
-                    batch, passed=holds["clean"] is not None, whole=holds == self._contents(batch)
-                )
-        return list(arrivals.values())
+            staged.move_to(self._manifest(self._next_manifest()))
+
+    def sendings(self) -> list[Sending]:
+        """The last sending of each batch, in the order in which they were sent."""
+        last: dict[Batch | int, Sending] = {}
+        for number in range(self._next_manifest()):
+            for sending in self._read_manifest(number):
+                last.pop(sending.batch, None)
+                last[sending.batch or number] = sending
+        return list(last.values())
+
+    def has_arrived(self, sending: Sending) -> bool:
+        """Whether all files of a sending are here, and whole."""
+        return sending.batch is not None and sending.holds == self._contents(sending.batch)
 
     def require_whole(self, batches: Iterable[Batch]) -> None:
         """Refuse batches that are still being copied. An outbox without manifests is trusted."""
-        arrivals = self.arrivals()
-        partial = set(batches) - {arrival.batch for arrival in arrivals if arrival.whole}
-        if arrivals and partial:
-            names = ", ".join(map(str, sorted(partial)))
-            raise IncompleteBatchError(f"Not all files of {names} have reached {self.root}")
+        sent = {sending.batch: sending for sending in self.sendings()}
+        for batch in batches if sent else ():
+            if batch not in sent or not self.has_arrived(sent[batch]):
+                raise IncompleteBatchError(f"Not all files of {batch} have reached {self.root}")
 
     def _contents(self, batch: Batch) -> dict:
         return {
@@ -78,13 +78,16 @@ class Outbox:
     def _manifest(self, number: int) -> Location:
         return self._manifests / f"{number:010d}.json"
 
-    def _manifest_numbers(self) -> list[int]:
-        names = self._manifests.names()
-        return [int(name[:10]) for name in names if re.fullmatch(r"[0-9]{10}\.json", name)]
+    def _next_manifest(self) -> int:
+        names = [name for name in self._manifests.names() if re.fullmatch(r"[0-9]{10}\.json", name)]
+        return int(names[-1].removesuffix(".json")) + 1 if names else 0
 
-    def _read_manifest(self, number: int) -> list[dict] | None:
+    def _read_manifest(self, number: int) -> list[Sending]:
         manifest = self._manifest(number)
+        if not manifest.exists():
+            return [Sending(number)]
         try:
-            return manifest.read_json() if manifest.exists() else None
+            entries = manifest.read_json()
         except json.JSONDecodeError:
-            return None
+            return [Sending(number)]
+        return [Sending(number, Batch(e["folder"], e["load_type"]), e["holds"]) for e in entries]

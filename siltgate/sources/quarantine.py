@@ -1,6 +1,6 @@
 """The stored quarantine table, which holds each batch's records exactly once."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,18 +13,21 @@ from siltgate.sources.tables import State, Versioned
 # The files also keep each record's batch folder, which is null for records from elsewhere.
 _STORED = f"{schemas.QUARANTINE}, folder string"
 
+# Each entry of batches is a batch, the part that holds its records, and the manifest that sent it.
+_BLANK: State = {"parts": [], "batches": []}
+
 
 class QuarantineTable(Versioned):
-    """Error records with lineage. Its state maps each part to the batches that it holds."""
+    """Error records with lineage."""
 
     def adopt(self, path: str) -> None:
         """Create the table over existing Parquet files, which are neither copied nor changed."""
-        with self.draft({}) as draft:
-            draft.commit(parts={self.outside_part(path): []})
+        with self.draft(_BLANK) as draft:
+            draft.commit(parts=[self.outside_part(path)])
 
     def read(self, with_folder: bool = False) -> DataFrame:
         """All records; none if the table does not exist."""
-        records = self.scan(list(self.state().get("parts", {})), _STORED)
+        records = self.scan(self._state()["parts"], _STORED)
         return records if with_folder else records.drop("folder")
 
     def totals(self) -> DataFrame:
@@ -34,29 +37,36 @@ class QuarantineTable(Versioned):
             F.count_distinct("rule_name").alias("distinct_rules"),
         )
 
-    def batches(self) -> set[Batch]:
-        """The batches whose records were stored."""
-        return set().union(*_parts(self.state()).values())
+    def batches(self) -> dict[Batch, int | None]:
+        """The batches whose records are stored, each with the manifest that sent it, if any did."""
+        return {Batch(*batch): manifest for batch, _, manifest in self._state()["batches"]}
+
+    def append(self, records: DataFrame) -> None:
+        """Add records that belong to no batch."""
+        self.put(records, {})
 
-    def put(self, records: DataFrame, batches: Collection[Batch] = ()) -> None:
-        """Append records. If they are those of ``batches``, they replace any stored for these."""
-        with self.draft(self.state()) as draft:
-            parts = _parts(draft.previous)
-            stale = [part for part, held in parts.items() if not held.isdisjoint(batches)]
+    def put(self, records: DataFrame, batches: Mapping[Batch, int | None]) -> None:
+        """Add the records of ``batches``, in place of any that were stored for them before."""
+        with self.draft(self._state()) as draft:
+            held = {Batch(*batch): part for batch, part, _ in draft.previous["batches"]}
+            stale = sorted({held[batch] for batch in batches if batch in held})
             if stale:
                 others = self.scan(stale, _STORED).where(~is_among(batches).eqNullSafe(True))
                 records = records.unionByName(others)
-            held = set(batches).union(*(parts.pop(part) for part in stale))
-            parts[draft.write(records)] = held
-            draft.commit(parts={part: sorted(held) for part, held in parts.items()})
+            new = draft.write(records)
+            kept = [part for part in draft.previous["parts"] if part not in stale]
+            entries = [
+                (batch, held[batch] if held.get(batch) in kept else new, manifest)
+                for batch, manifest in {**self.batches(), **batches}.items()
+            ]
+            draft.commit(parts=[*kept, new], batches=entries)
 
     def rewrite(self, transform: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the records by a transformation of them. Stored batches still count as stored."""
-        with self.draft(self.state()) as draft:
-            part = draft.write(transform(self.read(with_folder=True)))
-            draft.commit(parts={part: sorted(self.batches())})
-
+        with self.draft(self._state()) as draft:
+            new = draft.write(transform(self.read(with_folder=True)))
+            entries = [(batch, new, manifest) for batch, manifest in self.batches().items()]
+            draft.commit(parts=[new], batches=entries)
 
-def _parts(state: State) -> dict[str, set[Batch]]:
-    parts = state.get("parts", {})
-    return {part: {Batch(*batch) for batch in held} for part, held in parts.items()}
+    def _state(self) -> State:
+        return _BLANK | self.state()

@@ -21,11 +21,12 @@ from siltgate.sources.tables import SNAPSHOT_AFTER, Draft, State, Versioned
 
 
 class Delivery(TypedDict):
-    """The stored events of one update, and the positions in time of the first and the last."""
+    """The stored events of one update: their span in time, and whether they are simultaneous."""
 
     part: str
     earliest: int
     latest: int
+    simultaneous: bool
 
 
 class Layer(TypedDict):
@@ -105,29 +106,36 @@ class SilverTable(Versioned):
 
     def _extend(self, draft: Draft, changes: DataFrame, spec: HistorySpec) -> State:
         """Store and apply the events in ``changes``, and return the state entries that changed."""
-        events, arrived = _store_events(draft, to_events(changes, spec), spec.time)
+        events, arrived = _store_events(draft, to_events(changes, spec), spec)
         if arrived["earliest"] is None:
             return {}
 
         layers, deliveries = draft.previous["layers"], draft.previous["deliveries"]
-        since = arrived["earliest"]
+        since, simultaneous = arrived["earliest"], arrived["simultaneous"]
         if any(delivery["latest"] >= since for delivery in deliveries):
             layers, since = _rewind(layers, since, whole_layers=bool(spec.untracked))
             parts = [delivery["part"] for delivery in deliveries if delivery["latest"] >= since]
             start = at_position(F.lit(since), events.schema[spec.time].dataType)
             undone = self.scan(parts, events.schema).where(F.col(spec.time) >= start)
-            events = winning_events(events.unionByName(undone), spec)
-        entries = self._add_layer(draft, layers, events, spec, since)
+            events, simultaneous = winning_events(events.unionByName(undone), spec), False
+        entries = self._add_layer(draft, layers, events, spec, since, simultaneous)
         return {**entries, "deliveries": [*deliveries, arrived]}
 
     def _add_layer(
-        self, draft: Draft, layers: list[Layer], events: DataFrame, spec: HistorySpec, since: int
+        self,
+        draft: Draft,
+        layers: list[Layer],
+        events: DataFrame,
+        spec: HistorySpec,
+        since: int,
+        simultaneous: bool,
     ) -> State:
         """Write what events, all later than the ``layers``, do to their open versions."""
         period = dict.fromkeys(("start_at", "end_at"), F.col(spec.time))
         schema = schema_text(events.withColumns(period).select(*spec.columns))
         identity = [*spec.keys, *spec.tracked]
-        versions = continue_history(self._open_versions(layers, schema, identity), events, spec)
+        open_versions = self._open_versions(layers, schema, identity)
+        versions = continue_history(open_versions, events, spec, simultaneous)
 
         complete = not layers or len(_since_complete(layers)) > self._snapshot_after
         part = draft.write(
@@ -158,13 +166,15 @@ class SilverTable(Versioned):
         return rows.drop("_was_open", "_layer")
 
 
-def _store_events(draft: Draft, events: DataFrame, time: str) -> tuple[DataFrame, Delivery]:
+def _store_events(draft: Draft, events: DataFrame, spec: HistorySpec) -> tuple[DataFrame, Delivery]:
     """Write events, noting the span of their times on the way, and read them back."""
-    span, time_type = Observation(), events.schema[time].dataType
+    span, time_type = Observation(), events.schema[spec.time].dataType
+    sequence = F.struct(*spec.sequence)
     observed = events.observe(
         span,
-        position(F.min(time), time_type).alias("earliest"),
-        position(F.max(time), time_type).alias("latest"),
+        position(F.min(spec.time), time_type).alias("earliest"),
+        position(F.max(spec.time), time_type).alias("latest"),
+        (F.min(sequence) == F.max(sequence)).alias("simultaneous"),
     )
     part = draft.write(observed, "events")
     return draft.read_back("events", events.schema), Delivery(part=part, **span.get)

@@ -12,6 +12,7 @@ from siltgate import Batch, Layout, Rule, RunContext, Settings, Site, Status
 from siltgate.errors import GateError, NoBatchError, NoTableError, RepeatedKeysError
 from siltgate.plans import jobs
 from siltgate.plans.ingest import check_table, ingest, ingest_backlog, publish, publish_batch
+from siltgate.plans.replay import replay_all
 from siltgate.plans.report import backlog_preview, report, stored_per_batch
 from siltgate.sources.bronze import BronzeTable
 from siltgate.sources.outbox import Outbox
@@ -73,17 +74,19 @@ def test_an_empty_full_batch_passes_the_gate_and_empties_the_table(site):
     assert sizes(site) == [0, 0, 1, 2, 0]
 
 
-def test_a_stopped_batch_keeps_its_errors_until_it_is_mended(site):
+def test_a_stopped_batch_keeps_its_errors_at_both_sites_until_it_is_mended(site, replica):
     land(site, {(1, "full"): [*people(range(8)), SPOILT]})
 
     with pytest.raises(GateError, match=r"1 of 9 rows \(11.11%\).* 10.00%"):
         jobs.load_job(site, "full")
-    assert sizes(site) == [2, 2, 0, 0, 0]
+    replay_all(replica)
+    assert sizes(site) == sizes(replica) == [2, 2, 0, 0, 0]
     assert not site.silver.exists()
 
     land(site, {(1, "full"): people(range(8))})
     ingest(site, "full")
-    assert sizes(site) == [0, 0, 8, 8, 8]
+    replay_all(replica)
+    assert sizes(site) == sizes(replica) == [0, 0, 8, 8, 8]
 
 
 def test_a_refused_merge_leaves_its_clean_folder_but_no_commit(site):
