@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 
 from siltgate.batches import LOAD_TYPES
 from siltgate.errors import SiltgateError
+from siltgate.functions.times import is_batch_name
 from siltgate.operators.quarantine import RunContext
 from siltgate.plans import failover, ingest, jobs, replay, report
 from siltgate.session import build_session
@@ -94,8 +95,14 @@ def _context(site: Site, args: Namespace) -> RunContext:
     return RunContext(args.job_name or args.command, args.job_id, run_id)
 
 
+def _batch_name(text: str) -> str:
+    if text.strip() and not is_batch_name(text.strip()):
+        raise argparse.ArgumentTypeError(f"{text!r} is not a time written as yyyyMMddHHmmss")
+    return text
+
+
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="siltgate", description=__doc__.splitlines()[0])
+    parser = argparse.ArgumentParser(prog="siltgate", description="Run one of a site's jobs.")
     parser.set_defaults(then_history=False)
     parser.add_argument("--config", help="the site's TOML file; the options below override it")
     parser.add_argument("--threshold", type=float, help="greatest share of invalid rows to load")
@@ -106,7 +113,7 @@ def _parser() -> argparse.ArgumentParser:
         argparse.ArgumentParser(add_help=False) for _ in range(7)
     )
     typed.add_argument("load_type", choices=LOAD_TYPES)
-    named.add_argument("--batch", default="", metavar="yyyyMMddHHmmss", help="the batch's name")
+    named.add_argument("--batch", type=_batch_name, default="", help="its time as yyyyMMddHHmmss")
     source.add_argument("path", help="Parquet files")
     for part in ("job-name", "job-id", "run-id"):
         traced.add_argument(f"--{part}", help="lineage to store with each quarantine record")
@@ -137,7 +144,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_preview, "show what loading the backlog would do, without doing it", shown)
     command(_check, "quarantine the errors of rows that belong to no batch", source, traced)
     command(_replay, "load the newest or named replicated batches", typed, loading).add_argument(
-        "batches", nargs="*", metavar="yyyyMMddHHmmss", help="in the order in which to load them"
+        "batches", nargs="*", type=_batch_name, help="in the order in which to load them"
     )
     command(_rebuild, "load all replicated batches that are not loaded yet", loading, many)
     command(_failover, "load as much as is safe while folders are still being copied", loading)

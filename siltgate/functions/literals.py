@@ -32,7 +32,7 @@ def as_struct(schema: str | StructType) -> StructType:
 def empty_frame(spark: SparkSession, schema: str | StructType) -> DataFrame:
     """A frame without rows, which the optimizer removes from any plan that uses it."""
     blank = F.lit(None).cast(as_struct(schema)).alias("row")
-    return spark.range(0).select(blank).select("row.*").limit(0)
+    return spark.range(1).select(blank).select("row.*").limit(0)
 
 
 def schema_text(rows: DataFrame) -> str:

@@ -89,8 +89,7 @@ def check_and_quarantine(
     """Check the batches' rows, log what each rule found, and store the errors."""
     rules = site.layout.rules
     # The rules run over all rows once; counts, examples and records come from the invalid ones.
-    rejected = rows.where(is_invalid(rules)).persist()
-    try:
+    with site.root.holding(rows.where(is_invalid(rules))) as rejected:
         invalid = with_errors(rejected, rules)
         counts = dict.fromkeys(batches, BatchCounts())
         for line in rule_report(rule_counts(rows, rules, rejected), invalid, rules).collect():
@@ -104,8 +103,6 @@ def check_and_quarantine(
             if counts[batch].invalid_rows or site.outbox.quarantine.location(batch).exists()
         ]
         quarantine(site, batch_records(invalid, site.layout.payload, context), affected)
-    finally:
-        rejected.unpersist()
     return counts
 
 

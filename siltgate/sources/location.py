@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from copy import copy
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Location:
@@ -86,5 +86,13 @@ class Location:
         finally:
             self._files.delete(staged._path(), True)
 
+    @contextmanager
+    def holding(self, rows: DataFrame) -> Iterator[DataFrame]:
+        """Compute rows once into a hidden table in this folder, which is removed afterwards."""
+        with self.staging() as staged:
+            path = (staged / "rows").uri
+            rows.write.parquet(path)
+            yield self.spark.read.schema(rows.schema).parquet(path)
+
     def _path(self):
         return self._to_path(self.uri)

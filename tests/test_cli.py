@@ -52,6 +52,11 @@ def test_a_faulty_settings_file_is_a_usage_error(tmp_path, text):
         main(["--config", str(tmp_path / "site.toml"), "report"])
 
 
+def test_a_batch_name_that_is_no_time_is_a_usage_error(site):
+    with pytest.raises(SystemExit, match="2"):
+        run(site, "load", "full", "--batch", "yesterday")
+
+
 def test_intermediate_results_go_to_the_configured_shared_folder(spark):
     configured = spark.conf.get("spark.checkpoint.dir")
 

@@ -20,6 +20,12 @@ def test_a_table_that_does_not_exist_reads_as_empty(table):
     assert table.read().count() == 0
 
 
+def test_a_table_that_does_not_exist_costs_no_join(spark, table):
+    unmatched = spark.range(3).join(table.read(), "id", "left_anti")
+
+    assert "Join" not in unmatched._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_rows_can_be_appended_and_then_replaced_by_some_of_themselves(spark, table):
     table.append(spark.range(2), note="kept")
     table.append(spark.range(3))
