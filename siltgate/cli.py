@@ -33,7 +33,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("siltgate").setLevel(logging.INFO)
-    site = Site(build_session(), settings)
+    site = Site(build_session(dict(args.spark)), settings)
     try:
         args.run(site, args)
         if args.then_history and site.bronze.exists():
@@ -106,6 +106,14 @@ def _parser() -> argparse.ArgumentParser:
     parser.set_defaults(then_history=False)
     parser.add_argument("--config", help="the site's TOML file; the options below override it")
     parser.add_argument("--threshold", type=float, help="greatest share of invalid rows to load")
+    parser.add_argument(
+        "--spark",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("SETTING", "VALUE"),
+        help="a Spark setting, which also overrides the few that siltgate makes itself",
+    )
     for name, purpose in LOCATIONS.items():
         parser.add_argument(f"--{name.replace('_', '-')}", metavar="FOLDER", help=purpose)
 

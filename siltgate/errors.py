@@ -45,7 +45,7 @@ class RepeatedKeysError(Refusal):
 
 
 class LayoutError(Refusal):
-    """A batch lacks columns of the table into which it is to be merged."""
+    """Rows that are to be merged or adopted lack columns that the table needs."""
 
 
 class StaleCheckpointError(Refusal):

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from siltgate.functions.changes import DELETE, INSERT, POSTIMAGE, PREIMAGE
+from siltgate.functions.times import position
 from siltgate.operators.skew import join_per_key
 from siltgate.operators.timeline import Timeline
 
@@ -26,7 +27,7 @@ class HistorySpec:
     Attributes:
         keys: Identify an entity. Rows with a null key are ignored.
         sequence: Order a key's events. The first column is a time or a number and gives
-            ``start_at`` and ``end_at``; rows where it is null are ignored.
+            ``start_at`` and ``end_at``. Rows with a null in any of them are ignored.
         tracked: A change in any of these closes the open version and opens another.
         untracked: Kept, but a change overwrites the open version in place.
         precedence: Among rows with the same key and sequence, the greatest by these counts.
@@ -55,6 +56,11 @@ class HistorySpec:
         """The columns of the history."""
         return [*self.keys, *self.tracked, *self.untracked, "start_at", "end_at"]
 
+    @property
+    def identity(self) -> list[str]:
+        """The columns that stay the same for as long as a version is open."""
+        return [*self.keys, *self.tracked]
+
     def timeline(self, rows: DataFrame) -> Timeline:
         """The order of each key's events, with any key that is busy in ``rows`` cut into slices."""
         if self.batched:
@@ -108,8 +114,8 @@ def to_events(rows: DataFrame, spec: HistorySpec) -> DataFrame:
     removal = F.expr(spec.removal).eqNullSafe(True)
     flagged = (
         rows.where(spec.relevant)
-        .dropna(subset=[*spec.keys, spec.time])
         .withColumns({UPSERT: ~removal, REMOVAL: removal})
+        .dropna(subset=[*spec.keys, *spec.sequence])
     )
     return winning_events(flagged, spec)
 
@@ -125,6 +131,16 @@ def winning_events(events: DataFrame, spec: HistorySpec) -> DataFrame:
     )
 
 
+def event_span(events: DataFrame, spec: HistorySpec) -> tuple[int | None, int | None, bool | None]:
+    """The first and last event's position in time, and whether all share one sequence value."""
+    time_type = events.schema[spec.time].dataType
+    least, greatest = (
+        F.struct(*(bound(name).alias(name) for name in spec.sequence)) for bound in (F.min, F.max)
+    )
+    span = (position(bound[spec.time], time_type) for bound in (least, greatest))
+    return tuple(events.agg(*span, least == greatest).first())
+
+
 def build_history(
     rows: DataFrame, spec: HistorySpec, timeline: Timeline | None = None
 ) -> DataFrame:
@@ -180,10 +196,9 @@ def continue_history(
         {**overwritten, "end_at": end_at, "_changed": changed}
     )
 
-    identity = [*spec.keys, *spec.tracked]
-    already_open = open_versions.select(*identity).distinct()
+    already_open = open_versions.select(*spec.identity).distinct()
     added = join_per_key(
-        stretches.where(UPSERT), already_open, identity, "left_anti", F.col("_first")
+        stretches.where(UPSERT), already_open, spec.identity, "left_anti", F.col("_first")
     )
     yes, no = F.lit(True), F.lit(False)
     return existing.select(*spec.columns, "_changed", yes.alias("_was_open")).unionByName(

@@ -10,9 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 _DEFAULTS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     # One job runs more generated classes than the default cache holds, and repeats many of them.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python line of every column expression slows down building the plans.

@@ -56,8 +56,8 @@ class BronzeTable(Versioned):
     def adopt(self, path: str, schema: str | None = None) -> None:
         """Create the table over existing Parquet files, which are neither copied nor changed."""
         parts = [self.outside_part(path)]
+        schema = schema or self.outside_schema(path, required=self.keys)
         with self.draft(self._blank_state()) as draft:
-            schema = schema or schema_text(self.spark.read.parquet(path))
             draft.commit(schema=schema, snapshot=parts, adopted=parts)
 
     def create(self, rows: DataFrame) -> None:
@@ -202,20 +202,29 @@ class BronzeTable(Versioned):
         """Load accepted batches, each in the layout that the table has at its turn."""
         if not batches:
             return
-        state, rows = self._state(), rows.where(is_among(batches))
-        sent = rows.drop(*BATCH)
+        state = self._state()
         early_merges = list(takewhile(lambda batch: not batch.is_full, batches))
-        stored = self._rows(state, needed=sent if early_merges == batches else None)
-        if early_merges and "version" in state and sent.dtypes != stored.dtypes:
-            if missing := [name for name in stored.columns if name not in sent.columns]:
-                raise LayoutError(f"A merge into {self.root} needs the columns {missing}")
-            self._append_loads(state, stored, _conformed(rows, stored, BATCH), early_merges)
+        same_layout = rows.drop(*BATCH).dtypes == empty_frame(self.spark, state["schema"]).dtypes
+        # Merges that an overwrite follows can share its query, unless it changes the layout.
+        if early_merges and self.exists() and (early_merges == batches or not same_layout):
+            self._merge(state, rows.where(is_among(early_merges)), early_merges)
             self._commit(rows, batches[len(early_merges) :])
-        elif any(dict(stored.dtypes).get(name, kind) != kind for name, kind in sent.dtypes):
-            recreated = {**state, "table_id": uuid.uuid4().hex, "adopted": []}
-            self._append_loads(recreated, sent.limit(0), rows, batches)
         else:
-            self._append_loads(state, _conformed(stored, sent), rows, batches)
+            self._load_in_own_layout(state, rows.where(is_among(batches)), batches)
+
+    def _merge(self, state: State, rows: DataFrame, batches: list[Batch]) -> None:
+        """Commit merges, in the table's layout."""
+        if missing := [name for name in self.columns() if name not in rows.columns]:
+            raise LayoutError(f"A merge into {self.root} needs the columns {missing}")
+        stored = self._rows(state, needed=rows)
+        self._append_loads(state, stored, _conformed(rows, stored, BATCH), batches)
+
+    def _load_in_own_layout(self, state: State, rows: DataFrame, batches: list[Batch]) -> None:
+        """Commit batches that create or overwrite the table, and give it their layout."""
+        stored, sent = self._rows(state), rows.drop(*BATCH)
+        if any(dict(stored.dtypes).get(name, kind) != kind for name, kind in sent.dtypes):
+            state, stored = {**state, "table_id": uuid.uuid4().hex, "adopted": []}, sent.limit(0)
+        self._append_loads(state, _conformed(stored, sent), rows, batches)
 
     def _append_loads(
         self, state: State, stored: DataFrame, rows: DataFrame, batches: list[Batch]

@@ -8,25 +8,29 @@ rewound to its time, and only the events from then on are applied again.
 from collections.abc import Sequence
 from typing import Any, TypedDict
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siltgate import schemas
 from siltgate.functions.literals import constant, schema_text
-from siltgate.functions.times import at_position, position
-from siltgate.operators.history import HistorySpec, continue_history, to_events, winning_events
+from siltgate.functions.times import at_position
+from siltgate.operators.history import (
+    HistorySpec,
+    continue_history,
+    event_span,
+    to_events,
+    winning_events,
+)
 from siltgate.operators.skew import drop_superseded
 from siltgate.sources.location import Location
 from siltgate.sources.tables import SNAPSHOT_AFTER, Draft, State, Versioned
 
 
 class Delivery(TypedDict):
-    """The stored events of one update: their span in time, and whether they are simultaneous."""
+    """The stored events of one update, and the position in time of the last."""
 
     part: str
-    earliest: int
     latest: int
-    simultaneous: bool
 
 
 class Layer(TypedDict):
@@ -66,8 +70,8 @@ class SilverTable(Versioned):
     def adopt(self, path: str, schema: str | None = None) -> None:
         """Create the table over an existing history, whose files are neither copied nor changed."""
         layer = Layer(part=self.outside_part(path), number=0, complete=True, since=None, until=None)
+        schema = schema or self.outside_schema(path, required=["start_at", "end_at"])
         with self.draft(self._blank) as draft:
-            schema = schema or schema_text(self.spark.read.parquet(path))
             draft.commit(schema=schema, layers=[layer])
 
     def read(self) -> DataFrame:
@@ -106,45 +110,31 @@ class SilverTable(Versioned):
 
     def _extend(self, draft: Draft, changes: DataFrame, spec: HistorySpec) -> State:
         """Store and apply the events in ``changes``, and return the state entries that changed."""
-        events, arrived = _store_events(draft, to_events(changes, spec), spec)
-        if arrived["earliest"] is None:
+        events_part, events = draft.write_and_read(to_events(changes, spec), "events")
+        since, latest, simultaneous = event_span(events, spec)
+        if since is None:
             return {}
+        arrived = Delivery(part=events_part, latest=latest)
 
         layers, deliveries = draft.previous["layers"], draft.previous["deliveries"]
-        since, simultaneous = arrived["earliest"], arrived["simultaneous"]
         if any(delivery["latest"] >= since for delivery in deliveries):
             layers, since = _rewind(layers, since, whole_layers=bool(spec.untracked))
             parts = [delivery["part"] for delivery in deliveries if delivery["latest"] >= since]
             start = at_position(F.lit(since), events.schema[spec.time].dataType)
             undone = self.scan(parts, events.schema).where(F.col(spec.time) >= start)
             events, simultaneous = winning_events(events.unionByName(undone), spec), False
-        entries = self._add_layer(draft, layers, events, spec, since, simultaneous)
-        return {**entries, "deliveries": [*deliveries, arrived]}
-
-    def _add_layer(
-        self,
-        draft: Draft,
-        layers: list[Layer],
-        events: DataFrame,
-        spec: HistorySpec,
-        since: int,
-        simultaneous: bool,
-    ) -> State:
-        """Write what events, all later than the ``layers``, do to their open versions."""
+
         period = dict.fromkeys(("start_at", "end_at"), F.col(spec.time))
         schema = schema_text(events.withColumns(period).select(*spec.columns))
-        identity = [*spec.keys, *spec.tracked]
-        open_versions = self._open_versions(layers, schema, identity)
+        open_versions = self._open_versions(layers, schema, spec.identity)
         versions = continue_history(open_versions, events, spec, simultaneous)
-
         complete = not layers or len(_since_complete(layers)) > self._snapshot_after
-        part = draft.write(
-            versions.where(F.lit(complete) | F.col("_changed")).select(
-                *spec.columns, "_was_open", F.lit(draft.version).alias("_layer")
-            )
-        )
-        layer = Layer(part=part, number=draft.version, complete=complete, since=since, until=None)
-        return {"schema": schema, "identity": identity, "layers": [*layers, layer]}
+        return {
+            "schema": schema,
+            "identity": spec.identity,
+            "layers": [*layers, _write_layer(draft, versions, since, complete)],
+            "deliveries": [*deliveries, arrived],
+        }
 
     def _scan_layers(self, layers: list[Layer], schema: str) -> DataFrame:
         """The layers' rows. Those that take the place of an earlier one have ``_was_open`` set."""
@@ -166,18 +156,10 @@ class SilverTable(Versioned):
         return rows.drop("_was_open", "_layer")
 
 
-def _store_events(draft: Draft, events: DataFrame, spec: HistorySpec) -> tuple[DataFrame, Delivery]:
-    """Write events, noting the span of their times on the way, and read them back."""
-    span, time_type = Observation(), events.schema[spec.time].dataType
-    sequence = F.struct(*spec.sequence)
-    observed = events.observe(
-        span,
-        position(F.min(spec.time), time_type).alias("earliest"),
-        position(F.max(spec.time), time_type).alias("latest"),
-        (F.min(sequence) == F.max(sequence)).alias("simultaneous"),
-    )
-    part = draft.write(observed, "events")
-    return draft.read_back("events", events.schema), Delivery(part=part, **span.get)
+def _write_layer(draft: Draft, versions: DataFrame, since: int, complete: bool) -> Layer:
+    written = versions if complete else versions.where("_changed")
+    part = draft.write(written.drop("_changed").withColumn("_layer", F.lit(draft.version)))
+    return Layer(part=part, number=draft.version, complete=complete, since=since, until=None)
 
 
 def _rewind(layers: list[Layer], time: int, whole_layers: bool) -> tuple[list[Layer], int]:

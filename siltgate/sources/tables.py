@@ -16,8 +16,8 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from siltgate.errors import ConcurrentWriteError
-from siltgate.functions.literals import empty_frame
+from siltgate.errors import ConcurrentWriteError, LayoutError
+from siltgate.functions.literals import empty_frame, schema_text
 from siltgate.sources.location import Location
 
 State = dict[str, Any]
@@ -43,9 +43,10 @@ class Draft:
         rows.write.parquet((self._staging / name).uri)
         return f"{self._name}/{name}"
 
-    def read_back(self, name: str, schema: StructType) -> DataFrame:
-        """A part that this draft has written, for use until it is committed."""
-        return self._root.spark.read.schema(schema).parquet((self._staging / name).uri)
+    def write_and_read(self, rows: DataFrame, name: str) -> tuple[str, DataFrame]:
+        """Write a part, and also give its rows as stored, for use until the draft is committed."""
+        part = self.write(rows, name)
+        return part, self._root.spark.read.schema(rows.schema).parquet((self._staging / name).uri)
 
     def commit(self, **changed: Any) -> None:
         """Make this version the current one. State entries that are not given are kept."""
@@ -99,6 +100,13 @@ class Versioned:
         """The name by which a state refers to Parquet files that lie elsewhere."""
         return Location(self.spark, path).uri
 
+    def outside_schema(self, path: str, required: Sequence[str]) -> str:
+        """The columns of Parquet files that lie elsewhere, which must include ``required``."""
+        rows = self.spark.read.parquet(path)
+        if missing := [name for name in required if name not in rows.columns]:
+            raise LayoutError(f"The files in {path} lack the columns {missing}")
+        return schema_text(rows)
+
 
 class Table(Versioned):
     """A table with fixed columns that is appended to or replaced."""

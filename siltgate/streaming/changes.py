@@ -104,8 +104,7 @@ class UpdateAudit(Versioned):
             known = self.scan(state["images"], images.schema)
             if state["images"]:
                 known = within_range_of(known, images, "commit_version")
-            images_part = draft.write(unseen_rows(images, known), "images")
-            fresh = draft.read_back("images", images.schema)
+            images_part, fresh = draft.write_and_read(unseen_rows(images, known), "images")
             pairs = update_pairs(fresh, fresh.unionByName(known), self._keys, self._values)
             late = update_pairs(known, fresh, self._keys, self._values)
             draft.commit(

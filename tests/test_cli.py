@@ -89,6 +89,7 @@ def test_existing_files_can_be_adopted_and_checked(site, files):
 
     assert run(site, "adopt", "bronze", existing) == 0
     assert run(site, "adopt", "bronze", existing) == 1
+    assert run(site, "adopt", "silver", existing) == 1
     assert run(site, "check", existing) == 0
     assert run(site, "history", "--full-refresh") == 0
 

@@ -6,6 +6,7 @@ from importlib import import_module
 from pkgutil import iter_modules
 
 import pytest
+from pyspark.java_gateway import ensure_callback_server_started
 from pyspark.sql import SparkSession
 
 from siltgate import queries
@@ -34,6 +35,8 @@ def results(
         rows = STATED[name][0](spark.newSession(), data_dir)
         return rows.columns, rows.collect()
 
+    # The first stream would do this itself, but not safely from several threads at once.
+    ensure_callback_server_started(spark.sparkContext._gateway)
     tests = [item.callspec.params for item in request.session.items if item.path == request.path]
     with ThreadPoolExecutor(max_workers=4) as pool:
         yield {name: pool.submit(run, name) for name in dict.fromkeys(t["name"] for t in tests)}

@@ -47,6 +47,7 @@ def test_stray_folder_names_give_no_time(spark):
 
 
 def test_names_seconds_and_microseconds_ignore_the_session_zone(spark):
+    assert spark.conf.get("spark.sql.session.timeZone") == "America/New_York"
     time = F.col("time")
     found = frame(spark, zip(MOMENTS), "time timestamp_ntz").select(
         times.batch_name(time),
