@@ -20,7 +20,7 @@ class NoBatchError(Refusal):
 
 
 class IncompleteBatchError(Refusal):
-    """A replicated batch has not arrived whole."""
+    """A batch is still being written or copied."""
 
 
 class NoTableError(Refusal):

@@ -48,6 +48,7 @@ def ingest(
 
     Raises:
         NoBatchError: There is no such batch.
+        IncompleteBatchError: Its folder is still being written.
         GateError: Too many rows are invalid. Only their errors were stored.
         RepeatedKeysError: The batch is to be merged but holds a key twice.
     """
@@ -59,6 +60,7 @@ def ingest_batch(site: Site, batch: Batch, context: RunContext = NO_CONTEXT) ->
     """Take one batch through all steps, unless it was loaded before."""
     if batch in site.bronze.loads():
         return log_outcomes({batch: Status.ALREADY_LOADED})
+    site.landing.require_written([batch])
     rows = site.landing.read([batch])
     counts = check_and_quarantine(site, rows, [batch], context)
     if not _pass_gate(site, rows, counts):
@@ -75,6 +77,7 @@ def ingest_backlog(
     folders, but no commit. That is quicker if the history does not need the states in between.
     """
     batches = waiting_batches(site, site.landing.batches())
+    site.landing.require_written(batches)
     outcomes = dict.fromkeys(batches, Status.OVER_THRESHOLD)
     for series in site.landing.series(batches):
         rows = site.landing.read(series)

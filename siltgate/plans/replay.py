@@ -39,7 +39,7 @@ def replay(site: Site, load_type: str, batch_names: Sequence[str] = ("",)) -> di
 
 
 def replay_all(site: Site, skip_superseded: bool = False) -> dict[Batch, Status]:
-    """Load every waiting clean folder as the primary site did, and store all errors once.
+    """Load every waiting clean folder in the primary site's order, and store all errors once.
 
     This builds a replica from nothing and also resumes a replay that has stopped. With
     ``skip_superseded`` it commits only from the last full batch on, and so recovers sooner.
@@ -48,7 +48,7 @@ def replay_all(site: Site, skip_superseded: bool = False) -> dict[Batch, Status]
         IncompleteBatchError: A batch is still being copied; ``fail_over`` loads what is safe.
     """
     clean = site.outbox.clean.batches()
-    waiting = waiting_batches(site, clean)
+    waiting = site.outbox.as_sent(waiting_batches(site, clean))
     site.outbox.require_whole(waiting)
     outcomes = load_clean_folders(site, waiting, skip_superseded)
     stopped = [batch for batch in sync_quarantine(site) if batch not in clean]

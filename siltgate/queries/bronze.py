@@ -50,7 +50,11 @@ def merge_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_latest_wins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current state after folding in all partial batches at once, with each id's newest row."""
+    """The current state after folding in all partial batches at once, with each id's newest row.
+
+    This recovers from refused merges. Repeated ids are allowed, a late row never replaces a newer
+    one, and no batch is held back by the gate.
+    """
     site = new_site(spark, data_dir, "bronze_base")
     candidates = valid_rows(in_batches(landing_area(spark, data_dir, PARTIAL)), RULES)
     site.bronze.upsert_latest(candidates, ["batch_ts", *TIE_BREAK])
@@ -58,7 +62,10 @@ def merge_latest_wins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_schema_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current state after a full load in the newer layout has replaced rows and columns."""
+    """The current state after a full load in the newer layout has replaced rows and columns.
+
+    The newest extract is the batch. If it is refused, the old rows show nulls in the new columns.
+    """
     site = new_site(spark, data_dir, "bronze_base", layout=Layout(schema=None))
     extracts = read_table(spark, data_dir, "landing_wide")
     newest = extracts.where(F.col("batch_ts") == extracts.agg(F.max("batch_ts")).scalar())
@@ -78,7 +85,10 @@ def bronze_restore(spark: SparkSession, data_dir: str, at: str = "2025-03-15 09:
 def feed_net_changes(
     spark: SparkSession, data_dir: str, after: str = "2025-03-05", until: str = "2025-03-17"
 ) -> DataFrame:
-    """One net change per id for a period, leaving out everything that cancels."""
+    """One net change per id for a period, leaving out everything that cancels.
+
+    The period takes the commits made after its start and up to and including its end.
+    """
     changes = read_table(spark, data_dir, "bronze_feed")
     return feed.net_changes(changes, KEYS, VALUES, TIE_BREAK, after, until)
 

@@ -49,7 +49,10 @@ def _crash() -> None:
 
 
 def silver_update_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history after streaming the change feed into it, with late commits in their place."""
+    """The history after streaming the change feed into it, with late commits in their place.
+
+    The feed arrives in three deliveries, with a run after each that also keeps the operation log.
+    """
     site, inbox = new_site(spark, data_dir), Inbox.of_feed(spark, data_dir, deliveries=3)
     for _ in inbox.deliveries():
         _follow(site, inbox)
@@ -73,7 +76,11 @@ def silver_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history started afresh, after the current-state table that it followed was recreated."""
+    """The history started afresh, after the current-state table that it followed was recreated.
+
+    A normal run refuses the new table. The refresh discards all old versions and dates the new ones
+    by the rows' own stamps.
+    """
     before = new_site(spark, data_dir, "bronze_base", "silver_base")
     jobs.update_history(before)
     site = Site(spark, Settings(before.root.uri, bronze=(before.root / "recreated").uri))
@@ -85,7 +92,11 @@ def silver_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def operation_log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Inserts, updates and deletes per commit and source batch, counted over several runs."""
+    """Inserts, updates and deletes per commit and source batch, counted over several runs.
+
+    The source batch is the one that stamped a row, so a commit's deletes are spread over the
+    batches that had written those rows.
+    """
     site, inbox = new_site(spark, data_dir), Inbox.of_feed(spark, data_dir)
     for _ in inbox.deliveries():
         start_operation_log(inbox.stream(), site.operation_log, site.checkpoints).awaitTermination()
@@ -116,7 +127,10 @@ def scd2_untracked_column(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scd2_composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A history by site and id from successive full extracts, without the noisy ``last_seen``."""
+    """A history by site and id from successive full extracts, without the noisy ``last_seen``.
+
+    Extracts have no deletes: a version ends at the first extract that changes or omits its key.
+    """
     return history_of_extracts(
         read_table(spark, data_dir, "landing_wide"),
         keys=["site", "id"],

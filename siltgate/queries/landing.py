@@ -49,7 +49,10 @@ def publish_landing_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missed_batch_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid rows that were lost because no run took their batch, and that nothing has replaced."""
+    """Valid rows that were lost because no run took their batch, and that nothing has replaced.
+
+    A scheduled run loads only the newest folder, so batches that pile up behind it are missed.
+    """
     taken = list_batches(read_table(spark, data_dir, "load_runs"))
     valid = valid_rows(landing_rows(spark, data_dir), RULES)
     return lost_updates(valid, taken, KEYS).select(*LANDED_COLUMNS)
@@ -62,7 +65,10 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def batch_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each batch's spread of ages lies from that of the current state, from 0 to 1."""
+    """How far each batch's spread of ages lies from that of the current state, from 0 to 1.
+
+    A high distance points to a batch that passes every rule and is wrong all the same.
+    """
     # The twelve decades up to 119, then all greater ages, negative ages and missing ones.
     age = F.col("age")
     band = (
@@ -73,7 +79,11 @@ def batch_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def learned_range_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plausible ages and name lengths learned from the current state, and what they would catch."""
+    """Plausible ages and name lengths learned from the current state, and what they would catch.
+
+    The bounds leave out the lowest and the highest half percent. They are stored as rules, and the
+    batches are measured against the stored copy.
+    """
     candidates = [Rule("age", "age", in_range), Rule("name_length", "name", length_in_range)]
     learned = baselines.learn_ranges(read_table(spark, data_dir, "bronze_base"), candidates)
     file = scratch(spark) / "learned_rules.json"
@@ -87,5 +97,9 @@ def failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def failure_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each person's chance of being rejected in the newest full batch, and whether they were."""
+    """Each person's chance of being rejected in the newest full batch, and whether they were.
+
+    A person who is rejected in a full batch drops out of the current state, so those at high risk
+    are worth fixing beforehand. The risk is learned from earlier batches alone.
+    """
     return failures.failure_risk(landing_rows(spark, data_dir), RULES, KEYS)

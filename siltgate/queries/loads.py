@@ -62,32 +62,52 @@ def site_after_backlog(
 
 
 def full_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history after the weekly job has overwritten the current state with the newest batch."""
+    """The history after the weekly job has overwritten the current state with the newest batch.
+
+    Persons who are missing from the batch, or whose values differ, have their version closed at the
+    batch's time. If the gate stops the batch, the history stays as it was.
+    """
     return _history_after_job(spark, data_dir, FULL)
 
 
 def partial_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history after the six-hourly job has merged the newest partial batch."""
+    """The history after the six-hourly job has merged the newest partial batch.
+
+    Only persons in the batch can get a new version. If the batch has too many invalid rows or holds
+    an id twice, the history stays as it was.
+    """
     return _history_after_job(spark, data_dir, PARTIAL)
 
 
 def ingest_full_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current state after loading the newest full batch, without a history run."""
+    """The current state after loading the newest full batch, without a history run.
+
+    The batch's valid rows replace the table, repeats and all, unless the gate stops it.
+    """
     return _state_after_ingest(spark, data_dir, FULL)
 
 
 def ingest_partial_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current state after merging the newest partial batch, without a history run."""
+    """The current state after merging the newest partial batch, without a history run.
+
+    Every stored row of a sent id takes the sent values, new ids are added, and nobody is removed.
+    """
     return _state_after_ingest(spark, data_dir, PARTIAL)
 
 
 def ingest_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current state after all waiting batches were taken in time order."""
+    """The current state after all waiting batches were taken in time order.
+
+    This is the way back after an outage. A refused batch is quarantined, logged and passed over.
+    """
     return site_after_backlog(spark, data_dir, "bronze_base", skip_superseded=True).bronze.read()
 
 
 def stacked_loads_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history that one run builds after many loads, with every state between them."""
+    """The history that one run builds after many loads, with every state between them.
+
+    Each load has its own commit in the feed, so putting off the history run loses nothing.
+    """
     site = site_after_backlog(spark, data_dir)
     with refusal_logged():
         jobs.update_history(site)
@@ -95,20 +115,30 @@ def stacked_loads_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each waiting batch: its outcome, rejected rows, operations and the table's size after."""
+    """For each waiting batch: its outcome, rejected rows, operations and the table's size after.
+
+    It is a dry run: the figures are those that loading the backlog gives, but nothing is stored.
+    """
     stored = read_table(spark, data_dir, "bronze_base")
     rows = landing_rows(spark, data_dir)
     return ledger.load_ledger(stored, rows, RULES, KEYS, DEFAULT_THRESHOLD)
 
 
 def scorecard_after_each_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history and quarantine totals that each of a series of scheduled runs reports."""
+    """The history and quarantine totals that each of a series of scheduled runs reports.
+
+    The tables start empty. A refused batch adds its errors but leaves the history alone.
+    """
     rows = landing_rows(spark, data_dir)
     return ledger.running_scorecard(rows, RULES, KEYS, VALUES, TIE_BREAK, DEFAULT_THRESHOLD)
 
 
 def ingest_gate_abort(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is stored after the job ran on the last batch with too many invalid rows."""
+    """What is stored after the job ran on the last batch with too many invalid rows.
+
+    It shows that the errors are kept while nothing reaches the clean folder, the feed or the
+    current state. There is no row if every batch would pass.
+    """
     site = new_site(spark, data_dir, "bronze_base", "quarantine_log")
     rows = landing_rows(spark, data_dir)
     counts = count_batches(rows, RULES)
@@ -136,7 +166,10 @@ def ingest_gate_abort(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The size of each store after a partial load stopped halfway and was started again."""
+    """The size of each store after a partial load stopped halfway and was started again.
+
+    The sizes are those of a single undisturbed run.
+    """
     site = _site_with_newest(spark, data_dir, PARTIAL, "bronze_base", "quarantine_log")
     with refusal_logged():
         # The first attempt gets no further than the quarantine table.

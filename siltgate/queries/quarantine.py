@@ -96,7 +96,10 @@ def quarantine_resolution_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_retry_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quarantine table after removing the second copies that retried runs had appended."""
+    """The quarantine table after removing the second copies that retried runs had appended.
+
+    For each batch the run with the most records is kept, with all of them.
+    """
     site = new_site(spark, data_dir, "quarantine_log")
     site.quarantine.rewrite(quarantine.without_retries)
     return site.quarantine.read()

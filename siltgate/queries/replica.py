@@ -50,7 +50,10 @@ def _clean_batches(spark: SparkSession, data_dir: str, load_type: str | None = N
 
 
 def replica_full_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history after the replica has overwritten its state with the newest full batch."""
+    """The history after the replica has overwritten its state with the newest full batch.
+
+    The primary site has checked the rows, so all of them are loaded.
+    """
     newest = _clean_batches(spark, data_dir, FULL)[-1:]
     site = site_with_outbox(spark, data_dir, "bronze_base", "silver_base", only=newest)
     with refusal_logged():
@@ -70,7 +73,11 @@ def replica_partial_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replica_catchup_job(spark: SparkSession, data_dir: str, behind: int = 3) -> DataFrame:
-    """The history after the replica has caught up on the last few partial batches."""
+    """The history after the replica has caught up on the last few partial batches.
+
+    They are merged oldest first and the history is updated once. If one of them holds an id twice,
+    the job stops before that update.
+    """
     missed = _clean_batches(spark, data_dir, PARTIAL)[-behind:]
     site = site_with_outbox(spark, data_dir, "bronze_base", "silver_base", only=missed)
     with refusal_logged():
@@ -97,7 +104,10 @@ def replica_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replica_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is stored for each batch after a long replay stopped midway and was started again."""
+    """What is stored for each batch after a long replay stopped midway and was started again.
+
+    Every batch that was applied has one row, and shows its operations and errors exactly once.
+    """
     site = site_with_outbox(spark, data_dir, "bronze_base")
     batches = site.outbox.clean.batches()
     # The first attempt commits half of the batches and stops before it has stored their errors.
@@ -108,7 +118,10 @@ def replica_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replica_quarantine_sync(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quarantine table after the job that brings in the replicated errors has run twice."""
+    """The quarantine table after the job that brings in the replicated errors has run twice.
+
+    Batches are recognized by their folder and not by their content, so equal records all stay.
+    """
     site = new_site(spark, data_dir, "quarantine_log")
     site.outbox.quarantine.write(read_table(spark, data_dir, "replica_errors"))
     replay.sync_quarantine(site)
@@ -123,7 +136,10 @@ def replica_folder_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replica_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that would differ if the site fell back to the newest replicated full batch."""
+    """The rows that would differ if the site fell back to the newest replicated full batch.
+
+    Rows are compared by id, name and age, and by how often they occur.
+    """
     full = read_table(spark, data_dir, "replica_clean").where(F.col("load_type") == FULL)
     newest, _ = newest_batch(full)
     return (
@@ -134,7 +150,10 @@ def replica_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def primary_to_replica_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Two sites compared row by row, after one loaded everything and the other replayed it."""
+    """Two sites compared row by row, after one loaded everything and the other replayed it.
+
+    This is the recovery drill: the second site sees only the outbox, and no row may differ.
+    """
     primary = site_after_backlog(spark, data_dir, skip_superseded=True)
     replica = Site(spark, Settings(scratch_path(spark), outbox=primary.outbox.root.uri))
     replay.replay_all(replica, skip_superseded=True)

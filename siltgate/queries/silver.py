@@ -11,7 +11,10 @@ from siltgate.session import pin
 
 
 def silver_as_of(spark: SparkSession, data_dir: str, at: str = "2025-02-01 00:00:00") -> DataFrame:
-    """Everyone's record as it was at a given moment."""
+    """Everyone's record as it was at a given moment.
+
+    Where versions overlap, the one that began last counts.
+    """
     history = read_table(spark, data_dir, "silver_base")
     return periods.as_of(history, KEYS, TIE_BREAK, at).select(*KEYS, *VALUES, "start_at")
 
@@ -43,7 +46,10 @@ def silver_churn(spark: SparkSession, data_dir: str, top: int = 100) -> DataFram
 
 
 def rekeyed_id_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids that one person has had, so that their split histories can be read as one."""
+    """The ids that one person has had, so that their split histories can be read as one.
+
+    An id was handed over where one of its versions ends just as an equal version of another begins.
+    """
     links = handovers(read_table(spark, data_dir, "silver_base"), "id", VALUES)
     return connected_groups(links).withColumnRenamed("member", "id")
 

@@ -1,16 +1,17 @@
 """Parquet folders named by batch time: ``<root>/<load type>/<yyyyMMddHHmmss>/``."""
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siltgate.batches import BATCH, LOAD_TYPES, Batch
-from siltgate.errors import NoBatchError
+from siltgate.errors import IncompleteBatchError, NoBatchError
 from siltgate.functions.literals import as_struct, empty_frame
 from siltgate.functions.times import BATCH_NAME_LENGTH, is_batch_name
-from siltgate.operators.landing import is_among
+from siltgate.operators.landing import in_batches, is_among
+from siltgate.sources.feed import file_stream
 from siltgate.sources.location import Location
 
 # Any other load type than the usual two gets a folder with this prefix and its name in hex.
@@ -56,6 +57,16 @@ class BatchFolders:
             raise NoBatchError(f"No batch {name or 'folder'} in {self._area(load_type)}")
         return found[-1]
 
+    def require_written(self, batches: Iterable[Batch]) -> None:
+        """Refuse a folder that has no data yet, or that a Spark job is still writing.
+
+        It would otherwise read as a batch without rows, and a full one would empty the table.
+        """
+        for batch in batches:
+            folder = self.location(batch)
+            if (folder / "_temporary").exists() or not folder.contents()["bytes"]:
+                raise IncompleteBatchError(f"{folder} is still being written, or was abandoned")
+
     def series(self, batches: Sequence[Batch]) -> list[Sequence[Batch]]:
         """The batches in groups that share a layout: all together, or else each on its own."""
         return [batches] if batches and self.schema else [[batch] for batch in batches]
@@ -78,6 +89,16 @@ class BatchFolders:
         """The rows of a load type's newest batch."""
         return self.read([self.find(load_type)])
 
+    def stream(self) -> DataFrame:
+        """The rows of full and partial batches as they arrive. This needs a declared schema."""
+        areas = (
+            file_stream(self._area(kind) / ("[0-9]" * BATCH_NAME_LENGTH), self.schema).withColumns(
+                {"load_type": F.lit(kind), "folder": _folder_of_file()}
+            )
+            for kind in LOAD_TYPES
+        )
+        return in_batches(reduce(DataFrame.unionByName, areas))
+
     def write(self, rows: DataFrame, batches: Collection[Batch] | None = None) -> list[Batch]:
         """Write one folder per batch in a single job, replacing only those, and list them.
 
@@ -86,7 +107,10 @@ class BatchFolders:
         """
         if batches is not None and not batches:
             return []
-        with self.root.staging() as staging:
+        # Folders cannot be renamed from one file system to another, and an area may have its own.
+        load_types = {batch.load_type for batch in batches or ()}
+        place = self._area(*load_types) if len(load_types) == 1 else self.root
+        with place.staging() as staging:
             staged = self._stage(rows, batches, staging)
             for load_type in {batch.load_type for batch in staged}:
                 self._area(load_type).make_folder()

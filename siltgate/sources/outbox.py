@@ -62,6 +62,11 @@ class Outbox:
         """Whether all files of a sending are here, and whole."""
         return sending.batch is not None and sending.holds == self._contents(sending.batch)
 
+    def as_sent(self, batches: Iterable[Batch]) -> list[Batch]:
+        """Batches in the order in which they were sent; by time where no manifest tells."""
+        manifests = {sending.batch: sending.manifest for sending in self.sendings()}
+        return sorted(batches, key=lambda batch: (manifests.get(batch, -1), batch))
+
     def require_whole(self, batches: Iterable[Batch]) -> None:
         """Refuse batches that are still being copied. An outbox without manifests is trusted."""
         sent = {sending.batch: sending for sending in self.sendings()}

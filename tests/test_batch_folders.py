@@ -72,6 +72,15 @@ def test_a_named_batch_gets_a_folder_even_without_rows(spark, folders):
     assert folders.read_latest("full").count() == 0
 
 
+def test_an_area_may_lie_elsewhere(spark, folder):
+    folders = BatchFolders(folder / "usual", schemas.LANDING, {"full": (folder / "weekly").uri})
+
+    folders.write(landed(spark, {(1, "full"): people([1])}), [Batch(folder_of(1), "full")])
+
+    assert folder.names() == ["weekly"]
+    assert folders.read_latest("full").count() == 1
+
+
 def test_a_sender_may_stamp_rows_in_utc_with_a_zone(spark, folders):
     sent = spark.sql("SELECT 1 id, 'Ann' name, 30 age, TIMESTAMP '2025-03-01 00:00:00Z' batch_ts")
     sent.write.parquet(folders.location(Batch(folder_of(1), "full")).uri)

@@ -9,7 +9,13 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from siltgate import Batch, Layout, Rule, RunContext, Settings, Site, Status
-from siltgate.errors import GateError, NoBatchError, NoTableError, RepeatedKeysError
+from siltgate.errors import (
+    GateError,
+    IncompleteBatchError,
+    NoBatchError,
+    NoTableError,
+    RepeatedKeysError,
+)
 from siltgate.plans import jobs
 from siltgate.plans.ingest import check_table, ingest, ingest_backlog, publish, publish_batch
 from siltgate.plans.replay import replay_all
@@ -74,6 +80,26 @@ def test_an_empty_full_batch_passes_the_gate_and_empties_the_table(site):
     assert sizes(site) == [0, 0, 1, 2, 0]
 
 
+@pytest.mark.parametrize("inside", ["", "_temporary"])
+def test_a_folder_that_is_being_written_does_not_count_as_an_empty_batch(site, inside):
+    (site.landing.location(Batch(folder_of(1), "full")) / inside).make_folder()
+
+    with pytest.raises(IncompleteBatchError):
+        ingest(site, "full")
+    with pytest.raises(IncompleteBatchError):
+        ingest_backlog(site)
+
+
+def test_a_replica_follows_the_order_in_which_batches_were_loaded(site, replica):
+    land(site, {(1, "partial"): people([1], age=1), (2, "partial"): people([1], age=2)})
+    ingest(site, "partial")
+    ingest(site, "partial", folder_of(1))
+
+    replay_all(replica)
+
+    assert bag(replica.bronze.read()) == bag(site.bronze.read()) == bag([(1, "Ann", 1, day(1))])
+
+
 def test_a_stopped_batch_keeps_its_errors_at_both_sites_until_it_is_mended(site, replica):
     land(site, {(1, "full"): [*people(range(8)), SPOILT]})
 

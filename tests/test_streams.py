@@ -11,15 +11,16 @@ from siltgate import Settings, Site, schemas
 from siltgate.errors import StaleCheckpointError
 from siltgate.operators.history import feed_spec
 from siltgate.plans import jobs
+from siltgate.plans.ingest import publish
 from siltgate.queries import history_sql, streams_sql
 from siltgate.sources.feed import ChangeFeed, file_stream
 from siltgate.sources.tables import Draft, Table
 from siltgate.streaming.changes import Mirror, UpdateAudit
 from siltgate.streaming.history import follow_feed
-from siltgate.streaming.landing import drop_resent_rows
+from siltgate.streaming.landing import drop_resent_rows, route_rows
 from tests import models
 from tests.awkward_tables import awkward_tables, write_tables
-from tests.support import arrow_table, bag, day, frame, run_sql
+from tests.support import arrow_table, bag, day, folder_of, frame, landed, run_sql
 
 FEED = awkward_tables(seed=4)["bronze_feed"]
 
@@ -126,6 +127,20 @@ def test_resent_rows_are_dropped_across_restarts(folder, with_a_crash):
         drop_resent_rows(stream, first_seen, folder / "another checkpoint")
 
 
+def test_landing_folders_are_routed_once_as_they_arrive(spark, site, folder):
+    clean, errors = folder / "clean", folder / "errors"
+    arrivals = [{(1, "full"): [(1, "Ann", 1), (None, None, 1)]}, {(2, "partial"): [(2, "Bo", 2)]}]
+
+    for batches in arrivals:
+        publish(site, landed(spark, batches))
+        route_rows(site.landing.stream(), site.layout.rules, clean, errors, site.checkpoints)
+
+    assert bag(spark.read.parquet(clean.uri)) == bag(site.landing.read().dropna())
+    assert bag(spark.read.parquet(errors.uri).select("rule_name", "folder")) == bag(
+        [("id_not_null", folder_of(1)), ("name_not_null", folder_of(1))]
+    )
+
+
 def test_a_recreated_table_needs_a_full_refresh(spark, site, folder):
     site.bronze.create(frame(spark, [(1, "Old", 1, day(1))], schemas.LANDING))
     jobs.update_history(site)
