@@ -192,14 +192,13 @@ def continue_history(
         name: F.when(goes_on, first[name]).otherwise(F.col(name)) for name in spec.untracked
     }
     changed = (end_at.isNotNull() | goes_on) if spec.untracked else end_at.isNotNull()
-    existing = join_per_key(open_versions, firsts, spec.keys).withColumns(
-        {**overwritten, "end_at": end_at, "_changed": changed}
-    )
+    matched = join_per_key(open_versions, firsts, spec.keys)
+    existing = matched.withColumns({**overwritten, "end_at": end_at, "_changed": changed})
 
-    already_open = open_versions.select(*spec.identity).distinct()
-    added = join_per_key(
-        stretches.where(UPSERT), already_open, spec.identity, "left_anti", F.col("_first")
-    )
+    # Taking these keys from the join spares a small update from shuffling all open versions.
+    continued = matched.where(goes_on).select(*spec.keys).distinct()
+    upserts = stretches.where(UPSERT)
+    added = join_per_key(upserts, continued, spec.keys, "left_anti", F.col("_first"))
     yes, no = F.lit(True), F.lit(False)
     return existing.select(*spec.columns, "_changed", yes.alias("_was_open")).unionByName(
         added.select(*spec.columns, yes.alias("_changed"), no.alias("_was_open"))

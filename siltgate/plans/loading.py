@@ -29,8 +29,8 @@ def load_clean_folders(
 
 
 def log_outcomes(outcomes: dict[Batch, Status]) -> dict[Batch, Status]:
-    """Log each outcome, as a warning if the batch is not in the table, and pass them on."""
+    """Log each outcome, as a warning if the batch needs attention, and pass them on."""
     for batch, status in outcomes.items():
-        fine = status in (Status.LOADED, Status.ALREADY_LOADED)
+        fine = status in (Status.LOADED, Status.ALREADY_LOADED, Status.SUPERSEDED)
         log.log(logging.INFO if fine else logging.WARNING, "Batch %s: %s", batch, status)
     return outcomes

@@ -2,5 +2,7 @@
 
 ``data_dir`` holds one ``<name>.parquet`` per table; ``inputs`` describes them. A query that needs
 folders, a stream or a stored table sets these up in the shared scratch folder and then runs the
-real job. Beside each module, ``*_sql`` states the same results in DuckDB SQL for the tests.
+real job. One that stores its result takes a new ``target`` folder, by default also a scratch one.
+
+Beside each module, ``*_sql`` states the same results in DuckDB SQL for the tests.
 """

@@ -76,10 +76,12 @@ def bronze_schema_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     return site.bronze.read().unionByName(extracts.limit(0), allowMissingColumns=True)
 
 
-def bronze_restore(spark: SparkSession, data_dir: str, at: str = "2025-03-15 09:00") -> DataFrame:
+def bronze_restore(
+    spark: SparkSession, data_dir: str, at: str = "2025-03-15 09:00:00", target: str = ""
+) -> DataFrame:
     """The current-state table as it stood at an earlier moment, stored from its feed alone."""
     changes = read_table(spark, data_dir, "bronze_feed")
-    return pin(feed.state_at(changes, [*KEYS, *VALUES, "batch_ts"], at))
+    return pin(feed.state_at(changes, [*KEYS, *VALUES, "batch_ts"], at), target)
 
 
 def feed_net_changes(

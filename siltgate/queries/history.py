@@ -108,10 +108,10 @@ def oplog_by_commit(spark: SparkSession, data_dir: str) -> DataFrame:
     return commit_summary(read_table(spark, data_dir, "bronze_feed"))
 
 
-def scd2_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def scd2_backfill(spark: SparkSession, data_dir: str, target: str = "") -> DataFrame:
     """The whole history stored in one run, with version numbers and why each version ended."""
     feed = read_table(spark, data_dir, "bronze_feed")
-    return pin(annotated_history(feed, feed_spec(KEYS, VALUES, TIE_BREAK)))
+    return pin(annotated_history(feed, feed_spec(KEYS, VALUES, TIE_BREAK)), target)
 
 
 def scd2_row_sequenced(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,9 +29,9 @@ def silver_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return periods.integrity_faults(read_table(spark, data_dir, "silver_base"), KEYS)
 
 
-def silver_compact(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_compact(spark: SparkSession, data_dir: str, target: str = "") -> DataFrame:
     """The history stored anew, with equal versions united that reloads had closed and reopened."""
-    return pin(periods.compact(read_table(spark, data_dir, "silver_base")))
+    return pin(periods.compact(read_table(spark, data_dir, "silver_base")), target)
 
 
 def bronze_silver_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:

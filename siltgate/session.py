@@ -42,12 +42,12 @@ def scratch_path(spark: SparkSession) -> str:
     return f"{shared_folder(spark).rstrip('/')}/siltgate-{uuid.uuid4().hex}"
 
 
-def pin(rows: DataFrame) -> DataFrame:
-    """Compute rows once into a new Parquet table in the shared folder, and read them from there.
+def pin(rows: DataFrame, path: str = "") -> DataFrame:
+    """Compute rows once into a new Parquet folder, by default a shared one, and read them back.
 
     They then outlive any executor, and the optimizer knows their true size when it plans a join.
     """
-    path = scratch_path(rows.sparkSession)
+    path = path or scratch_path(rows.sparkSession)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -9,6 +9,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from siltgate.session import pin
+
 
 class Location:
     """A file or folder, reached through Hadoop's ``FileSystem`` as Spark itself would."""
@@ -90,9 +92,7 @@ class Location:
     def holding(self, rows: DataFrame) -> Iterator[DataFrame]:
         """Compute rows once into a hidden table in this folder, which is removed afterwards."""
         with self.staging() as staged:
-            path = (staged / "rows").uri
-            rows.write.parquet(path)
-            yield self.spark.read.schema(rows.schema).parquet(path)
+            yield pin(rows, (staged / "rows").uri)
 
     def _path(self):
         return self._to_path(self.uri)

@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from siltgate.errors import ConcurrentWriteError, LayoutError
 from siltgate.functions.literals import empty_frame, schema_text
+from siltgate.session import pin
 from siltgate.sources.location import Location
 
 State = dict[str, Any]
@@ -45,8 +46,7 @@ class Draft:
 
     def write_and_read(self, rows: DataFrame, name: str) -> tuple[str, DataFrame]:
         """Write a part, and also give its rows as stored, for use until the draft is committed."""
-        part = self.write(rows, name)
-        return part, self._root.spark.read.schema(rows.schema).parquet((self._staging / name).uri)
+        return f"{self._name}/{name}", pin(rows, (self._staging / name).uri)
 
     def commit(self, **changed: Any) -> None:
         """Make this version the current one. State entries that are not given are kept."""

@@ -1,8 +1,11 @@
 """Building small frames, and comparing results without regard to order."""
 
+import re
 from collections import Counter
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import datetime
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -74,7 +77,15 @@ def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
         return result.columns, result.fetchall()
 
 
-def final_plan(rows: DataFrame) -> str:
+def final_plan(rows: DataFrame, mode: str = "simple") -> str:
     """The physical plan as it ran, after adaptive execution has changed it."""
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain(mode)
+    return printed.getvalue().split("== Initial Plan ==")[0]
+
+
+def exchanged_rows(rows: DataFrame) -> float:
+    """How many rows the query shuffles or broadcasts."""
+    counts = re.findall(r"QueryStage .*rowCount=([0-9.E+]+)", final_plan(rows, "formatted"))
+    return sum(map(float, counts))

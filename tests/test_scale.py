@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from siltgate import Batch, HistorySpec
-from siltgate.operators.history import build_history
+from siltgate.operators.history import build_history, continue_history, to_events
 from siltgate.operators.merge import load_changes
 from siltgate.operators.ordering import number_rows, running_total
 from siltgate.operators.skew import drop_superseded, repeat_rows
@@ -13,7 +13,7 @@ from siltgate.queries import checks, silver
 from siltgate.session import pin
 from siltgate.sources.bronze import BronzeTable
 from siltgate.sources.location import Location
-from tests.support import final_plan, folder_of
+from tests.support import exchanged_rows, final_plan, folder_of
 
 ROWS = 300_000
 HOT_KEY = "if(id % 3 = 0, 0, id) AS key"
@@ -84,10 +84,28 @@ def test_reading_merged_rows_spreads_a_hot_key(large, skewed):
 def test_a_small_merge_does_not_shuffle_the_table(spark):
     stored = spark.range(3_000_000).selectExpr("id AS key", "id AS value")
 
-    plan = final_plan(load_changes(stored, pin(merge_batch(spark, 10)), [MERGE], ["key"]))
+    changes = load_changes(stored, pin(merge_batch(spark, 10)), [MERGE], ["key"])
 
-    assert plan.count("Inner, BuildRight") == 2
-    assert "SortMergeJoin" not in plan
+    assert 0 < exchanged_rows(changes) < 100
+
+
+def history_update(open_rows, keys):
+    """The versions that change when each of the first ``keys`` keys gets a new value."""
+    spec = HistorySpec(["key"], ["at"], ["value"])
+    open_versions = open_rows.selectExpr("*", "0 AS start_at", "int(NULL) AS end_at")
+    changes = open_rows.sparkSession.range(keys).selectExpr("id AS key", "-id AS value", "1 AS at")
+    events = pin(to_events(changes, spec))
+    return continue_history(open_versions, events, spec, simultaneous=True).where("_changed")
+
+
+def test_a_small_history_update_does_not_shuffle_the_open_versions(spark):
+    open_rows = spark.range(3_000_000).selectExpr("id AS key", "id AS value")
+
+    assert 0 < exchanged_rows(history_update(open_rows, keys=10)) < 100
+
+
+def test_closing_very_many_open_versions_of_one_key_is_spread(skewed):
+    assert largest_share(history_update(skewed, keys=ROWS)) < 0.1
 
 
 def test_the_history_of_a_hot_key_is_found_and_spread(large):
