@@ -7,7 +7,6 @@ import logging
 from collections.abc import Sequence
 
 from siltgate.batches import PARTIAL
-from siltgate.operators.history import feed_spec
 from siltgate.operators.quarantine import NO_CONTEXT, RunContext
 from siltgate.plans.ingest import ingest
 from siltgate.plans.replay import replay
@@ -42,12 +41,14 @@ def update_history(site: Site, full_refresh: bool = False) -> None:
     """Carry the new commits of the current-state table into the history and the operation log.
 
     Every commit counts, so the result is the same whether this runs after each load or after many.
+    A column that a full load has dropped stays in the history, and is null from then on.
     """
-    layout = site.layout
-    feed = site.bronze.feed()
-    others = {*layout.keys, *layout.untracked, *layout.excluded}
-    tracked = [name for name in site.bronze.columns() if name not in others]
-    spec = feed_spec(layout.keys, tracked, layout.tie_break, layout.untracked, every_commit=True)
+    feed, columns = site.bronze.feed(), site.bronze.columns()
+    for field in () if full_refresh else site.silver.value_fields():
+        if field.name not in columns:
+            columns.append(field.name)
+            feed = feed.with_column(field)
+    spec = site.layout.history_spec(columns)
     follow_feed(feed, spec, site.silver, site.operation_log, site.checkpoints, full_refresh)
 
 

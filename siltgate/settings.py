@@ -7,6 +7,7 @@ from pathlib import Path
 
 from siltgate import schemas
 from siltgate.operators.gate import DEFAULT_THRESHOLD
+from siltgate.operators.history import HistorySpec, feed_spec
 from siltgate.operators.rules import PERSON_RULES, Rule
 
 
@@ -15,7 +16,7 @@ class Layout:
     """The kind of record that is loaded. The defaults describe persons.
 
     Attributes:
-        schema: The columns of the landing files, or None to take them from the files.
+        schema: The landing files' columns, including ``batch_ts``; None takes them from the files.
         keys: Identify a record in merges and in the history.
         rules: What every row must meet.
         payload: The columns that a quarantine record keeps of a rejected row.
@@ -32,6 +33,17 @@ class Layout:
     untracked: Sequence[str] = ()
     excluded: Sequence[str] = ("batch_ts",)
 
+    def history_spec(self, columns: Sequence[str]) -> HistorySpec:
+        """How the change feed of a table with these columns becomes versions."""
+        kept = [name for name in columns if name not in (*self.keys, *self.excluded)]
+        return feed_spec(
+            self.keys,
+            tracked=[name for name in kept if name not in self.untracked],
+            tie_break=[name for name in self.tie_break if name in columns],
+            untracked=[name for name in kept if name in self.untracked],
+            every_commit=True,
+        )
+
 
 PERSONS = Layout()
 

@@ -1,9 +1,9 @@
 """Folders that keep receiving Parquet files, read as streams."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from siltgate import schemas
 from siltgate.sources.location import Location
@@ -39,6 +39,11 @@ class ChangeFeed:
         """What a reader remembers to make sure that it goes on with the same feed."""
         return self.table_id or self.files.uri
 
+    def with_column(self, field: StructField) -> "ChangeFeed":
+        """This feed with one more column, which is null in the files that lack it."""
+        added = f"`{field.name}` {field.dataType.simpleString()}"
+        return replace(self, schema=f"{self.schema}, {added}")
+
     def stream(self) -> DataFrame:
         """The feed from its first commit on."""
         return file_stream(self.files, self.schema)

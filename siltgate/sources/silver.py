@@ -10,9 +10,10 @@ from typing import Any, TypedDict
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from siltgate import schemas
-from siltgate.functions.literals import constant, schema_text
+from siltgate.functions.literals import as_struct, constant, schema_text
 from siltgate.functions.times import at_position
 from siltgate.operators.history import (
     HistorySpec,
@@ -84,6 +85,12 @@ class SilverTable(Versioned):
         closed = versions.where("end_at IS NOT NULL")
         return closed.unionByName(self._open_versions(layers, schema, state["identity"]))
 
+    def value_fields(self) -> list[StructField]:
+        """The columns that stored versions have besides their period; none if there are none."""
+        state = self._state()
+        fields = as_struct(state["schema"]) if state["layers"] else []
+        return [field for field in fields if field.name not in ("start_at", "end_at")]
+
     def totals(self) -> DataFrame:
         """One row with ``silver_active`` and ``silver_closed``, counted without a join."""
         state = self._state()

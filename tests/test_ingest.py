@@ -212,3 +212,15 @@ def test_without_a_declared_schema_each_batch_brings_its_own(spark, tmp_path):
             (3, "Ann", 30, "new", day(3), None),
         ]
     )
+
+
+def test_the_history_keeps_a_column_that_a_full_load_has_dropped(spark, site):
+    rows = landed(spark, {(1, "full"): people([1]), (2, "full"): people([1])})
+
+    for number, sent in ((1, rows), (2, rows.drop("age"))):
+        site.bronze.load(sent, [Batch(folder_of(number), "full")])
+        jobs.update_history(site)
+
+    assert bag(site.silver.read()) == bag(
+        [(1, "Ann", 30, day(1), day(2)), (1, "Ann", None, day(2), None)]
+    )
