@@ -11,13 +11,8 @@ from pyspark.sql import functions as F
 
 from siltgate.batches import BATCH, Batch
 from siltgate.functions.literals import constant, literal_frame
-from siltgate.functions.times import (
-    batch_time,
-    is_batch_name,
-    names_a_time,
-    parse_batch_name,
-    seconds_between,
-)
+from siltgate.functions.times import batch_time, names_a_time, parse_batch_name, seconds_between
+from siltgate.operators.rules import Rule, valid_rows
 from siltgate.operators.skew import drop_superseded
 
 
@@ -39,8 +34,7 @@ def per_batch(rows: DataFrame, *aggregates: Column) -> DataFrame:
 
 def list_batches(rows: DataFrame) -> list[Batch]:
     """The batches that the rows belong to, in load order."""
-    folders = rows.select("folder", "load_type").distinct().collect()
-    return sorted(Batch(*row) for row in folders if is_batch_name(row.folder))
+    return sorted(Batch(row.folder, row.load_type) for row in per_batch(rows).collect())
 
 
 def is_among(batches: Collection[Batch]) -> Column:
@@ -122,9 +116,12 @@ def arrival_watch(
     )
 
 
-def lost_updates(valid: DataFrame, taken: Collection[Batch], keys: Sequence[str]) -> DataFrame:
-    """The rows of batches that no run took, unless a later batch that was taken has their key."""
-    timed = valid.withColumn("_time", F.col("folder").try_cast("bigint"))
+def lost_updates(
+    rows: DataFrame, taken: Collection[Batch], rules: Sequence[Rule], keys: Sequence[str]
+) -> DataFrame:
+    """The valid rows of batches that no run took, unless a later, taken batch replaced them."""
+    timed = rows.withColumn("_time", F.col("folder").try_cast("bigint"))
     was_taken = is_among(taken)
-    missed = in_batches(timed.where(~was_taken))
-    return drop_superseded(missed, timed.where(was_taken), keys, "_time").drop("_time")
+    missed = valid_rows(in_batches(timed.where(~was_taken)), rules)
+    arrived = valid_rows(timed.where(was_taken), rules)
+    return drop_superseded(missed, arrived, keys, "_time").drop("_time")

@@ -7,7 +7,7 @@ from siltgate.batches import FULL, PARTIAL
 from siltgate.functions.checks import in_range, length_in_range
 from siltgate.operators import baselines, failures, profile
 from siltgate.operators.landing import arrival_watch, batch_catalog, list_batches, lost_updates
-from siltgate.operators.rules import Rule, valid_rows
+from siltgate.operators.rules import Rule
 from siltgate.plans.ingest import publish
 from siltgate.queries.inputs import (
     KEYS,
@@ -54,8 +54,7 @@ def missed_batch_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     A scheduled run loads only the newest folder, so batches that pile up behind it are missed.
     """
     taken = list_batches(read_table(spark, data_dir, "load_runs"))
-    valid = valid_rows(landing_rows(spark, data_dir), RULES)
-    return lost_updates(valid, taken, KEYS).select(*LANDED_COLUMNS)
+    return lost_updates(landing_rows(spark, data_dir), taken, RULES, KEYS).select(*LANDED_COLUMNS)
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
