@@ -5,9 +5,9 @@ further columns never disturb it. A null text counts as empty. Where the order o
 matters, a null id comes last.
 """
 
-import sys
-
 from pyspark import cloudpickle
 
-# Task functions travel with their code, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+import siltgate
+
+# Task functions travel with their code, so executors need not have the library installed.
+cloudpickle.register_pickle_by_value(siltgate)

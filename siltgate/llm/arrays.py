@@ -13,6 +13,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
+# Arrays of about this length stay in a processor's cache over many passes.
+CACHED_ELEMENTS = 100_000
+
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _ROW_OVERHEAD_BYTES = 16
 
@@ -29,6 +32,10 @@ class Words(NamedTuple):
         spelled = self.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
         return np.fromiter(map(xxhash.xxh3_64_intdigest, spelled), np.uint64, len(spelled))
 
+    def hashes(self) -> np.ndarray:
+        """The hash of every word of the texts."""
+        return self.vocabulary_hashes()[self.codes]
+
 
 def split_words(texts: pa.Array) -> Words:
     """The runs of characters between ASCII white space."""
@@ -40,8 +47,8 @@ def split_words(texts: pa.Array) -> Words:
     return Words(encoded.dictionary, encoded.indices.to_numpy(), counts)
 
 
-def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of all texts without copying them, and how many each text has."""
+def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts or binary values without copying them, and how many each has."""
     texts = texts.cast(pa.large_binary())
     _, offsets, data = texts.buffers()
     edges = np.frombuffer(offsets, np.int64, len(texts) + 1, texts.offset * 8)
@@ -50,7 +57,7 @@ def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The characters of all texts as numbers, and how many each text has."""
-    joined = utf8_bytes(texts)[0].tobytes().decode()
+    joined = raw_bytes(texts)[0].tobytes().decode()
     points = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
     return points.astype(np.uint64), pc.utf8_length(texts).to_numpy().astype(np.int64)
 

@@ -56,3 +56,13 @@ def indices(count: Column) -> Column:
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with the value computed once, even where an array function's lambda uses it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def without_ranges(elements: Column, starts: Column, ends: Column) -> Column:
+    """An array without the ranges ``[start, end)``, which are in order and do not overlap."""
+    gaps = F.zip_with(
+        F.concat(F.array(F.lit(0)), ends),
+        F.concat(starts, F.array(F.size(elements))),
+        lambda begin, stop: F.slice(elements, begin + 1, stop - begin),
+    )
+    return F.flatten(gaps)

@@ -111,7 +111,7 @@ def _splits_at_spaces(definition: dict) -> bool:
 
 def _cut_at_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The texts cut before each space that surely follows a visible character, and the counts."""
-    data, sizes = arrays.utf8_bytes(texts)
+    data, sizes = arrays.raw_bytes(texts)
     spaces = np.flatnonzero(data[2:] == ord(" ")) + 2
     before = data[spaces - 1]
     wide_space = (before >= 0x80) & np.isin(data[spaces - 2], _WIDE_SPACE_BYTES)
