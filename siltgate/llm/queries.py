@@ -3,7 +3,20 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siltgate.llm import columns, katz, language, license_scan, packing, quality, secret_scan, tokens
+from siltgate.llm import (
+    columns,
+    decontamination,
+    jaccard_join,
+    katz,
+    language,
+    license_scan,
+    line_dedup,
+    packing,
+    quality,
+    secret_scan,
+    substring_dedup,
+    tokens,
+)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -16,6 +29,31 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     return license_scan.scan_licenses(read_table(spark, data_dir, "documents"))
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds benchmark items, how many, how closely, and where."""
+    benchmark = decontamination.prepare_benchmark(read_table(spark, data_dir, "benchmark"))
+    return decontamination.find_leaks(read_table(spark, data_dir, "documents"), benchmark).select(
+        "doc_id",
+        "contaminated",
+        F.size("leaks").cast("long").alias("n_leaks"),
+        F.coalesce(F.array_max("leaks.similarity"), F.lit(0.0)).alias("similarity"),
+        "leaks",
+    )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how many words are in 50-word passages of earlier ones, and the rest's digest."""
+    cleaned = substring_dedup.remove_repeats(read_table(spark, data_dir, "documents"), window=50)
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, span: n + span.end - span.start)
+    return cleaned.withColumn("kept", columns.words(columns.text())).select(
+        "doc_id",
+        (F.size("kept") + removed).alias("n_words"),
+        removed.alias("n_removed"),
+        F.sha2(F.array_join("kept", " "), 256).alias("kept_sha256"),
+        "spans",
+    )
+
+
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the number of secrets of each known form, their digest, and all spans."""
     kinds = [form.kind for form in secret_scan.KNOWN_FORMS]
@@ -46,6 +84,12 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing_plan(read_table(spark, data_dir, "documents"))
 
 
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that repeat an earlier line, exactly or nearly."""
+    cleaned = line_dedup.dedup_lines(read_table(spark, data_dir, "documents"))
+    return cleaned.withColumn("n_removed", F.size("removed_lines").cast("long"))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's languages. A quarter is held out of training, to measure the accuracy on."""
     docs = read_table(spark, data_dir, "documents")
@@ -55,6 +99,12 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", "held_out", "found.*")
 
 
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, linking those whose four-word shingles have a similarity of 0.85."""
+    docs = read_table(spark, data_dir, "documents")
+    return jaccard_join.near_duplicates(docs, shingle_words=4, threshold=0.85)
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document passes the fixed limits and the rules learned from the labels."""
     docs = read_table(spark, data_dir, "documents")
