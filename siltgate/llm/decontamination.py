@@ -134,7 +134,7 @@ def _matches(docs: DataFrame, benchmark: Benchmark, threshold: float, index: Ham
         .agg(best.alias("best"))
         .select(*ROW_KEY, "item_id", "best.start", (-F.col("best.negated")).alias("similarity"))
     )
-    return store(verified.where(F.col("similarity") >= threshold), free_shuffles=True)
+    return store(verified.where(F.col("similarity") >= threshold))
 
 
 def _suspect_stretches(docs: DataFrame, benchmark: Benchmark, threshold: float) -> DataFrame:
@@ -166,7 +166,7 @@ def _suspect_stretches(docs: DataFrame, benchmark: Benchmark, threshold: float)
         .withColumn("origin", F.explode("origins"))
         .select(*ROW_KEY, "origin", let(excerpt, lambda w: _all_shingles(w, width)).alias("shingles"))
     )
-    return store(stretches.withColumn("stretch", F.monotonically_increasing_id()), free_shuffles=True)
+    return store(stretches.withColumn("stretch", F.monotonically_increasing_id()))
 
 
 def _fingerprints(stretches: DataFrame, benchmark: Benchmark, threshold: float) -> DataFrame:
@@ -182,7 +182,10 @@ def _fingerprints(stretches: DataFrame, benchmark: Benchmark, threshold: float)
     sums, at = F.col("sums"), F.col("at")
     length = F.size(sums) - 1
     before, after = sums[at], sums[F.least(at + F.col("size"), length)]
-    fingerprint = benchmark.tallies.fingerprint([F.col(name) for name in tallies], F.col("weight"))
+    inside = {name: after[name] - before[name] for name in terms}
+    fingerprint = benchmark.tallies.fingerprint([inside[name] for name in tallies], inside["weight"])
+    # Known not to be null, it is not computed a second time for a null test below the next join.
+    fingerprint = F.coalesce(fingerprint, F.lit(0)).alias("print")
     return (
         stretches.select("stretch", F.posexplode("shingles").alias("at", "shingle"))
         .join(benchmark.weights, "shingle", "left")
@@ -191,9 +194,8 @@ def _fingerprints(stretches: DataFrame, benchmark: Benchmark, threshold: float)
         .agg(F.array_prepend(F.sort_array(F.collect_list("running")), nothing).alias("sums"))
         .withColumn("at", F.explode(columns.indices(F.least(length, F.lit(benchmark.sizes[-1])))))
         .withColumn("size", F.explode(constant(benchmark.sizes, "array<int>")))
-        .select("stretch", "at", "size", *((after[n] - before[n]).alias(n) for n in terms))
-        .where(F.col("known") / F.col("weight") >= threshold)
-        .select("stretch", "at", "size", "weight", fingerprint.alias("print"))
+        .where(inside["known"] / inside["weight"] >= threshold)
+        .select("stretch", "at", "size", inside["weight"].alias("weight"), fingerprint)
     )
 
 
