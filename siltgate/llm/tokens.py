@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from siltgate.llm import arrays, columns
 
 _CHUNK_BYTES = 4 << 20
-_REMEMBERED_WORDS = 1_000_000
+_REMEMBERED_WORDS = 1_500_000
 _WORDS_PER_CALL = 2_000
 # The second last UTF-8 bytes of the white space characters beyond ASCII.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
@@ -37,13 +37,12 @@ def token_pieces(
     A null or empty text is one piece with the end id. Every row gives its own pieces, also a
     repeated one or one without an id. The file is read where the application runs.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
+    # Each worker process keeps its copy, and with it the words that it has met, between tasks.
+    encoder = docs.sparkSession.sparkContext.broadcast(Encoder(tokenizer_file))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
         for chunk in arrays.text_chunks(batches, _CHUNK_BYTES):
-            encoder = encoder or Encoder(definition.value)
-            ids, counts = encoder.encode(chunk["text"])
+            ids, counts = encoder.value.encode(chunk["text"])
             ids = np.insert(ids, np.cumsum(counts), end_id)
             yield _pieces(chunk["doc_id"], ids, counts + 1, capacity)
 
@@ -54,16 +53,18 @@ def token_pieces(
 class Encoder:
     """Gives the ids that a tokenizer gives, without adding special tokens.
 
-    A plain byte-level tokenizer never looks across a space that follows a visible character. Texts
-    are then cut at such spaces, and each distinct word is encoded only once.
+    A plain byte-level tokenizer never joins a visible character to the space after it, nor a letter
+    to the full stop or comma after it. Texts are then cut there, and each word is encoded only once.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, tokenizer_file: str):
+        definition = Path(tokenizer_file).read_text("utf-8")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _splits_at_spaces(json.loads(definition))
-        self._forget()
+        self._by_word = _splits_words(json.loads(definition))
+        self._words = pa.array([], pa.large_string())
+        self._ids = pa.array([], pa.list_(pa.uint32()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after the other, and how many each text has."""
@@ -71,20 +72,20 @@ class Encoder:
             encoded = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
             ids = pa.array([each.ids for each in encoded], pa.list_(pa.uint32()))
             return ids.flatten().to_numpy(), ids.value_lengths().to_numpy().astype(np.int64)
-        words, words_per_text = _cut_at_spaces(texts)
+        words, words_per_text = _cut_into_words(texts)
         distinct = words.dictionary_encode()
         ids = self._ids_of(distinct.dictionary).take(distinct.indices)
         lengths = ids.value_lengths().to_numpy().astype(np.int64)
         return ids.flatten().to_numpy(), arrays.sums(lengths, words_per_text)
 
-    def _forget(self) -> None:
-        self._words = pa.array([], pa.large_string())
-        self._ids = pa.array([], pa.list_(pa.uint32()))
-
     def _ids_of(self, distinct: pa.Array) -> pa.Array:
         if len(self._words) > _REMEMBERED_WORDS:
-            self._forget()
-        places = pc.index_in(distinct, self._words).fill_null(-1).to_numpy().copy()
+            # The words met first are mostly the frequent ones.
+            kept = _REMEMBERED_WORDS // 2
+            self._words, self._ids = self._words[:kept], self._ids[:kept]
+        met = pc.index_in(self._words, distinct)
+        places = np.full(len(distinct), -1)
+        places[met.drop_null()] = np.flatnonzero(met.is_valid())
         new = distinct.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
         calls = (new[at : at + _WORDS_PER_CALL] for at in range(0, len(new), _WORDS_PER_CALL))
@@ -99,24 +100,29 @@ class Encoder:
         return arrays.as_lists(np.array(encoded.ids, np.uint32), counts)
 
 
-def _splits_at_spaces(definition: dict) -> bool:
+def _splits_words(definition: dict) -> bool:
     splitter = definition["pre_tokenizer"] or {}
-    spaced = (t["lstrip"] or t["rstrip"] or " " in t["content"] for t in definition["added_tokens"])
+    spanning = any(
+        token["lstrip"] or token["rstrip"] or set(token["content"]) & set(" .,")
+        for token in definition["added_tokens"]
+    )
     return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
-        and not (splitter["add_prefix_space"] or definition["normalizer"] or any(spaced))
+        and not (splitter["add_prefix_space"] or definition["normalizer"] or spanning)
     )
 
 
-def _cut_at_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The texts cut before each space that surely follows a visible character, and the counts."""
+def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The texts cut where the tokenizer surely cuts too, and how many parts each has."""
     data, sizes = arrays.raw_bytes(texts)
+    is_edge = np.zeros(len(data) + 1, bool)
+    after_letter = (data[:-1] >= ord("a")) & (data[:-1] <= ord("z"))
+    is_edge[1:-1] = after_letter & ((data[1:] == ord(".")) | (data[1:] == ord(",")))
     spaces = np.flatnonzero(data[2:] == ord(" ")) + 2
     before = data[spaces - 1]
     wide_space = (before >= 0x80) & np.isin(data[spaces - 2], _WIDE_SPACE_BYTES)
     text_edges = np.append(0, np.cumsum(sizes))
-    is_edge = np.zeros(len(data) + 1, bool)
     is_edge[spaces[(before > ord(" ")) & ~wide_space]] = is_edge[text_edges] = True
     edges = np.flatnonzero(is_edge)
     words = pa.LargeStringArray.from_buffers(len(edges) - 1, *map(pa.py_buffer, (edges, data)))
