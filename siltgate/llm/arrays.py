@@ -18,6 +18,8 @@ CACHED_ELEMENTS = 100_000
 
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _ROW_OVERHEAD_BYTES = 16
+# Fills up a short sequence. It is the first number that is no code point.
+_PADDING = 0x110000
 
 
 class Words(NamedTuple):
@@ -138,7 +140,7 @@ def shingles(values: np.ndarray, counts: np.ndarray, width: int) -> tuple[np.nda
     """
     missing = np.where(counts > 0, np.maximum(width - counts, 0), 0)
     if missing.any():
-        values = np.insert(values, np.repeat(np.cumsum(counts), missing), _ODD_MULTIPLIER)
+        values = np.insert(values, np.repeat(np.cumsum(counts), missing), _PADDING)
     windows = np.maximum(counts + missing - width + 1, 0)
     return window_hashes(values, width)[ranges(starts(counts + missing), windows)], windows
 
