@@ -65,9 +65,10 @@ def language_of(spark: SparkSession, model: LanguageModel, penalty: float = 2.0)
     """A struct of ``lang_pred``, ``score`` and ``mixture`` for the column ``text``.
 
     ``mixture`` lists the chosen languages with their shares of the words, largest first, and
-    ``lang_pred`` is its first one; ties go by the alphabet. ``score`` is that language's share
-    times its posterior against the languages left out. Each further language must raise the log
-    likelihood by ``penalty`` times the log of the number of words.
+    ``lang_pred`` is its first one; ties go by the alphabet. ``score`` is that language's share,
+    times its posterior against the languages left out, times the share of the words that any
+    language explains better than chance; an unknown script thus scores low. Each further language
+    must raise the log likelihood by ``penalty`` times the log of the number of words.
 
     A text that is null or has no letter, and any text under a model without languages, is ``und``
     with score 0. Each row is judged on its own, and nothing is shuffled.
@@ -140,8 +141,10 @@ def _identify(
     scores = np.zeros(len(texts))
     judged = (spelling.counts > 0) & bool(languages)
     if judged.any():
-        likelihoods = _word_likelihoods(spelling, log_probabilities)
-        chosen, confidence = _choose_mixtures(likelihoods, spelling.counts[judged], penalty)
+        counts = spelling.counts[judged]
+        likelihoods, familiar = _word_likelihoods(spelling, log_probabilities)
+        chosen, confidence = _choose_mixtures(likelihoods, counts, penalty)
+        confidence *= arrays.sums(familiar.astype(np.int32), counts) / counts
         shares[judged, 1:] = chosen.T
         scores[judged] = np.minimum(chosen.max(axis=0) * confidence, 1)
 
@@ -154,12 +157,17 @@ def _identify(
     return pc.make_struct(*fields, field_names=["lang_pred", "score", "mixture"])
 
 
-def _word_likelihoods(spelling: _Spelling, log_probabilities: np.ndarray) -> np.ndarray:
-    """Per language and word of the texts, its likelihood relative to the word's best language."""
-    logs = np.zeros((len(log_probabilities), len(spelling.ngrams[0][1])), np.float32)
-    for cells, counts in spelling.ngrams:
-        logs += arrays.sums(log_probabilities.take(cells, axis=1), counts) / len(_ORDERS)
-    return (np.exp(logs - logs.max(axis=0)) + _LIKELIHOOD_FLOOR).take(spelling.codes, axis=1)
+def _word_likelihoods(
+    spelling: _Spelling, log_probabilities: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's likelihood per language, relative to its best, and whether that beats chance."""
+    logs = sum(arrays.sums(log_probabilities.take(cells, axis=1), n) for cells, n in spelling.ngrams)
+    # By chance every n-gram is equally likely, apart from the two spaces around a word.
+    by_chance = -(sum(n for _, n in spelling.ngrams) - 2) * np.log(1 << CELL_BITS)
+    best = logs.max(axis=0)
+    # The orders describe the same letters, so their evidence is averaged and not added.
+    relative = np.exp((logs - best) / len(_ORDERS)) + _LIKELIHOOD_FLOOR
+    return relative.take(spelling.codes, axis=1), (best > by_chance)[spelling.codes]
 
 
 def _choose_mixtures(
