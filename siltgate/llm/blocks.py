@@ -4,7 +4,8 @@ One Spark row per n-gram would cost several times the corpus in shuffle files. I
 holds a *block* of documents as arrays. A block combines its equal keys, and sends each *shard*, a
 range of the 64-bit key space, one row with the sorted and compressed keys of that range. Keys are
 hashes, so shards are even, and a hot key costs one entry per block however often it occurs.
-Grouping by shard gives sums or answers, and grouping by block brings answers back.
+Grouping by shard gives sums or answers, and grouping by block brings answers back. Blocks and
+tables are stored in buckets, so only keys and answers travel.
 """
 
 import struct
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siltgate.llm import arrays
-from siltgate.llm.storage import store
+from siltgate.llm.storage import store, store_by
 
 Columns = Sequence[np.ndarray]
 KeysOf = Callable[[Columns], np.ndarray]
@@ -101,7 +102,7 @@ class Blocks:
                 )
 
         built = docs.mapInArrow(build, "keys long, payload binary")
-        rows = store(built.withColumn("block", F.monotonically_increasing_id()))
+        rows = store_by(built.withColumn("block", F.monotonically_increasing_id()), "block")
         keys = rows.agg(F.sum("keys")).first()[0] or 0
         cores = docs.sparkSession.sparkContext.defaultParallelism
         return cls(rows.drop("keys"), max(cores, -(-keys // KEYS_PER_SHARD)))
@@ -153,7 +154,7 @@ class Blocks:
             return _parcels(0, [keys, *finish(*totals)], shards)
 
         rows = self.map(send, _PARCEL, *answers).groupBy("shard").applyInArrow(total, _PARCEL)
-        return KeyTable(store(rows.drop("block"), free_shuffles=True), shards, width)
+        return KeyTable(store_by(rows.drop("block"), "shard"), shards, width)
 
     def look_up(self, keys_of: KeysOf, table: KeyTable) -> Answers:
         """The table's numbers for every key of every block; zeros for a key that it lacks."""
@@ -174,7 +175,7 @@ class Blocks:
             return _replies(parcels, [np.where(found, each[at], 0) for each in values], sizes)
 
         both = self.map(ask, _PARCEL).groupBy("shard").cogroup(table.rows.groupBy("shard"))
-        rows = store(both.applyInArrow(answer, _PARCEL), free_shuffles=True)
+        rows = store(both.applyInArrow(answer, _PARCEL))
         return Answers(rows, keys_of, width)
 
     def count(self, keys_of: KeysOf) -> Answers:
@@ -190,7 +191,7 @@ class Blocks:
             return _replies(parcels, [np.bincount(slots, counts).astype(np.int64)[slots]], sizes)
 
         rows = self.map(ask, _PARCEL).groupBy("shard").applyInArrow(answer, _PARCEL)
-        return Answers(store(rows, free_shuffles=True), keys_of, 1)
+        return Answers(store(rows), keys_of, 1)
 
 
 def _tally(keys: np.ndarray) -> Columns:

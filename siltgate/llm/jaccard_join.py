@@ -68,7 +68,7 @@ def _components(docs: DataFrame, width: int, similarity: Jaccard, tile_size: int
     corpus = Blocks.of(docs.select(columns.doc_id(), *columns.row_key(), columns.text()), _encode)
     frequencies = corpus.count(lambda block: _shingle_sets(width, block)[0])
     profile = partial(_profiles, width, similarity)
-    profiles = store(corpus.map(profile, _PROFILE, frequencies), free_shuffles=True)
+    profiles = store(corpus.map(profile, _PROFILE, frequencies))
     candidates = profiles.where(F.col("digest").isNotNull())
     document = F.struct(*ROW_KEY, "doc_id")
 

@@ -72,14 +72,14 @@ def _shared_lines(docs: DataFrame, minhash: MinHash) -> DataFrame:
     corpus = Blocks.of(texts, partial(_sign_lines, minhash))
     schema = "rank long, variant int, shared array<struct<line int, buckets array<long>>>"
     found = corpus.map(partial(_shared_keys, minhash), schema, corpus.count(lambda block: block[0]))
-    found = store(found.dropDuplicates(ROW_KEY), free_shuffles=True)
+    found = store(found.dropDuplicates(ROW_KEY))
     lines = (
         texts.join(found, ROW_KEY)
         .withColumn("lines", F.split("text", "\n"))
         .select(*ROW_KEY, "lines", F.inline("shared"))
         .select(*ROW_KEY, "line", "buckets", F.col("lines")[F.col("line")].alias("text"))
     )
-    return store(lines.withColumn("node", F.monotonically_increasing_id()), free_shuffles=True)
+    return store(lines.withColumn("node", F.monotonically_increasing_id()))
 
 
 def _later_lines(shared: DataFrame, similarity: Jaccard, minhash: MinHash) -> DataFrame:
@@ -107,7 +107,7 @@ def _later_lines(shared: DataFrame, similarity: Jaccard, minhash: MinHash) -> Da
     firsts = groups.agg(F.min("first").alias("first")).select("first.*")
     later = shared.select(place).join(firsts, place, "left_anti")
     removed = F.sort_array(F.collect_set("line")).alias("removed")
-    return store(later.groupBy(ROW_KEY).agg(removed), free_shuffles=True)
+    return store(later.groupBy(ROW_KEY).agg(removed))
 
 
 def _sign_lines(minhash: MinHash, batch: pa.RecordBatch) -> Columns:

@@ -1,28 +1,55 @@
 """Intermediate tables of the corpus operators."""
 
-from pyspark.sql import DataFrame
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siltgate.session import scratch_path
 
 BROADCAST_ROWS = 2_000_000
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-def store(rows: DataFrame, free_shuffles: bool = False) -> DataFrame:
-    """Compute rows once into the shared folder, where they outlive any executor.
 
-    Spark drops a finished job's shuffle files only when the application's JVM next collects
-    garbage. After a step that shuffled the whole corpus, ``free_shuffles`` asks for that at once,
-    so that the executors' disks hold the files of one such step at a time.
-    """
+def store(rows: DataFrame) -> DataFrame:
+    """Compute rows once into the shared folder, where they outlive any executor."""
     spark = rows.sparkSession
     path = scratch_path(spark)
-    rows.write.parquet(path, compression="zstd")
-    if free_shuffles:
-        spark._jvm.System.gc()
+    with _freeing_shuffles(spark):
+        rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def store_by(rows: DataFrame, key: str) -> DataFrame:
+    """Like ``store``, in buckets, so that grouping by this key never shuffles the rows again.
+
+    Each task writes a file per bucket that it has rows for, so this suits few, large rows.
+    """
+    spark = rows.sparkSession
+    name = f"siltgate_{uuid.uuid4().hex}"
+    bucketed = rows.write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), key)
+    with _freeing_shuffles(spark):
+        bucketed.saveAsTable(name, "parquet", path=scratch_path(spark), compression="zstd")
+    stored = spark.table(name)
+    # Only the catalog can tell Spark about buckets. The frame keeps that knowledge and the files.
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
 def broadcast_if_small(rows: DataFrame, most_rows: int) -> DataFrame:
     """Mark narrow rows for broadcasting if ``most_rows``, a bound on their number, allows it."""
     return F.broadcast(rows) if most_rows <= BROADCAST_ROWS else rows
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a write's shuffle files when it ends, so disks hold one step's at a time."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)

@@ -62,12 +62,12 @@ def _repeated_spans(docs: DataFrame, window: int, group_size: int) -> DataFrame:
     excerpts = texts.dropDuplicates(ROW_KEY).join(_anchored_ranges(texts, window), ROW_KEY)
     place = "rank long, variant int, position int"
     schema = ", ".join([place, *(f"{label} long" for label in _LABELS)])
-    suffixes = store(excerpts, free_shuffles=True).mapInArrow(partial(_suffixes, window), schema)
+    suffixes = store(excerpts).mapInArrow(partial(_suffixes, window), schema)
     subtrees = _by_prefix(suffixes, group_size).repartition("prefix").sortWithinPartitions("prefix")
     leaves = subtrees.mapInArrow(_later_leaves, place)
     found = leaves.groupBy(ROW_KEY).agg(F.sort_array(F.collect_list("position")).alias("positions"))
     spans = _chained(F.col("positions"), window).alias("spans")
-    return store(found.select(*ROW_KEY, spans), free_shuffles=True)
+    return store(found.select(*ROW_KEY, spans))
 
 
 def _anchored_ranges(texts: DataFrame, window: int) -> DataFrame:
@@ -75,10 +75,10 @@ def _anchored_ranges(texts: DataFrame, window: int) -> DataFrame:
     schema = "rank long, variant int, anchor long, first int, count int"
     anchors = store(texts.mapInArrow(partial(_anchors, window), schema))
     spread = anchors.groupBy("anchor").agg((F.min("rank") < F.max("rank")).alias("is_shared"))
-    shared = store(spread.where("is_shared").select("anchor"), free_shuffles=True)
+    shared = store(spread.where("is_shared").select("anchor"))
     ranges = F.collect_set(F.struct("first", "count")).alias("ranges")
     found = anchors.join(shared, "anchor", "left_semi").groupBy(ROW_KEY).agg(ranges)
-    return store(found, free_shuffles=True)
+    return store(found)
 
 
 def _anchors(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
