@@ -54,7 +54,7 @@ def indices(count: Column) -> Column:
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with the value computed once, even where an array function's lambda uses it."""
+    """``body(value)`` with the value computed once, even where a lambda in the body uses it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 

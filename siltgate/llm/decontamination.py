@@ -114,7 +114,9 @@ def drop_contaminated(
     return columns.keyed_rows(docs).join(matches, ROW_KEY, "left_anti").select("row.*")
 
 
-def _matches(docs: DataFrame, benchmark: Benchmark, threshold: float, index: HammingIndex) -> DataFrame:
+def _matches(
+    docs: DataFrame, benchmark: Benchmark, threshold: float, index: HammingIndex
+) -> DataFrame:
     """Per document and item, the best verified window."""
     stretches = _suspect_stretches(docs, benchmark, threshold)
     candidates = _near_items(_fingerprints(stretches, benchmark, threshold), benchmark, index)
@@ -125,7 +127,8 @@ def _matches(docs: DataFrame, benchmark: Benchmark, threshold: float, index: Ham
 
     common = F.aggregate("bag", F.lit(0).cast("long"), common_weight)
     similarity = let(common, lambda both: both / (F.col("weight") + F.col("item_weight") - both))
-    best = F.min(F.struct((-similarity).alias("negated"), (F.col("origin") + F.col("at")).alias("start")))
+    start = (F.col("origin") + F.col("at")).alias("start")
+    best = F.min(F.struct((-similarity).alias("negated"), start))
     verified = (
         candidates.join(stretches, "stretch")
         .withColumn("window", F.slice("shingles", F.col("at") + 1, F.col("size")))
@@ -147,6 +150,7 @@ def _suspect_stretches(docs: DataFrame, benchmark: Benchmark, threshold: float)
     texts = docs.select(*columns.row_key(), columns.text())
     words, at = F.col("words"), F.col("at")
     origins = F.array(at - at % step, at - at % step - step)
+    least_known = threshold * benchmark.sizes[0] / FULL_WEIGHT
     suspects = (
         texts.select(*ROW_KEY, columns.plain_words(F.col("text")).alias("words"))
         .withColumn("at", F.explode(columns.indices(F.size(words) - width + 1)))
@@ -155,7 +159,7 @@ def _suspect_stretches(docs: DataFrame, benchmark: Benchmark, threshold: float)
         .select(*ROW_KEY, F.explode(origins).alias("origin"))
         .groupBy(*ROW_KEY, "origin")
         .count()
-        .where((F.col("origin") >= 0) & (F.col("count") * FULL_WEIGHT >= threshold * benchmark.sizes[0]))
+        .where((F.col("origin") >= 0) & (F.col("count") >= least_known))
         .groupBy(ROW_KEY)
         .agg(F.collect_list("origin").alias("origins"))
     )
@@ -164,7 +168,8 @@ def _suspect_stretches(docs: DataFrame, benchmark: Benchmark, threshold: float)
         texts.join(store(suspects), ROW_KEY)
         .withColumn("words", columns.plain_words(F.col("text")))
         .withColumn("origin", F.explode("origins"))
-        .select(*ROW_KEY, "origin", let(excerpt, lambda w: _all_shingles(w, width)).alias("shingles"))
+        .withColumn("shingles", let(excerpt, lambda some: _all_shingles(some, width)))
+        .select(*ROW_KEY, "origin", "shingles")
     )
     return store(stretches.withColumn("stretch", F.monotonically_increasing_id()))
 
@@ -183,7 +188,7 @@ def _fingerprints(stretches: DataFrame, benchmark: Benchmark, threshold: float)
     length = F.size(sums) - 1
     before, after = sums[at], sums[F.least(at + F.col("size"), length)]
     inside = {name: after[name] - before[name] for name in terms}
-    fingerprint = benchmark.tallies.fingerprint([inside[name] for name in tallies], inside["weight"])
+    fingerprint = benchmark.tallies.fingerprint([inside[n] for n in tallies], inside["weight"])
     # Known not to be null, it is not computed a second time for a null test below the next join.
     fingerprint = F.coalesce(fingerprint, F.lit(0)).alias("print")
     return (

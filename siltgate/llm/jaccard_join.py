@@ -78,7 +78,8 @@ def _components(docs: DataFrame, width: int, similarity: Jaccard, tile_size: int
         *(F.first(name).alias(name) for name in _SET_COLUMNS),
     )
     sets = store(distinct.withColumn("node", F.monotonically_increasing_id()))
-    roots = linking.similar_groups(sets, _members(sets, similarity), _elements, similarity, tile_size)
+    members = _members(sets, similarity)
+    roots = linking.similar_groups(sets, members, _elements, similarity, tile_size)
 
     rooted = sets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     totals = [F.min("first").alias("first"), F.sum("documents").alias("documents")]
@@ -126,14 +127,15 @@ def _profiles(
         {
             "digest": pa.array(map(xxhash.xxh3_128_digest, whole_sets), pa.binary()),
             "shared": shared,
-            # The more common its shingles, the more likely a document is what others were copied from.
+            # The document with the most common shingles is likely the one that others copied.
             "priority": -arrays.sums(np.log(frequencies), shared) / sizes[hopeful],
             "prefix": arrays.as_lists(prefixes, prefix_lengths[hopeful]),
             "bitmap": linking.bitmaps(shingles, shared),
             "content": pa.array(map(bytes, arrays.sequences(shingles, shared)), pa.binary()),
         }
     ).take(pa.array(np.cumsum(hopeful) - 1, mask=~hopeful))
-    own = {"doc_id": pa.array(rank, mask=id_is_null), "rank": rank, "variant": variant, "size": sizes}
+    doc_ids = pa.array(rank, mask=id_is_null)
+    own = {"doc_id": doc_ids, "rank": rank, "variant": variant, "size": sizes}
     return pa.table(own | {name: details[name] for name in details.column_names})
 
 
@@ -144,7 +146,7 @@ def _members(sets: DataFrame, similarity: Jaccard) -> DataFrame:
     """
     band = F.floor(F.log("size") / (math.log(similarity.denominator / similarity.numerator) + 1e-9))
     return (
-        sets.select("node", "size", "shared", "priority", F.posexplode("prefix").alias("at", "shingle"))
+        sets.select("*", F.posexplode("prefix").alias("at", "shingle"))
         .withColumn("visitor", F.explode(F.lit([False, True])))
         .withColumn("bucket", F.xxhash64("shingle", band - F.col("visitor").cast("long")))
         .withColumn("rest", F.col("shared") - F.col("at"))

@@ -152,7 +152,9 @@ def _identify(
     order = np.argsort(-shares, axis=1, kind="stable")
     shares = np.take_along_axis(shares, order, axis=1)
     present = shares > 0
-    parts = pc.make_struct(names.take(order[present]), shares[present], field_names=["lang", "share"])
+    parts = pa.StructArray.from_arrays(
+        [names.take(order[present]), shares[present]], names=["lang", "share"]
+    )
     fields = [names.take(order[:, 0]), scores, arrays.as_lists(parts, present.sum(axis=1))]
     return pc.make_struct(*fields, field_names=["lang_pred", "score", "mixture"])
 
@@ -161,7 +163,7 @@ def _word_likelihoods(
     spelling: _Spelling, log_probabilities: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each word's likelihood per language, relative to its best, and whether that beats chance."""
-    logs = sum(arrays.sums(log_probabilities.take(cells, axis=1), n) for cells, n in spelling.ngrams)
+    logs = sum(arrays.sums(log_probabilities.take(at, axis=1), n) for at, n in spelling.ngrams)
     # By chance every n-gram is equally likely, apart from the two spaces around a word.
     by_chance = -(sum(n for _, n in spelling.ngrams) - 2) * np.log(1 << CELL_BITS)
     best = logs.max(axis=0)
@@ -173,7 +175,7 @@ def _word_likelihoods(
 def _choose_mixtures(
     likelihoods: np.ndarray, counts: np.ndarray, penalty: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The proportions per language and text under the best set, and the main language's posterior."""
+    """The proportions per language and text under the best set, and the main one's posterior."""
     alone = arrays.sums(np.log(likelihoods), counts).astype(float)
     best = alone.max(axis=0)
     chosen = (np.arange(len(alone))[:, None] == alone.argmax(axis=0)).astype(float)

@@ -59,7 +59,7 @@ def _cleaned(docs: DataFrame, similarity: Jaccard, minhash: MinHash) -> DataFram
         .withColumn("lines", F.split("row.text", "\n"))
         .select(
             "row",
-            F.when(removed.isNull(), F.col("row.text")).otherwise(F.array_join(remaining, "\n")).alias("text"),
+            F.coalesce(F.array_join(remaining, "\n"), "row.text").alias("text"),
             F.coalesce(F.array_size(lines), F.lit(0)).cast("long").alias("n_lines"),
             F.coalesce(removed, F.array()).alias("removed_lines"),
         )

@@ -31,6 +31,7 @@ from siltgate.llm.storage import store
 BITMAP_BITS = 1024
 
 _MEMBER = ["bucket", "node", "priority", "rest", "visitor"]
+_OUTLINE = ["size", "shared", "bitmap"]
 _LARGE_BUCKET = 32
 _PAIRS_AT_ONCE = 20_000
 
@@ -94,7 +95,7 @@ def similar_groups(
         return component_roots(roots.toDF("a", "b").union(check(pairs)))
 
     def screened(waiting: DataFrame, best_only: bool) -> DataFrame:
-        tiles = _tiles(waiting.join(sets.select("node", "size", "shared", "bitmap"), "node"), tile_size)
+        tiles = _tiles(waiting.join(sets.select("node", *_OUTLINE), "node"), tile_size)
         return tiles.mapInArrow(partial(_screen, similarity, best_only), "a long, b long")
 
     led = store(_with_leaders(members))
@@ -117,7 +118,7 @@ def similar_groups(
 
 
 def _whole_set(name: str) -> Column:
-    return F.struct("size", "shared", "bitmap", "content").alias(name)
+    return F.struct(*_OUTLINE, "content").alias(name)
 
 
 def _with_leaders(members: DataFrame) -> DataFrame:
@@ -154,7 +155,7 @@ def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def _tiles(waiting: DataFrame, tile_size: int) -> DataFrame:
-    """Lay a grid over each bucket: its outsiders *probe* along a row, all are *targets* in a column."""
+    """Lay a grid over each bucket: outsiders *probe* along a row, all are *targets* in a column."""
 
     def axis(count: str) -> tuple[Column, Column]:
         cells = F.ceil(F.col(count) / tile_size)

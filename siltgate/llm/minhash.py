@@ -36,7 +36,8 @@ class MinHash:
     def band_keys(self, texts: pa.Array) -> np.ndarray:
         """``bands`` hashes for each text in turn. No text may be blank."""
         weights = pc.binary_length(texts).to_numpy().astype(np.int64) + self.bands * self.rows
-        parts = [self._band_keys(texts[s]) for s in arrays.even_slices(weights, arrays.CACHED_ELEMENTS)]
+        slices = arrays.even_slices(weights, arrays.CACHED_ELEMENTS)
+        parts = [self._band_keys(texts[rows]) for rows in slices]
         return np.concatenate([np.zeros(0, np.uint64), *parts])
 
     def _shingles(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

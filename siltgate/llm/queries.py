@@ -42,7 +42,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, how many words are in 50-word passages of earlier ones, and the rest's digest."""
+    """Per document, how many words are in passages of earlier ones, and a digest of the rest."""
     cleaned = substring_dedup.remove_repeats(read_table(spark, data_dir, "documents"), window=50)
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, span: n + span.end - span.start)
     return cleaned.withColumn("kept", columns.words(columns.text())).select(

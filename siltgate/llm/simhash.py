@@ -26,8 +26,8 @@ class Tallies:
 
     def of_feature(self, feature: Column, weight: Column) -> list[Column]:
         """What one hashed feature adds to each integer."""
-        bits = (F.shiftrightunsigned(feature, n).bitwiseAND(self._ones()) for n in range(self.width))
-        return [lanes * weight for lanes in bits]
+        shifted = (F.shiftrightunsigned(feature, number) for number in range(self.width))
+        return [bits.bitwiseAND(self._ones()) * weight for bits in shifted]
 
     def fingerprint(self, sums: Sequence[Column], weight: Column) -> Column:
         """The fingerprint of features with these summed tallies and this total weight."""
@@ -47,7 +47,7 @@ class Tallies:
 
 @dataclass(frozen=True)
 class HammingIndex:
-    """Finds all fingerprints within ``radius`` by equality joins (Norouzi, Punjani and Fleet, 2012).
+    """Finds all fingerprints within ``radius`` by equality joins (Norouzi et al., 2012).
 
     Two such fingerprints differ in at most ``radius // blocks`` bits of some block, so one side is
     indexed under all these variants of its blocks. Fewer blocks give a larger index that yields
@@ -79,7 +79,8 @@ class HammingIndex:
             for n in range(self.blocks)
         )
         first = F.coalesce(*(F.when(close, n) for n, close in enumerate(is_close)))
-        return (F.bit_count(difference) <= self.radius) & (F.shiftright(key, self._width()) == first)
+        is_first = F.shiftright(key, self._width()) == first
+        return (F.bit_count(difference) <= self.radius) & is_first
 
     def _width(self) -> int:
         return 64 // self.blocks

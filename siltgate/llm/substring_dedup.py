@@ -114,7 +114,8 @@ def _suffixes(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Rec
         found["position"] = position.astype(np.int32)
         for label, part in _LABELS.items():
             depth = -(-window // part)
-            found[label] = arrays.chain(arrays.window_hashes(hashes, depth)[at], part).view(np.int64)
+            fingerprints = arrays.window_hashes(hashes, depth)[at]
+            found[label] = arrays.chain(fingerprints, part).view(np.int64)
         yield pa.record_batch(found)
 
 

@@ -54,7 +54,7 @@ class Encoder:
     """Gives the ids that a tokenizer gives, without adding special tokens.
 
     A plain byte-level tokenizer never joins a visible character to the space after it, nor a letter
-    to the full stop or comma after it. Texts are then cut there, and each word is encoded only once.
+    to the full stop or comma after it. Texts are then cut there, and each word is encoded once.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -129,7 +129,9 @@ def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words, np.diff(np.searchsorted(edges, text_edges))
 
 
-def _pieces(doc_ids: pa.Array, ids: np.ndarray, counts: np.ndarray, capacity: int) -> pa.RecordBatch:
+def _pieces(
+    doc_ids: pa.Array, ids: np.ndarray, counts: np.ndarray, capacity: int
+) -> pa.RecordBatch:
     pieces = -(-counts // capacity)
     owner, number = arrays.owners(pieces), arrays.ranges(0, pieces)
     lengths = np.where(number == 0, (counts - (pieces - 1) * capacity)[owner], capacity)

@@ -35,7 +35,8 @@ def test_shingle_sets_overlap_as_the_shingles_do(given_texts, width):
     hashed = list(map(set, arrays.sequences(*arrays.sorted_sets(*arrays.shingles(*points, width)))))
 
     plain = [shingle_set(text, width) for text in given_texts]
-    assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in plain for b in plain]
+    found, expected = ([len(a & b) for a in sets for b in sets] for sets in (hashed, plain))
+    assert found == expected
 
 
 @unhurried

@@ -1,7 +1,6 @@
 """The pipeline on a corpus with one planted fault for each stage."""
 
 import pytest
-from pyspark.sql import functions as F
 
 import corpus_pipeline
 from siltgate.llm.storage import store
@@ -23,7 +22,7 @@ ROWS = [
 @pytest.fixture
 def tables(spark, tmp_path):
     def write(rows):
-        docs = documents(spark, rows).withColumns({"lang": F.lit("xx"), "n_chars": F.lit(0).cast("long")})
+        docs = documents(spark, rows).selectExpr("*", "'xx' AS lang", "0L AS n_chars")
         docs.write.parquet(f"{tmp_path}/documents.parquet")
         items = frame(spark, [(0, ITEM)], "item_id bigint, text string")
         items.write.parquet(f"{tmp_path}/benchmark.parquet")
@@ -49,7 +48,8 @@ def test_each_stage_removes_its_own_fault_and_nothing_else(spark, tables):
         "packing": set(),
     }
     assert before.dtypes == layout
-    assert before.where("doc_id = 3").select("text", "n_chars").first() == (prose(3, 50), len(prose(3, 50)))
+    shortened = before.where("doc_id = 3").first()
+    assert (shortened.text, shortened.n_chars) == (prose(3, 50), len(prose(3, 50)))
 
 
 def test_no_documents_give_an_empty_plan(spark, tables):

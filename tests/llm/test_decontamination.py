@@ -54,7 +54,11 @@ def test_leaks_are_those_of_all_windows_and_need_no_python(spark, benchmark, mon
         f"{STOCK} {prose('innocent', 12)}",
         "too short",
     ]
-    texts = [f"{prose(n, before)} {p} {prose(-n, before // 2)}" for n, p in enumerate(passages) for before in (0, 85, 171)]
+    texts = [
+        f"{prose(number, before)} {passage} {prose(-number, before // 2)}"
+        for number, passage in enumerate(passages)
+        for before in (0, 85, 171)
+    ]
     rows = [*enumerate(texts), (0, "clean under a used id"), (None, ITEMS[1]), *ODD_ROWS]
     monkeypatch.setattr(decontamination, "store", store_native)
 
@@ -90,7 +94,8 @@ def test_packed_tallies_give_the_weighted_majority_of_each_bit(spark, width):
 def test_the_index_reports_each_fingerprint_within_its_radius_once(spark, index):
     draw = random.Random(0)
     prints = [sum(1 << bit for bit in draw.sample(range(64), n % 22)) for n in range(600)]
-    rows = frame(spark, [(n, (p ^ 2**63) - 2**63) for n, p in enumerate(prints)], "n bigint, p bigint")
+    signed = [(bits ^ 2**63) - 2**63 for bits in prints]
+    rows = frame(spark, enumerate(signed), "n bigint, p bigint")
 
     probes = rows.withColumn("key", F.explode(index.keys(F.col("p"))))
     met = probes.where((F.col("key") % (1 << 64 // index.blocks)).isin(index.flips()))

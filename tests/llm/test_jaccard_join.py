@@ -51,7 +51,8 @@ def test_one_unchanged_row_of_each_component_stays(spark):
     kept = drop_near_duplicates(docs)
 
     assert kept.dtypes == docs.dtypes
-    assert Counter(row.doc_id for row in kept.collect()) == Counter([1, 2, *range(9001, 9008), 9007, None, -5])
+    staying = [1, 2, *range(9001, 9008), 9007, None, -5]
+    assert Counter(row.doc_id for row in kept.collect()) == Counter(staying)
 
 
 def test_an_empty_table_has_no_components(no_documents):

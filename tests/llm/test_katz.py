@@ -53,7 +53,8 @@ def corpus():
 
 
 def in_order(rows):
-    return [value for row in sorted(rows, key=lambda row: (row[0] or 0, row[2], row[-1])) for value in row]
+    ordered = sorted(rows, key=lambda row: (row[0] or 0, row[2], row[-1]))
+    return [value for row in ordered for value in row]
 
 
 @pytest.mark.parametrize("order", [1, 2, 3])
@@ -70,12 +71,14 @@ def test_scores_are_those_of_the_plain_model(spark, small_blocks, order):
         counts = [known[gram[-1]] for gram in grams]
         base = sum(math.log10((c + 1) / (known.total() + len(known) + 1)) for c in counts)
         score = sum(math.log10(model.probability(gram)) for gram in grams)
-        return doc_id, held_out[doc_id], len(grams), sum(map(bool, counts)), known.total(), base, score
+        sizes = len(grams), sum(map(bool, counts)), known.total()
+        return doc_id, held_out[doc_id], *sizes, base, score
 
     assert in_order(scores.collect()) == pytest.approx(in_order(scored(*row) for row in rows))
     for context in [("w0", "w1"), ("only", "ever"), ("never", "w3"), ("w3", "never")]:
         history = context[3 - order :]
-        assert sum(model.probability((*history, word)) for word in [*known, "?"]) == pytest.approx(1)
+        mass = sum(model.probability((*history, word)) for word in [*known, "?"])
+        assert mass == pytest.approx(1)
 
 
 def test_discounts_free_the_mass_of_the_ngrams_seen_once():

@@ -54,7 +54,7 @@ def test_banding_finds_nearly_all_pairs_just_above_the_threshold(length):
     cut = [line[: 4 - (-(len(line) - 4) * 4 // 5)] for line in lines]
     minhash = MinHash()
 
-    first, second = (minhash.band_keys(pa.array(side)).reshape(-1, minhash.bands) for side in (lines, cut))
+    first, second = minhash.band_keys(pa.array(lines + cut)).reshape(2, -1, minhash.bands)
 
     assert (first == second).any(axis=1).mean() > 0.99
     assert not (first[1:] == second[:-1]).any()

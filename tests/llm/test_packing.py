@@ -2,7 +2,7 @@
 
 import random
 from collections import defaultdict
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -46,7 +46,8 @@ def test_sequences_hold_every_piece_of_every_document(spark):
     for doc_id, text in rows:
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
         ends = range((len(ids) - 1) % 64 + 1, len(ids) + 1, 64)
-        plain += [(doc_id, n, max(end - 64, 0), ids[max(end - 64, 0) : end]) for n, end in enumerate(ends)]
+        for number, (start, end) in enumerate(pairwise([0, *ends])):
+            plain.append((doc_id, number, start, ids[start:end]))
 
     packed = pack_pieces(token_pieces(documents(spark, rows), default_tokenizer(), 64), 64)
 
@@ -54,7 +55,9 @@ def test_sequences_hold_every_piece_of_every_document(spark):
     unpacked = [
         (doc_id, ids.tolist())
         for row in training_sequences(packed).collect()
-        for doc_id, ids in zip(row.doc_ids, arrays.sequences(np.frombuffer(row.ids, "<u4"), row.lengths))
+        for doc_id, ids in zip(
+            row.doc_ids, arrays.sequences(np.frombuffer(row.ids, "<u4"), row.lengths)
+        )
     ]
     assert bag(unpacked) == bag((row[0], row[3]) for row in plain)
 

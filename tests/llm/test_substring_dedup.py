@@ -46,7 +46,8 @@ def test_exactly_the_words_of_earlier_windows_go(spark, width, group_size):
 
     found = remove_repeats(documents(spark, rows), width, group_size).collect()
 
-    assert bag((row.doc_id, words(row.text), row.spans) for row in found) == bag(expected(rows, width))
+    remaining = [(row.doc_id, words(row.text), row.spans) for row in found]
+    assert bag(remaining) == bag(expected(rows, width))
 
 
 def test_the_remaining_words_keep_their_layout(spark):
