@@ -8,6 +8,8 @@ a SQL ``CHECK`` constraint, only *false* is a failure: a null passes every check
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from siltgate.functions.literals import sql_literal, sql_name
+
 
 def is_not_null(value: Column) -> Column:
     """The value is present."""
@@ -16,7 +18,7 @@ def is_not_null(value: Column) -> Column:
 
 def matches(value: Column, pattern: str) -> Column:
     """The whole text matches a Java regular expression."""
-    return value.rlike(rf"\A(?:{pattern})\z")
+    return value.rlike(_whole(pattern))
 
 
 def in_range(value: Column, low: float | None = None, high: float | None = None) -> Column:
@@ -34,6 +36,21 @@ def not_after(value: Column, other: str) -> Column:
     return value <= F.col(other)
 
 
-BUILT_IN_CHECKS = {
-    check.__name__: check for check in (is_not_null, matches, in_range, length_in_range, not_after)
+def _whole(pattern: str) -> str:
+    return rf"\A(?:{pattern})\z"
+
+
+def _outside(value: str, low: float | None = None, high: float | None = None) -> str:
+    return f"{value} NOT BETWEEN {sql_literal(low)} AND {sql_literal(high)}"
+
+
+# For each built-in check, the SQL text that finds its failures, from the column and the arguments.
+FAILURE_CONDITIONS = {
+    is_not_null: lambda value: f"{value} IS NULL",
+    matches: lambda value, pattern: f"{value} NOT RLIKE {sql_literal(_whole(pattern))}",
+    in_range: _outside,
+    length_in_range: lambda value, **bounds: _outside(f"length({value})", **bounds),
+    not_after: lambda value, other: f"{value} > {sql_name(other)}",
 }
+
+BUILT_IN_CHECKS = {check.__name__: check for check in FAILURE_CONDITIONS}

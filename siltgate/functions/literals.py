@@ -2,15 +2,15 @@
 
 import json
 from collections.abc import Iterable, Mapping
-from datetime import datetime
+from datetime import date, datetime
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 
-def constant(value: Any, data_type: str) -> Column:
+def constant(value: Any, data_type: str | DataType) -> Column:
     """A list, a dictionary or None as one constant of the given SQL type."""
     if value is None:
         return F.lit(None).cast(data_type)
@@ -18,6 +18,27 @@ def constant(value: Any, data_type: str) -> Column:
     return F.from_json(F.lit(text), data_type, {"mode": "FAILFAST"})
 
 
+def sql_literal(value: Any) -> str:
+    """A text, number, date, time, truth value or None as Spark SQL writes it."""
+    match value:
+        case None:
+            return "NULL"
+        case str():
+            return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        case datetime():
+            return f"TIMESTAMP '{value}'"
+        case date():
+            return f"DATE '{value}'"
+        case float():
+            return f"double('{value}')"
+    return str(value)
+
+
+def sql_name(column: str) -> str:
+    """A column or a nested field as Spark SQL writes it."""
+    return ".".join(f"`{part}`" for part in column.split("."))
+
+
 def literal_frame(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> DataFrame:
     """A frame of rows that the application already holds, such as one row per batch."""
     values = constant(list(rows), f"array<struct<{schema}>>")

@@ -14,8 +14,8 @@ from siltgate.operators.rules import Rule, is_invalid
 # 2^14 registers give a standard error of 0.8%.
 _HLL_BITS = 14
 
-# Counts are then off by less than 0.05% of all rows.
-_TRACKED_VALUES = 5_000
+# A sketch of n values is off by less than 2.5 / n of all rows. Spark allows a million.
+_LEAST_TRACKED, _MOST_TRACKED = 5_000, 1_000_000
 
 # Sketches of frequent values are large, so they are merged in this many groups first.
 _MERGE_GROUPS = 256
@@ -51,9 +51,12 @@ def version_lifetimes(history: DataFrame, percents: Sequence[int] = (50, 90, 99)
 def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> DataFrame:
     """The non-null values of each column that fill ``share`` of the rows, with estimated counts.
 
-    Values down to three quarters of that share may be listed too; the margin covers the sketch's
-    error for any share from 0.2% up.
+    Values down to three quarters of that share may be listed too; the sketch is made large
+    enough for that margin to cover its error. A share too small for any sketch is refused.
     """
+    if not 10 / _MOST_TRACKED <= share <= 1:
+        raise ValueError(f"The share must be from {10 / _MOST_TRACKED} to 1, not {share}")
+    tracked = max(_LEAST_TRACKED, round(10 / share))
     least = 0.75 * share
     texts = rows.select(*(F.col(name).cast("string") for name in columns))
     sketches = (
@@ -62,12 +65,12 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> Da
         .groupBy("column_name", "_group")
         .agg(
             F.count("*").alias("_rows"),
-            F.expr(f"approx_top_k_accumulate(value, {_TRACKED_VALUES})").alias("_sketch"),
+            F.expr(f"approx_top_k_accumulate(value, {tracked})").alias("_sketch"),
         )
         .groupBy("column_name")
         .agg(
             F.sum("_rows").alias("_rows"),
-            F.expr(f"approx_top_k_combine(_sketch, {_TRACKED_VALUES})").alias("_sketch"),
+            F.expr(f"approx_top_k_combine(_sketch, {tracked})").alias("_sketch"),
         )
     )
     top = F.expr(f"approx_top_k_estimate(_sketch, {math.ceil(2 / least)})")

@@ -3,7 +3,6 @@
 Everything here is a projection or a filter, so checking never shuffles.
 """
 
-import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
@@ -13,14 +12,12 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siltgate.functions.checks import BUILT_IN_CHECKS, is_not_null, matches
+from siltgate.functions.checks import BUILT_IN_CHECKS, FAILURE_CONDITIONS, is_not_null, matches
+from siltgate.functions.literals import sql_literal, sql_name
 
 ERRORS = "_errors"
 _ERRORS_TYPE = "array<struct<name: string, message: string, columns: array<string>>>"
 
-# A column prints its operators as calls, such as >=(age, 0). SQL takes those in backticks.
-_TEXT_OR_OPERATOR = re.compile(r"('(?:\\.|[^'\\])*')|([-+*/%<=>!]+|\band|\bor)(?=\()")
-
 Check = Callable[..., Column]
 
 
@@ -29,7 +26,8 @@ class Rule:
     """A named check on one column.
 
     ``check`` is called with the column and ``arguments``; see ``siltgate.functions.checks``.
-    The only criticality is ``error``: a row that breaks any rule is quarantined.
+    The only criticality is ``error``: a row that breaks any rule is quarantined. A rule with a
+    check of its own may give in ``fails_where`` the SQL condition that finds its failures.
     """
 
     name: str
@@ -38,6 +36,7 @@ class Rule:
     arguments: Mapping[str, Any] = field(default_factory=dict)
     criticality: str = "error"
     message: str = ""
+    fails_where: str = ""
 
     def __post_init__(self) -> None:
         if self.criticality != "error":
@@ -61,9 +60,15 @@ class Rule:
         )
 
     def failure_condition(self) -> str:
-        """The text of a filter that finds the rows that break the rule."""
-        printed = repr(self.holds()).removeprefix("Column<'").removesuffix("'>")
-        return "NOT " + _TEXT_OR_OPERATOR.sub(lambda found: found[1] or f"`{found[2]}`", printed)
+        """The text of a filter that finds the rows that break the rule.
+
+        If the rule has no such text, the filter is one for the rows that ``with_errors`` gives.
+        """
+        if self.fails_where:
+            return self.fails_where
+        if self.check in FAILURE_CONDITIONS:
+            return FAILURE_CONDITIONS[self.check](sql_name(self.column), **self.arguments)
+        return f"array_contains({ERRORS}.name, {sql_literal(self.name)})"
 
     def to_dict(self) -> dict[str, Any]:
         """The rule as plain data, with its check given by name."""

@@ -27,6 +27,14 @@ def test_keys_that_return_are_not_counted_again(spark):
     assert [row.ids_so_far for row in found] == pytest.approx(list(so_far), rel=0.03)
 
 
+def test_the_sketch_grows_for_a_small_share_and_refuses_a_tiny_one(spark):
+    rows = spark.range(400_000).selectExpr("if(id % 10000 = 0, -1, id) AS key")
+
+    assert [row.frequent_value for row in frequent_values(rows, ["key"], 1e-4).collect()] == ["-1"]
+    with pytest.raises(ValueError, match="share"):
+        frequent_values(rows, ["key"], 1e-7)
+
+
 def test_a_frequent_value_is_found_among_very_many_rare_ones(spark):
     value = "CASE WHEN id % 200 = 0 THEN -1 WHEN id % 500 = 1 THEN -2 WHEN id % 3 > 0 THEN id END"
     rows = spark.range(400_000, numPartitions=7).selectExpr(f"{value} AS value")

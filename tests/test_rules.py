@@ -1,5 +1,7 @@
 """Declaring rules, and what they say about rows."""
 
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -75,7 +77,7 @@ def test_without_rules_every_row_is_valid(rows):
         (Rule("r", "name", length_in_range, {"low": 1, "high": 100}), [3, 7]),
         (Rule("r", "name", matches, {"pattern": r"\w*|it's and(\(so\))"}), [1, 2, 4, 5, 6]),
         (Rule("r", "id", not_after, {"other": "age"}), [2, 5]),
-        (Rule("r", "age", is_even), [2, 5]),
+        (Rule("r", "age", is_even, fails_where="age % 2 != 0"), [2, 5]),
     ],
 )
 def test_a_check_and_the_text_of_its_condition_find_the_same_rows(rows, rule, failing_ids):
@@ -85,6 +87,15 @@ def test_a_check_and_the_text_of_its_condition_find_the_same_rows(rows, rule, fa
     assert bag(rows.where(rule.failure_condition()).select("id")) == expected
 
 
+def test_every_rule_has_a_condition_that_runs(spark):
+    rows = spark.range(3).selectExpr("id", "date_add(DATE '2025-02-28', int(id)) AS `seen on`")
+    dated = Rule("in_time", "seen on", in_range, {"high": date(2025, 3, 1)})
+    own = Rule("it's even", "id", is_even)
+
+    assert rows.where(dated.failure_condition()).collect() == [(2, date(2025, 3, 2))]
+    assert with_errors(rows, [dated, own]).where(own.failure_condition()).first().id == 1
+
+
 def test_rules_survive_being_stored(folder):
     rules = [*PERSON_RULES, Rule("even", "age", is_even)]
     save_rules(folder / "rules.json", rules)
