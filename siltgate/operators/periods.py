@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from siltgate.functions.times import epoch_micros, moment
 from siltgate.operators.skew import join_per_key
-from siltgate.operators.timeline import BUSY_ROWS, Timeline, busy_keys
+from siltgate.operators.timeline import BUSY_ROWS, Timeline
 from siltgate.session import pin
 
 # Stands in for the end of an open version; later than any date with a four-digit year.
@@ -92,10 +92,8 @@ def with_version_at(
         .groupBy(*keys, "_size", cell.alias("_cell"), step.alias("_step"))
         .agg(F.max("version").alias("version"), F.max(time).alias(time))
     )
-    bounds = versions.select(*keys, F.explode(F.array("start_at", "end_at")))
-    busy = busy_keys(asked.union(bounds), keys, time, busy_rows)
     answers = (
-        Timeline([*keys, "_size", "_cell"], ["_step"], busy)
+        Timeline.of(points, [*keys, "_size", "_cell"], ["_step"], busy_rows)
         .max_so_far(points, F.col("version"), "_best")
         .where(F.col(time).isNotNull())
         .groupBy(*keys, time)
@@ -148,6 +146,19 @@ def integrity_faults(
     )
 
 
+def departures(
+    history: DataFrame, current: DataFrame, keys: Sequence[str], cutoff: str | datetime
+) -> DataFrame:
+    """The keys that are not ``current`` and whose ``versions`` had all ended by the cutoff."""
+    return (
+        history.select(*keys, "end_at")
+        .unionByName(current.select(*keys), allowMissingColumns=True)
+        .groupBy(*keys)
+        .agg(F.max(_end()).alias("left_at"), F.count("*").alias("versions"))
+        .where(F.col("left_at") <= moment(cutoff))
+    )
+
+
 def daily_counts(history: DataFrame, keys: Sequence[str]) -> DataFrame:
     """For every day of the history: versions opened and closed, and keys present at its end."""
     start_day, end_day = F.to_date("start_at"), F.to_date("end_at")

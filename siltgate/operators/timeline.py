@@ -1,8 +1,9 @@
 """Window functions along each key's rows in time order, without putting a busy key in one task.
 
-An ordinary key is one window partition. A busy key is cut into one-minute slices, each of them a
-partition of its own. What a row needs from the other slices comes from a second window over one
-summary row per slice. Results are the same whichever keys count as busy.
+An ordinary key is one window partition. A busy key is cut into slices at the times of sampled rows,
+so slices hold about equally many rows however the times are spaced. Each slice is a partition of
+its own, and what a row needs from the other slices comes from a second window over one summary row
+per slice. Results are the same whichever keys count as busy and wherever they are cut.
 """
 
 from collections.abc import Callable, Sequence
@@ -10,58 +11,69 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from siltgate.functions.times import position
+from siltgate.functions.literals import constant
 
 BUSY_ROWS = 100_000
 _SAMPLED_PER_BUSY_KEY = 50
 _MOST_LISTED_KEYS = 1_000
-_SLICE_MICROS = 60_000_000
+_MOST_CUTS = 16_383
 
 
-def busy_keys(
-    rows: DataFrame, keys: Sequence[str], time: str, busy_rows: int = BUSY_ROWS
-) -> Column | None:
-    """A condition for the keys with roughly ``busy_rows`` times or more; None if there are none.
+def _earlier(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
 
-    The keys are found in a sample. If there are too many to list, every key counts as busy.
-    """
-    key = F.xxhash64(*keys)
-    fraction = min(1.0, _SAMPLED_PER_BUSY_KEY / busy_rows)
-    found = (
-        rows.where(F.pmod(F.xxhash64(*keys, time), F.lit(1 << 30)) < fraction * (1 << 30))
-        .groupBy(key.alias("key"))
-        .agg(F.approx_count_distinct(time, rsd=0.2).alias("times"))
-        .where(F.col("times") >= fraction * busy_rows)
-        .take(_MOST_LISTED_KEYS + 1)
-    )
-    if len(found) > _MOST_LISTED_KEYS:
-        return F.lit(True)
-    return key.isin([row.key for row in found]) if found else None
 
+def _cuts_reached(cuts: Column, count: int, value: Column) -> Column:
+    """How many of ``count`` sorted cuts are at most the value, by binary search."""
+    steps = constant([1 << power for power in reversed(range(count.bit_length()))], "array<int>")
 
-def _earlier(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, -1)
+    def advanced(passed: Column, step: Column) -> Column:
+        return F.when(F.get(cuts, passed + step - 1) <= value, passed + step).otherwise(passed)
+
+    return F.aggregate(steps, F.lit(0), advanced)
 
 
 @dataclass(frozen=True)
 class Timeline:
-    """The order of each key's rows.
+    """The order of each key's rows, which must be unique by ``keys`` and ``order``.
 
-    The rows must be unique by ``keys`` and ``order``, which bounds the size of a slice. The first
-    column of ``order`` is a time or a number. ``busy`` picks the keys to cut into slices.
+    ``slice_no`` is null for the rows of an ordinary key, and never falls along those of a busy one.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
-    busy: Column | None = None
+    slice_no: Column | None = None
 
     @classmethod
     def of(
         cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], busy_rows: int = BUSY_ROWS
     ) -> "Timeline":
-        """A timeline that slices the keys that are busy in ``rows``."""
-        return cls(keys, order, busy_keys(rows, keys, order[0], busy_rows))
+        """A timeline that slices the keys with roughly ``busy_rows`` times or more in ``rows``.
+
+        If there are too many such keys to list, every key is sliced.
+        """
+        key, draw = F.xxhash64(*keys), F.xxhash64(*keys, *order)
+        fraction = min(1.0, _SAMPLED_PER_BUSY_KEY / busy_rows)
+        drawn = rows.where(F.pmod(draw, F.lit(1 << 30)) < fraction * (1 << 30))
+        found = (
+            drawn.groupBy(key.alias("key"))
+            .agg(F.approx_count_distinct(draw, rsd=0.2).alias("times"))
+            .where(F.col("times") >= fraction * busy_rows)
+            .take(_MOST_LISTED_KEYS + 1)
+        )
+        if not found:
+            return cls(keys, order)
+
+        busy = key.isin([r.key for r in found]) if len(found) <= _MOST_LISTED_KEYS else F.lit(True)
+        sample = drawn.where(busy).select(draw.alias("_draw"), *order).distinct()
+        spelled = sample.orderBy("_draw").select(*(F.col(name).cast("string") for name in order))
+        taken = [row.asDict() for row in spelled.take(_MOST_CUTS)]
+        typed = ArrayType(rows.select(*order).schema).simpleString()
+        cuts = constant(taken, ArrayType(spelled.schema)).cast(typed)
+        slice_no = _cuts_reached(F.sort_array(cuts), len(taken), F.struct(*order))
+        return cls(keys, order, F.when(busy, slice_no))
 
     def previous(self, rows: DataFrame, value: Column, name: str) -> DataFrame:
         """Add the ``value`` of the key's previous row. The value itself must never be null."""
@@ -107,18 +119,16 @@ class Timeline:
     ) -> DataFrame:
         """Apply ``look`` within each slice and across the slices' summaries, and combine both."""
         by_key = Window.partitionBy(*self.keys)
-        if self.busy is None:
+        if self.slice_no is None:
             return rows.withColumn(name, look(value, by_key.orderBy(*self.order)))
 
         if "_slice" not in rows.columns:
-            time = position(F.col(self.order[0]), rows.schema[self.order[0]].dataType)
-            minute = F.when(self.busy, F.floor(time / _SLICE_MICROS))
-            rows = rows.withColumn("_slice", F.struct(*self.keys, minute.alias("_minute")))
+            rows = rows.withColumn("_slice", F.struct(*self.keys, self.slice_no.alias("_no")))
         from_other_slices = (
-            rows.where(self.busy)
+            rows.where(F.col("_slice._no").isNotNull())
             .groupBy(*self.keys, "_slice")
             .agg(summary.alias("_far"))
-            .select("_slice", look(F.col("_far"), by_key.orderBy("_slice._minute")).alias("_far"))
+            .select("_slice", look(F.col("_far"), by_key.orderBy("_slice._no")).alias("_far"))
         )
         near = look(value, Window.partitionBy("_slice").orderBy(*self.order))
         return (
