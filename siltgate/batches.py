@@ -1,6 +1,5 @@
 """What identifies a batch, and what can become of one."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from enum import StrEnum
 from typing import NamedTuple
@@ -24,6 +23,16 @@ class Batch(NamedTuple):
         """Whether the batch replaces the current state; any other batch is merged into it."""
         return self.load_type == FULL
 
+    @property
+    def label(self) -> str:
+        """The batch in hexadecimal, in which any text is a safe folder name."""
+        return "-".join(text.encode().hex().upper() for text in self)
+
+    @classmethod
+    def from_label(cls, label: str) -> "Batch":
+        """The batch that has this label."""
+        return cls(*(bytes.fromhex(text).decode() for text in label.split("-")))
+
     def __str__(self) -> str:
         return f"{self.load_type}/{self.folder}"
 
@@ -36,7 +45,7 @@ class Status(StrEnum):
     # Refused for its rows.
     OVER_THRESHOLD = "over_threshold"
     REPEATED_IDS = "repeated_ids"
-    # Not needed, because a later full batch replaces whatever it brings.
+    # Checked but not loaded: a later full batch was loaded first, and would be set back by it.
     SUPERSEDED = "superseded"
     # At the replica: refused by the primary site, still being copied, or waiting behind a copy.
     STOPPED = "stopped"
@@ -64,12 +73,6 @@ class BatchCounts:
         return f"{self.invalid_rows} of {self.total_rows} rows ({self.invalid_rate:.2%}) invalid"
 
 
-def since_last_full(batches: Sequence[Batch]) -> list[Batch]:
-    """The part of a series that decides the final state: its last full batch and all after it."""
-    start = max((turn for turn, batch in enumerate(batches) if batch.is_full), default=0)
-    return list(batches[start:])
-
-
 def require_load_type(load_type: str) -> None:
     """Refuse anything but ``full`` and ``partial``."""
     if load_type not in LOAD_TYPES:

@@ -8,12 +8,13 @@ import argparse
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from siltgate.batches import LOAD_TYPES
 from siltgate.errors import SiltgateError
 from siltgate.functions.times import is_batch_name
 from siltgate.operators.quarantine import RunContext
-from siltgate.plans import failover, ingest, jobs, replay, report
+from siltgate.plans import failover, ingest, jobs, recovery, replay, report, retention, views
 from siltgate.session import build_session
 from siltgate.settings import LOCATIONS, Settings
 from siltgate.site import Site
@@ -49,11 +50,16 @@ def _publish(site: Site, args: Namespace) -> None:
 
 
 def _load(site: Site, args: Namespace) -> None:
-    ingest.ingest(site, args.load_type, args.batch, _context(site, args))
+    ingest.ingest(site, args.load_type, args.batch, _context(site, args), args.reload)
 
 
 def _backlog(site: Site, args: Namespace) -> None:
-    ingest.ingest_backlog(site, _context(site, args), args.skip_superseded)
+    ingest.ingest_backlog(site, _context(site, args))
+
+
+def _recover(site: Site, args: Namespace) -> None:
+    recovered = recovery.recover(site, _context(site, args))
+    recovered.orderBy("folder", "load_type").show(args.rows, truncate=False)
 
 
 def _preview(site: Site, args: Namespace) -> None:
@@ -69,7 +75,7 @@ def _replay(site: Site, args: Namespace) -> None:
 
 
 def _rebuild(site: Site, args: Namespace) -> None:
-    replay.replay_all(site, args.skip_superseded)
+    replay.replay_all(site)
 
 
 def _failover(site: Site, _: Namespace) -> None:
@@ -86,6 +92,14 @@ def _report(site: Site, args: Namespace) -> None:
         section.show(args.rows, truncate=80)
 
 
+def _sql(site: Site, args: Namespace) -> None:
+    views.run_sql(site, args.statement).show(args.rows, truncate=80)
+
+
+def _erase(site: Site, args: Namespace) -> None:
+    retention.erase_departed(site, args.cutoff).show(args.rows, truncate=False)
+
+
 def _adopt(site: Site, args: Namespace) -> None:
     getattr(site, args.table).adopt(args.path)
 
@@ -117,8 +131,8 @@ def _parser() -> argparse.ArgumentParser:
     for name, purpose in LOCATIONS.items():
         parser.add_argument(f"--{name.replace('_', '-')}", metavar="FOLDER", help=purpose)
 
-    typed, named, source, traced, loading, many, shown = (
-        argparse.ArgumentParser(add_help=False) for _ in range(7)
+    typed, named, source, traced, loading, shown = (
+        argparse.ArgumentParser(add_help=False) for _ in range(6)
     )
     typed.add_argument("load_type", choices=LOAD_TYPES)
     named.add_argument("--batch", type=_batch_name, default="", help="its time as yyyyMMddHHmmss")
@@ -131,11 +145,6 @@ def _parser() -> argparse.ArgumentParser:
         action="store_false",
         help="stop at the current-state table; a later history run still sees every load",
     )
-    many.add_argument(
-        "--skip-superseded",
-        action="store_true",
-        help="commit only from the last full batch on; the history then lacks the states before it",
-    )
     shown.add_argument("--rows", type=int, default=50, help="how many lines of a table to print")
 
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
@@ -147,19 +156,27 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command(_publish, "put records in a landing folder, named for now", typed, source, named)
-    command(_load, "load the newest or a named landing batch", typed, named, traced, loading)
-    command(_backlog, "load all waiting landing batches in time order", traced, loading, many)
+    load = command(_load, "load the newest or a named landing batch", typed, named, traced, loading)
+    load.add_argument("--reload", action="store_true", help="load it again, after a correction")
+    command(_backlog, "load all waiting landing batches in time order", traced, loading)
+    command(_recover, "load and account for the batches that no run took", traced, loading, shown)
     command(_preview, "show what loading the backlog would do, without doing it", shown)
     command(_check, "quarantine the errors of rows that belong to no batch", source, traced)
     command(_replay, "load the newest or named replicated batches", typed, loading).add_argument(
         "batches", nargs="*", type=_batch_name, help="in the order in which to load them"
     )
-    command(_rebuild, "load all replicated batches that are not loaded yet", loading, many)
+    command(_rebuild, "load all replicated batches that are not loaded yet", loading)
     command(_failover, "load as much as is safe while folders are still being copied", loading)
     command(_history, "carry new commits into the history and the operation log").add_argument(
         "--full-refresh", action="store_true", help="discard both and start again"
     )
     command(_report, "print the health report", shown)
+    command(_sql, "query bronze, silver, quarantine and operation_log", shown).add_argument(
+        "statement", help="Spark SQL"
+    )
+    command(_erase, "erase the keys that left long ago", shown).add_argument(
+        "cutoff", type=datetime.fromisoformat, help="the time by which they had left"
+    )
     adopt = command(_adopt, "start a table from existing Parquet files, without copying them")
     adopt.add_argument("table", choices=("bronze", "silver", "quarantine"))
     adopt.add_argument("path", help="Parquet files")

@@ -92,12 +92,3 @@ def position(time: Column, data_type: DataType) -> Column:
     if isinstance(data_type, TimestampType):
         return F.unix_micros(time)
     return epoch_micros(time.cast("timestamp_ntz"))
-
-
-def at_position(number: Column, data_type: DataType) -> Column:
-    """The least value of a type that has this ``position``."""
-    if isinstance(data_type, NumericType):
-        return number
-    if isinstance(data_type, TimestampType):
-        return F.timestamp_micros(number)
-    return moment(_EPOCH) + F.expr("INTERVAL 1 MICROSECOND") * number

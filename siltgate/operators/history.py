@@ -4,7 +4,7 @@ Source rows are first reduced to one *event* per key and sequence value, which c
 rows before the shuffle. A version is then a stretch of upserts with equal tracked values.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,6 +14,7 @@ from siltgate.functions.changes import DELETE, INSERT, POSTIMAGE, PREIMAGE
 from siltgate.functions.times import position
 from siltgate.operators.skew import join_per_key
 from siltgate.operators.timeline import Timeline
+from siltgate.session import pin
 
 # Two flags that ``sequence`` and ``precedence`` may name besides the source's columns.
 UPSERT = "_upsert"
@@ -61,11 +62,11 @@ class HistorySpec:
         """The columns that stay the same for as long as a version is open."""
         return [*self.keys, *self.tracked]
 
-    def timeline(self, rows: DataFrame) -> Timeline:
-        """The order of each key's events, with any key that is busy in ``rows`` cut into slices."""
+    def timeline(self, events: DataFrame) -> Timeline:
+        """The order of each key's events, with any busy key cut into slices."""
         if self.batched:
             return Timeline(self.keys, self.sequence)
-        return Timeline.of(rows, self.keys, self.sequence)
+        return Timeline.of(events, self.keys, self.sequence)
 
 
 def feed_spec(
@@ -93,16 +94,21 @@ def feed_spec(
 
 
 def row_stamp_spec(
-    keys: Sequence[str], tracked: Sequence[str], tie_break: Sequence[str] = ()
+    keys: Sequence[str],
+    tracked: Sequence[str],
+    tie_break: Sequence[str] = (),
+    untracked: Sequence[str] = (),
+    stamp: str = "batch_ts",
 ) -> HistorySpec:
-    """The history of a change feed by each image's own ``batch_ts``; any old image is a removal.
+    """The history of a change feed by each image's own ``stamp``; any old image is a removal.
 
     A removed image carries the stamp it was written with, so most closed versions have no length.
     """
     return HistorySpec(
         keys=keys,
-        sequence=("batch_ts", REMOVAL),
+        sequence=(stamp, REMOVAL),
         tracked=tracked,
+        untracked=untracked,
         precedence=tie_break,
         relevant=f"change_type IN ('{INSERT}', '{POSTIMAGE}', '{DELETE}', '{PREIMAGE}')",
         removal=f"change_type IN ('{DELETE}', '{PREIMAGE}')",
@@ -111,13 +117,7 @@ def row_stamp_spec(
 
 def to_events(rows: DataFrame, spec: HistorySpec) -> DataFrame:
     """One event per key and sequence value."""
-    removal = F.expr(spec.removal).eqNullSafe(True)
-    flagged = (
-        rows.where(spec.relevant)
-        .withColumns({UPSERT: ~removal, REMOVAL: removal})
-        .dropna(subset=[*spec.keys, *spec.sequence])
-    )
-    return winning_events(flagged, spec)
+    return winning_events(_flagged(rows, spec), spec)
 
 
 def winning_events(events: DataFrame, spec: HistorySpec) -> DataFrame:
@@ -145,7 +145,7 @@ def build_history(
     rows: DataFrame, spec: HistorySpec, timeline: Timeline | None = None
 ) -> DataFrame:
     """The history that the rows give, in whatever order they arrived."""
-    timeline = timeline or spec.timeline(rows)
+    timeline = timeline or spec.timeline(_flagged(rows, spec))
     return _stretches(to_events(rows, spec), spec, timeline).where(UPSERT).select(*spec.columns)
 
 
@@ -153,7 +153,7 @@ def annotated_history(
     rows: DataFrame, spec: HistorySpec, timeline: Timeline | None = None
 ) -> DataFrame:
     """The history with ``version_no`` per key and ``closed_by``: an update or a delete."""
-    timeline = timeline or spec.timeline(rows)
+    timeline = timeline or spec.timeline(_flagged(rows, spec))
     versions = _stretches(to_events(rows, spec), spec, timeline).where(UPSERT)
     by_upsert = F.col("_next")[UPSERT]
     closed_by = F.when(by_upsert, "update").when(~by_upsert, "delete")
@@ -163,13 +163,19 @@ def annotated_history(
 
 
 def continue_history(
-    open_versions: DataFrame, events: DataFrame, spec: HistorySpec, simultaneous: bool = False
+    open_versions: DataFrame | None,
+    events: DataFrame,
+    spec: HistorySpec,
+    simultaneous: bool = False,
+    keep_unchanged: bool = False,
+    hold: Callable[[DataFrame], DataFrame] = pin,
 ) -> DataFrame:
-    """Apply later events to the open versions of an existing history.
+    """Apply later events to the open versions of an existing history, if there is one.
 
-    Returns the given versions (``_was_open``), closed where an event ends them, and the new ones.
-    ``_changed`` is false for those that stay as they were. A key may have several open versions;
-    each is closed unless the key's first event repeats its tracked values.
+    Returns the new versions, and the given ones (``_was_open``) that an event ends or overwrites,
+    or all of them with ``keep_unchanged``. A key may have several open versions; each is closed
+    unless the key's first event repeats its tracked values. They are read and joined once, and
+    ``hold`` stores what is needed twice.
 
     Events are ``simultaneous`` if they share one sequence value, as those of a single commit do.
     No key then has a second event, and they need not be shuffled and sorted to find it.
@@ -181,8 +187,13 @@ def continue_history(
         )
     else:
         stretches = _stretches(events, spec, spec.timeline(events))
-    tracked = F.struct(*spec.tracked)
+    new = [*spec.columns, F.lit(False).alias("_was_open")]
+    if open_versions is None:
+        return stretches.where(UPSERT).select(*new)
+    if not simultaneous:
+        stretches = hold(stretches.select(*spec.columns, UPSERT, "_first"))
 
+    tracked = F.struct(*spec.tracked)
     opening = F.struct(UPSERT, tracked.alias("_tracked"), *spec.untracked, "start_at", "end_at")
     firsts = stretches.where("_first").select(*spec.keys, opening.alias("_opening"))
     first = F.col("_opening")
@@ -192,17 +203,16 @@ def continue_history(
         name: F.when(goes_on, first[name]).otherwise(F.col(name)) for name in spec.untracked
     }
     changed = (end_at.isNotNull() | goes_on) if spec.untracked else end_at.isNotNull()
-    matched = join_per_key(open_versions, firsts, spec.keys)
-    existing = matched.withColumns({**overwritten, "end_at": end_at, "_changed": changed})
-
-    # Taking these keys from the join spares a small update from shuffling all open versions.
-    continued = matched.where(goes_on).select(*spec.keys).distinct()
+    matched = hold(
+        join_per_key(open_versions, firsts, spec.keys, "left" if keep_unchanged else "inner")
+        .withColumns({**overwritten, "end_at": end_at})
+        .select(*spec.columns, goes_on.alias("_goes_on"), changed.alias("_changed"))
+    )
+    existing = matched if keep_unchanged else matched.where("_changed")
+    continued = matched.where("_goes_on").select(*spec.keys).distinct()
     upserts = stretches.where(UPSERT)
     added = join_per_key(upserts, continued, spec.keys, "left_anti", F.col("_first"))
-    yes, no = F.lit(True), F.lit(False)
-    return existing.select(*spec.columns, "_changed", yes.alias("_was_open")).unionByName(
-        added.select(*spec.columns, yes.alias("_changed"), no.alias("_was_open"))
-    )
+    return existing.select(*spec.columns, F.lit(True).alias("_was_open")).union(added.select(*new))
 
 
 def history_of_loads(
@@ -240,6 +250,16 @@ def history_of_extracts(
     return history_of_loads(timed, keys, tracked, tie_break, F.col(time), F.col("_next_extract"))
 
 
+def _flagged(rows: DataFrame, spec: HistorySpec) -> DataFrame:
+    """The rows that count, each marked as an upsert or a removal."""
+    removal = F.expr(spec.removal).eqNullSafe(True)
+    return (
+        rows.where(spec.relevant)
+        .withColumns({UPSERT: ~removal, REMOVAL: removal})
+        .dropna(subset=[*spec.keys, *spec.sequence])
+    )
+
+
 def _stretches(events: DataFrame, spec: HistorySpec, timeline: Timeline) -> DataFrame:
     """One row per unbroken stretch of equal events, be they upserts or removals.
 

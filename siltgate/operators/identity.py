@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siltgate.operators.skew import join_per_key
-from siltgate.session import pin
+from siltgate.session import pin, shared_folder
+from siltgate.sources.location import Location
 
 
 def handovers(history: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
@@ -45,9 +46,12 @@ def connected_groups(edges: DataFrame) -> DataFrame:
     MapReduce and Beyond" (2014), until every group is a star. Long chains halve in each pass, and
     the number of edges never grows.
     """
-    edges = pin(edges)
-    while not _are_stars(edges):
-        edges = pin(_small_star(_large_star(edges)).distinct())
+    spark = edges.sparkSession
+    with Location(spark, shared_folder(spark)).holding() as hold:
+        edges = hold(edges)
+        while not _are_stars(edges):
+            edges = hold(_small_star(_large_star(edges)).distinct())
+        edges = pin(edges)
 
     sizes = edges.groupBy("low").agg((F.count("*") + 1).alias("group_size"))
     leaves = join_per_key(edges, sizes, ["low"], "inner")

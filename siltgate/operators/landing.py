@@ -46,6 +46,11 @@ def is_among(batches: Collection[Batch]) -> Column:
     return wanted
 
 
+def batch_label() -> Column:
+    """The ``Batch.label`` of a row's batch."""
+    return F.concat(F.hex("folder"), F.lit("-"), F.hex("load_type"))
+
+
 def with_batch_details(rows: DataFrame, details: Sequence[Mapping], schema: str) -> DataFrame:
     """Add the columns of ``schema`` from one dictionary per batch, and drop all other batches."""
     if len(details) == 1:
@@ -125,3 +130,11 @@ def lost_updates(
     missed = valid_rows(in_batches(timed.where(~was_taken)), rules)
     arrived = valid_rows(timed.where(was_taken), rules)
     return drop_superseded(missed, arrived, keys, "_time").drop("_time")
+
+
+def surviving_rows(
+    rows: DataFrame, series: Sequence[Batch], wanted: Collection[Batch], keys: Sequence[str]
+) -> DataFrame:
+    """The rows of the ``wanted`` batches whose key no later batch of the series has."""
+    loads = with_turns(rows, series)
+    return drop_superseded(loads.where(is_among(wanted)), loads, keys, "_turn").select(rows.columns)

@@ -3,7 +3,7 @@
 Nothing is stored, so these also serve as a dry run of a backlog.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,10 +23,18 @@ _VERDICTS = (
 
 
 def load_ledger(
-    stored: DataFrame, rows: DataFrame, rules: Sequence[Rule], keys: Sequence[str], threshold: float
+    stored: DataFrame,
+    rows: DataFrame,
+    rules: Sequence[Rule],
+    keys: Sequence[str],
+    threshold: float,
+    superseded: Collection[Batch] = (),
 ) -> DataFrame:
-    """Per batch loaded onto ``stored``: its outcome, its operations and the table's size after."""
-    verdicts, loaded = _decide(rows, rules, keys, threshold)
+    """Per batch loaded onto ``stored``: its outcome, its operations and the table's size after.
+
+    The ``superseded`` batches are checked like the others, but not loaded.
+    """
+    verdicts, loaded = _decide(rows, rules, keys, threshold, superseded)
     operations = load_operations(stored, valid_rows(rows, rules), loaded, keys)
     # The rows stored to begin with belong to no batch. They sort first and so open the balance.
     return (
@@ -73,13 +81,20 @@ def running_scorecard(
 
 
 def _decide(
-    rows: DataFrame, rules: Sequence[Rule], keys: Sequence[str], threshold: float
+    rows: DataFrame,
+    rules: Sequence[Rule],
+    keys: Sequence[str],
+    threshold: float,
+    superseded: Collection[Batch] = (),
 ) -> tuple[DataFrame, list[Batch]]:
     """Every batch's verdict with the ``_turn`` at which it loads, and the batches that load."""
     verdicts = {
         Batch(row.folder, row.load_type): row.asDict()
         for row in batch_verdicts(rows, rules, keys, threshold).collect()
     }
+    for batch, verdict in verdicts.items():
+        if batch in superseded and verdict["status"] == Status.LOADED:
+            verdict["status"] = Status.SUPERSEDED
     loaded = sorted(batch for batch in verdicts if verdicts[batch]["status"] == Status.LOADED)
     for turn, batch in enumerate(loaded):
         verdicts[batch]["_turn"] = turn

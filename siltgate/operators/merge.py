@@ -5,7 +5,7 @@ Between two overwrites, a stored row is replaced by each merged row of its key i
 of them is deleted by the next overwrite. That *chain* gives every change row.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from siltgate.functions.literals import constant
 from siltgate.functions.times import parse_batch_name
 from siltgate.operators.landing import with_turns
 from siltgate.operators.skew import join_per_key
+from siltgate.session import pin
 
 
 def load_changes(
@@ -24,6 +25,7 @@ def load_changes(
     batches: Sequence[Batch],
     keys: Sequence[str],
     first_version: int = 0,
+    hold: Callable[[DataFrame], DataFrame] = pin,
 ) -> DataFrame:
     """The change rows of loading ``batches`` onto ``stored``, one commit each, in the given order.
 
@@ -31,12 +33,14 @@ def load_changes(
     stored row and inserts its own. Any other batch must hold each key once: it updates every
     stored row of its keys, changed or not, and inserts the rest. The result has the stored
     columns, ``change_type``, ``commit_version`` and ``commit_batch_ts``.
+
+    Merges read and join the stored table once; ``hold`` stores the rows that they match.
     """
     present, merged = _present_and_merged(stored, rows, batches)
     if all(batch.is_full for batch in batches):
         lives = present.withColumns({"_first": F.lit(True), "_replaced": F.lit(None).cast("int")})
     else:
-        lives = _follow_chains(present, merged, batches, keys)
+        lives = _follow_chains(present, merged, batches, keys, hold)
 
     entered = F.struct(
         F.when(F.col("_first"), INSERT).otherwise(POSTIMAGE).alias("change_type"), "_turn"
@@ -136,7 +140,11 @@ def _present_and_merged(
 
 
 def _follow_chains(
-    present: DataFrame, merged: DataFrame, batches: Sequence[Batch], keys: Sequence[str]
+    present: DataFrame,
+    merged: DataFrame,
+    batches: Sequence[Batch],
+    keys: Sequence[str],
+    hold: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     """Every row that a load touches, with ``_first`` of its chain and the turn ``_replaced``."""
     slot = [*keys, "_cleared"]
@@ -147,13 +155,14 @@ def _follow_chains(
         # At most one link per batch, since no merge repeats a key.
         updates = merged.groupBy(*slot).agg(F.sort_array(F.collect_list(link)).alias("_chain"))
 
-    # Without an overwrite only the matched rows matter, so small batches never shuffle the table.
-    overwrites = any(batch.is_full for batch in batches)
-    touched = join_per_key(present, updates, slot, "left" if overwrites else "inner")
-    known = (present if overwrites else touched).select(*slot).distinct()
+    if any(batch.is_full for batch in batches):
+        touched, known = join_per_key(present, updates, slot), present
+    else:
+        # Only the matched rows matter, so small batches never shuffle the table.
+        touched = known = hold(join_per_key(present, updates, slot, "inner"))
     chains = touched.select(
         *slot, F.concat(F.array(link), F.coalesce("_chain", F.array())).alias("_chain")
-    ).unionByName(join_per_key(updates, known, slot, "left_anti"))
+    ).unionByName(join_per_key(updates, known.select(*slot).distinct(), slot, "left_anti"))
 
     return chains.select("*", F.posexplode("_chain").alias("_position", "_link")).select(
         *slot,

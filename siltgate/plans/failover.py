@@ -1,8 +1,8 @@
 """Taking over at the replica, also while the primary site's folders are still being copied."""
 
 from siltgate.batches import Batch, Status
-from siltgate.plans.loading import load_clean_folders, log_outcomes, waiting_batches
-from siltgate.plans.replay import sync_quarantine
+from siltgate.plans.loading import load_sendings, plan_loads
+from siltgate.plans.replay import replica_outcomes, sync_quarantine
 from siltgate.site import Site
 
 
@@ -13,30 +13,27 @@ def fail_over(site: Site) -> dict[Batch, Status]:
     ``incomplete``, whole merges are ``held_back``, since they would be applied out of order; a
     whole full batch makes the gap irrelevant. Run it again as more files arrive.
     """
-    outbox, loaded = site.outbox, site.bronze.loads()
-    present = [*outbox.clean.batches(), *outbox.quarantine.batches()]
-    outcomes = dict.fromkeys(present, Status.INCOMPLETE)
-    sendings = outbox.sendings()
-    whole = {sending.batch for sending in sendings if outbox.has_arrived(sending)}
+    outbox = site.outbox
+    due, outcomes = plan_loads(site)
+    last = outbox.last_sendings()
+    whole = {batch for batch, sending in last.items() if outbox.has_arrived(sending)}
+    for batch in {*outbox.batches(), *last} - whole:
+        if outcomes.get(batch) != Status.ALREADY_LOADED:
+            outcomes[batch] = Status.INCOMPLETE
+
     ready, after_gap = [], False
-    for sending in sendings:
+    for sending in due:
         batch = sending.batch
-        if batch in loaded:
-            outcomes[batch] = Status.ALREADY_LOADED
-            after_gap &= not batch.is_full
-        elif batch not in whole:
-            outcomes[batch] = Status.INCOMPLETE
-            after_gap |= not sending.was_stopped
-        elif sending.was_stopped:
-            outcomes[batch] = Status.STOPPED
+        if not outbox.rows_of(sending) or (sending == last[batch] and batch not in whole):
+            after_gap, status = True, Status.INCOMPLETE
         elif after_gap and not batch.is_full:
-            outcomes[batch] = Status.HELD_BACK
+            status = Status.HELD_BACK
         else:
-            # Stays so only if a later full batch was loaded while this one was on its way.
-            outcomes[batch] = Status.SUPERSEDED
-            ready.append(batch)
-            after_gap = False
+            after_gap, status = False, Status.LOADED
+            ready.append(sending)
+        if batch:
+            outcomes[batch] = status
 
-    outcomes |= load_clean_folders(site, waiting_batches(site, ready))
+    load_sendings(site, ready)
     sync_quarantine(site, whole)
-    return log_outcomes({batch: outcomes[batch] for batch in sorted(filter(None, outcomes))})
+    return replica_outcomes(outcomes)

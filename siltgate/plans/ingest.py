@@ -4,6 +4,7 @@ A batch is checked, its errors are quarantined, the gate decides, its valid rows
 folder, and that folder is loaded. One batch and a whole backlog take the same few Spark jobs.
 """
 
+import hashlib
 import json
 import logging
 from collections.abc import Sequence
@@ -12,14 +13,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siltgate.batches import Batch, BatchCounts, Status, require_load_type
-from siltgate.errors import GateError
+from siltgate.errors import GateError, RepeatedKeysError
 from siltgate.functions.times import batch_name_for_now, is_batch_name
 from siltgate.operators.landing import list_batches, stamped
 from siltgate.operators.profile import rule_counts, rule_report
 from siltgate.operators.quarantine import NO_CONTEXT, RunContext, ad_hoc_records, batch_records
 from siltgate.operators.rules import invalid_rows, is_invalid, valid_rows, with_errors
-from siltgate.plans.loading import load_clean_folders, log_outcomes, waiting_batches
+from siltgate.plans.loading import (
+    load_sendings,
+    log_outcomes,
+    plan_loads,
+    refused_merges,
+    superseded_batches,
+    waiting_batches,
+)
 from siltgate.site import Site
+from siltgate.sources.batch_folders import require_no_batch_columns
+from siltgate.sources.outbox import Sending
 
 log = logging.getLogger(__name__)
 
@@ -32,6 +42,7 @@ def publish(site: Site, rows: DataFrame) -> list[Batch]:
 def publish_batch(site: Site, records: DataFrame, load_type: str, batch_name: str = "") -> Batch:
     """Put records in one landing folder, which is named for the present if the name is blank."""
     require_load_type(load_type)
+    require_no_batch_columns(records.columns)
     batch = Batch(batch_name.strip() or batch_name_for_now(), load_type)
     if not is_batch_name(batch.folder):
         raise ValueError(f"A batch is named by its time as yyyyMMddHHmmss, not {batch_name!r}")
@@ -42,10 +53,17 @@ def publish_batch(site: Site, records: DataFrame, load_type: str, batch_name: st
 
 
 def ingest(
-    site: Site, load_type: str, batch_name: str = "", context: RunContext = NO_CONTEXT
+    site: Site,
+    load_type: str,
+    batch_name: str = "",
+    context: RunContext = NO_CONTEXT,
+    reload: bool = False,
 ) -> dict[Batch, Status]:
     """Load one landing batch: the named one, or the newest of its type if the name is blank.
 
+    A batch that was loaded before changes nothing, unless ``reload`` is set. It is then checked
+    anew, as after a correction by its sender, and gets a new commit that the replica follows.
+
     Raises:
         NoBatchError: There is no such batch.
         IncompleteBatchError: Its folder is still being written.
@@ -53,37 +71,61 @@ def ingest(
         RepeatedKeysError: The batch is to be merged but holds a key twice.
     """
     require_load_type(load_type)
-    return ingest_batch(site, site.landing.find(load_type, batch_name), context)
+    return ingest_batch(site, site.landing.find(load_type, batch_name), context, reload)
 
 
-def ingest_batch(site: Site, batch: Batch, context: RunContext = NO_CONTEXT) -> dict[Batch, Status]:
-    """Take one batch through all steps, unless it was loaded before."""
-    if batch in site.bronze.loads():
+def ingest_batch(
+    site: Site, batch: Batch, context: RunContext = NO_CONTEXT, reload: bool = False
+) -> dict[Batch, Status]:
+    """Take one batch through all steps; see ``ingest``."""
+    edition = _next_editions(site).get(batch, 0)
+    if edition and not reload:
         return log_outcomes({batch: Status.ALREADY_LOADED})
     site.landing.require_written([batch])
-    rows = site.landing.read([batch])
-    counts = check_and_quarantine(site, rows, [batch], context)
-    if not _pass_gate(site, rows, counts):
+    if edition:
+        site.outbox.keep_edition(batch)
+    counts, verdicts = _examine(site, [batch], context)
+    site.outbox.write_manifest([Sending(batch, verdicts[batch], edition, _as_checked(site, batch))])
+    if verdicts[batch] == Status.OVER_THRESHOLD:
         raise GateError(batch, counts[batch], site.threshold)
-    return log_outcomes(site.bronze.load(site.outbox.clean.read([batch]), [batch]))
+    if verdicts[batch] == Status.REPEATED_IDS:
+        raise RepeatedKeysError(batch)
+    site.bronze.commit(site.outbox.clean.read([batch]), [batch], {batch: edition})
+    return log_outcomes(verdicts)
+
+
+def ingest_backlog(site: Site, context: RunContext = NO_CONTEXT) -> dict[Batch, Status]:
+    """Handle every batch that was never loaded; see ``ingest_batches``."""
+    return ingest_batches(site, waiting_batches(site), context)
 
 
-def ingest_backlog(
-    site: Site, context: RunContext = NO_CONTEXT, skip_superseded: bool = False
+def ingest_batches(
+    site: Site, batches: Sequence[Batch], context: RunContext = NO_CONTEXT
 ) -> dict[Batch, Status]:
-    """Load all waiting batches in time order, one commit each, skipping those that are refused.
+    """Check, quarantine and report these waiting batches, and give each accepted one a commit.
 
-    With ``skip_superseded``, the batches that a later full one replaces are checked and get their
-    folders, but no commit. That is quicker if the history does not need the states in between.
+    The table ends as if they had been loaded in time order. So loaded batches that are newer than
+    one of them are merged once more after it, and a batch from before the last overwrite is
+    ``superseded``. A batch that was not loaded keeps its verdict, and is not checked again, until
+    its files, the rules or the threshold change.
     """
-    batches = waiting_batches(site, site.landing.batches())
     site.landing.require_written(batches)
-    outcomes = dict.fromkeys(batches, Status.OVER_THRESHOLD)
-    for series in site.landing.series(batches):
-        rows = site.landing.read(series)
-        passed = _pass_gate(site, rows, check_and_quarantine(site, rows, series, context))
-        outcomes |= load_clean_folders(site, passed, skip_superseded)
-    return log_outcomes(outcomes)
+    checked = {batch: _as_checked(site, batch) for batch in sorted(batches)}
+    outcomes = {
+        batch: sent.status
+        for batch, sent in site.outbox.last_sendings().items()
+        if not sent.is_load and sent.checked == checked.get(batch)
+    }
+    if unchecked := [batch for batch in checked if batch not in outcomes]:
+        verdicts = _examine(site, unchecked, context)[1]
+        accepted = [batch for batch in unchecked if verdicts[batch] == Status.LOADED]
+        verdicts |= dict.fromkeys(superseded_batches(site, accepted), Status.SUPERSEDED)
+        sendings = [Sending(batch, verdicts[batch], 0, checked[batch]) for batch in unchecked]
+        sendings += _merges_to_repeat(site, [s.batch for s in sendings if s.is_load])
+        site.outbox.write_manifest(sorted(sendings, key=lambda sending: sending.batch))
+        outcomes |= verdicts
+    load_sendings(site, plan_loads(site)[0])
+    return log_outcomes({batch: outcomes[batch] for batch in checked})
 
 
 def check_and_quarantine(
@@ -91,8 +133,9 @@ def check_and_quarantine(
 ) -> dict[Batch, BatchCounts]:
     """Check the batches' rows, log what each rule found, and store the errors."""
     rules = site.layout.rules
-    # The rules run over all rows once; counts, examples and records come from the invalid ones.
-    with site.root.holding(rows.where(is_invalid(rules))) as rejected:
+    # Counts, examples and records all come from one pass that picks out the invalid rows.
+    with site.root.holding() as hold:
+        rejected = hold(rows.where(is_invalid(rules)))
         invalid = with_errors(rejected, rules)
         counts = dict.fromkeys(batches, BatchCounts())
         for line in rule_report(rule_counts(rows, rules, rejected), invalid, rules).collect():
@@ -123,11 +166,46 @@ def check_table(site: Site, rows: DataFrame, context: RunContext = NO_CONTEXT) -
         site.quarantine.append(ad_hoc_records(invalid, site.layout.payload, context))
 
 
-def _pass_gate(site: Site, rows: DataFrame, counts: dict[Batch, BatchCounts]) -> list[Batch]:
-    """Write the clean folders of the batches within the threshold, and announce all batches."""
-    for batch, size in counts.items():
-        log.info("Batch %s: %s", batch, size)
-    passed = [batch for batch in counts if counts[batch].passes(site.threshold)]
-    site.outbox.clean.write(valid_rows(rows, site.layout.rules), passed)
-    site.outbox.write_manifest(list(counts))
-    return passed
+def _examine(
+    site: Site, batches: Sequence[Batch], context: RunContext
+) -> tuple[dict[Batch, BatchCounts], dict[Batch, Status]]:
+    """Store the batches' errors and clean folders, and tell whether each may be loaded."""
+    counts, passed = {}, []
+    for series in site.landing.series(batches):
+        rows = site.landing.read(series)
+        counts |= check_and_quarantine(site, rows, series, context)
+        within = [batch for batch in series if counts[batch].passes(site.threshold)]
+        passed += site.outbox.clean.write(valid_rows(rows, site.layout.rules), within)
+    for batch in batches:
+        log.info("Batch %s: %s", batch, counts[batch])
+        if batch.is_full and (dropped := site.landing.undeclared_columns(batch)):
+            log.warning("Batch %s: the layout leaves out its columns %s", batch, dropped)
+    return counts, {
+        **dict.fromkeys(batches, Status.OVER_THRESHOLD),
+        **dict.fromkeys(passed, Status.LOADED),
+        **dict.fromkeys(refused_merges(site, passed), Status.REPEATED_IDS),
+    }
+
+
+def _as_checked(site: Site, batch: Batch) -> str:
+    """A digest of everything on which a batch's verdict depends."""
+    rules = [rule.to_dict() for rule in site.layout.rules]
+    basis = [site.landing.location(batch).contents(), rules, site.threshold]
+    return hashlib.sha256(json.dumps(basis, default=str).encode()).hexdigest()[:16]
+
+
+def _next_editions(site: Site) -> dict[Batch, int]:
+    return {batch: edition + 1 for batch, edition in sorted(site.bronze.commits())}
+
+
+def _merges_to_repeat(site: Site, late: Sequence[Batch]) -> list[Sending]:
+    """The merges since the last overwrite that these batches would otherwise set back."""
+    loads, editions = site.bronze.loads(), _next_editions(site)
+    overwrite = max((version for batch, version in loads.items() if batch.is_full), default=-1)
+    return [
+        sending._replace(edition=editions[sending.batch])
+        for sending in site.outbox.sendings()
+        if loads.get(sending.batch, -1) > overwrite
+        and sending.edition == editions[sending.batch] - 1
+        and any(batch < sending.batch for batch in late)
+    ]

@@ -49,7 +49,8 @@ def update_history(site: Site, full_refresh: bool = False) -> None:
             columns.append(field.name)
             feed = feed.with_column(field)
     spec = site.layout.history_spec(columns)
-    follow_feed(feed, spec, site.silver, site.operation_log, site.checkpoints, full_refresh)
+    stores = (site.silver, site.operation_log, site.checkpoints)
+    follow_feed(feed, spec, *stores, full_refresh, state_partitions=site.state_partitions)
 
 
 def update_and_report(site: Site) -> dict[str, int]:

@@ -1,36 +1,104 @@
-"""What both sites share: finding the waiting batches, loading them, and telling the outcome."""
+"""What both sites share: loading clean folders in the order of the outbox's manifests.
+
+The primary site and the replica follow the same list by the same rules, so they end up equal.
+"""
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterator, Sequence
 
 from siltgate.batches import Batch, Status
+from siltgate.errors import IncompleteBatchError
+from siltgate.operators.gate import ambiguous_merges
 from siltgate.site import Site
+from siltgate.sources.batch_folders import BatchFolders
+from siltgate.sources.outbox import Sending
 
 log = logging.getLogger(__name__)
 
 
-def waiting_batches(site: Site, batches: Iterable[Batch]) -> list[Batch]:
-    """The batches that were not loaded, except those that a loaded full batch has outdated."""
+def waiting_batches(site: Site) -> list[Batch]:
+    """The landing batches that were never loaded, however old they are."""
     loaded = site.bronze.loads()
-    last_full = max((batch for batch in loaded if batch.is_full), default=Batch("", ""))
-    return [batch for batch in batches if batch not in loaded and batch > last_full]
-
-
-def load_clean_folders(
-    site: Site, batches: Sequence[Batch], skip_superseded: bool = False
-) -> dict[Batch, Status]:
-    """Commit the batches' clean folders in the given order, skipping merges that are refused."""
-    clean, outcomes = site.outbox.clean, {}
-    for series in clean.series(batches):
-        outcomes |= site.bronze.load(
-            clean.read(series), series, skip_refused=True, skip_superseded=skip_superseded
-        )
-    return outcomes
+    return [batch for batch in site.landing.batches() if batch not in loaded]
+
+
+def superseded_batches(site: Site, batches: Sequence[Batch]) -> list[Batch]:
+    """The batches that are older than the full batch which last overwrote the table."""
+    loads = site.bronze.loads()
+    overwrite = max((batch for batch in loads if batch.is_full), key=loads.get, default=None)
+    return [batch for batch in batches if overwrite and batch < overwrite]
+
+
+def refused_merges(site: Site, batches: Sequence[Batch]) -> set[Batch]:
+    """The partial batches whose clean folder holds a key twice."""
+    clean, refused = site.outbox.clean, set()
+    for series in clean.series([batch for batch in batches if not batch.is_full]):
+        refused |= ambiguous_merges(clean.read(series), site.layout.keys)
+    return refused
+
+
+def plan_loads(site: Site) -> tuple[list[Sending], dict[Batch, Status]]:
+    """The sendings that the table has yet to take, in order, and the status of all others.
+
+    Nothing before the table's last overwrite is needed. After a load that is due, every later one
+    is due too, even if it was made ahead of its turn: its rows must not be set back.
+    """
+    outbox, commits = site.outbox, site.bronze.commits()
+    sendings = outbox.sendings()
+    loads = [(sending.batch, sending.edition) for sending in sendings]
+    overwrite = max((load for load in commits if load[0].is_full), key=commits.get, default=None)
+    start = loads.index(overwrite) if overwrite in loads else 0
+
+    unchecked = [s for s in sendings[start:] if not (s.status or (s.batch, s.edition) in commits)]
+    refused = refused_merges(site, [s.batch for s in unchecked if outbox.rows_of(s)])
+
+    due, outcomes, newest = [], {}, -1
+    for turn, (sending, load) in enumerate(zip(sendings, loads, strict=True)):
+        if not sending.is_load or sending.batch in refused:
+            outcomes[sending.batch] = sending.status or Status.REPEATED_IDS
+        elif turn < start:
+            was_loaded = load in commits
+            outcomes[sending.batch] = Status.ALREADY_LOADED if was_loaded else Status.SUPERSEDED
+        elif not due and commits.get(load, -1) > newest:
+            outcomes[sending.batch], newest = Status.ALREADY_LOADED, commits[load]
+        else:
+            due.append(sending)
+    outcomes.pop(None, None)
+    return due, outcomes
+
+
+def load_sendings(site: Site, sendings: Sequence[Sending]) -> dict[Batch, Status]:
+    """Give each of these sendings one commit, in order.
+
+    Raises:
+        IncompleteBatchError: A folder or a manifest has not arrived whole. Nothing was loaded.
+    """
+    for folders, editions in list(_runs(site, sendings)):
+        for series in folders.series(list(editions)):
+            site.bronze.commit(folders.read(series), series, editions)
+    return {sending.batch: Status.LOADED for sending in sendings}
 
 
 def log_outcomes(outcomes: dict[Batch, Status]) -> dict[Batch, Status]:
     """Log each outcome, as a warning if the batch needs attention, and pass them on."""
     for batch, status in outcomes.items():
-        fine = status in (Status.LOADED, Status.ALREADY_LOADED, Status.SUPERSEDED)
+        fine = status in (Status.LOADED, Status.ALREADY_LOADED)
         log.log(logging.INFO if fine else logging.WARNING, "Batch %s: %s", batch, status)
     return outcomes
+
+
+def _runs(
+    site: Site, sendings: Sequence[Sending]
+) -> Iterator[tuple[BatchFolders, dict[Batch, int]]]:
+    """Stretches of sendings that one query can load: from one place, and no batch twice."""
+    place, editions = None, {}
+    for sending in sendings:
+        if not (folders := site.outbox.rows_of(sending)):
+            missing = sending.batch or f"manifest {sending.manifest}"
+            raise IncompleteBatchError(f"Not all of {missing} has reached {site.outbox.root}")
+        if editions and (folders is not place or sending.batch in editions):
+            yield place, editions
+            editions = {}
+        place, editions[sending.batch] = folders, sending.edition
+    if editions:
+        yield place, editions

@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 
 from siltgate.batches import FULL, PARTIAL, Batch, Status, require_load_type
 from siltgate.errors import NoBatchError, RepeatedKeysError
-from siltgate.plans.loading import load_clean_folders, log_outcomes, waiting_batches
+from siltgate.plans.loading import load_sendings, log_outcomes, plan_loads
 from siltgate.site import Site
 
 
 def replay(site: Site, load_type: str, batch_names: Sequence[str] = ("",)) -> dict[Batch, Status]:
     """Load clean folders in the given order, and append their errors. A blank name is the newest.
 
-    Any batch can be merged, but only a full batch can overwrite the table.
+    Any batch can be merged, but only a full batch can overwrite the table. A batch that was loaded
+    before is loaded again only if the primary site has reloaded it since.
 
     Raises:
         NoBatchError: A batch is not there. Nothing was loaded.
@@ -29,8 +30,10 @@ def replay(site: Site, load_type: str, batch_names: Sequence[str] = ("",)) -> di
     site.outbox.require_whole(sources)
     rows = site.outbox.clean.read(set(sources)).withColumn("load_type", F.lit(load_type))
     batches = [Batch(source.folder, load_type) for source in sources]
+    sent = site.outbox.last_sendings()
+    editions = {batch: sent[source].edition for batch, source in zip(batches, sources, strict=True)}
     try:
-        outcomes = site.bronze.load(rows, batches)
+        outcomes = site.bronze.load(rows, batches, editions)
     except RepeatedKeysError as refusal:
         _append_errors_of(site, batches[: batches.index(refusal.batch)])
         raise
@@ -38,21 +41,26 @@ def replay(site: Site, load_type: str, batch_names: Sequence[str] = ("",)) -> di
     return log_outcomes(outcomes)
 
 
-def replay_all(site: Site, skip_superseded: bool = False) -> dict[Batch, Status]:
-    """Load every waiting clean folder in the primary site's order, and store all errors once.
+def replay_all(site: Site) -> dict[Batch, Status]:
+    """Make every load that the primary site made, in its order, and store all errors once.
 
-    This builds a replica from nothing and also resumes a replay that has stopped. With
-    ``skip_superseded`` it commits only from the last full batch on, and so recovers sooner.
+    This builds a replica from nothing and also resumes a replay that has stopped.
 
     Raises:
-        IncompleteBatchError: A batch is still being copied; ``fail_over`` loads what is safe.
+        IncompleteBatchError: A needed folder or manifest is missing or still being copied.
+            Nothing was loaded; ``fail_over`` loads what is safe.
     """
-    clean = site.outbox.clean.batches()
-    waiting = site.outbox.as_sent(waiting_batches(site, clean))
-    site.outbox.require_whole(waiting)
-    outcomes = load_clean_folders(site, waiting, skip_superseded)
-    stopped = [batch for batch in sync_quarantine(site) if batch not in clean]
-    return log_outcomes(dict(sorted((outcomes | dict.fromkeys(stopped, Status.STOPPED)).items())))
+    outbox = site.outbox
+    unannounced = set(outbox.batches()) - set(outbox.last_sendings())
+    errors = _errors_due(site)
+    outbox.require_whole(sorted({*unannounced, *errors}))
+    due, others = plan_loads(site)
+    outcomes = load_sendings(site, due)
+    sync_quarantine(site, errors)
+    for batch, status in others.items():
+        if batch in errors or status in (Status.REPEATED_IDS, Status.SUPERSEDED):
+            outcomes.setdefault(batch, status)
+    return replica_outcomes(outcomes)
 
 
 def sync_quarantine(site: Site, only: Collection[Batch] | None = None) -> list[Batch]:
@@ -60,19 +68,30 @@ def sync_quarantine(site: Site, only: Collection[Batch] | None = None) -> list[B
 
     A batch that the gate stopped has no clean folder, but its errors are brought in like others.
     """
-    outbox, stored = site.outbox, site.quarantine.batches()
-    sent = {sending.batch: sending.manifest for sending in outbox.sendings()}
-    due = {
-        batch: sent.get(batch)
-        for batch in outbox.quarantine.batches()
-        if (only is None or batch in only) and (batch, sent.get(batch)) not in stored.items()
-    }
+    due = {batch: n for batch, n in _errors_due(site).items() if only is None or batch in only}
     if due:
-        outbox.require_whole(due)
-        site.quarantine.put(outbox.quarantine.read(due), due)
+        site.outbox.require_whole(due)
+        site.quarantine.put(site.outbox.quarantine.read(due), due)
     return list(due)
 
 
+def replica_outcomes(outcomes: dict[Batch, Status]) -> dict[Batch, Status]:
+    """Log outcomes in time order. To the replica, a batch that failed the gate was ``stopped``."""
+    renamed = {Status.OVER_THRESHOLD: Status.STOPPED}
+    return log_outcomes({batch: renamed.get(s, s) for batch, s in sorted(outcomes.items())})
+
+
+def _errors_due(site: Site) -> dict[Batch, int | None]:
+    """The batches whose errors are announced or here but not stored, each with its manifest."""
+    sent, stored = site.outbox.last_sendings(), site.quarantine.batches()
+    announced = (batch for batch, each in sent.items() if each.holds and each.holds["quarantine"])
+    manifests = {
+        batch: sent[batch].manifest if batch in sent else None
+        for batch in sorted({*announced, *site.outbox.quarantine.batches()})
+    }
+    return {batch: n for batch, n in manifests.items() if (batch, n) not in stored.items()}
+
+
 def _find(site: Site, present: list[Batch], name: str) -> list[Batch]:
     """The newest folder of any load type, or the named one, a partial batch before others."""
     folder = name or max((batch.folder for batch in present), default="")

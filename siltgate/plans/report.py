@@ -11,7 +11,7 @@ from siltgate.functions.changes import operation_counts
 from siltgate.functions.literals import literal_frame
 from siltgate.operators import summaries
 from siltgate.operators.ledger import load_ledger
-from siltgate.plans.loading import waiting_batches
+from siltgate.plans.loading import superseded_batches, waiting_batches
 from siltgate.site import Site
 
 
@@ -43,9 +43,10 @@ def report(site: Site) -> dict[str, DataFrame]:
 
 def backlog_preview(site: Site) -> DataFrame:
     """What loading each waiting batch would do, in load order. Nothing is stored."""
-    rows = site.landing.read(waiting_batches(site, site.landing.batches()))
-    layout = site.layout
-    ledger = load_ledger(site.bronze.read(), rows, layout.rules, layout.keys, site.threshold)
+    waiting, layout = waiting_batches(site), site.layout
+    stored, rows = site.bronze.read(), site.landing.read(waiting)
+    superseded = superseded_batches(site, waiting)
+    ledger = load_ledger(stored, rows, layout.rules, layout.keys, site.threshold, superseded)
     return ledger.orderBy("folder", "load_type")
 
 

@@ -117,3 +117,10 @@ def full_load_loss_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     rows, newest = newest_batch(landing_area(spark, data_dir, FULL))
     losses = compare.overwrite_losses(read_table(spark, data_dir, "bronze_base"), rows, RULES, KEYS)
     return losses if newest else losses.limit(0)
+
+
+def shipped_feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For a feed received from elsewhere: the commits that show lost, doubled or altered rows."""
+    shipped = read_table(spark, data_dir, "shipped_feed")
+    faults = feed.feed_faults(shipped, KEYS, [*VALUES, "batch_ts"])
+    return faults.where("unpaired_images + unknown_removals > 0")

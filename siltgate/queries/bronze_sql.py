@@ -100,6 +100,9 @@ SELECT commit_version, sum(n)::BIGINT AS images, sum(unpaired)::BIGINT AS unpair
         AS unknown_removals
 FROM per_id GROUP BY commit_version"""
 
+SHIPPED_FEED_AUDIT = f"""WITH bronze_feed AS (FROM shipped_feed)
+FROM ({FEED_INTEGRITY_AUDIT}) WHERE unpaired_images + unknown_removals > 0"""
+
 FULL_SNAPSHOT_DIFF = f"""WITH {LANDING},
 accepted AS (
     SELECT folder, lag(folder) OVER (ORDER BY folder) AS previous_folder

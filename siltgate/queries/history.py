@@ -25,7 +25,7 @@ from siltgate.queries.inputs import (
     refusal_logged,
 )
 from siltgate.session import pin
-from siltgate.settings import Settings
+from siltgate.settings import Layout, Settings
 from siltgate.site import Site
 from siltgate.sources.feed import ChangeFeed
 from siltgate.streaming.history import follow_feed, start_operation_log
@@ -59,6 +59,19 @@ def silver_update_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return site.silver.read()
 
 
+def silver_row_stamp_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored history of a site that orders changes by each row's own stamp.
+
+    A removed image carries an old stamp, so later deliveries revise the stored versions.
+    """
+    site = new_site(spark, data_dir, layout=Layout(sequence_by="batch_ts"))
+    inbox = Inbox.of_feed(spark, data_dir, deliveries=3)
+    feed, spec = ChangeFeed(inbox.files), site.layout.history_spec([*KEYS, *VALUES])
+    for _ in inbox.deliveries():
+        follow_feed(feed, spec, site.silver, site.operation_log, site.checkpoints)
+    return site.silver.read()
+
+
 def silver_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """An existing history continued from the change feed, across a crash and a restart."""
     site, inbox = new_site(spark, data_dir, "silver_base"), Inbox.of_feed(spark, data_dir)

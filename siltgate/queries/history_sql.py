@@ -52,6 +52,8 @@ SCD2_ROW_SEQUENCED = f"""WITH events AS (
 {VERSIONS}
 FROM versions"""
 
+SILVER_ROW_STAMP_JOB = SCD2_ROW_SEQUENCED
+
 SCD2_UNTRACKED_COLUMN = f"""WITH {_FEED_EVENTS},
 marked AS (
     SELECT *, NOT coalesce(upsert AND lag(upsert) OVER w AND name = lag(name) OVER w, false) AS new

@@ -4,6 +4,8 @@ import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import partial
+from itertools import pairwise
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +15,7 @@ from siltgate.batches import BATCH, Batch
 from siltgate.errors import Refusal
 from siltgate.operators.landing import is_among, list_batches
 from siltgate.session import concurrently, scratch_path
-from siltgate.settings import PERSONS, Layout, Settings
+from siltgate.settings import PERSONS, Settings
 from siltgate.site import Site
 from siltgate.sources.feed import file_stream
 from siltgate.sources.location import Location
@@ -42,9 +44,16 @@ TABLES = {
     "silver_base": schemas.HISTORY,
     "quarantine_log": schemas.QUARANTINE,
     "bronze_feed": schemas.CHANGE_FEED,
+    # A copy of another table's change feed, as it was received.
+    "shipped_feed": schemas.CHANGE_FEED,
     # The clean and the quarantine folders that reached a replica.
     "replica_clean": _IN_FOLDERS,
     "replica_errors": f"{schemas.QUARANTINE}, folder string",
+    # Both sites' listings of those folders.
+    "replica_files": (
+        "file_no bigint, area string, folder string, file_name string, "
+        "bytes_sent bigint, bytes_arrived bigint"
+    ),
 }
 
 
@@ -80,9 +89,9 @@ def scratch(spark: SparkSession) -> Location:
     return Location(spark, scratch_path(spark))
 
 
-def new_site(spark: SparkSession, data_dir: str, *stored: str, layout: Layout = PERSONS) -> Site:
+def new_site(spark: SparkSession, data_dir: str, *stored: str, **settings: Any) -> Site:
     """A site in a new folder, whose tables start as the named exported ones or else are absent."""
-    site = Site(spark, Settings(scratch_path(spark), layout=layout))
+    site = Site(spark, Settings(scratch_path(spark), **settings))
     adopt = {
         "bronze_base": lambda path: site.bronze.adopt(path, schemas.LANDING),
         "silver_base": lambda path: site.silver.adopt(path, schemas.HISTORY),
@@ -109,19 +118,23 @@ class Inbox:
         rows: The table.
         order: The column, with one value per batch or commit, in whose order the rows arrive.
         deliveries: Into how many runs of those values the table is split.
+        time: If given, the last delivery begins with the last value that is late by this column.
     """
 
-    def __init__(self, rows: DataFrame, order: str, deliveries: int):
+    def __init__(self, rows: DataFrame, order: str, deliveries: int, time: str = ""):
         root = scratch(rows.sparkSession)
         self._arrived = root / "inbox"
         self._waiting = [root / "waiting" / str(number) for number in range(deliveries)]
         self._schema = rows.schema
         self.files = self._arrived / "*"
 
-        values = sorted(row[0] for row in rows.select(order).distinct().collect())
+        times = sorted(rows.groupBy(order).agg(F.max(time or order)).collect())
+        values = [value for value, _ in times]
+        late = [n for n in range(1, len(times)) if times[n][1] < times[n - 1][1]]
+        last = late[-1] if late else len(values) * (deliveries - 1) // deliveries
+        edges = [last * number // (deliveries - 1) for number in range(deliveries)]
         writes = []
-        for number, waiting in enumerate(self._waiting):
-            start, stop = (len(values) * edge // deliveries for edge in (number, number + 1))
+        for waiting, (start, stop) in zip(self._waiting, pairwise([*edges, None]), strict=True):
             delivery = rows.where(F.col(order).isin(values[start:stop]))
             writes.append(partial(delivery.write.parquet, waiting.uri))
         concurrently(rows.sparkSession, *writes)
@@ -129,8 +142,9 @@ class Inbox:
 
     @classmethod
     def of_feed(cls, spark: SparkSession, data_dir: str, deliveries: int = 2) -> "Inbox":
-        """The change feed, arriving in the order of its commits."""
-        return cls(read_table(spark, data_dir, "bronze_feed"), "commit_version", deliveries)
+        """The change feed, arriving in the order of its commits, a late one after newer ones."""
+        feed = read_table(spark, data_dir, "bronze_feed")
+        return cls(feed, "commit_version", deliveries, time="commit_batch_ts")
 
     @classmethod
     def of_landing(cls, spark: SparkSession, data_dir: str, deliveries: int = 2) -> "Inbox":

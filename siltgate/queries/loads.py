@@ -8,9 +8,10 @@ from siltgate.errors import GateError
 from siltgate.functions.literals import literal_frame
 from siltgate.operators import ledger
 from siltgate.operators.gate import DEFAULT_THRESHOLD, count_batches
+from siltgate.operators.landing import list_batches
 from siltgate.operators.quarantine import RunContext
 from siltgate.operators.summaries import row_counts, side_by_side
-from siltgate.plans import ingest, jobs
+from siltgate.plans import ingest, jobs, recovery
 from siltgate.queries.inputs import (
     KEYS,
     RULES,
@@ -19,29 +20,28 @@ from siltgate.queries.inputs import (
     landing_area,
     landing_rows,
     new_site,
-    newest_batch,
     read_table,
     refusal_logged,
 )
 from siltgate.site import Site
 
 
-def _site_with_newest(spark: SparkSession, data_dir: str, load_type: str, *stored: str) -> Site:
-    """A primary site at which the newest batch of a load type has landed."""
+def _site_with_area(spark: SparkSession, data_dir: str, load_type: str, *stored: str) -> Site:
+    """A primary site with all folders of one landing area, stray ones included."""
     site = new_site(spark, data_dir, *stored)
-    site.landing.write(*newest_batch(landing_area(spark, data_dir, load_type)))
+    site.landing.write(landing_area(spark, data_dir, load_type))
     return site
 
 
 def _history_after_job(spark: SparkSession, data_dir: str, load_type: str) -> DataFrame:
-    site = _site_with_newest(spark, data_dir, load_type, "bronze_base", "silver_base")
+    site = _site_with_area(spark, data_dir, load_type, "bronze_base", "silver_base")
     with refusal_logged():
         jobs.load_job(site, load_type, context=_this_run(spark, f"{load_type}_load_job"))
     return site.silver.read()
 
 
 def _state_after_ingest(spark: SparkSession, data_dir: str, load_type: str) -> DataFrame:
-    site = _site_with_newest(spark, data_dir, load_type, "bronze_base")
+    site = _site_with_area(spark, data_dir, load_type, "bronze_base")
     with refusal_logged():
         ingest.ingest(site, load_type, context=_this_run(spark, f"ingest_{load_type}_batch"))
     return site.bronze.read()
@@ -51,13 +51,11 @@ def _this_run(spark: SparkSession, job: str) -> RunContext:
     return RunContext(script_path=job, run_id=spark.sparkContext.applicationId)
 
 
-def site_after_backlog(
-    spark: SparkSession, data_dir: str, *stored: str, skip_superseded: bool = False
-) -> Site:
+def site_after_backlog(spark: SparkSession, data_dir: str, *stored: str) -> Site:
     """A primary site that has worked off all landing batches."""
     site = new_site(spark, data_dir, *stored)
     site.landing.write(landing_rows(spark, data_dir))
-    ingest.ingest_backlog(site, _this_run(spark, "ingest_backlog"), skip_superseded)
+    ingest.ingest_backlog(site, _this_run(spark, "ingest_backlog"))
     return site
 
 
@@ -98,9 +96,22 @@ def ingest_partial_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current state after all waiting batches were taken in time order.
 
-    This is the way back after an outage. A refused batch is quarantined, logged and passed over.
+    Every accepted batch gets its own commit. A refused one is quarantined, logged and passed over.
     """
-    return site_after_backlog(spark, data_dir, "bronze_base", skip_superseded=True).bronze.read()
+    return site_after_backlog(spark, data_dir, "bronze_base").bronze.read()
+
+
+def outage_recovery_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of each batch that no scheduled run took, at a site that has since moved on.
+
+    The site first handles the batches that its runs name. The recovery then finds the others
+    itself, and leaves the table as if none had been missed.
+    """
+    site = new_site(spark, data_dir)
+    landed = site.landing.write(landing_rows(spark, data_dir))
+    taken = set(list_batches(read_table(spark, data_dir, "load_runs")))
+    ingest.ingest_batches(site, [batch for batch in landed if batch in taken])
+    return recovery.recover(site, _this_run(spark, "outage_recovery_job"))
 
 
 def stacked_loads_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,7 +181,7 @@ def ingest_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The sizes are those of a single undisturbed run.
     """
-    site = _site_with_newest(spark, data_dir, PARTIAL, "bronze_base", "quarantine_log")
+    site = _site_with_area(spark, data_dir, PARTIAL, "bronze_base", "quarantine_log")
     with refusal_logged():
         # The first attempt gets no further than the quarantine table.
         batch = site.landing.find(PARTIAL)

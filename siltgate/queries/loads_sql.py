@@ -5,6 +5,7 @@ from siltgate.queries.inputs_sql import (
     LANDING,
     MERGE_EVENTS,
     MERGED_STATE,
+    NO_ROWS,
     OPERATIONS,
     OVERWRITE_EVENTS,
     SENT_AT_PRIMARY,
@@ -84,3 +85,15 @@ UNION ALL SELECT 'clean', coalesce(
 UNION ALL SELECT 'bronze', (FROM added) + (SELECT count(*) FROM bronze_base)
 UNION ALL SELECT 'feed', (FROM added) + 2 * (SELECT count(*) FROM bronze_base JOIN batch USING (id))
 """
+
+OUTAGE_RECOVERY_JOB = f"""WITH {SENT_AT_PRIMARY}, {final_state(NO_ROWS)},
+fates AS (
+    SELECT turn, count(*) FILTER (replaced) AS superseded, count(*) - superseded AS recovered
+    FROM (
+        SELECT turn, turn < greatest((FROM last_full), max(turn) OVER (PARTITION BY id)) AS replaced
+        FROM sent)
+    GROUP BY turn)
+SELECT load_type, folder, if(status = 'loaded', 'accepted', status) AS status, invalid_rows,
+    coalesce(superseded, 0) AS superseded_rows, coalesce(recovered, 0) AS recovered_rows,
+    (SELECT count(*) FROM final_state) AS bronze_rows
+FROM batches ANTI JOIN load_runs USING (load_type, folder) LEFT JOIN fates USING (turn)"""

@@ -5,7 +5,7 @@ from siltgate.queries.inputs_sql import FAILED_RULES, LANDING, NAME_OK, RULES, V
 _PAYLOAD = """'{' || concat_ws(
     ',', '"id":' || id, '"name":' || to_json(name), '"age":' || age) || '}'"""
 
-_PARSED = """parsed AS (
+PARSED = """parsed AS (
     SELECT * EXCLUDE (fields),
         if(json_type(fields, 'id') LIKE '%INT', try_cast(fields ->> 'id' AS BIGINT), NULL) AS id,
         fields ->> 'name' AS name,
@@ -27,13 +27,13 @@ SELECT rule_name, error_message, faulty_column, {_PAYLOAD} AS row_payload,
 FROM (SELECT *, unnest({FAILED_RULES}) AS rule_name FROM landing_wide)
 JOIN rules USING (rule_name)"""
 
-QUARANTINE_REJECTED_ROWS = f"""WITH {_PARSED}
+QUARANTINE_REJECTED_ROWS = f"""WITH {PARSED}
 SELECT quarantine_timestamp, run_id, row_payload, id, name, age,
     list_sort(list(DISTINCT rule_name)) AS failed_rules, count(*) AS error_count,
     list_max(map_values(histogram(rule_name)))::BIGINT AS copies
 FROM parsed GROUP BY ALL"""
 
-QUARANTINE_HISTORY_LOOKUP = f"""WITH {_PARSED},
+QUARANTINE_HISTORY_LOOKUP = f"""WITH {PARSED},
 known AS (
     SELECT id, quarantine_timestamp, name AS known_name, age AS known_age, start_at AS known_since
     FROM (SELECT DISTINCT id, quarantine_timestamp FROM parsed) JOIN silver_base USING (id)
@@ -43,7 +43,7 @@ known AS (
 SELECT rule_name, row_payload, quarantine_timestamp, id, known_name, known_age, known_since
 FROM parsed LEFT JOIN known USING (id, quarantine_timestamp)"""
 
-QUARANTINE_REPAIR = f"""WITH {_PARSED},
+QUARANTINE_REPAIR = f"""WITH {PARSED},
 donors AS (
     SELECT id, name AS donor_name, age AS donor_age FROM bronze_base
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY batch_ts DESC, age DESC, name DESC) = 1)
@@ -54,7 +54,7 @@ FROM (
         if({NAME_OK}, name, coalesce(donor_name, name)) AS name, coalesce(age, donor_age) AS age
     FROM parsed LEFT JOIN donors USING (id))"""
 
-QUARANTINE_RESOLUTION_LAG = f"""WITH {_PARSED},
+QUARANTINE_RESOLUTION_LAG = f"""WITH {PARSED},
 rejected AS (
     SELECT id AS person, count(*) AS error_count, max(quarantine_timestamp) AS last_error_at
     FROM parsed WHERE id IS NOT NULL GROUP BY id)

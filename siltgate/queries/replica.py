@@ -1,16 +1,14 @@
 """The replica's jobs, run on the exported clean and quarantine folders."""
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siltgate.batches import FULL, PARTIAL, Batch, Status
+from siltgate.batches import FULL, PARTIAL, Status
 from siltgate.operators.compare import copies_on_each_side, table_difference
 from siltgate.operators.gate import folder_audit
-from siltgate.operators.landing import list_batches
+from siltgate.operators.transfer import transfer_audit
 from siltgate.plans import jobs, replay
-from siltgate.plans.loading import load_clean_folders
+from siltgate.plans.loading import load_sendings, plan_loads
 from siltgate.plans.report import health_totals, stored_per_batch
 from siltgate.queries.inputs import (
     KEYS,
@@ -22,40 +20,31 @@ from siltgate.queries.inputs import (
     refusal_logged,
 )
 from siltgate.queries.loads import site_after_backlog
-from siltgate.session import concurrently, scratch_path
-from siltgate.settings import Settings
+from siltgate.session import concurrently
 from siltgate.site import Site
 
 
 def site_with_outbox(
-    spark: SparkSession, data_dir: str, *stored: str, only: Collection[Batch] | None = None
+    spark: SparkSession, data_dir: str, *stored: str, trusted: bool = True
 ) -> Site:
-    """A site that the exported clean and quarantine folders have reached: all, or ``only`` some."""
-    site = new_site(spark, data_dir, *stored)
+    """A site that all exported clean and quarantine folders have reached, without manifests."""
+    site = new_site(spark, data_dir, *stored, trusted_outbox=trusted)
     clean = read_table(spark, data_dir, "replica_clean")
     errors = read_table(spark, data_dir, "replica_errors")
-    if only is not None:
-        errors = errors.where(F.col("folder").isin([batch.folder for batch in only]))
     concurrently(
         spark,
-        lambda: site.outbox.clean.write(clean, only),
+        lambda: site.outbox.clean.write(clean),
         lambda: site.outbox.quarantine.write(errors),
     )
     return site
 
 
-def _clean_batches(spark: SparkSession, data_dir: str, load_type: str | None = None) -> list[Batch]:
-    batches = list_batches(read_table(spark, data_dir, "replica_clean"))
-    return [batch for batch in batches if load_type in (None, batch.load_type)]
-
-
 def replica_full_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history after the replica has overwritten its state with the newest full batch.
 
     The primary site has checked the rows, so all of them are loaded.
     """
-    newest = _clean_batches(spark, data_dir, FULL)[-1:]
-    site = site_with_outbox(spark, data_dir, "bronze_base", "silver_base", only=newest)
+    site = site_with_outbox(spark, data_dir, "bronze_base", "silver_base")
     with refusal_logged():
         jobs.replica_job(site, FULL)
     return site.silver.read()
@@ -63,10 +52,7 @@ def replica_full_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replica_partial_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The health totals after the replica has merged the newest clean folder."""
-    batches = _clean_batches(spark, data_dir)
-    newest = [batch for batch in batches if batch.folder == batches[-1].folder]
-    stored = ("bronze_base", "silver_base", "quarantine_log")
-    site = site_with_outbox(spark, data_dir, *stored, only=newest)
+    site = site_with_outbox(spark, data_dir, "bronze_base", "silver_base", "quarantine_log")
     with refusal_logged():
         jobs.replica_job(site, PARTIAL)
     return health_totals(site)
@@ -78,8 +64,8 @@ def replica_catchup_job(spark: SparkSession, data_dir: str, behind: int = 3) ->
     They are merged oldest first and the history is updated once. If one of them holds an id twice,
     the job stops before that update.
     """
-    missed = _clean_batches(spark, data_dir, PARTIAL)[-behind:]
-    site = site_with_outbox(spark, data_dir, "bronze_base", "silver_base", only=missed)
+    site = site_with_outbox(spark, data_dir, "bronze_base", "silver_base")
+    missed = site.outbox.clean.batches(PARTIAL)[-behind:]
     with refusal_logged():
         jobs.catch_up_job(site, [batch.folder for batch in missed])
     return site.silver.read()
@@ -87,10 +73,9 @@ def replica_catchup_job(spark: SparkSession, data_dir: str, behind: int = 3) ->
 
 def replica_named_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current state after replaying, by name, the oldest partial batch that had no errors."""
-    faulty = {batch.folder for batch in list_batches(read_table(spark, data_dir, "replica_errors"))}
-    merges = _clean_batches(spark, data_dir, PARTIAL)
-    named = [batch for batch in merges if batch.folder not in faulty][:1]
-    site = site_with_outbox(spark, data_dir, "bronze_base", only=named)
+    site = site_with_outbox(spark, data_dir, "bronze_base")
+    faulty = {batch.folder for batch in site.outbox.quarantine.batches()}
+    named = [b for b in site.outbox.clean.batches(PARTIAL) if b.folder not in faulty][:1]
     with refusal_logged():
         replay.replay(site, PARTIAL, [batch.folder for batch in named])
     return site.bronze.read()
@@ -99,7 +84,7 @@ def replica_named_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def replica_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current state of a replica that was built from nothing but the replicated folders."""
     site = site_with_outbox(spark, data_dir)
-    replay.replay_all(site, skip_superseded=True)
+    replay.replay_all(site)
     return site.bronze.read()
 
 
@@ -109,9 +94,9 @@ def replica_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     Every batch that was applied has one row, and shows its operations and errors exactly once.
     """
     site = site_with_outbox(spark, data_dir, "bronze_base")
-    batches = site.outbox.clean.batches()
+    due, _ = plan_loads(site)
     # The first attempt commits half of the batches and stops before it has stored their errors.
-    load_clean_folders(site, batches[: len(batches) // 2])
+    load_sendings(site, due[: len(due) // 2])
     replay.replay_all(site)
     applied = dict.fromkeys(site.bronze.loads(), Status.LOADED)
     return stored_per_batch(site, applied).drop("status")
@@ -122,7 +107,7 @@ def replica_quarantine_sync(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Batches are recognized by their folder and not by their content, so equal records all stay.
     """
-    site = new_site(spark, data_dir, "quarantine_log")
+    site = new_site(spark, data_dir, "quarantine_log", trusted_outbox=True)
     site.outbox.quarantine.write(read_table(spark, data_dir, "replica_errors"))
     replay.sync_quarantine(site)
     replay.sync_quarantine(site)
@@ -135,6 +120,11 @@ def replica_folder_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return folder_audit(clean, read_table(spark, data_dir, "replica_errors"), RULES, KEYS)
 
 
+def replica_transfer_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """At a takeover, from both sites' file listings: which batches are whole and safe to replay."""
+    return transfer_audit(read_table(spark, data_dir, "replica_files"))
+
+
 def replica_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that would differ if the site fell back to the newest replicated full batch.
 
@@ -154,9 +144,9 @@ def primary_to_replica_roundtrip(spark: SparkSession, data_dir: str) -> DataFram
 
     This is the recovery drill: the second site sees only the outbox, and no row may differ.
     """
-    primary = site_after_backlog(spark, data_dir, skip_superseded=True)
-    replica = Site(spark, Settings(scratch_path(spark), outbox=primary.outbox.root.uri))
-    replay.replay_all(replica, skip_superseded=True)
+    primary = site_after_backlog(spark, data_dir)
+    replica = new_site(spark, data_dir, outbox=primary.outbox.root.uri)
+    replay.replay_all(replica)
 
     def compared(store: str, at_primary: DataFrame, at_replica: DataFrame) -> DataFrame:
         return table_difference(at_primary, at_replica).select(

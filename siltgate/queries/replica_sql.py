@@ -87,3 +87,21 @@ SELECT store, n AS primary_rows, n AS replica_rows, 0::BIGINT AS differing_rows
 FROM (
     SELECT 'bronze' AS store, count(*) AS n FROM final_state
     UNION ALL SELECT 'quarantine', count(*) FROM errors)"""
+
+REPLICA_TRANSFER_AUDIT = f"""WITH files AS (FROM replica_files WHERE {FOLDER_TIME} IS NOT NULL),
+loads AS (SELECT DISTINCT folder FROM files WHERE area = 'clean' AND bytes_sent IS NOT NULL),
+first_gap AS (
+    SELECT min(folder) FROM files SEMI JOIN loads USING (folder)
+    WHERE area = 'clean' AND bytes_sent IS DISTINCT FROM bytes_arrived),
+folders AS (
+    SELECT folder, count(bytes_sent) AS files_sent,
+        count(bytes_sent) FILTER (bytes_arrived IS NULL) AS files_missing,
+        count(*) FILTER (bytes_sent <> bytes_arrived) AS files_of_wrong_size,
+        count(bytes_arrived) FILTER (bytes_sent IS NULL) AS leftover_files,
+        CASE WHEN files_sent = 0 THEN 'never_sent' WHEN count(bytes_arrived) = 0 THEN 'absent'
+            WHEN files_missing + files_of_wrong_size + leftover_files = 0 THEN 'whole'
+            ELSE 'incomplete' END AS status
+    FROM files GROUP BY folder)
+SELECT *, status = 'whole' AND folder IN (FROM loads) AND coalesce(folder < (FROM first_gap), true)
+    AS safe_to_replay
+FROM folders"""

@@ -3,9 +3,33 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from siltgate.operators import summaries
+from siltgate.operators.feed import operation_log
 from siltgate.plans.report import scorecard
+from siltgate.plans.views import run_sql
 from siltgate.queries.inputs import KEYS, TIE_BREAK, new_site, read_table
 
+# What each batch left in a site's four tables, as a user would ask it in Spark SQL.
+BATCH_TRACE = """
+WITH stamped AS (
+    SELECT batch_ts AS time, 'current' AS trace FROM bronze
+    UNION ALL SELECT stack(2, start_at, 'opened', end_at, 'closed') FROM silver
+    UNION ALL SELECT quarantine_timestamp, 'error' FROM quarantine),
+traces AS (
+    SELECT translate(left(string(time), 19), '- :', '') AS source_batch, trace, count(*) AS n
+    FROM stamped WHERE time IS NOT NULL GROUP BY time, trace
+    UNION ALL
+    SELECT source_batch, stack(3, 'insert', inserts, 'update', updates, 'delete', deletes)
+    FROM operation_log)
+SELECT source_batch,
+    sum(if(trace = 'current', n, 0)) AS bronze_rows,
+    sum(if(trace = 'opened', n, 0)) AS versions_opened,
+    sum(if(trace = 'closed', n, 0)) AS versions_closed,
+    sum(if(trace = 'error', n, 0)) AS error_records,
+    sum(if(trace = 'insert', n, 0)) AS inserts,
+    sum(if(trace = 'update', n, 0)) AS updates,
+    sum(if(trace = 'delete', n, 0)) AS deletes
+FROM traces GROUP BY source_batch"""
+
 
 def health_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five headline counts over the current state, the history and the quarantine table."""
@@ -40,3 +64,13 @@ def bronze_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole history by id and start, with each version marked active or closed."""
     return summaries.history_listing(read_table(spark, data_dir, "silver_base"), KEYS, TIE_BREAK)
+
+
+def batch_trace_by_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each batch left in the current state, history, quarantine table and operation log.
+
+    It is asked in a SQL statement that knows the four tables only by their names.
+    """
+    site = new_site(spark, data_dir, "bronze_base", "silver_base", "quarantine_log")
+    site.operation_log.overwrite(operation_log(read_table(spark, data_dir, "bronze_feed")))
+    return run_sql(site, BATCH_TRACE)

@@ -39,3 +39,20 @@ SILVER_LISTING = """
 SELECT row_number() OVER (ORDER BY id, start_at, end_at NULLS LAST, age, name) AS line_no,
     id, name, age, start_at, end_at, if(end_at IS NULL, 'active', 'closed') AS status
 FROM silver_base"""
+
+BATCH_TRACE_BY_SQL = """
+SELECT strftime(batch_ts, '%Y%m%d%H%M%S') AS source_batch,
+    count(*) FILTER (place = 1) AS bronze_rows,
+    count(*) FILTER (place = 2) AS versions_opened,
+    count(*) FILTER (place = 3) AS versions_closed,
+    count(*) FILTER (place = 4) AS error_records,
+    count(*) FILTER (change_type = 'insert') AS inserts,
+    count(*) FILTER (change_type = 'update_postimage') AS updates,
+    count(*) FILTER (change_type = 'delete') AS deletes
+FROM (
+    SELECT batch_ts, 0 AS place, change_type FROM bronze_feed
+    UNION ALL SELECT batch_ts, 1, NULL FROM bronze_base
+    UNION ALL SELECT start_at, 2, NULL FROM silver_base
+    UNION ALL SELECT end_at, 3, NULL FROM silver_base WHERE end_at IS NOT NULL
+    UNION ALL SELECT quarantine_timestamp, 4, NULL FROM quarantine_log)
+GROUP BY source_batch"""

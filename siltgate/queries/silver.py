@@ -6,7 +6,8 @@ from siltgate.operators import periods
 from siltgate.operators.compare import reconcile
 from siltgate.operators.identity import connected_groups, handovers, with_group
 from siltgate.operators.summaries import most_changed
-from siltgate.queries.inputs import KEYS, TIE_BREAK, VALUES, read_table
+from siltgate.plans.retention import erase_departed
+from siltgate.queries.inputs import KEYS, TIE_BREAK, VALUES, new_site, read_table
 from siltgate.session import pin
 
 
@@ -59,3 +60,14 @@ def united_person_history(spark: SparkSession, data_dir: str) -> DataFrame:
     history = read_table(spark, data_dir, "silver_base")
     grouped = with_group(history, connected_groups(handovers(history, "id", VALUES)), "id")
     return periods.compact(grouped.select("group_id", *VALUES, "start_at", "end_at"))
+
+
+def erase_departed_persons(
+    spark: SparkSession, data_dir: str, cutoff: str = "2025-02-01 00:00:00"
+) -> DataFrame:
+    """The persons who had left by the cutoff, with how many versions and error records were erased.
+
+    History and quarantine table are stored anew without them. The exported files stay as they are.
+    """
+    site = new_site(spark, data_dir, "bronze_base", "silver_base", "quarantine_log")
+    return erase_departed(site, cutoff)

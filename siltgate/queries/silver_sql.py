@@ -1,5 +1,7 @@
 """The results of ``silver`` in DuckDB SQL."""
 
+from siltgate.queries.quarantine_sql import PARSED
+
 SILVER_AS_OF = """
 SELECT id, name, age, start_at FROM silver_base
 WHERE start_at <= TIMESTAMP '2025-02-01' AND coalesce(end_at > TIMESTAMP '2025-02-01', true)
@@ -86,3 +88,9 @@ lasting AS (
     FROM silver_base LEFT JOIN ({REKEYED_ID_GROUPS}) USING (id) WHERE ends > start_at),
 {_UNITED}
 SELECT id AS group_id, name, age, start_at, end_at FROM united"""
+
+ERASE_DEPARTED_PERSONS = f"""WITH {PARSED}
+SELECT id, max(end_at) AS left_at, count(*) AS versions_erased,
+    (SELECT count(*) FROM parsed WHERE parsed.id = silver_base.id) AS errors_erased
+FROM silver_base ANTI JOIN bronze_base USING (id)
+GROUP BY id HAVING count(*) FILTER (end_at <= TIMESTAMP '2025-02-01') = count(*)"""

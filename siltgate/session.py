@@ -12,6 +12,8 @@ _DEFAULTS = {
     "spark.ui.enabled": "false",
     # One job runs more generated classes than the default cache holds, and repeats many of them.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # The jobs add no classes to a session. With isolation, generated code is compiled for each.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python line of every column expression slows down building the plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -6,9 +6,13 @@ from dataclasses import dataclass, replace
 from pathlib import Path
 
 from siltgate import schemas
+from siltgate.functions.changes import INSERT, POSTIMAGE
 from siltgate.operators.gate import DEFAULT_THRESHOLD
-from siltgate.operators.history import HistorySpec, feed_spec
+from siltgate.operators.history import HistorySpec, feed_spec, row_stamp_spec
 from siltgate.operators.rules import PERSON_RULES, Rule
+from siltgate.streaming.runner import STATE_PARTITIONS
+
+_COMMIT_TIME = "commit_batch_ts"
 
 
 @dataclass(frozen=True)
@@ -23,6 +27,10 @@ class Layout:
         tie_break: Of a key's rows in one full batch, the history takes the greatest by these.
         untracked: Columns whose changes overwrite the open version in place.
         excluded: Columns that the history leaves out.
+        sequence_by: The column that orders and dates versions: by default the time of the batch
+            that caused a change, or else a stamp that each row has, such as ``batch_ts``.
+        delete_when: SQL condition for the change rows that close a version. If blank, these are
+            the deletes, and under a row's own stamp also the images before an update.
     """
 
     schema: str | None = schemas.LANDING
@@ -32,17 +40,25 @@ class Layout:
     tie_break: Sequence[str] = ("age", "name")
     untracked: Sequence[str] = ()
     excluded: Sequence[str] = ("batch_ts",)
+    sequence_by: str = _COMMIT_TIME
+    delete_when: str = ""
 
     def history_spec(self, columns: Sequence[str]) -> HistorySpec:
         """How the change feed of a table with these columns becomes versions."""
-        kept = [name for name in columns if name not in (*self.keys, *self.excluded)]
-        return feed_spec(
-            self.keys,
-            tracked=[name for name in kept if name not in self.untracked],
-            tie_break=[name for name in self.tie_break if name in columns],
-            untracked=[name for name in kept if name in self.untracked],
-            every_commit=True,
-        )
+        kept = [n for n in columns if n not in (*self.keys, *self.excluded, self.sequence_by)]
+        roles = {
+            "tracked": [name for name in kept if name not in self.untracked],
+            "tie_break": [name for name in self.tie_break if name in columns],
+            "untracked": [name for name in kept if name in self.untracked],
+        }
+        if self.sequence_by == _COMMIT_TIME:
+            spec = feed_spec(self.keys, **roles, every_commit=True)
+        else:
+            spec = row_stamp_spec(self.keys, **roles, stamp=self.sequence_by)
+        if not self.delete_when:
+            return spec
+        relevant = f"change_type IN ('{INSERT}', '{POSTIMAGE}') OR ({self.delete_when})"
+        return replace(spec, relevant=relevant, removal=self.delete_when)
 
 
 PERSONS = Layout()
@@ -62,7 +78,14 @@ LOCATIONS = {
 
 @dataclass(frozen=True)
 class Settings:
-    """The locations and the threshold of one site. A blank location lies below ``root``."""
+    """The locations and the threshold of one site. A blank location lies below ``root``.
+
+    Attributes:
+        trusted_outbox: The replicated folders come without manifests. They then count as whole,
+            and as sent in time order, so replay only once a copy has finished.
+        state_partitions: How many tasks hold the operation log's counts. A checkpoint keeps the
+            number with which it was started, until a full refresh.
+    """
 
     root: str
     landing_full: str = ""
@@ -75,6 +98,8 @@ class Settings:
     checkpoints: str = ""
     threshold: float = DEFAULT_THRESHOLD
     layout: Layout = PERSONS
+    trusted_outbox: bool = False
+    state_partitions: int = STATE_PARTITIONS
 
     def __post_init__(self) -> None:
         if not self.root.strip():

@@ -4,8 +4,9 @@ from pyspark.sql import SparkSession
 
 from siltgate import schemas
 from siltgate.batches import FULL, PARTIAL
+from siltgate.functions.literals import as_struct
 from siltgate.settings import Settings
-from siltgate.sources.batch_folders import BatchFolders
+from siltgate.sources.batch_folders import BatchFolders, require_no_batch_columns
 from siltgate.sources.bronze import BronzeTable
 from siltgate.sources.location import Location
 from siltgate.sources.outbox import Outbox
@@ -24,6 +25,7 @@ class Site:
         self.spark = spark
         self.layout = settings.layout
         self.threshold = settings.threshold
+        self.state_partitions = settings.state_partitions
         self.root = Location(spark, settings.root)
 
         def place(path: str, default: str) -> Location:
@@ -31,10 +33,11 @@ class Site:
 
         areas = {FULL: settings.landing_full, PARTIAL: settings.landing_partial}
         schema = self.layout.schema
+        require_no_batch_columns(as_struct(schema).names if schema else [])
         self.landing = BatchFolders(
             self.root / "landing", schema, {kind: path for kind, path in areas.items() if path}
         )
-        self.outbox = Outbox(place(settings.outbox, "outbox"), schema)
+        self.outbox = Outbox(place(settings.outbox, "outbox"), schema, settings.trusted_outbox)
         self.bronze = BronzeTable(
             place(settings.bronze, "bronze"), self.layout.keys, schema or schemas.LANDING
         )

@@ -7,16 +7,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siltgate.batches import BATCH, LOAD_TYPES, Batch
-from siltgate.errors import IncompleteBatchError, NoBatchError
+from siltgate.errors import IncompleteBatchError, LayoutError, NoBatchError
 from siltgate.functions.literals import as_struct, empty_frame
 from siltgate.functions.times import BATCH_NAME_LENGTH, is_batch_name
-from siltgate.operators.landing import in_batches, is_among
+from siltgate.operators.landing import batch_label, in_batches, is_among
 from siltgate.sources.feed import file_stream
 from siltgate.sources.location import Location
 
 # Any other load type than the usual two gets a folder with this prefix and its name in hex.
 _OTHER_AREA = "other-"
 
+_SAFE_NAME = r"\A[A-Za-z0-9_][A-Za-z0-9_.-]{0,63}\z"
+
 
 class BatchFolders:
     """The landing, clean or quarantine folders of a site.
@@ -85,6 +87,13 @@ class BatchFolders:
         )
         return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), areas)
 
+    def undeclared_columns(self, batch: Batch) -> list[str]:
+        """The columns of a batch's files that the declared schema leaves out."""
+        if self.schema is None:
+            return []
+        sent = self.root.spark.read.parquet(self.location(batch).uri).columns
+        return [name for name in sent if name not in as_struct(self.schema).names]
+
     def read_latest(self, load_type: str) -> DataFrame:
         """The rows of a load type's newest batch."""
         return self.read([self.find(load_type)])
@@ -102,8 +111,9 @@ class BatchFolders:
     def write(self, rows: DataFrame, batches: Collection[Batch] | None = None) -> list[Batch]:
         """Write one folder per batch in a single job, replacing only those, and list them.
 
-        Without ``batches``, every batch that has rows is written. With them, exactly these are,
-        even if empty. A new folder gets its name only once it is complete.
+        Without ``batches``, every folder that has rows is written, a stray one too if its name is
+        plain. With them, exactly these are, even if empty. A new folder gets its name only once it
+        is complete.
         """
         if batches is not None and not batches:
             return []
@@ -116,7 +126,12 @@ class BatchFolders:
                 self._area(load_type).make_folder()
             for batch, files in staged.items():
                 self._publish(files, self.location(batch))
-        return sorted(staged)
+        return sorted(batch for batch in staged if is_batch_name(batch.folder))
+
+    def take_over(self, files: Location, batch: Batch) -> None:
+        """Move a finished folder here, as that of a batch which has none yet."""
+        self._area(batch.load_type).make_folder()
+        files.move_to(self.location(batch))
 
     def _stage(
         self, rows: DataFrame, batches: Collection[Batch] | None, staging: Location
@@ -125,8 +140,7 @@ class BatchFolders:
         declared = as_struct(self.schema).names if self.schema else []
         stored = [name for name in rows.columns if name not in BATCH or name in declared]
         if batches is None:
-            candidates = rows.where(F.octet_length("folder") == BATCH_NAME_LENGTH)
-            return _write_apart(candidates, stored, staging)
+            return _write_apart(rows.where(F.col("folder").rlike(_SAFE_NAME)), stored, staging)
 
         chosen = rows.where(is_among(batches))
         if len(batches) == 1:
@@ -151,6 +165,8 @@ class BatchFolders:
         else:
             reader = reader.schema(self.schema)
         rows = reader.parquet(*(self.location(batch).uri for batch in batches))
+        if self.schema is None:
+            require_no_batch_columns(rows.columns)
         folder = F.lit(batches[0].folder) if len(batches) == 1 else _folder_of_file()
         return rows.withColumns({"load_type": F.lit(batches[0].load_type), "folder": folder})
 
@@ -164,20 +180,17 @@ class BatchFolders:
         return [*LOAD_TYPES, *decoded]
 
 
-def _write_apart(rows: DataFrame, stored: list[str], target: Location) -> dict[Batch, Location]:
-    """Write one partition per folder, and tell where those lie that are batches.
+def require_no_batch_columns(columns: Iterable[str]) -> None:
+    """Refuse a sender's column that the name of its batch would overwrite."""
+    if taken := [name for name in columns if name.lower() in BATCH]:
+        raise LayoutError(f"The columns {taken} tell a row's batch; send them under other names")
 
-    There is no shuffle, so a batch that holds most of the rows is still written by many tasks.
-    """
-    # In hex, any text is a safe folder name.
-    tag = F.concat_ws("-", F.hex("folder"), F.hex("load_type")).alias("_batch")
-    rows.select(*stored, tag).write.partitionBy("_batch").parquet(target.uri)
-    written = {}
-    for name in target.names():
-        if name.startswith("_batch="):
-            texts = name.removeprefix("_batch=").split("-")
-            written[Batch(*(bytes.fromhex(text).decode() for text in texts))] = target / name
-    return {batch: files for batch, files in written.items() if is_batch_name(batch.folder)}
+
+def _write_apart(rows: DataFrame, stored: list[str], target: Location) -> dict[Batch, Location]:
+    """Write one partition per folder, and tell where each lies."""
+    labelled = rows.select(*stored, batch_label().alias("_part"))
+    written = target.write_apart(labelled, F.col("_part"))
+    return {Batch.from_label(label): target / name for label, name in written.items()}
 
 
 def _folder_of_file() -> Column:

@@ -2,18 +2,19 @@
 
 A load writes its change rows and nothing else. The current state is read as the rows of the last
 overwrite, or of a snapshot, with the later merges laid over them, so a merge writes in proportion
-to its batch and not to the table.
+to its batch and not to the table. Change rows are stored apart by the role that they have in this,
+so a read never touches those that are only of the past.
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siltgate import schemas
-from siltgate.batches import BATCH, Batch, Status, since_last_full
+from siltgate.batches import BATCH, Batch, Status
 from siltgate.errors import LayoutError, NoTableError, RepeatedKeysError
 from siltgate.functions.changes import is_new_image, is_old_image
 from siltgate.functions.literals import as_struct, empty_frame, schema_text
@@ -84,7 +85,8 @@ class BronzeTable(Versioned):
         state = self._state()
         if not state["next_commit"]:
             return empty_frame(self.spark, _feed_schema(state))
-        return self.spark.read.schema(_feed_schema(state)).parquet(self._feed_files(state).uri)
+        reader = self.spark.read.schema(_feed_schema(state))
+        return reader.parquet(self._feed_files(state).uri, recursiveFileLookup=True)
 
     def feed(self) -> ChangeFeed:
         """The change feed, for reading as a stream."""
@@ -96,46 +98,59 @@ class BronzeTable(Versioned):
             opening = as_inserts(self.scan(state["adopted"], state["schema"]), _BEFORE_ALL_COMMITS)
         return ChangeFeed(self._feed_files(state), _feed_schema(state), state["table_id"], opening)
 
+    def commits(self) -> dict[tuple[Batch, int], int]:
+        """The last commit version of every batch and edition that was loaded."""
+        return {(Batch(*batch), edition): n for batch, edition, n in self._state()["loads"]}
+
     def loads(self) -> dict[Batch, int]:
-        """The commit version of every batch that was loaded."""
-        return {Batch(*batch): version for *batch, version in self._state()["loads"]}
+        """The last commit version of every batch that was loaded."""
+        return {Batch(*batch): version for batch, _, version in self._state()["loads"]}
 
     def load(
-        self,
-        rows: DataFrame,
-        batches: Sequence[Batch],
-        skip_refused: bool = False,
-        skip_superseded: bool = False,
+        self, rows: DataFrame, batches: Sequence[Batch], editions: Mapping[Batch, int] | None = None
     ) -> dict[Batch, Status]:
-        """Give each batch one commit, in the given order, unless it was loaded before.
+        """``commit`` each batch, unless its edition, by default the first, was loaded before.
 
-        A merge that repeats a key is refused. The batches before it are committed and
-        ``RepeatedKeysError`` is raised, or with ``skip_refused`` the later ones go ahead too.
+        Raises:
+            RepeatedKeysError: A merge holds a key twice. The batches before it were committed.
+        """
+        editions, done = dict.fromkeys(batches, 0) | dict(editions or {}), self.commits()
+        waiting = [b for b in dict.fromkeys(batches) if (b, editions[b]) not in done]
+        merges = [batch for batch in waiting if not batch.is_full]
+        refused = ambiguous_merges(rows.where(is_among(merges)), self.keys) if merges else set()
+        accepted = list(takewhile(lambda batch: batch not in refused, waiting))
+        self.commit(rows, accepted, editions)
+        if refused:
+            raise RepeatedKeysError(waiting[len(accepted)])
+        return dict.fromkeys(batches, Status.ALREADY_LOADED) | dict.fromkeys(waiting, Status.LOADED)
 
-        With ``skip_superseded``, the batches before the last full one get no commit. The table
-        ends up the same for less work, but its feed lacks the states in between.
+    def commit(
+        self, rows: DataFrame, batches: Sequence[Batch], editions: Mapping[Batch, int]
+    ) -> None:
+        """Give each batch one commit, in the given order. No merge may hold a key twice.
 
         A full batch also replaces the table's columns. If it changes a column's type, the earlier
         change rows can no longer be read with the new ones, and the table counts as recreated.
         """
-        done = self.loads()
-        waiting = [batch for batch in dict.fromkeys(batches) if batch not in done]
-        merges = [batch for batch in waiting if not batch.is_full]
-        refused = ambiguous_merges(rows.where(is_among(merges)), self.keys) if merges else set()
-        if refused and not skip_refused:
-            accepted = list(takewhile(lambda batch: batch not in refused, waiting))
-            self._commit(rows, accepted)
-            raise RepeatedKeysError(waiting[len(accepted)])
-        accepted = [batch for batch in waiting if batch not in refused]
-        if skip_superseded:
-            accepted = since_last_full(accepted)
-        self._commit(rows, accepted)
-        return {
-            **dict.fromkeys(batches, Status.ALREADY_LOADED),
-            **dict.fromkeys(waiting, Status.SUPERSEDED),
-            **dict.fromkeys(accepted, Status.LOADED),
-            **dict.fromkeys(refused, Status.REPEATED_IDS),
-        }
+        if not batches:
+            return
+        state, sent = self._state(), rows.drop(*BATCH)
+        merges = list(takewhile(lambda batch: not batch.is_full, batches))
+        same_layout = sent.dtypes == empty_frame(self.spark, state["schema"]).dtypes
+        # Merges that an overwrite follows can share its query, unless it changes the layout.
+        if merges and "version" in state and (len(merges) == len(batches) or not same_layout):
+            if missing := [n for n in as_struct(state["schema"]).names if n not in sent.columns]:
+                raise LayoutError(f"A merge into {self.root} needs the columns {missing}")
+            merged = rows.where(is_among(merges))
+            stored = self._rows(state, needed=merged)
+            self._append_loads(state, stored, _conformed(merged, stored, BATCH), merges, editions)
+            self.commit(rows, batches[len(merges) :], editions)
+            return
+        stored = self._rows(state)
+        if any(dict(stored.dtypes).get(name, kind) != kind for name, kind in sent.dtypes):
+            state, stored = {**state, "table_id": uuid.uuid4().hex, "adopted": []}, sent.limit(0)
+        loaded = rows.where(is_among(batches))
+        self._append_loads(state, _conformed(stored, sent), loaded, batches, editions)
 
     def upsert_latest(self, candidates: DataFrame, precedence: Sequence[str]) -> None:
         """Leave one row per key, the greatest by ``precedence``, in one commit dated now."""
@@ -152,7 +167,8 @@ class BronzeTable(Versioned):
     def write_snapshot(self) -> None:
         """Write the current rows out, so that reading them no longer involves the merges."""
         with self.draft(self._state()) as draft:
-            draft.commit(snapshot=[draft.write(self._rows(draft.previous))], changes=[], merges=0)
+            snapshot = draft.write(self._rows(draft.previous))
+            draft.commit(snapshot=[snapshot], entered=[], replaced=[], merges=0)
 
     def _blank_state(self) -> State:
         return {
@@ -161,10 +177,10 @@ class BronzeTable(Versioned):
             "schema": self._first_schema,
             # The files that the table started with; its feed does not show their rows arriving.
             "adopted": [],
-            # The current rows are the snapshot and the commits from base_commit on in changes.
+            # The current rows are the snapshot and those that entered, less those replaced since.
             "snapshot": [],
-            "changes": [],
-            "base_commit": 0,
+            "entered": [],
+            "replaced": [],
             # How many of the latest commits are merges that no snapshot holds.
             "merges": 0,
             "next_commit": 0,
@@ -180,7 +196,7 @@ class BronzeTable(Versioned):
     def _rows(self, state: State, needed: DataFrame | None = None) -> DataFrame:
         """The current rows. Those whose keys are not among the ``needed`` may be left out."""
         rows, replaced = self._written_and_replaced(state)
-        if state["merges"]:
+        if state["replaced"]:
             if needed is not None:
                 rows = join_per_key(rows, needed.select(*self.keys), self.keys, "left_semi")
             rows = drop_superseded(rows, replaced, self.keys, "commit_version")
@@ -189,66 +205,47 @@ class BronzeTable(Versioned):
     def _written_and_replaced(self, state: State) -> tuple[DataFrame, DataFrame]:
         """All rows stored since the last overwrite or snapshot, and those that merges replaced."""
         snapshot = self.scan(state["snapshot"], state["schema"])
-        changes = self.scan(state["changes"], _feed_schema(state))
-        version = F.col("commit_version")
-        entered = changes.where(is_new_image() & (version >= state["base_commit"]))
+        entered = self.scan(state["entered"], _feed_schema(state))
         written = snapshot.withColumn("commit_version", F.lit(_BEFORE_ALL_COMMITS)).unionByName(
-            entered.select(*snapshot.columns, version)
+            entered.select(*snapshot.columns, "commit_version")
         )
-        first_merge = state["next_commit"] - state["merges"]
-        return written, changes.where(is_old_image() & (version >= first_merge))
-
-    def _commit(self, rows: DataFrame, batches: list[Batch]) -> None:
-        """Load accepted batches, each in the layout that the table has at its turn."""
-        if not batches:
-            return
-        state = self._state()
-        early_merges = list(takewhile(lambda batch: not batch.is_full, batches))
-        same_layout = rows.drop(*BATCH).dtypes == empty_frame(self.spark, state["schema"]).dtypes
-        # Merges that an overwrite follows can share its query, unless it changes the layout.
-        if early_merges and self.exists() and (early_merges == batches or not same_layout):
-            self._merge(state, rows.where(is_among(early_merges)), early_merges)
-            self._commit(rows, batches[len(early_merges) :])
-        else:
-            self._load_in_own_layout(state, rows.where(is_among(batches)), batches)
-
-    def _merge(self, state: State, rows: DataFrame, batches: list[Batch]) -> None:
-        """Commit merges, in the table's layout."""
-        if missing := [name for name in self.columns() if name not in rows.columns]:
-            raise LayoutError(f"A merge into {self.root} needs the columns {missing}")
-        stored = self._rows(state, needed=rows)
-        self._append_loads(state, stored, _conformed(rows, stored, BATCH), batches)
-
-    def _load_in_own_layout(self, state: State, rows: DataFrame, batches: list[Batch]) -> None:
-        """Commit batches that create or overwrite the table, and give it their layout."""
-        stored, sent = self._rows(state), rows.drop(*BATCH)
-        if any(dict(stored.dtypes).get(name, kind) != kind for name, kind in sent.dtypes):
-            state, stored = {**state, "table_id": uuid.uuid4().hex, "adopted": []}, sent.limit(0)
-        self._append_loads(state, _conformed(stored, sent), rows, batches)
+        return written, self.scan(state["replaced"], _feed_schema(state))
 
     def _append_loads(
-        self, state: State, stored: DataFrame, rows: DataFrame, batches: list[Batch]
+        self,
+        state: State,
+        stored: DataFrame,
+        rows: DataFrame,
+        batches: Sequence[Batch],
+        editions: Mapping[Batch, int],
     ) -> None:
-        first_version = state["next_commit"]
-        changes = load_changes(stored, rows, batches, self.keys, first_version)
-        loads = [[*batch, version] for version, batch in enumerate(batches, first_version)]
-        self._append(
-            {**state, "schema": schema_text(stored), "loads": state["loads"] + loads},
-            changes.withColumn("commit_timestamp", clock_time()),
-            overwrites=[batch.is_full for batch in batches],
-        )
+        first = state["next_commit"]
+        loads = [(batch, editions[batch], version) for version, batch in enumerate(batches, first)]
+        with self.root.holding() as hold:
+            changes = load_changes(stored, rows, batches, self.keys, first, hold)
+            self._append(
+                {**state, "schema": schema_text(stored), "loads": state["loads"] + loads},
+                changes.withColumn("commit_timestamp", clock_time()),
+                overwrites=[batch.is_full for batch in batches],
+            )
 
     def _append(self, state: State, changes: DataFrame, overwrites: list[bool]) -> None:
         """Store the change rows of consecutive commits; ``overwrites`` tells the kind of each."""
         next_commit = state["next_commit"] + len(overwrites)
+        if any(overwrites):
+            merges = overwrites[::-1].index(True)
+            state = {**state, "snapshot": [], "entered": [], "replaced": []}
+        else:
+            merges = state["merges"] + len(overwrites)
+        since_base = F.col("commit_version") - (next_commit - merges - 1)
+        role = (
+            F.when(is_new_image() & (since_base >= 0), "entered")
+            .when(is_old_image() & (since_base > 0), "replaced")
+            .otherwise("past")
+        )
         with self.draft(state) as draft:
-            part = draft.write(changes, _feed_part(state))
-            if any(overwrites):
-                merges = overwrites[::-1].index(True)
-                parts = {"snapshot": [], "changes": [part], "base_commit": next_commit - merges - 1}
-            else:
-                merges = state["merges"] + len(overwrites)
-                parts = {"changes": [*state["changes"], part]}
+            written = draft.write_apart(changes, role, _feed_part(state))
+            parts = {role: [*state[role], part] for role, part in written.items() if role != "past"}
             draft.commit(**parts, merges=merges, next_commit=next_commit)
         if merges > self._snapshot_after:
             self.write_snapshot()

@@ -15,7 +15,8 @@ def file_stream(files: Location, schema: str | StructType) -> DataFrame:
     Spark would by default pass over a file that is a week older than the newest. A copied file
     may keep its old date, and no row is too late here.
     """
-    return files.spark.readStream.schema(schema).option("maxFileAge", "36500d").parquet(files.uri)
+    reader = files.spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    return reader.parquet(files.uri, recursiveFileLookup=True)
 
 
 @dataclass(frozen=True)

@@ -1,13 +1,14 @@
 """Paths on the cluster's file system, for the few things that are not reading or writing rows."""
 
+import hashlib
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from copy import copy
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from siltgate.session import pin
 
@@ -39,19 +40,28 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path()))
 
-    def contents(self) -> dict[str, int] | None:
-        """This folder's number of Parquet ``files`` and all its ``bytes``; None if it is missing.
+    def contents(self) -> dict | None:
+        """A digest of this folder's Parquet file ``names``, and its ``bytes``; None if missing.
 
-        A file that is being copied under a temporary name does not count among the files.
+        Spark names the files of every write differently, so this also tells a folder from an
+        earlier one of the same size. A file that is being copied under another name is not listed.
         """
         if not self.exists():
             return None
-        finished = getattr(self.spark._jvm, "org.apache.hadoop.fs.GlobFilter")("part-*.parquet")
+        finished = "/".join(name for name in self.names() if name.endswith(".parquet"))
         return {
-            "files": len(self._files.listStatus(self._path(), finished)),
+            "names": hashlib.sha256(finished.encode()).hexdigest()[:16],
             "bytes": self._files.getContentSummary(self._path()).getLength(),
         }
 
+    def write_apart(self, rows: DataFrame, label: Column) -> dict[str, str]:
+        """Write one subfolder per ``label`` in a single job, and give their names by label.
+
+        There is no shuffle, so a label that most rows have is still written by many tasks.
+        """
+        rows.withColumn("_part", label).write.partitionBy("_part").parquet(self.uri)
+        return {name.removeprefix("_part="): name for name in self.names() if "=" in name}
+
     def read_json(self) -> Any:
         """The value in this small JSON file."""
         stream = self._files.open(self._path())
@@ -89,10 +99,10 @@ class Location:
             self._files.delete(staged._path(), True)
 
     @contextmanager
-    def holding(self, rows: DataFrame) -> Iterator[DataFrame]:
-        """Compute rows once into a hidden table in this folder, which is removed afterwards."""
+    def holding(self) -> Iterator[Callable[[DataFrame], DataFrame]]:
+        """A function that computes rows once into hidden tables, which are removed afterwards."""
         with self.staging() as staged:
-            yield pin(rows, (staged / "rows").uri)
+            yield lambda rows: pin(rows, (staged / uuid.uuid4().hex).uri)
 
     def _path(self):
         return self._to_path(self.uri)

@@ -1,79 +1,134 @@
 """The folder that is replicated to the second site.
 
 It holds ``clean/`` and ``quarantine/`` batch folders. Replication copies files one by one and in
-any order, so each run also writes a numbered manifest of what it wrote. With these the second
-site can tell a whole batch from a half-copied one, and notice a batch of which nothing has come.
+any order, so each run also writes a numbered manifest of what it wrote and what is to be loaded.
+The manifests are the order of loads for both sites. With them the second site can tell a whole
+batch from a half-copied one, and notice a batch of which nothing has come.
 """
 
 import json
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
+from contextlib import suppress
 from typing import NamedTuple
 
 from siltgate import schemas
-from siltgate.batches import Batch
+from siltgate.batches import Batch, Status
 from siltgate.errors import IncompleteBatchError
 from siltgate.sources.batch_folders import BatchFolders
 from siltgate.sources.location import Location
 
 
 class Sending(NamedTuple):
-    """What a manifest says of one batch: what its folders held when it was written.
-
-    A manifest that is missing or cut short counts as one sending of an unknown batch.
+    """What a manifest says of one batch.
+
+    Attributes:
+        batch: None stands for a manifest that is missing or cut short.
+        status: What the primary site decided. With None, the receiving site decides.
+        edition: How often the primary site had loaded the batch before.
+        checked: Identifies the landing files, rules and threshold that led to the status.
+        manifest: The manifest's number.
+        holds: The contents of the batch's ``clean`` and ``quarantine`` folder at that time.
+        rows: The contents of the folder to load, which may since have been set aside.
     """
 
-    manifest: int
-    batch: Batch | None = None
+    batch: Batch | None
+    status: Status | None = None
+    edition: int = 0
+    checked: str = ""
+    manifest: int | None = None
     holds: dict | None = None
+    rows: dict | None = None
 
     @property
-    def was_stopped(self) -> bool:
-        """Whether the batch is known to have had no clean folder."""
-        return self.holds is not None and self.holds["clean"] is None
+    def is_load(self) -> bool:
+        """Whether the sending changes the current state, or may do so."""
+        return self.status in (Status.LOADED, None)
 
 
 class Outbox:
-    """The clean and quarantine folders of checked batches, with their manifests."""
+    """The clean and quarantine folders of checked batches, with their manifests.
+
+    Args:
+        root: The outbox's folder.
+        schema: The clean files' columns, or None to take them from the files.
+        trusted: There are no manifests. The folders count as whole, and as sent in time order.
+    """
 
-    def __init__(self, root: Location, schema: str | None = schemas.LANDING):
+    def __init__(self, root: Location, schema: str | None = schemas.LANDING, trusted: bool = False):
         self.root = root
         self.clean = BatchFolders(root / "clean", schema)
         self.quarantine = BatchFolders(root / "quarantine", schemas.QUARANTINE)
+        self._trusted = trusted
         self._manifests = root / "manifests"
-
-    def write_manifest(self, batches: Sequence[Batch]) -> None:
-        """Record what the folders of these batches now hold."""
-        entries = [{**batch._asdict(), "holds": self._contents(batch)} for batch in batches]
+        # A whole manifest never changes, so each is read once.
+        self._read: dict[int, list[Sending]] = {}
+
+    def batches(self) -> list[Batch]:
+        """The batches that have a folder of either kind."""
+        return sorted({*self.clean.batches(), *self.quarantine.batches()})
+
+    def write_manifest(self, sendings: Iterable[Sending]) -> None:
+        """Record these sendings with what their folders now hold.
+
+        One that repeats an earlier load keeps naming the clean rows of that load.
+        """
+        entries = []
+        for sending in sendings:
+            holds = self._contents(sending.batch)
+            rows = sending.rows or holds["clean"]
+            entries.append(sending._replace(holds=holds, rows=rows)._asdict())
         with self._manifests.staging() as staged:
             staged.write_json(entries)
             staged.move_to(self._manifest(self._next_manifest()))
 
     def sendings(self) -> list[Sending]:
-        """The last sending of each batch, in the order in which they were sent."""
-        last: dict[Batch | int, Sending] = {}
+        """The sendings in order. Of several attempts at one load, only the last counts."""
+        if self._trusted:
+            clean = set(self.clean.batches())
+            return [Sending(b, None if b in clean else Status.STOPPED) for b in self.batches()]
+        last: dict[tuple, Sending] = {}
         for number in range(self._next_manifest()):
             for sending in self._read_manifest(number):
-                last.pop(sending.batch, None)
-                last[sending.batch or number] = sending
+                load = (sending.batch or number, sending.edition)
+                last.pop(load, None)
+                last[load] = sending
         return list(last.values())
 
-    def has_arrived(self, sending: Sending) -> bool:
-        """Whether all files of a sending are here, and whole."""
-        return sending.batch is not None and sending.holds == self._contents(sending.batch)
+    def last_sendings(self) -> dict[Batch, Sending]:
+        """For each batch, the sending that describes its present folders."""
+        return {sending.batch: sending for sending in self.sendings() if sending.batch}
+
+    def keep_edition(self, batch: Batch) -> None:
+        """Set a loaded batch's clean folder aside, for a replica that has yet to load it."""
+        sent, folder = self.last_sendings().get(batch), self.clean.location(batch)
+        if sent and sent.is_load and sent.rows == folder.contents():
+            self._kept(sent).take_over(folder, batch)
+
+    def rows_of(self, sending: Sending) -> BatchFolders | None:
+        """The folders among which a sending's clean rows are; None unless they arrived whole."""
+        if self._trusted:
+            return self.clean
+        for folders in (self.clean, self._kept(sending)) if sending.batch else ():
+            if folders.location(sending.batch).contents() == sending.rows:
+                return folders
+        return None
 
-    def as_sent(self, batches: Iterable[Batch]) -> list[Batch]:
-        """Batches in the order in which they were sent; by time where no manifest tells."""
-        manifests = {sending.batch: sending.manifest for sending in self.sendings()}
-        return sorted(batches, key=lambda batch: (manifests.get(batch, -1), batch))
+    def has_arrived(self, sending: Sending) -> bool:
+        """Whether the batch's present folders are those of this sending, and whole."""
+        return self._trusted or sending.holds == self._contents(sending.batch)
 
     def require_whole(self, batches: Iterable[Batch]) -> None:
-        """Refuse batches that are still being copied. An outbox without manifests is trusted."""
-        sent = {sending.batch: sending for sending in self.sendings()}
-        for batch in batches if sent else ():
+        """Refuse batches whose folders or manifest are still being copied."""
+        sent = self.last_sendings()
+        for batch in batches:
             if batch not in sent or not self.has_arrived(sent[batch]):
                 raise IncompleteBatchError(f"Not all files of {batch} have reached {self.root}")
 
+    def _kept(self, sending: Sending) -> BatchFolders:
+        place = self.root / "earlier" / sending.rows["names"]
+        return BatchFolders(place, self.clean.schema)
+
     def _contents(self, batch: Batch) -> dict:
         return {
             "clean": self.clean.location(batch).contents(),
@@ -88,11 +143,13 @@ class Outbox:
         return int(names[-1].removesuffix(".json")) + 1 if names else 0
 
     def _read_manifest(self, number: int) -> list[Sending]:
-        manifest = self._manifest(number)
-        if not manifest.exists():
-            return [Sending(number)]
-        try:
-            entries = manifest.read_json()
-        except json.JSONDecodeError:
-            return [Sending(number)]
-        return [Sending(number, Batch(e["folder"], e["load_type"]), e["holds"]) for e in entries]
+        if number not in self._read and (manifest := self._manifest(number)).exists():
+            with suppress(json.JSONDecodeError):
+                self._read[number] = [_parsed(entry, number) for entry in manifest.read_json()]
+        return self._read.get(number, [Sending(None, manifest=number)])
+
+
+def _parsed(entry: dict, manifest: int) -> Sending:
+    status = entry["status"] or (None if entry["rows"] else Status.STOPPED)
+    typed = {"batch": Batch(*entry["batch"]), "status": status and Status(status)}
+    return Sending(**entry | typed | {"manifest": manifest})

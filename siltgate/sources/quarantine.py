@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from siltgate import schemas
 from siltgate.batches import Batch
-from siltgate.operators.landing import is_among
+from siltgate.operators.landing import batch_label
 from siltgate.sources.tables import State, Versioned
 
 # The files also keep each record's batch folder, which is null for records from elsewhere.
 _STORED = f"{schemas.QUARANTINE}, folder string"
 
-# Each entry of batches is a batch, the part that holds its records, and the manifest that sent it.
+# parts hold the records of no batch. Each entry of batches is a batch, the part with its records
+# if it has any, and the manifest that sent it.
 _BLANK: State = {"parts": [], "batches": []}
 
 
@@ -27,7 +28,9 @@ class QuarantineTable(Versioned):
 
     def read(self, with_folder: bool = False) -> DataFrame:
         """All records; none if the table does not exist."""
-        records = self.scan(self._state()["parts"], _STORED)
+        state = self._state()
+        of_batches = (part for _, part, _ in state["batches"] if part)
+        records = self.scan([*state["parts"], *of_batches], _STORED)
         return records if with_folder else records.drop("folder")
 
     def totals(self) -> DataFrame:
@@ -43,30 +46,27 @@ class QuarantineTable(Versioned):
 
     def append(self, records: DataFrame) -> None:
         """Add records that belong to no batch."""
-        self.put(records, {})
+        with self.draft(self._state()) as draft:
+            draft.commit(parts=[*draft.previous["parts"], draft.write(records)])
 
     def put(self, records: DataFrame, batches: Mapping[Batch, int | None]) -> None:
-        """Add the records of ``batches``, in place of any that were stored for them before."""
+        """Add the records of ``batches``, in place of any that were stored for them before.
+
+        Each batch has a part of its own, so no other batch's records are read or written.
+        """
         with self.draft(self._state()) as draft:
-            held = {Batch(*batch): part for batch, part, _ in draft.previous["batches"]}
-            stale = sorted({held[batch] for batch in batches if batch in held})
-            if stale:
-                others = self.scan(stale, _STORED).where(~is_among(batches).eqNullSafe(True))
-                records = records.unionByName(others)
-            new = draft.write(records)
-            kept = [part for part in draft.previous["parts"] if part not in stale]
-            entries = [
-                (batch, held[batch] if held.get(batch) in kept else new, manifest)
-                for batch, manifest in {**self.batches(), **batches}.items()
-            ]
-            draft.commit(parts=[*kept, new], batches=entries)
+            parts = draft.write_apart(records, batch_label())
+            entries = [e for e in draft.previous["batches"] if Batch(*e[0]) not in batches]
+            entries += [(batch, parts.get(batch.label), sent) for batch, sent in batches.items()]
+            draft.commit(batches=entries)
 
     def rewrite(self, transform: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the records by a transformation of them. Stored batches still count as stored."""
         with self.draft(self._state()) as draft:
-            new = draft.write(transform(self.read(with_folder=True)))
-            entries = [(batch, new, manifest) for batch, manifest in self.batches().items()]
-            draft.commit(parts=[new], batches=entries)
+            label = F.coalesce(batch_label(), F.lit("none"))
+            parts = draft.write_apart(transform(self.read(with_folder=True)), label)
+            entries = [(b, parts.pop(b.label, None), sent) for b, sent in self.batches().items()]
+            draft.commit(parts=list(parts.values()), batches=entries)
 
     def _state(self) -> State:
         return _BLANK | self.state()

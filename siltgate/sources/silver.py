@@ -1,20 +1,19 @@
 """The stored type 2 history (silver).
 
 Each update adds a *layer* with the versions that it closed or opened, so closed versions are not
-read or written again. The update's events are kept too. When an event arrives late, the history is
-rewound to its time, and only the events from then on are applied again.
+read or written again. The update's events are kept too. A key that gets a late event is *rebuilt*
+from its own stored events, and its versions in earlier layers are void. No other key is affected.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable
 from typing import Any, TypedDict
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import StructField, StructType
 
 from siltgate import schemas
-from siltgate.functions.literals import as_struct, constant, schema_text
-from siltgate.functions.times import at_position
+from siltgate.functions.literals import as_struct, schema_text
 from siltgate.operators.history import (
     HistorySpec,
     continue_history,
@@ -22,7 +21,7 @@ from siltgate.operators.history import (
     to_events,
     winning_events,
 )
-from siltgate.operators.skew import drop_superseded
+from siltgate.operators.skew import drop_superseded, join_per_key
 from siltgate.sources.location import Location
 from siltgate.sources.tables import SNAPSHOT_AFTER, Draft, State, Versioned
 
@@ -38,18 +37,18 @@ class Layer(TypedDict):
     """The stored versions of one update.
 
     Attributes:
-        part: Its files.
+        part: Its files, unless all of its rows were erased.
         number: Its rows carry this as ``_layer``.
         complete: It holds every version that was open, and not only those that changed.
-        since: The position in time of its first event; None for an adopted history.
-        until: If it was rewound, the position from which on its changes are void.
+        adopted: It is the history that the table started with, for which there are no events.
+        rebuilt: The part that lists the keys which it rebuilt, if there were any.
     """
 
-    part: str
+    part: str | None
     number: int
     complete: bool
-    since: int | None
-    until: int | None
+    adopted: bool
+    rebuilt: str | None
 
 
 class SilverTable(Versioned):
@@ -70,7 +69,8 @@ class SilverTable(Versioned):
 
     def adopt(self, path: str, schema: str | None = None) -> None:
         """Create the table over an existing history, whose files are neither copied nor changed."""
-        layer = Layer(part=self.outside_part(path), number=0, complete=True, since=None, until=None)
+        part = self.outside_part(path)
+        layer = Layer(part=part, number=0, complete=True, adopted=True, rebuilt=None)
         schema = schema or self.outside_schema(path, required=["start_at", "end_at"])
         with self.draft(self._blank) as draft:
             draft.commit(schema=schema, layers=[layer])
@@ -78,12 +78,10 @@ class SilverTable(Versioned):
     def read(self) -> DataFrame:
         """All versions; none if the table does not exist."""
         state = self._state()
-        layers, schema = state["layers"], state["schema"]
-        versions = self._scan_layers(layers, schema).drop("_was_open", "_layer")
-        if len(layers) < 2:
+        versions = self._valid_rows(state, state["layers"]).drop("_was_open", "_layer")
+        if len(state["layers"]) < 2:
             return versions
-        closed = versions.where("end_at IS NOT NULL")
-        return closed.unionByName(self._open_versions(layers, schema, state["identity"]))
+        return versions.where("end_at IS NOT NULL").unionByName(self._open_versions(state))
 
     def value_fields(self) -> list[StructField]:
         """The columns that stored versions have besides their period; none if there are none."""
@@ -92,12 +90,12 @@ class SilverTable(Versioned):
         return [field for field in fields if field.name not in ("start_at", "end_at")]
 
     def totals(self) -> DataFrame:
-        """One row with ``silver_active`` and ``silver_closed``, counted without a join."""
+        """One row with ``silver_active`` and ``silver_closed``: opened less replaced versions."""
         state = self._state()
         base = max((layer["number"] for layer in state["layers"] if layer["complete"]), default=0)
         opened = F.count_if(F.col("end_at").isNull() & (F.col("_layer") >= base))
         replaced = F.count_if(F.col("_was_open") & (F.col("_layer") > base))
-        return self._scan_layers(state["layers"], state["schema"]).agg(
+        return self._valid_rows(state, state["layers"]).agg(
             (opened - replaced).alias("silver_active"), F.count("end_at").alias("silver_closed")
         )
 
@@ -112,6 +110,27 @@ class SilverTable(Versioned):
             contents = {} if opening is None else self._extend(draft, opening, spec)
             draft.commit(**contents, **remembered)
 
+    def erase(self, keys: DataFrame) -> None:
+        """Store all versions and events anew without these keys. No earlier part is used again."""
+        state = self._state()
+
+        def without_keys(rows: DataFrame) -> DataFrame:
+            return join_per_key(rows, keys, keys.columns, "left_anti")
+
+        with self.draft(state) as draft:
+            layers, number = state["layers"], F.col("_layer")
+            parts = draft.write_apart(without_keys(self._stored_rows(state, layers)), number)
+            listed = without_keys(self._rebuilt_keys(keys, layers))
+            rebuilt = draft.write_apart(listed, number, "rebuilt")
+            for layer in layers:
+                label = str(layer["number"])
+                layer.update(part=parts.get(label), rebuilt=rebuilt.get(label))
+            if deliveries := state["deliveries"]:
+                events = without_keys(self._events(deliveries, state["event_schema"]))
+                latest = max(delivery["latest"] for delivery in deliveries)
+                deliveries = [Delivery(part=draft.write(events, "events"), latest=latest)]
+            draft.commit(layers=layers, deliveries=deliveries)
+
     def _state(self) -> State:
         return self._blank | self.state()
 
@@ -121,77 +140,105 @@ class SilverTable(Versioned):
         since, latest, simultaneous = event_span(events, spec)
         if since is None:
             return {}
-        arrived = Delivery(part=events_part, latest=latest)
-
-        layers, deliveries = draft.previous["layers"], draft.previous["deliveries"]
-        if any(delivery["latest"] >= since for delivery in deliveries):
-            layers, since = _rewind(layers, since, whole_layers=bool(spec.untracked))
-            parts = [delivery["part"] for delivery in deliveries if delivery["latest"] >= since]
-            start = at_position(F.lit(since), events.schema[spec.time].dataType)
-            undone = self.scan(parts, events.schema).where(F.col(spec.time) >= start)
-            events, simultaneous = winning_events(events.unionByName(undone), spec), False
-
         period = dict.fromkeys(("start_at", "end_at"), F.col(spec.time))
-        schema = schema_text(events.withColumns(period).select(*spec.columns))
-        open_versions = self._open_versions(layers, schema, spec.identity)
-        versions = continue_history(open_versions, events, spec, simultaneous)
-        complete = not layers or len(_since_complete(layers)) > self._snapshot_after
-        return {
-            "schema": schema,
+        layout = {
+            "schema": schema_text(events.withColumns(period).select(*spec.columns)),
+            "event_schema": schema_text(events),
+            "keys": spec.keys,
             "identity": spec.identity,
-            "layers": [*layers, _write_layer(draft, versions, since, complete)],
-            "deliveries": [*deliveries, arrived],
         }
-
-    def _scan_layers(self, layers: list[Layer], schema: str) -> DataFrame:
-        """The layers' rows. Those that take the place of an earlier one have ``_was_open`` set."""
-        parts = [layer["part"] for layer in layers]
-        stored = self.scan(parts, f"{schema}, _was_open boolean, _layer int")
-        rows = stored.withColumn("_layer", F.zeroifnull("_layer"))
-        cuts = {layer["number"]: layer["until"] for layer in layers if layer["until"] is not None}
-        return _without_void_changes(rows, cuts) if cuts else rows
-
-    def _open_versions(
-        self, layers: list[Layer], schema: str, identity: Sequence[str]
+        state = draft.previous | layout
+        layers = state["layers"]
+        complete = not layers or len(_since_complete(layers)) > self._snapshot_after
+        open_versions = self._open_versions(state) if layers else None
+        rebuilt, late = self._late_keys(draft, events, spec, since)
+
+        with self.root.holding() as hold:
+            on_time = join_per_key(events, late, spec.keys, "left_anti") if rebuilt else events
+            if rebuilt and complete:
+                open_versions = join_per_key(open_versions, late, spec.keys, "left_anti")
+            versions = continue_history(open_versions, on_time, spec, simultaneous, complete, hold)
+            if rebuilt:
+                versions = versions.union(self._rebuild(state, late, events, spec, hold))
+            part = draft.write(versions.withColumn("_layer", F.lit(draft.version)))
+
+        layer = Layer(
+            part=part, number=draft.version, complete=complete, adopted=False, rebuilt=rebuilt
+        )
+        arrived = Delivery(part=events_part, latest=latest)
+        return {**layout, "layers": [*layers, layer], "deliveries": [*state["deliveries"], arrived]}
+
+    def _late_keys(
+        self, draft: Draft, events: DataFrame, spec: HistorySpec, since: int
+    ) -> tuple[str, DataFrame] | tuple[None, None]:
+        """Store the keys with a new event that does not follow all of their stored ones, if any."""
+        overlapping = [each for each in draft.previous["deliveries"] if each["latest"] >= since]
+        if not overlapping:
+            return None, None
+        sequence = F.struct(*spec.sequence)
+        firsts = events.groupBy(*spec.keys).agg(F.min(sequence).alias("_first"))
+        stored = self._events(overlapping, events.schema)
+        overtakes = sequence >= F.col("_first")
+        overtaking = join_per_key(stored, firsts, spec.keys, "left_semi", overtakes)
+        keys = overtaking.select(*spec.keys).distinct().withColumn("_layer", F.lit(draft.version))
+        part, late = draft.write_and_read(keys, "rebuilt")
+        return (None, None) if late.isEmpty() else (part, late.drop("_layer"))
+
+    def _rebuild(
+        self,
+        state: State,
+        keys: DataFrame,
+        arrived: DataFrame,
+        spec: HistorySpec,
+        hold: Callable[[DataFrame], DataFrame],
     ) -> DataFrame:
-        """The open rows of the layers, less those that a later layer has closed or overwritten."""
-        layers = _since_complete(layers)
-        rows = self._scan_layers(layers, schema).where("end_at IS NULL")
-        if len(layers) > 1:
-            successors = self._scan_layers(layers[1:], schema).where("_was_open")
-            rows = drop_superseded(rows, successors, identity, "_layer")
-        return rows.drop("_was_open", "_layer")
-
+        """These keys' versions, from all their events and the versions that were adopted open."""
 
-def _write_layer(draft: Draft, versions: DataFrame, since: int, complete: bool) -> Layer:
-    written = versions if complete else versions.where("_changed")
-    part = draft.write(written.drop("_changed").withColumn("_layer", F.lit(draft.version)))
-    return Layer(part=part, number=draft.version, complete=complete, since=since, until=None)
+        def theirs(rows: DataFrame) -> DataFrame:
+            return join_per_key(rows, keys, spec.keys, "left_semi")
 
+        stored = self._events(state["deliveries"], arrived.schema)
+        events = winning_events(theirs(stored.unionByName(arrived)), spec)
+        start = None
+        if adopted := [layer for layer in state["layers"] if layer["adopted"]]:
+            start = theirs(self._stored_rows(state, adopted).where("end_at IS NULL"))
+        versions = continue_history(start, events, spec, keep_unchanged=True, hold=hold)
+        return versions.withColumn("_was_open", F.lit(False))
 
-def _rewind(layers: list[Layer], time: int, whole_layers: bool) -> tuple[list[Layer], int]:
-    """The layers without what happened from ``time`` on, and the time from which to go on.
+    def _events(self, deliveries: list[Delivery], schema: str | StructType) -> DataFrame:
+        return self.scan([delivery["part"] for delivery in deliveries], schema)
 
-    A value that was overwritten in place cannot be brought back. For a history that has such
-    values, ``whole_layers`` goes back to the start of the layer in which the time falls.
-    """
-    adopted = [layer for layer in layers if layer["since"] is None]
-    own = layers[len(adopted) :]
-    if whole_layers:
-        time = max((layer["since"] for layer in own if layer["since"] <= time), default=time)
-    kept = [layer for layer in own if layer["since"] < time]
-    if kept:
-        kept[-1] = {**kept[-1], "until": time}
-    return [*adopted, *kept], time
-
-
-def _without_void_changes(rows: DataFrame, cuts: dict[int, int]) -> DataFrame:
-    """Drop the versions that a layer opened after its cut, and reopen those that it then closed."""
-    by_number = constant([cuts.get(number) for number in range(max(cuts) + 1)], "array<bigint>")
-    cut = at_position(F.get(by_number, "_layer"), rows.schema["end_at"].dataType)
-    stands = cut.isNull() | F.col("_was_open") | (F.col("start_at") < cut)
-    end_at = F.when(cut.isNull() | (F.col("end_at") < cut), F.col("end_at"))
-    return rows.where(stands).withColumn("end_at", end_at)
+    def _stored_rows(self, state: State, layers: list[Layer]) -> DataFrame:
+        """The layers' rows. Those that take the place of an earlier one have ``_was_open`` set."""
+        parts = [layer["part"] for layer in layers if layer["part"]]
+        stored = self.scan(parts, f"{state['schema']}, _was_open boolean, _layer int")
+        return stored.withColumn("_layer", F.zeroifnull("_layer"))
+
+    def _rebuilt_keys(self, keys: DataFrame, layers: list[Layer]) -> DataFrame:
+        """The keys, with the columns of ``keys``, that each ``_layer`` rebuilt."""
+        parts = [layer["rebuilt"] for layer in layers if layer["rebuilt"]]
+        return self.scan(parts, f"{schema_text(keys)}, _layer int")
+
+    def _valid_rows(self, state: State, layers: list[Layer]) -> DataFrame:
+        """The layers' rows, less those of the keys that a later one of them rebuilt."""
+        rows = self._stored_rows(state, layers)
+        if not any(layer["rebuilt"] for layer in layers[1:]):
+            return rows
+        # Versions that were adopted closed come from no event, so no rebuild replaces them.
+        is_final = F.col("_was_open").isNull() & F.col("end_at").isNotNull()
+        rows = rows.withColumn("_written", F.when(~is_final, F.col("_layer")))
+        rebuilt = self._rebuilt_keys(rows.select(*state["keys"]), layers[1:])
+        rebuilt = rebuilt.withColumnRenamed("_layer", "_written")
+        return drop_superseded(rows, rebuilt, state["keys"], "_written").drop("_written")
+
+    def _open_versions(self, state: State) -> DataFrame:
+        """The open rows of the layers, less those that a later layer has closed or overwritten."""
+        layers = _since_complete(state["layers"])
+        rows = self._valid_rows(state, layers).where("end_at IS NULL")
+        if len(layers) > 1:
+            successors = self._stored_rows(state, layers[1:]).where("_was_open")
+            rows = drop_superseded(rows, successors, state["identity"], "_layer")
+        return rows.drop("_was_open", "_layer")
 
 
 def _since_complete(layers: list[Layer]) -> list[Layer]:

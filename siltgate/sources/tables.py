@@ -9,11 +9,11 @@ A table has one writer at a time, and its file system must rename folders atomic
 """
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import StructType
 
 from siltgate.errors import ConcurrentWriteError, LayoutError
@@ -37,13 +37,18 @@ class Draft:
         self.version = previous.get("version", -1) + 1
         self._root = root
         self._staging = staging
-        self._name = f"v{self.version:010d}"
+        self._name = _version_name(self.version)
 
     def write(self, rows: DataFrame, name: str = "rows") -> str:
         """Write a part, and return the path by which a state names it."""
         rows.write.parquet((self._staging / name).uri)
         return f"{self._name}/{name}"
 
+    def write_apart(self, rows: DataFrame, label: Column, name: str = "rows") -> dict[str, str]:
+        """Write one part per ``label``, so that each can be read alone, and give them by label."""
+        folders = (self._staging / name).write_apart(rows, label)
+        return {text: f"{self._name}/{name}/{folder}" for text, folder in folders.items()}
+
     def write_and_read(self, rows: DataFrame, name: str) -> tuple[str, DataFrame]:
         """Write a part, and also give its rows as stored, for use until the draft is committed."""
         return f"{self._name}/{name}", pin(rows, (self._staging / name).uri)
@@ -64,11 +69,19 @@ class Versioned:
     def __init__(self, root: Location):
         self.root = root
         self.spark = root.spark
+        self._last_seen = 0
 
     def state(self) -> State:
         """The state of the current version; empty if the table does not exist."""
-        versions = [name for name in self.root.names() if re.fullmatch(r"v[0-9]{10}", name)]
-        return (self.root / versions[-1] / _STATE_FILE).read_json() if versions else {}
+        # Going on from the last version seen spares listing all of an old table's versions again.
+        if not self._last_seen or not self._version(self._last_seen).exists():
+            names = [name for name in self.root.names() if re.fullmatch(r"v[0-9]{10}", name)]
+            if not names:
+                return {}
+            self._last_seen = int(names[-1].removeprefix("v"))
+        while self._version(self._last_seen + 1).exists():
+            self._last_seen += 1
+        return (self._version(self._last_seen) / _STATE_FILE).read_json()
 
     def exists(self) -> bool:
         """Whether anything was ever committed."""
@@ -107,6 +120,9 @@ class Versioned:
             raise LayoutError(f"The files in {path} lack the columns {missing}")
         return schema_text(rows)
 
+    def _version(self, number: int) -> Location:
+        return self.root / _version_name(number)
+
 
 class Table(Versioned):
     """A table with fixed columns that is appended to or replaced."""
@@ -115,16 +131,26 @@ class Table(Versioned):
         super().__init__(root)
         self.schema = schema
 
-    def read(self) -> DataFrame:
-        """All rows; none if the table does not exist."""
-        return self.scan(self.state().get("parts", []), self.schema)
+    def parts(self) -> list[str]:
+        """The table's parts, oldest first."""
+        return self.state().get("parts", [])
+
+    def read(self, labels: Collection[str] | None = None) -> DataFrame:
+        """All rows, or those appended under these labels; none if the table does not exist."""
+        parts = [p for p in self.parts() if labels is None or p.rpartition("=")[2] in labels]
+        return self.scan(parts, self.schema)
 
-    def append(self, rows: DataFrame, **remembered: Any) -> None:
-        """Add rows, and store the keyword arguments in the state in the same step."""
+    def append(self, rows: DataFrame, label: Column | None = None, **remembered: Any) -> None:
+        """Add rows, apart by ``label`` if given, and store the other arguments in the same step."""
         with self.draft(self.state()) as draft:
-            draft.commit(parts=[*draft.previous.get("parts", []), draft.write(rows)], **remembered)
+            new = [draft.write(rows)] if label is None else draft.write_apart(rows, label).values()
+            draft.commit(parts=[*draft.previous.get("parts", []), *new], **remembered)
 
     def overwrite(self, rows: DataFrame, **remembered: Any) -> None:
         """Replace all rows. The new rows may be computed from the old."""
         with self.draft(self.state()) as draft:
             draft.commit(parts=[draft.write(rows)], **remembered)
+
+
+def _version_name(number: int) -> str:
+    return f"v{number:010d}"

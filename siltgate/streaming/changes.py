@@ -13,7 +13,7 @@ from siltgate.functions.literals import as_struct, schema_text
 from siltgate.functions.times import batch_name
 from siltgate.operators.compare import unseen_rows, within_range_of
 from siltgate.operators.feed import last_commits, update_pairs
-from siltgate.operators.skew import drop_superseded
+from siltgate.operators.skew import drop_superseded, join_per_key
 from siltgate.sources.location import Location
 from siltgate.sources.tables import SNAPSHOT_AFTER, Table, Versioned
 from siltgate.streaming.runner import start_appending, start_deliveries
@@ -55,13 +55,19 @@ class Mirror:
         start_deliveries(needed, self._table, checkpoint, self._apply).awaitTermination()
 
     def read(self) -> DataFrame:
-        """The rows of the copy."""
-        stored = self._table.read()
-        rows = drop_superseded(stored.where(is_new_image()), stored, self._keys, "commit_version")
+        """The rows of the copy. Only the keys written since its first part need resolving."""
+        table = self._table
+        parts = table.parts()
+        rows = table.scan(parts, table.schema).where(is_new_image())
+        if len(parts) > 1:
+            first, later = (table.scan(some, table.schema) for some in (parts[:1], parts[1:]))
+            rewritten = later.select(*self._keys).distinct()
+            contested = join_per_key(first, rewritten, self._keys, "left_semi")
+            rows = drop_superseded(rows, later.union(contested), self._keys, "commit_version")
         return rows.drop("change_type", "commit_version")
 
     def _apply(self, changes: DataFrame, **progress: Any) -> None:
-        if len(self._table.state().get("parts", [])) < self._snapshot_after:
+        if len(self._table.parts()) < self._snapshot_after:
             self._table.append(last_commits(changes, self._keys), **progress)
         else:
             everything = changes.unionByName(self._table.read())

@@ -14,12 +14,14 @@ from siltgate.sources.feed import ChangeFeed
 from siltgate.sources.location import Location
 from siltgate.sources.silver import SilverTable
 from siltgate.sources.tables import Table
-from siltgate.streaming.runner import run_together, start_deliveries, start_totals
+from siltgate.streaming.runner import STATE_PARTITIONS, run_together, start_deliveries, start_totals
 
 
-def start_operation_log(changes: DataFrame, log: Table, checkpoint: Location) -> StreamingQuery:
+def start_operation_log(
+    changes: DataFrame, log: Table, checkpoint: Location, state_partitions: int = STATE_PARTITIONS
+) -> StreamingQuery:
     """Keep the operation log of a streamed feed. It has no watermark, so no row is too late."""
-    return start_totals(operation_log(changes), log, checkpoint)
+    return start_totals(operation_log(changes), log, checkpoint, state_partitions=state_partitions)
 
 
 def follow_feed(
@@ -30,6 +32,7 @@ def follow_feed(
     checkpoints: Location,
     full_refresh: bool = False,
     after_delivery: Callable[[], None] | None = None,
+    state_partitions: int = STATE_PARTITIONS,
 ) -> None:
     """Bring the history and the operation log up to date with the commits not yet seen.
 
@@ -41,6 +44,7 @@ def follow_feed(
         checkpoints: The folder below which the streams keep their progress.
         full_refresh: Discard history and log, and read the feed anew from a new checkpoint.
         after_delivery: Called whenever the history has taken a delivery, before Spark records that.
+        state_partitions: How many tasks hold the log's counts in a new checkpoint.
 
     Raises:
         StaleCheckpointError: The feed's table was recreated, and ``full_refresh`` is not set.
@@ -69,7 +73,7 @@ def follow_feed(
     checkpoint = checkpoints / binding["checkpoint"]
     changes = feed.stream()
     run_together(
-        lambda: start_operation_log(changes, log, checkpoint / "operation_log"),
+        lambda: start_operation_log(changes, log, checkpoint / "operation_log", state_partitions),
         lambda: start_deliveries(
             changes.where(spec.relevant), silver, checkpoint / "history", apply
         ),

@@ -6,12 +6,19 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siltgate.operators.compare import unseen_rows, within_range_of
+from siltgate.operators.compare import unseen_rows
 from siltgate.operators.gate import invalid_rate, validity_counts
 from siltgate.operators.rules import Rule, invalid_rows, valid_rows, violations
+from siltgate.operators.skew import join_per_key
 from siltgate.sources.location import Location
 from siltgate.sources.tables import Table
-from siltgate.streaming.runner import run_together, start_appending, start_deliveries, start_totals
+from siltgate.streaming.runner import (
+    STATE_PARTITIONS,
+    run_together,
+    start_appending,
+    start_deliveries,
+    start_totals,
+)
 
 
 def route_rows(
@@ -34,6 +41,7 @@ def watch_invalid_rate(
     checkpoint: Location,
     slide_hours: int = 6,
     slides: int = 4,
+    state_partitions: int = STATE_PARTITIONS,
 ) -> None:
     """Keep the invalid rate of every sliding period of ``batch_ts``, with an ``alert`` flag.
 
@@ -58,20 +66,21 @@ def watch_invalid_rate(
         )
 
     per_slide = rows.groupBy(F.window("batch_ts", slide)).agg(*validity_counts(rules))
-    start_totals(per_slide, rates, checkpoint, per_period).awaitTermination()
+    start_totals(per_slide, rates, checkpoint, per_period, state_partitions).awaitTermination()
 
 
 def drop_resent_rows(rows: DataFrame, first_seen: Table, checkpoint: Location) -> None:
     """Append each distinct row to a table when it is first seen, however late its copies come.
 
-    The table is its own memory, so there is no state store to outgrow. A delivery is compared
-    only with the stored rows in its range of ``batch_ts``.
+    The table is its own memory, so there is no state store to outgrow. It is stored by the day of
+    ``batch_ts``. A delivery reads only its own days, and a small one never shuffles their rows.
     """
+    day = F.coalesce(F.to_date("batch_ts").cast("string"), F.lit("none"))
 
     def apply(delivery: DataFrame, **progress: Any) -> None:
-        seen = first_seen.read()
-        if first_seen.exists():
-            seen = within_range_of(seen, delivery, "batch_ts")
-        first_seen.append(unseen_rows(delivery, seen), **progress)
+        days = [row[0] for row in delivery.select(day).distinct().collect()]
+        seen = first_seen.read(days)
+        resent = join_per_key(seen, delivery.distinct(), delivery.columns, "left_semi")
+        first_seen.append(unseen_rows(delivery, resent), label=day, **progress)
 
     start_deliveries(rows, first_seen, checkpoint, apply).awaitTermination()

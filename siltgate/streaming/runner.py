@@ -1,18 +1,17 @@
 """Running streams to completion, and making their writes to stored tables happen exactly once."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
-from typing import Any
+import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from siltgate.errors import StaleCheckpointError
 from siltgate.sources.location import Location
 from siltgate.sources.tables import Table, Versioned
 
-# Counts are summed before the shuffle and their groups are few, whatever the volume of rows.
-_TOTALS_PARTITIONS = 2
+# Counts are summed before the shuffle, so their state follows the groups and not the rows.
+STATE_PARTITIONS = 4
 
 
 def _start(writer: DataStreamWriter, checkpoint: Location) -> StreamingQuery:
@@ -48,13 +47,11 @@ def start_totals(
     table: Table,
     checkpoint: Location,
     finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    state_partitions: int = STATE_PARTITIONS,
 ) -> StreamingQuery:
-    """Keep a table equal to a streaming aggregate with few groups, after applying ``finish``."""
-    writer = totals.writeStream.outputMode("complete").foreachBatch(
-        lambda rows, _: table.overwrite(finish(rows))
-    )
-    with _setting(totals.sparkSession, "spark.sql.shuffle.partitions", _TOTALS_PARTITIONS):
-        return _start(writer, checkpoint)
+    """Keep a table equal to a streaming aggregate, after applying ``finish``."""
+    writer = _in_own_session(totals, state_partitions).writeStream.outputMode("complete")
+    return _start(writer.foreachBatch(lambda rows, _: table.overwrite(finish(rows))), checkpoint)
 
 
 def run_together(*starters: Callable[[], StreamingQuery]) -> None:
@@ -76,12 +73,16 @@ def _stream_id(checkpoint: Location) -> str | None:
     return metadata.read_json()["id"] if metadata.exists() else None
 
 
-@contextmanager
-def _setting(spark: SparkSession, name: str, value: Any) -> Iterator[None]:
-    """Change a setting briefly. A stream keeps the settings with which it was started."""
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
+def _in_own_session(stream: DataFrame, partitions: int) -> DataFrame:
+    """The stream in a session that has the caller's settings, but its own number of partitions."""
+    caller, name = stream.sparkSession, f"siltgate_{uuid.uuid4().hex}"
+    own = caller.newSession()
+    for setting, value in caller.conf.getAll.items():
+        if caller.conf.isModifiable(setting):
+            own.conf.set(setting, value)
+    own.conf.set("spark.sql.shuffle.partitions", partitions)
+    stream.createGlobalTempView(name)
     try:
-        yield
+        return own.table(f"{caller.conf.get('spark.sql.globalTempDatabase')}.{name}")
     finally:
-        spark.conf.set(name, before)
+        caller.catalog.dropGlobalTempView(name)

@@ -28,6 +28,9 @@ RULE_COLUMNS = {
 }
 UNREADABLE_PAYLOADS = ["{}", "", "not json", '{"id":"7","age":3}', '{"id":5,"name":"A', "[1]"]
 
+# Bytes sent and bytes arrived.
+FILE_SIZES = [(9, 9), (0, 0), (9, 4), (9, 10), (9, None), (None, 4)]
+
 # 02:30 on 9 March 2025 does not exist in the time zone of the test session.
 TIMES = [datetime(2025, 1, 29, 2, 30) + timedelta(days=3 * step) for step in range(17)] + [
     datetime(2025, 2, 1),
@@ -139,4 +142,9 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
             (draw.randrange(4), pick([None, *TIMES]), pick([None, 1, 2, 3]), activity)
             for activity in draw.choices([None, "error", "Error", "view", "click"], k=150)
         ],
+        "shipped_feed": with_repeats([change() for _ in range(100)]),
+        "replica_files": [
+            (number, pick(["clean", "quarantine"]), pick(BATCHES + strays)[1], "part", *sizes)
+            for number, sizes in enumerate(draw.choices(FILE_SIZES, [30, 9, 1, 1, 2, 2], k=60))
+        ],
     }

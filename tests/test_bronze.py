@@ -27,8 +27,8 @@ def bronze(spark, folder):
     return table
 
 
-def load(table, rows, **options):
-    return table.load(rows, list_batches(rows), **options)
+def load(table, rows):
+    return table.load(rows, list_batches(rows))
 
 
 def random_series(seed):
@@ -68,14 +68,14 @@ def test_loads_give_the_same_rows_and_changes_however_they_are_grouped(spark, br
     assert bag(bronze.changes().drop("commit_timestamp")) == bag(feed)
 
 
-def test_skipping_superseded_batches_changes_the_feed_but_not_the_rows(spark, bronze):
-    series = random_series(seed=4)
+def test_the_current_rows_are_read_without_the_changes_that_are_only_of_the_past(spark, site):
+    series = {(number, "full"): people(range(100), age=number) for number in (1, 2, 3)}
+    load(site.bronze, landed(spark, series | {(4, "partial"): people([0, 1, 200])}))
 
-    outcomes = load(bronze, landed(spark, series), skip_superseded=True)
+    files = site.bronze.read().inputFiles()
 
-    assert list(outcomes.values()) == [Status.SUPERSEDED] * 3 + [Status.LOADED] * 5
-    assert list(bronze.loads().values()) == [0, 1, 2, 3, 4]
-    assert bag(bronze.read()) == bag(modelled(series)[0])
+    assert site.bronze.changes().count() == 505
+    assert spark.read.parquet(*files).count() == 105
 
 
 def test_counting_operations_agrees_with_making_them(spark, bronze):
@@ -107,7 +107,7 @@ def test_a_batch_is_loaded_only_once(spark, bronze):
     assert bronze.changes().count() == 1
 
 
-def test_a_merge_with_a_repeated_id_stops_the_series_or_is_skipped(spark, bronze):
+def test_a_merge_with_a_repeated_id_stops_the_series(spark, bronze):
     ids = {2: [7], 3: [8, 8], 4: [9]}
     rows = landed(spark, {(number, "partial"): people(ids[number]) for number in ids})
 
@@ -115,8 +115,8 @@ def test_a_merge_with_a_repeated_id_stops_the_series_or_is_skipped(spark, bronze
         load(bronze, rows)
     assert {row.id for row in bronze.read().collect()} == {1, 2, 7}
 
-    outcomes = load(bronze, rows, skip_refused=True)
-    assert list(outcomes.values()) == [Status.ALREADY_LOADED, Status.REPEATED_IDS, Status.LOADED]
+    outcomes = load(bronze, rows.where("id != 8"))
+    assert list(outcomes.values()) == [Status.ALREADY_LOADED, Status.LOADED]
     assert {row.id for row in bronze.read().collect()} == {1, 2, 7, 9}
 
 

@@ -20,6 +20,8 @@ FEED = TABLES["bronze_feed"]
 ALL_TRACKED = feed_spec(["id"], ["name", "age"], tie_break=["age", "name"])
 AGE_UNTRACKED = replace(ALL_TRACKED, tracked=["name"], untracked=["age"])
 
+BY_DAY = "dayofyear(commit_batch_ts)"
+
 both_specs = pytest.mark.parametrize("spec", [ALL_TRACKED, AGE_UNTRACKED], ids=["all", "name"])
 
 
@@ -30,7 +32,7 @@ def by_time(feed, ranks):
 
 
 @both_specs
-@pytest.mark.parametrize("busy", [None, "id % 2 = 0", "true"])
+@pytest.mark.parametrize("busy", [None, "if(id % 2 = 0, month(commit_batch_ts), NULL)", BY_DAY])
 def test_versions_are_the_same_whichever_keys_are_sliced(spark, spec, busy):
     timeline = Timeline(spec.keys, spec.sequence, F.expr(busy) if busy else None)
 
@@ -41,7 +43,7 @@ def test_versions_are_the_same_whichever_keys_are_sliced(spark, spec, busy):
 
 def test_version_numbers_run_on_across_slices(spark):
     feed = frame(spark, FEED, schemas.CHANGE_FEED)
-    sliced = Timeline(ALL_TRACKED.keys, ALL_TRACKED.sequence, F.lit(True))
+    sliced = Timeline(ALL_TRACKED.keys, ALL_TRACKED.sequence, F.expr(BY_DAY))
 
     whole = annotated_history(feed, ALL_TRACKED)
 
@@ -89,14 +91,17 @@ def test_an_update_writes_only_the_versions_that_it_changes(spark, folder):
 @pytest.mark.parametrize(
     "time", ["n - 10", "n + 0.5", "date_from_unix_date(int(n))", "timestamp_micros(n - 10)"]
 )
-def test_a_late_event_redoes_only_what_came_after_it(spark, folder, time):
+def test_a_late_event_rebuilds_only_its_own_key(spark, folder, time):
     spec = HistorySpec(keys=["key"], sequence=["time"], tracked=["n"])
-    events = spark.range(20).toDF("n").selectExpr("1 AS key", "n", f"{time} AS time")
+    events = spark.range(20_000).toDF("n").selectExpr("n % 5000 AS key", "n", f"{time} AS time")
     silver = SilverTable(folder / "silver")
-    silver.apply(events.where("n != 17"), spec)
+    # The second of these is older than other keys' events, but the newest of its own key.
+    delayed = F.col("n").isin(10_017, 15_003)
+    silver.apply(events.where(~delayed), spec)
 
-    silver.apply(events.where("n = 17"), spec)
+    silver.apply(events.where(delayed), spec)
 
     newest = silver.root / silver.state()["layers"][-1]["part"]
-    assert sorted(row.n for row in spark.read.parquet(newest.uri).collect()) == [16, 17, 18, 19]
+    written = sorted(row.n for row in spark.read.parquet(newest.uri).collect())
+    assert written == [17, 5_017, 10_003, 10_017, 15_003, 15_017]
     assert bag(silver.read()) == bag(build_history(events, spec))

@@ -12,6 +12,7 @@ from siltgate import Batch, Layout, Rule, RunContext, Settings, Site, Status
 from siltgate.errors import (
     GateError,
     IncompleteBatchError,
+    LayoutError,
     NoBatchError,
     NoTableError,
     RepeatedKeysError,
@@ -138,7 +139,7 @@ def test_what_is_unknown_or_missing_is_reported(site):
 
 
 @pytest.mark.parametrize(
-    "step", [(QuarantineTable, "put"), (Outbox, "write_manifest"), (BronzeTable, "load")], ids=str
+    "step", [(QuarantineTable, "put"), (Outbox, "write_manifest"), (BronzeTable, "commit")], ids=str
 )
 def test_a_load_that_died_can_simply_be_run_again(site, monkeypatch, step):
     def die(*_):
@@ -224,3 +225,33 @@ def test_the_history_keeps_a_column_that_a_full_load_has_dropped(spark, site):
     assert bag(site.silver.read()) == bag(
         [(1, "Ann", 30, day(1), day(2)), (1, "Ann", None, day(2), None)]
     )
+
+
+def test_a_senders_column_is_never_lost_without_a_word(spark, site, tmp_path, caplog):
+    batch = Batch(folder_of(1), "full")
+    sent = landed(spark, {(1, "full"): people([1])}).drop("load_type")
+    inferring = Site(spark, Settings(str(tmp_path / "inferring"), layout=Layout(schema=None)))
+    for place in (site, inferring):
+        sent.write.parquet(place.landing.location(batch).uri)
+
+    with pytest.raises(LayoutError, match="folder"):
+        ingest(inferring, "full")
+    with pytest.raises(LayoutError, match="folder"):
+        publish_batch(site, sent, "full")
+    ingest(site, "full")
+
+    assert "leaves out its columns ['folder']" in caplog.text
+
+
+def test_a_refused_batch_is_checked_again_only_after_something_has_changed(spark, site):
+    land(site, {(1, "full"): [*people(range(9)), SPOILT], (2, "partial"): [*people([1]), SPOILT]})
+    ingest_backlog(site)
+    states = site.quarantine.state(), site.outbox.sendings()
+    files = set(site.quarantine.read().inputFiles())
+
+    ingest_backlog(site)
+    assert (site.quarantine.state(), site.outbox.sendings()) == states
+
+    lenient = Site(spark, Settings(site.root.uri, threshold=0.5))
+    assert list(ingest_backlog(lenient).values()) == ["loaded"]
+    assert len(files & set(site.quarantine.read().inputFiles())) == 1

@@ -11,10 +11,14 @@ from siltgate.plans import jobs
 from siltgate.plans.failover import fail_over
 from siltgate.plans.ingest import ingest_backlog, publish
 from siltgate.plans.replay import replay, replay_all
+from siltgate.sources.outbox import Sending
 from tests.support import day, folder_of, landed, people
 
 NAMELESS = (77, None, 1)
 
+# What a failover says of the second run while it cannot load the first.
+BEHIND_A_GAP = ["held_back", "repeated_ids", "held_back", "stopped"]
+
 # What the primary site loads in two runs. Each batch sets ages to the number of its day.
 RUNS = [
     {
@@ -138,6 +142,19 @@ def test_an_ordinary_replay_refuses_a_half_copied_batch(replica, replicate):
     assert not replica.bronze.exists()
 
 
+@pytest.mark.parametrize("affected", [folder_of(3), "0000000000.json", "0000000001.json", ".json"])
+def test_a_rebuild_waits_for_a_missing_folder_or_manifest(replica, replicate, affected):
+    replicate(affected)
+
+    with pytest.raises(IncompleteBatchError):
+        replay_all(replica)
+    assert not replica.bronze.exists()
+
+    replicate()
+    replay_all(replica)
+    assert age_of_first(replica) == 5
+
+
 @pytest.mark.parametrize(
     ("affected", "fault"),
     [
@@ -153,7 +170,7 @@ def test_a_failover_stops_at_a_gap_and_goes_on_once_it_closes(replica, replicate
 
     outcomes = fail_over(replica)
 
-    assert list(outcomes.values()) == ["loaded", "incomplete", *["held_back"] * 3, "stopped"]
+    assert list(outcomes.values()) == ["loaded", "incomplete", *BEHIND_A_GAP]
     assert (age_of_first(replica), replica.quarantine.read().count()) == (1, 2)
 
     replicate()
@@ -168,13 +185,13 @@ def test_a_failover_trusts_no_batch_whose_manifest_is_on_its_way(replica, replic
 
     outcomes = fail_over(replica)
 
-    assert list(outcomes.values()) == [*["incomplete"] * 2, *["held_back"] * 3, "stopped"]
+    assert list(outcomes.values()) == [*["incomplete"] * 2, *BEHIND_A_GAP]
     assert not replica.bronze.exists()
 
 
 def test_a_whole_full_batch_makes_an_earlier_gap_irrelevant(spark, site, tmp_path):
     batches = {(1, "partial"): people([1]), (2, "full"): people([2]), (3, "partial"): people([3])}
-    site.outbox.write_manifest(site.outbox.clean.write(landed(spark, batches)))
+    site.outbox.write_manifest(map(Sending, site.outbox.clean.write(landed(spark, batches))))
     replica = Site(spark, Settings(str(tmp_path / "replica")))
     outboxes = (tmp_path / "primary" / "outbox", tmp_path / "replica" / "outbox")
 

@@ -12,7 +12,11 @@ from siltgate.operators.timeline import Timeline
 from siltgate.queries import checks, silver
 from siltgate.session import pin
 from siltgate.sources.bronze import BronzeTable
+from siltgate.sources.feed import file_stream
 from siltgate.sources.location import Location
+from siltgate.sources.tables import Table
+from siltgate.streaming.changes import Mirror
+from siltgate.streaming.landing import drop_resent_rows
 from tests.support import exchanged_rows, final_plan, folder_of
 
 ROWS = 300_000
@@ -26,6 +30,7 @@ def large(spark):
     session = spark.newSession()
     for name, value in {
         "spark.sql.shuffle.partitions": "32",
+        "spark.sql.files.minPartitionNum": "32",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
@@ -52,10 +57,23 @@ def merge_batch(session, size, batch=MERGE):
     return rows.withColumns({name: F.lit(text) for name, text in batch._asdict().items()})
 
 
-def test_a_merge_spreads_a_hot_key_over_many_tasks(large, skewed):
-    changes = load_changes(skewed, merge_batch(large, ROWS), [MERGE], ["key"])
+class Held(list):
+    """Stores rows as a job does, and remembers the queries that made them."""
 
-    assert largest_share(changes) < 0.1
+    def __call__(self, rows):
+        self.append(rows)
+        return pin(rows)
+
+
+def test_a_merge_joins_the_table_once_and_spreads_a_hot_key(large, skewed):
+    stored, held = pin(skewed), Held()
+
+    changes = load_changes(stored, merge_batch(large, ROWS), [MERGE], ["key"], hold=held)
+
+    (matched,) = held
+    assert largest_share(matched) < 0.1
+    assert final_plan(matched.groupBy().max()).count("FileScan") == 1
+    assert not set(changes.inputFiles()) & set(stored.inputFiles())
 
 
 def test_a_merge_on_top_of_earlier_merges_spreads_a_hot_key(large, skewed, tmp_path):
@@ -83,42 +101,98 @@ def test_reading_merged_rows_spreads_a_hot_key(large, skewed):
 
 def test_a_small_merge_does_not_shuffle_the_table(spark):
     stored = spark.range(3_000_000).selectExpr("id AS key", "id AS value")
+    held = Held()
 
-    changes = load_changes(stored, pin(merge_batch(spark, 10)), [MERGE], ["key"])
+    changes = load_changes(stored, pin(merge_batch(spark, 10)), [MERGE], ["key"], hold=held)
 
-    assert 0 < exchanged_rows(changes) < 100
+    assert 0 < sum(map(exchanged_rows, [*held, changes])) < 100
 
 
 def history_update(open_rows, keys):
-    """The versions that change when each of the first ``keys`` keys gets a new value."""
+    """The matched and the changed versions when the first ``keys`` keys get a new value."""
     spec = HistorySpec(["key"], ["at"], ["value"])
     open_versions = open_rows.selectExpr("*", "0 AS start_at", "int(NULL) AS end_at")
     changes = open_rows.sparkSession.range(keys).selectExpr("id AS key", "-id AS value", "1 AS at")
     events = pin(to_events(changes, spec))
-    return continue_history(open_versions, events, spec, simultaneous=True).where("_changed")
+    held = Held()
+    changed = continue_history(open_versions, events, spec, simultaneous=True, hold=held)
+    return *held, changed
 
 
 def test_a_small_history_update_does_not_shuffle_the_open_versions(spark):
     open_rows = spark.range(3_000_000).selectExpr("id AS key", "id AS value")
 
-    assert 0 < exchanged_rows(history_update(open_rows, keys=10)) < 100
+    assert 0 < sum(map(exchanged_rows, history_update(open_rows, keys=10))) < 100
 
 
-def test_closing_very_many_open_versions_of_one_key_is_spread(skewed):
-    assert largest_share(history_update(skewed, keys=ROWS)) < 0.1
+def test_a_history_update_joins_the_table_once_and_spreads_a_hot_key(skewed):
+    stored = pin(skewed)
 
+    matched, changed = history_update(stored, keys=ROWS)
 
-def test_the_history_of_a_hot_key_is_found_and_spread(large):
-    events = large.range(ROWS, numPartitions=16).selectExpr(
-        HOT_KEY, "id AS value", "TIMESTAMP_NTZ '2025-03-01' + id * INTERVAL 1 SECOND AS at"
-    )
-    spec = HistorySpec(["key"], ["at"], ["value"])
+    assert largest_share(matched) < 0.1
+    assert set(stored.inputFiles()) <= set(matched.inputFiles()) - set(changed.inputFiles())
+
+
+@pytest.mark.parametrize(
+    "time",
+    [
+        "TIMESTAMP_NTZ '2025-03-01' + id * INTERVAL 1 SECOND",
+        "TIMESTAMP_NTZ '2025-03-01' + id * INTERVAL 100 MICROSECONDS",
+        "TIMESTAMP '2000-03-01' + id * INTERVAL 1 HOUR",
+        "id",
+        "id / 1e9",
+    ],
+    ids=["seconds apart", "within a minute", "over decades", "numbered", "fractions"],
+)
+def test_the_history_of_a_hot_key_is_found_and_spread(large, time):
+    events = large.range(ROWS, numPartitions=16).selectExpr(HOT_KEY, "id AS value", f"{time} AS at")
+    timeline = Timeline.of(events, ["key"], ["at"], busy_rows=10_000)
 
-    history = build_history(events, spec, Timeline.of(events, ["key"], ["at"], busy_rows=10_000))
+    history = build_history(events, HistorySpec(["key"], ["at"], ["value"]), timeline)
 
     assert largest_share(history) < 0.1
-    hot = history.where("key = 0").groupBy(F.expr("CAST(end_at - start_at AS bigint)")).count()
-    assert dict(hot.collect()) == {3: ROWS // 3 - 1, None: 1}
+    assert events.select(timeline.slice_no).distinct().count() < 1_000
+    hot = history.where("key = 0").withColumn("id", F.col("value") + 3)
+    ends = hot.groupBy(F.col("end_at") == F.expr(time)).count()
+    assert dict(ends.collect()) == {True: ROWS // 3 - 1, None: 1}
+
+
+def test_reading_a_mirror_shuffles_only_the_keys_of_its_later_deliveries(spark, folder):
+    mirror = Mirror(folder / "mirror", ["key"], "key bigint")
+    for version, size in enumerate([ROWS, 5]):
+        details = ("'insert' AS change_type", f"{version}L AS commit_version")
+        changes = spark.range(size).selectExpr("id AS key", *details)
+        changes.write.parquet((folder / "inbox").uri, mode="append")
+        mirror.follow(file_stream(folder / "inbox", changes.schema), folder / "progress")
+
+    counted = mirror.read().groupBy().count()
+
+    assert counted.first() == (ROWS,)
+    assert exchanged_rows(counted) < 100
+
+
+def test_a_small_delivery_reads_only_its_days_and_shuffles_none_of_them(spark, folder, monkeypatch):
+    stamp = "TIMESTAMP_NTZ '2025-03-01' + id % 10 * INTERVAL 1 DAY AS batch_ts"
+    rows = spark.range(ROWS).selectExpr("id", stamp)
+    first_seen, costs = Table(folder / "first_seen", rows.schema), []
+    append = first_seen.append
+
+    def measured_append(new, **details):
+        if first_seen.exists():
+            costs.append(exchanged_rows(new))
+            costs.append(spark.read.parquet(*new.inputFiles()).count())
+        append(new, **details)
+
+    monkeypatch.setattr(first_seen, "append", measured_append)
+    for delivery in (rows.where("id != 19"), rows.where("id IN (0, 9, 19)")):
+        delivery.write.parquet((folder / "inbox").uri, mode="append")
+        stream = file_stream(folder / "inbox", rows.schema)
+        drop_resent_rows(stream, first_seen, folder / "progress")
+
+    exchanged, read = costs
+    assert exchanged < 100 and read < ROWS / 5 + 100
+    assert first_seen.read().count() == ROWS
 
 
 def test_copies_of_one_row_are_numbered_in_many_tasks(skewed):

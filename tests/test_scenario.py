@@ -9,6 +9,7 @@ from siltgate.plans import jobs
 from siltgate.plans.ingest import publish
 from siltgate.plans.replay import replay_all
 from siltgate.plans.report import report
+from siltgate.plans.views import run_sql
 from tests.support import bag, day, folder_of, landed, people
 
 
@@ -120,3 +121,13 @@ def test_a_replica_that_catches_up_at_once_ends_with_the_same_tables(site, repli
     for table in ("bronze", "silver", "quarantine", "operation_log"):
         here, there = (getattr(place, table).read().drop("logged_at") for place in (site, replica))
         assert bag(there) == bag(here), table
+
+
+def test_sql_over_the_named_tables_gives_the_same_totals(site):
+    statement = """
+        SELECT (SELECT count(*) FROM bronze),
+            (SELECT count(*) FROM silver WHERE end_at IS NULL), (SELECT count(end_at) FROM silver),
+            count(*), count(DISTINCT rule_name), (SELECT sum(inserts - deletes) FROM operation_log)
+        FROM quarantine"""
+
+    assert run_sql(site, statement).first() == (*TOTALS[-1], TOTALS[-1][0])

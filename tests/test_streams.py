@@ -6,8 +6,9 @@ from itertools import count
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from siltgate import Settings, Site, schemas
+from siltgate import Batch, Layout, Settings, Site, schemas
 from siltgate.errors import StaleCheckpointError
 from siltgate.operators.history import feed_spec
 from siltgate.plans import jobs
@@ -163,3 +164,28 @@ def test_a_new_history_starts_from_the_rows_of_an_adopted_table(spark, site, fol
     jobs.update_history(site)
 
     assert site.silver.read().collect() == [(1, "Ann", 1, day(1), None)]
+
+
+def test_a_site_can_order_its_history_by_the_rows_own_stamps(spark, folder):
+    layout = Layout(sequence_by="batch_ts", delete_when="change_type = 'delete' OR age < 0")
+    site = Site(spark, Settings(folder.uri, layout=layout, state_partitions=3))
+    sent = [
+        [(1, "Ann", 1, day(1)), (2, "Bo", 1, day(1))],
+        [(1, "Ann", 3, day(3)), (2, "Bo", -1, day(3))],
+        [(1, "Ann", 2, day(2))],
+    ]
+
+    for number, persons in enumerate(sent, 11):
+        batch = Batch(folder_of(number), "partial")
+        tags = {name: F.lit(text) for name, text in batch._asdict().items()}
+        site.bronze.load(frame(spark, persons, schemas.LANDING).withColumns(tags), [batch])
+        jobs.update_history(site)
+
+    assert sorted(site.silver.read().drop("name").collect()) == [
+        (1, 1, day(1), day(2)),
+        (1, 2, day(2), day(3)),
+        (1, 3, day(3), None),
+        (2, 1, day(1), day(3)),
+    ]
+    state = site.checkpoints / site.silver.state()["checkpoint"] / "operation_log/state/0"
+    assert [name for name in state.names() if name.isdigit()] == ["0", "1", "2"]
