@@ -25,7 +25,8 @@ def row_key() -> list[Column]:
 
     ``rank`` orders documents by id, and ``variant`` tells different texts under one id apart.
     """
-    return [F.coalesce(doc_id(), F.lit(_LAST_RANK)).alias("rank"), F.hash("text").alias("variant")]
+    rank = F.coalesce(doc_id(), F.lit(_LAST_RANK))
+    return [rank.alias("rank"), F.xxhash64("text").alias("variant")]
 
 
 def keyed_rows(docs: DataFrame) -> DataFrame:

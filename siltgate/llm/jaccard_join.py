@@ -24,7 +24,7 @@ from siltgate.llm.linking import Jaccard
 from siltgate.llm.storage import store
 
 _PROFILE = (
-    "doc_id long, rank long, variant int, size long, "
+    "doc_id long, rank long, variant long, size long, "
     "digest binary, shared long, priority double, prefix array<long>, bitmap binary, content binary"
 )
 _SET_COLUMNS = ("size", "shared", "priority", "prefix", "bitmap", "content")

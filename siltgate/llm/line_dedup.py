@@ -70,7 +70,7 @@ def _shared_lines(docs: DataFrame, minhash: MinHash) -> DataFrame:
     """Each occurrence of a line that shares ``buckets``, with a unique ``node`` number."""
     texts = docs.select(*columns.row_key(), columns.text())
     corpus = Blocks.of(texts, partial(_sign_lines, minhash))
-    schema = "rank long, variant int, shared array<struct<line int, buckets array<long>>>"
+    schema = "rank long, variant long, shared array<struct<line int, buckets array<long>>>"
     found = corpus.map(partial(_shared_keys, minhash), schema, corpus.count(lambda block: block[0]))
     found = store(found.dropDuplicates(ROW_KEY))
     lines = (

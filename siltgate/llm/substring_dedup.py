@@ -60,7 +60,7 @@ def remove_repeats(docs: DataFrame, window: int = 50, group_size: int = 5_000) -
 def _repeated_spans(docs: DataFrame, window: int, group_size: int) -> DataFrame:
     texts = docs.select(*columns.row_key(), columns.text())
     excerpts = texts.dropDuplicates(ROW_KEY).join(_anchored_ranges(texts, window), ROW_KEY)
-    place = "rank long, variant int, position int"
+    place = "rank long, variant long, position int"
     schema = ", ".join([place, *(f"{label} long" for label in _LABELS)])
     suffixes = store(excerpts).mapInArrow(partial(_suffixes, window), schema)
     subtrees = _by_prefix(suffixes, group_size).repartition("prefix").sortWithinPartitions("prefix")
@@ -72,7 +72,7 @@ def _repeated_spans(docs: DataFrame, window: int, group_size: int) -> DataFrame:
 
 def _anchored_ranges(texts: DataFrame, window: int) -> DataFrame:
     """Per document, the ``ranges`` of windows whose anchor another document has too."""
-    schema = "rank long, variant int, anchor long, first int, count int"
+    schema = "rank long, variant long, anchor long, first int, count int"
     anchors = store(texts.mapInArrow(partial(_anchors, window), schema))
     spread = anchors.groupBy("anchor").agg((F.min("rank") < F.max("rank")).alias("is_shared"))
     shared = store(spread.where("is_shared").select("anchor"))
