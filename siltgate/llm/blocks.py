@@ -6,12 +6,17 @@ range of the 64-bit key space, one row with the sorted and compressed keys of th
 hashes, so shards are even, and a hot key costs one entry per block however often it occurs.
 Grouping by shard gives sums or answers, and grouping by block brings answers back. Blocks and
 tables are stored in buckets, so only keys and answers travel.
+
+With very many shards, a block would have only a few keys for each. Its keys then go through
+*relays*: a relay gathers one wide range from many blocks, and passes it on as if it were a block.
 """
 
+import math
 import struct
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -28,10 +33,12 @@ KeysOf = Callable[[Columns], np.ndarray]
 
 BLOCK_TEXT_BYTES = 8 << 20
 KEYS_PER_SHARD = 1_000_000
+MOST_SHARDS_WITHOUT_RELAYS = 4_096
 
 _PARCEL = "block long, shard long, payload binary"
 _PARCEL_ARROW = pa.schema({"block": pa.int64(), "shard": pa.int64(), "payload": pa.binary()})
 _COLUMN_HEADER = "<3sQ"
+_SENDER_COLUMNS = 3
 
 
 def pack(columns: Columns) -> bytes:
@@ -146,52 +153,83 @@ class Blocks:
         """
         shards = self.shards
 
-        def send(block: int, *known: Columns) -> pa.Table:
-            return _parcels(block, _combined(entries(*known)), shards)
-
         def total(parcels: pa.Table) -> pa.Table:
             keys, *totals = _combined(_opened(parcels)[0])
             return _parcels(0, [keys, *finish(*totals)], shards)
 
-        rows = self.map(send, _PARCEL, *answers).groupBy("shard").applyInArrow(total, _PARCEL)
-        return KeyTable(store_by(rows.drop("block"), "shard"), shards, width)
+        sent, _ = self._send(lambda *known: _combined(entries(*known)), shards, *answers)
+        rows = sent.groupBy("shard").applyInArrow(total, _PARCEL)
+        return KeyTable(store_by(rows, "shard"), shards, width)
 
     def look_up(self, keys_of: KeysOf, table: KeyTable) -> Answers:
         """The table's numbers for every key of every block; zeros for a key that it lacks."""
-        shards, width = table.shards, table.width
-
-        def ask(block: int, columns: Columns) -> pa.Table:
-            return _parcels(block, _tally(keys_of(columns))[:1], shards)
+        width = table.width
 
         def answer(parcels: pa.Table, stored: pa.Table) -> pa.Table:
             if not len(parcels):
                 return parcels
-            (wanted,), sizes = _opened(parcels)
+            (wanted,), senders = _opened(parcels)
             if not len(stored):
-                return _replies(parcels, [np.zeros(len(wanted), np.int64)] * width, sizes)
+                return _replies(senders, [np.zeros(len(wanted), np.int64)] * width)
             keys, *values = _opened(stored)[0]
             at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
             found = keys[at] == wanted
-            return _replies(parcels, [np.where(found, each[at], 0) for each in values], sizes)
+            return _replies(senders, [np.where(found, each[at], 0) for each in values])
 
-        both = self.map(ask, _PARCEL).groupBy("shard").cogroup(table.rows.groupBy("shard"))
-        rows = store(both.applyInArrow(answer, _PARCEL))
-        return Answers(rows, keys_of, width)
+        sent, relays = self._send(lambda block: _tally(keys_of(block))[:1], table.shards)
+        both = sent.groupBy("shard").cogroup(table.rows.groupBy("shard"))
+        return _returned(both.applyInArrow(answer, _PARCEL), relays, keys_of, width)
 
     def count(self, keys_of: KeysOf) -> Answers:
         """For every key of every block, how often it occurs in the whole corpus."""
-        shards = self.shards
-
-        def ask(block: int, columns: Columns) -> pa.Table:
-            return _parcels(block, _tally(keys_of(columns)), shards)
 
         def answer(parcels: pa.Table) -> pa.Table:
-            (keys, counts), sizes = _opened(parcels)
+            (keys, counts), senders = _opened(parcels)
             slots = np.unique(keys, return_inverse=True)[1]
-            return _replies(parcels, [np.bincount(slots, counts).astype(np.int64)[slots]], sizes)
+            return _replies(senders, [np.bincount(slots, counts).astype(np.int64)[slots]])
+
+        sent, relays = self._send(lambda block: _tally(keys_of(block)), self.shards)
+        return _returned(sent.groupBy("shard").applyInArrow(answer, _PARCEL), relays, keys_of, 1)
+
+    def _send(
+        self, entries: Callable[..., Columns], shards: int, *answers: Answers
+    ) -> tuple[DataFrame, "Blocks | None"]:
+        """The parcels that take each block's sorted entries to the shards, and any relays used."""
+        direct = shards <= MOST_SHARDS_WITHOUT_RELAYS
+        ranges = shards if direct else math.isqrt(shards) + 1
+
+        def cut(block: int, *known: Columns) -> pa.Table:
+            return _parcels(block, entries(*known), ranges)
+
+        def pass_on(relay: int, gathered: Columns) -> pa.Table:
+            return _parcels(relay, _combined(gathered[_SENDER_COLUMNS:]), shards)
+
+        parcels = self.map(cut, _PARCEL, *answers)
+        if direct:
+            return parcels, None
+        group = F.pmod(F.xxhash64("block"), F.lit(-(-self.shards // ranges)))
+        by_relay = parcels.withColumn("relay", group * ranges + F.col("shard")).groupBy("relay")
+        rows = store_by(by_relay.applyInArrow(_gather, "block long, payload binary"), "block")
+        relays = Blocks(rows, shards)
+        return relays.map(pass_on, _PARCEL), relays
+
+
+def _gather(parcels: pa.Table) -> pa.Table:
+    """A relay: the senders of its parcels, followed by their entries."""
+    entries, senders = _opened(parcels)
+    return pa.table({"block": parcels["relay"][:1], "payload": [pack([*senders, *entries])]})
+
+
+def _returned(replies: DataFrame, relays: Blocks | None, keys_of: KeysOf, width: int) -> Answers:
+    """The shards' replies, addressed to the blocks that asked."""
+
+    def hand_back(_relay: int, gathered: Columns, values: Columns) -> pa.Table:
+        return _replies(gathered[:_SENDER_COLUMNS], values)
 
-        rows = self.map(ask, _PARCEL).groupBy("shard").applyInArrow(answer, _PARCEL)
-        return Answers(store(rows), keys_of, 1)
+    if relays:
+        at_relays = Answers(store(replies), itemgetter(_SENDER_COLUMNS), width)
+        replies = relays.map(hand_back, _PARCEL, at_relays)
+    return Answers(store(replies), keys_of, width)
 
 
 def _tally(keys: np.ndarray) -> Columns:
@@ -219,16 +257,17 @@ def _parcels(block: int, columns: Columns, shards: int) -> pa.Table:
     return pa.table([[block] * len(sizes), shard[firsts].tolist(), payloads], _PARCEL_ARROW)
 
 
-def _opened(parcels: pa.Table) -> tuple[Columns, np.ndarray]:
-    """The entries of all parcels one after the other, and how many each parcel held."""
+def _opened(parcels: pa.Table) -> tuple[Columns, Columns]:
+    """The entries of all parcels in turn, and their senders: each one's block, shard and size."""
     contents = [[np.cumsum(gaps), *values] for gaps, *values in map(unpack, parcels["payload"])]
     sizes = np.array([len(columns[0]) for columns in contents])
-    return [np.concatenate(parts) for parts in zip(*contents)], sizes
+    senders = [parcels["block"].to_numpy(), parcels["shard"].to_numpy(), sizes]
+    return [np.concatenate(parts) for parts in zip(*contents)], senders
 
 
-def _replies(parcels: pa.Table, values: Columns, sizes: np.ndarray) -> pa.Table:
-    payloads = _packed_parts(values, sizes)
-    return pa.table([parcels["block"], parcels["shard"], payloads], _PARCEL_ARROW)
+def _replies(senders: Columns, values: Columns) -> pa.Table:
+    blocks, shards, sizes = senders
+    return pa.table([blocks, shards, _packed_parts(values, sizes)], _PARCEL_ARROW)
 
 
 def _packed_parts(columns: Columns, sizes: np.ndarray) -> list[bytes]:

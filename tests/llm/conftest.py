@@ -13,5 +13,6 @@ def no_documents(spark):
 
 @pytest.fixture
 def small_blocks(monkeypatch):
-    """Cut even a small corpus into many blocks."""
+    """Cut even a small corpus into many blocks and shards."""
     monkeypatch.setattr(blocks, "BLOCK_TEXT_BYTES", 4_000)
+    monkeypatch.setattr(blocks, "KEYS_PER_SHARD", 1_000)
