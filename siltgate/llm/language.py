@@ -48,7 +48,7 @@ def learn_languages(docs: DataFrame) -> LanguageModel:
 
     Rows without a language or without letters teach nothing, and repeated rows count each time.
     """
-    labelled = docs.select(F.col("lang").cast("string"), columns.text()).dropna()
+    labelled = docs.select(F.col("lang").cast("string"), columns.text()).dropna(subset=["lang"])
     if labelled.select("lang").distinct().count() > MAX_LANGUAGES:
         raise ValueError(f"The documents name more than {MAX_LANGUAGES} languages")
     partial = labelled.mapInArrow(_count_ngrams, "lang string, cell long, n double")
