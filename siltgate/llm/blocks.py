@@ -93,13 +93,19 @@ class Answers:
 
 @dataclass(frozen=True)
 class Blocks:
-    """A stored corpus, each row holding the arrays made of a few megabytes of text."""
+    """A stored corpus, each row holding the arrays made of a few megabytes of text.
+
+    It keeps its rows, tables and answers in ``folder``; if that is blank, in the shared folder.
+    """
 
     rows: DataFrame
     shards: int
+    folder: str = ""
 
     @classmethod
-    def of(cls, docs: DataFrame, encode: Callable[[pa.RecordBatch], Columns]) -> "Blocks":
+    def of(
+        cls, docs: DataFrame, encode: Callable[[pa.RecordBatch], Columns], folder: str = ""
+    ) -> "Blocks":
         """Encode documents. A block's longest array tells about how many keys it will have."""
 
         def build(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,10 +115,10 @@ class Blocks:
                 )
 
         built = docs.mapInArrow(build, "keys long, payload binary")
-        rows = store_by(built.withColumn("block", F.monotonically_increasing_id()), "block")
+        rows = store_by(built.withColumn("block", F.monotonically_increasing_id()), "block", folder)
         keys = rows.agg(F.sum("keys")).first()[0] or 0
         cores = docs.sparkSession.sparkContext.defaultParallelism
-        return cls(rows.drop("keys"), max(cores, -(-keys // KEYS_PER_SHARD)))
+        return cls(rows.drop("keys"), max(cores, -(-keys // KEYS_PER_SHARD)), folder)
 
     def map(self, visit: Callable[..., pa.Table], schema: str, *answers: Answers) -> DataFrame:
         """The rows of ``visit(block id, columns, *values)`` over all blocks.
@@ -159,7 +165,7 @@ class Blocks:
 
         sent, _ = self._send(lambda *known: _combined(entries(*known)), shards, *answers)
         rows = sent.groupBy("shard").applyInArrow(total, _PARCEL)
-        return KeyTable(store_by(rows, "shard"), shards, width)
+        return KeyTable(store_by(rows, "shard", self.folder), shards, width)
 
     def look_up(self, keys_of: KeysOf, table: KeyTable) -> Answers:
         """The table's numbers for every key of every block; zeros for a key that it lacks."""
@@ -178,7 +184,7 @@ class Blocks:
 
         sent, relays = self._send(lambda block: _tally(keys_of(block))[:1], table.shards)
         both = sent.groupBy("shard").cogroup(table.rows.groupBy("shard"))
-        return _returned(both.applyInArrow(answer, _PARCEL), relays, keys_of, width)
+        return self._receive(both.applyInArrow(answer, _PARCEL), relays, keys_of, width)
 
     def count(self, keys_of: KeysOf) -> Answers:
         """For every key of every block, how often it occurs in the whole corpus."""
@@ -189,7 +195,8 @@ class Blocks:
             return _replies(senders, [np.bincount(slots, counts).astype(np.int64)[slots]])
 
         sent, relays = self._send(lambda block: _tally(keys_of(block)), self.shards)
-        return _returned(sent.groupBy("shard").applyInArrow(answer, _PARCEL), relays, keys_of, 1)
+        replies = sent.groupBy("shard").applyInArrow(answer, _PARCEL)
+        return self._receive(replies, relays, keys_of, 1)
 
     def _send(
         self, entries: Callable[..., Columns], shards: int, *answers: Answers
@@ -209,10 +216,23 @@ class Blocks:
             return parcels, None
         group = F.pmod(F.xxhash64("block"), F.lit(-(-self.shards // ranges)))
         by_relay = parcels.withColumn("relay", group * ranges + F.col("shard")).groupBy("relay")
-        rows = store_by(by_relay.applyInArrow(_gather, "block long, payload binary"), "block")
-        relays = Blocks(rows, shards)
+        gathered = by_relay.applyInArrow(_gather, "block long, payload binary")
+        relays = Blocks(store_by(gathered, "block", self.folder), shards, self.folder)
         return relays.map(pass_on, _PARCEL), relays
 
+    def _receive(
+        self, replies: DataFrame, relays: "Blocks | None", keys_of: KeysOf, width: int
+    ) -> Answers:
+        """The shards' replies, addressed to the blocks that asked."""
+
+        def hand_back(_relay: int, gathered: Columns, values: Columns) -> pa.Table:
+            return _replies(gathered[:_SENDER_COLUMNS], values)
+
+        if relays:
+            at_relays = Answers(store(replies, self.folder), itemgetter(_SENDER_COLUMNS), width)
+            replies = relays.map(hand_back, _PARCEL, at_relays)
+        return Answers(store(replies, self.folder), keys_of, width)
+
 
 def _gather(parcels: pa.Table) -> pa.Table:
     """A relay: the senders of its parcels, followed by their entries."""
@@ -220,18 +240,6 @@ def _gather(parcels: pa.Table) -> pa.Table:
     return pa.table({"block": parcels["relay"][:1], "payload": [pack([*senders, *entries])]})
 
 
-def _returned(replies: DataFrame, relays: Blocks | None, keys_of: KeysOf, width: int) -> Answers:
-    """The shards' replies, addressed to the blocks that asked."""
-
-    def hand_back(_relay: int, gathered: Columns, values: Columns) -> pa.Table:
-        return _replies(gathered[:_SENDER_COLUMNS], values)
-
-    if relays:
-        at_relays = Answers(store(replies), itemgetter(_SENDER_COLUMNS), width)
-        replies = relays.map(hand_back, _PARCEL, at_relays)
-    return Answers(store(replies), keys_of, width)
-
-
 def _tally(keys: np.ndarray) -> Columns:
     ordered = np.sort(keys)
     firsts, counts = arrays.runs(ordered)

@@ -20,18 +20,18 @@ from pyspark.sql import functions as F
 from siltgate.llm import arrays, columns, linking
 from siltgate.llm.blocks import Blocks, Columns
 from siltgate.llm.columns import ROW_KEY
-from siltgate.llm.linking import Jaccard
-from siltgate.llm.storage import store
+from siltgate.llm.linking import TILE_SIZE, Jaccard
+from siltgate.llm.storage import store, store_by, temporary_folder
 
 _PROFILE = (
-    "doc_id long, rank long, variant long, size long, "
-    "digest binary, shared long, priority double, prefix array<long>, bitmap binary, content binary"
+    "doc_id long, rank long, variant long, size long, digest binary, "
+    "shared long, priority double, prefix array<long>, bitmap array<long>, content binary"
 )
 _SET_COLUMNS = ("size", "shared", "priority", "prefix", "bitmap", "content")
 
 
 def near_duplicates(
-    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, tile_size: int = 1024
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, tile_size: int = TILE_SIZE
 ) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_shingles``, ``component_id`` and ``component_size``.
 
@@ -54,7 +54,7 @@ def near_duplicates(
 
 
 def drop_near_duplicates(
-    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, tile_size: int = 1024
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, tile_size: int = TILE_SIZE
 ) -> DataFrame:
     """Of each component, one row with the smallest id, unchanged. A repeated row stays once."""
     grouped = _components(docs, shingle_words, Jaccard.at_least(threshold), tile_size)
@@ -65,19 +65,22 @@ def drop_near_duplicates(
 
 def _components(docs: DataFrame, width: int, similarity: Jaccard, tile_size: int) -> DataFrame:
     """Each row's set ``size``, its component's ``first`` document and number of ``documents``."""
-    corpus = Blocks.of(docs.select(columns.doc_id(), *columns.row_key(), columns.text()), _encode)
-    frequencies = corpus.count(lambda block: _shingle_sets(width, block)[0])
-    profile = partial(_profiles, width, similarity)
-    profiles = store(corpus.map(profile, _PROFILE, frequencies))
+    texts = docs.select(columns.doc_id(), *columns.row_key(), columns.text())
+    with temporary_folder(docs.sparkSession) as folder:
+        corpus = Blocks.of(texts, _encode, folder)
+        frequencies = corpus.count(lambda block: _shingle_sets(width, block)[0])
+        profiles = corpus.map(partial(_profiles, width, similarity), _PROFILE, frequencies)
+        profiles = store(profiles.withColumn("node", F.monotonically_increasing_id()))
     candidates = profiles.where(F.col("digest").isNotNull())
     document = F.struct(*ROW_KEY, "doc_id")
 
     distinct = candidates.groupBy("digest").agg(
+        F.min("node").alias("node"),
         F.min(document).alias("first"),
         F.count("*").alias("documents"),
         *(F.first(name).alias(name) for name in _SET_COLUMNS),
     )
-    sets = store(distinct.withColumn("node", F.monotonically_increasing_id()))
+    sets = store_by(distinct.repartition("node"), "node")
     members = _members(sets, similarity)
     roots = linking.similar_groups(sets, members, _elements, similarity, tile_size)
 

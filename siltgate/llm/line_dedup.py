@@ -14,14 +14,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from siltgate.functions.literals import schema_text
 from siltgate.llm import arrays, columns, linking
 from siltgate.llm.blocks import Blocks, Columns
 from siltgate.llm.columns import ROW_KEY
 from siltgate.llm.linking import Jaccard
 from siltgate.llm.minhash import MinHash
-from siltgate.llm.storage import store
+from siltgate.llm.storage import store, store_by, temporary_folder
 
-_SET = "node long, size long, shared long, bitmap binary, content string"
+_OUTLINE = "size long, shared long, bitmap array<long>"
 
 
 def dedup_lines(docs: DataFrame, threshold: float = 0.8, minhash: MinHash = MinHash()) -> DataFrame:
@@ -67,34 +68,35 @@ def _cleaned(docs: DataFrame, similarity: Jaccard, minhash: MinHash) -> DataFram
 
 
 def _shared_lines(docs: DataFrame, minhash: MinHash) -> DataFrame:
-    """Each occurrence of a line that shares ``buckets``, with a unique ``node`` number."""
+    """Each occurrence of a line that shares ``buckets``, with a hash of it as ``node``."""
     texts = docs.select(*columns.row_key(), columns.text())
-    corpus = Blocks.of(texts, partial(_sign_lines, minhash))
     schema = "rank long, variant long, shared array<struct<line int, buckets array<long>>>"
-    found = corpus.map(partial(_shared_keys, minhash), schema, corpus.count(lambda block: block[0]))
-    found = store(found.dropDuplicates(ROW_KEY))
+    with temporary_folder(docs.sparkSession) as folder:
+        corpus = Blocks.of(texts, partial(_sign_lines, minhash), folder)
+        counts = corpus.count(lambda block: block[0])
+        found = store(corpus.map(partial(_shared_keys, minhash), schema, counts))
     lines = (
-        texts.join(found, ROW_KEY)
+        texts.join(found.dropDuplicates(ROW_KEY), ROW_KEY)
         .withColumn("lines", F.split("text", "\n"))
         .select(*ROW_KEY, "lines", F.inline("shared"))
         .select(*ROW_KEY, "line", "buckets", F.col("lines")[F.col("line")].alias("text"))
     )
-    return store(lines.withColumn("node", F.monotonically_increasing_id()))
+    return store(lines.withColumn("node", F.xxhash64("text")))
 
 
 def _later_lines(shared: DataFrame, similarity: Jaccard, minhash: MinHash) -> DataFrame:
     """Per document, the numbers of the lines that are not the first of their group."""
     place = [*ROW_KEY, "line"]
-    distinct = shared.groupBy("text").agg(
-        F.min("node").alias("node"),
+    distinct = shared.groupBy("node").agg(
+        F.first("text").alias("text"),
         F.min(F.struct(*place)).alias("first"),
         F.first("buckets").alias("buckets"),
         # The most frequent wording is the likeliest to be close to all the others.
         (-F.count("*")).alias("priority"),
     )
-    distinct = store(distinct)
-    sets = store(distinct.select("node", "text").mapInArrow(partial(_line_sets, minhash), _SET))
-    members = distinct.select(
+    sets = distinct.mapInArrow(partial(_outlined, minhash), f"{schema_text(distinct)}, {_OUTLINE}")
+    sets = store_by(sets.withColumnRenamed("text", "content"), "node")
+    members = sets.select(
         "node",
         "priority",
         F.explode("buckets").alias("bucket"),
@@ -103,7 +105,7 @@ def _later_lines(shared: DataFrame, similarity: Jaccard, minhash: MinHash) -> Da
     )
     roots = linking.similar_groups(sets, members, minhash.shingle_sets, similarity)
 
-    groups = distinct.join(roots, "node", "left").groupBy(F.coalesce("root", "node"))
+    groups = sets.join(roots, "node", "left").groupBy(F.coalesce("root", "node"))
     firsts = groups.agg(F.min("first").alias("first")).select("first.*")
     later = shared.select(place).join(firsts, place, "left_anti")
     removed = F.sort_array(F.collect_set("line")).alias("removed")
@@ -134,8 +136,8 @@ def _shared_keys(minhash: MinHash, _block_id: int, block: Columns, counted: Colu
     return pa.table(found).filter(per_document > 0)
 
 
-def _line_sets(minhash: MinHash, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _outlined(minhash: MinHash, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in arrays.text_chunks(batches, arrays.CACHED_ELEMENTS):
         shingles, sizes = minhash.shingle_sets(chunk["text"])
-        values = [chunk["node"], sizes, sizes, linking.bitmaps(shingles, sizes), chunk["text"]]
-        yield pa.record_batch(values, names=["node", "size", "shared", "bitmap", "content"])
+        outline = {"size": sizes, "shared": sizes, "bitmap": linking.bitmaps(shingles, sizes)}
+        yield pa.record_batch(dict(zip(chunk.column_names, chunk.columns)) | outline)

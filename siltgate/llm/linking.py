@@ -27,10 +27,15 @@ from pyspark.sql import functions as F
 from siltgate.llm import arrays
 from siltgate.llm.components import component_roots
 from siltgate.llm.storage import store
+from siltgate.operators.skew import join_per_key
+
+Numbers = np.ndarray | Column
 
 BITMAP_BITS = 1024
+TILE_SIZE = 256
 
 _MEMBER = ["bucket", "node", "priority", "rest", "visitor"]
+_PAIR = "a long, b long"
 _OUTLINE = ["size", "shared", "bitmap"]
 _LARGE_BUCKET = 32
 _PAIRS_AT_ONCE = 20_000
@@ -50,7 +55,7 @@ class Jaccard:
             raise ValueError("threshold must be above 0 and at most 1")
         return cls(*Fraction(threshold).limit_denominator(10_000).as_integer_ratio())
 
-    def met(self, overlap: np.ndarray, both_sizes: np.ndarray) -> np.ndarray:
+    def met(self, overlap: Numbers, both_sizes: Numbers) -> Numbers:
         """Whether two sets with this overlap and this sum of sizes are similar."""
         return overlap * self.denominator >= (both_sizes - overlap) * self.numerator
 
@@ -64,8 +69,8 @@ def bitmaps(elements: np.ndarray, counts: np.ndarray) -> pa.Array:
     flips = np.zeros(len(counts) * BITMAP_BITS, np.uint8)
     bit = (elements >> np.uint64(32)).view(np.int64) % BITMAP_BITS
     np.add.at(flips, arrays.owners(counts) * BITMAP_BITS + bit, np.uint8(1))
-    packed = [None, pa.py_buffer(np.packbits(flips & 1))]
-    return pa.Array.from_buffers(pa.binary(BITMAP_BITS // 8), len(counts), packed).cast(pa.binary())
+    words = np.packbits(flips & 1).view(np.int64)
+    return arrays.as_lists(words, np.full(len(counts), BITMAP_BITS // 64))
 
 
 def similar_groups(
@@ -73,33 +78,45 @@ def similar_groups(
     members: DataFrame,
     elements: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]],
     similarity: Jaccard,
-    tile_size: int = 1024,
+    tile_size: int = TILE_SIZE,
 ) -> DataFrame:
     """Each ``node`` that is linked to a smaller one, with the smallest of its group as ``root``.
 
     ``sets`` has one row per ``node``: its ``size``, the number of elements that may be ``shared``
     with others, and the ``bitmap`` and ``content`` of those. ``elements`` turns contents into
-    sorted arrays.
+    sorted arrays. If the sets are stored by node, only the contents that are checked travel.
 
     ``members`` puts a ``node`` into a ``bucket``, which the member of lowest ``priority`` leads.
     Only pairs that overlap in at most ``rest`` elements need to be found in this bucket, and none
     between two members that are a ``visitor``.
     """
 
+    def of_node(end: str, *names: str) -> DataFrame:
+        return sets.select(F.col("node").alias(end), F.struct(*names).alias(f"set_{end}"))
+
+    def hopeful(led: DataFrame) -> DataFrame:
+        pairs = led.where("node != leader").selectExpr("node AS a", "leader AS b")
+        outlined = pairs.distinct().join(of_node("a", *_OUTLINE), "a")
+        outlined = join_per_key(outlined, of_node("b", *_OUTLINE), ["b"], "inner")
+        return outlined.where(_bitmaps_allow(F.col("set_a"), F.col("set_b"), similarity))
+
     def check(pairs: DataFrame) -> DataFrame:
-        first, second = (sets.select(F.col("node").alias(n), _whole_set(f"set_{n}")) for n in "ab")
-        joined = pairs.distinct().join(first, "a").join(second, "b")
-        return joined.mapInArrow(partial(_verify, elements, similarity), "a long, b long")
+        pairs = store(pairs.select("a", "b"))
+        first, second = (of_node(end, "size", "content") for end in "ab")
+        # A leader is in very many pairs, so its content goes to them and not they to it.
+        second = second.join(pairs.select("b").distinct(), "b", "left_semi")
+        joined = join_per_key(pairs.join(first, "a"), second, ["b"], "inner")
+        return joined.mapInArrow(partial(_verify, elements, similarity), _PAIR)
 
     def extended(roots: DataFrame, pairs: DataFrame) -> DataFrame:
         return component_roots(roots.toDF("a", "b").union(check(pairs)))
 
     def screened(waiting: DataFrame, best_only: bool) -> DataFrame:
         tiles = _tiles(waiting.join(sets.select("node", *_OUTLINE), "node"), tile_size)
-        return tiles.mapInArrow(partial(_screen, similarity, best_only), "a long, b long")
+        return tiles.mapInArrow(partial(_screen, similarity, best_only), _PAIR).distinct()
 
     led = store(_with_leaders(members))
-    roots = component_roots(check(_leader_pairs(led)))
+    roots = component_roots(check(hopeful(led)))
     waiting = _unsettled(led, roots)
 
     crowd_before = float("inf")
@@ -108,7 +125,7 @@ def similar_groups(
         if not 0 < (crowd_size := crowd.count()) < 0.9 * crowd_before:
             break
         drawn = crowd.withColumn("priority", F.xxhash64("node", F.lit(crowd_size)))
-        roots = extended(roots, _leader_pairs(_with_leaders(drawn)))
+        roots = extended(roots, hopeful(_with_leaders(drawn)))
         waiting, crowd_before = _unsettled(waiting, roots), crowd_size
 
     if not (large := waiting.where(F.col("members") > _LARGE_BUCKET)).isEmpty():
@@ -117,20 +134,18 @@ def similar_groups(
     return roots if waiting.isEmpty() else extended(roots, screened(waiting, best_only=False))
 
 
-def _whole_set(name: str) -> Column:
-    return F.struct(*_OUTLINE, "content").alias(name)
+def _bitmaps_allow(first: Column, second: Column, similarity: Jaccard) -> Column:
+    differing = F.zip_with(first.bitmap, second.bitmap, lambda a, b: F.bit_count(a.bitwiseXOR(b)))
+    twice_most = F.aggregate(differing, first.shared + second.shared, lambda n, bits: n - bits)
+    return similarity.met(twice_most, 2 * (first["size"] + second["size"]))
 
 
 def _with_leaders(members: DataFrame) -> DataFrame:
     """The members that are not alone in their bucket, with its ``leader``."""
     members = members.select(_MEMBER)
-    leader = F.min_by("node", "priority").alias("leader")
+    leader = F.min(F.struct("priority", "node"))["node"].alias("leader")
     buckets = members.groupBy("bucket").agg(leader, F.count("*").alias("members"))
-    return members.join(store(buckets.where("members > 1")), "bucket")
-
-
-def _leader_pairs(led: DataFrame) -> DataFrame:
-    return led.where("node != leader").select(F.col("node").alias("a"), F.col("leader").alias("b"))
+    return join_per_key(members, buckets.where("members > 1"), ["bucket"], "inner")
 
 
 def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
@@ -147,10 +162,10 @@ def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
         .agg(
             F.sum("count").alias("members"),
             (F.sum("count") - F.max("count")).alias("outsiders"),
-            F.max_by("root", "count").alias("largest"),
+            F.max(F.struct("count", "root"))["root"].alias("largest"),
         )
     )
-    mixed = labelled.join(store(buckets.where("outsiders > 0")), "bucket")
+    mixed = join_per_key(labelled, buckets.where("outsiders > 0"), ["bucket"], "inner")
     return store(mixed.withColumn("outsider", F.col("root") != F.col("largest")).drop("largest"))
 
 
@@ -186,7 +201,7 @@ def _screen(
         tile, probe, target, node, root, outsider, visitor, rest, size, shared = (
             column.to_numpy(zero_copy_only=False) for column in batch.columns[:-1]
         )
-        bits = _bit_matrix(batch["bitmap"])
+        bits = batch["bitmap"].flatten().to_numpy().view(np.uint64).reshape(len(batch), -1)
         firsts, lengths = arrays.runs(tile)
         probes = np.flatnonzero(probe)
         tile_of = arrays.owners(lengths)[probes]
@@ -198,7 +213,8 @@ def _screen(
             wanted &= ~outsider[b] | (node[a] > node[b])
             wanted &= similarity.met(np.minimum(rest[a], rest[b]), size[a] + size[b])
             a, b = a[wanted], b[wanted]
-            most, sizes = _overlap_bound(bits[a], bits[b], shared[a] + shared[b]), size[a] + size[b]
+            differing = np.bitwise_count(bits[a] ^ bits[b]).sum(axis=1, dtype=np.int64)
+            most, sizes = (shared[a] + shared[b] - differing) // 2, size[a] + size[b]
             chosen = np.flatnonzero(similarity.met(most, sizes))
             if best_only:
                 # Each probe keeps its best partner inside the largest group and its best outside.
@@ -211,27 +227,16 @@ def _screen(
 def _verify(
     elements: Callable, similarity: Jaccard, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """The pairs that are similar: first by their bitmaps, then by their sorted arrays."""
+    """The pairs that the intersection of their sorted arrays shows to be similar."""
     for whole in batches:
         all_sizes = sum(whole[name].field("size").to_numpy() for name in ("set_a", "set_b"))
         for part in arrays.even_slices(all_sizes, arrays.CACHED_ELEMENTS):
             batch, sizes = whole[part], all_sizes[part]
-            both = [batch["set_a"], batch["set_b"]]
-            shared = sum(each.field("shared").to_numpy() for each in both)
-            most = _overlap_bound(*(_bit_matrix(each.field("bitmap")) for each in both), shared)
-            rows = np.flatnonzero(similarity.met(most, sizes))
-            sides = (arrays.sequences(*elements(each.field("content").take(rows))) for each in both)
-            overlap = np.fromiter(map(_intersection_size, *sides), np.int64, len(rows))
-            yield batch.select(["a", "b"]).take(rows[similarity.met(overlap, sizes[rows])])
+            contents = (batch[name].field("content") for name in ("set_a", "set_b"))
+            sides = (arrays.sequences(*elements(side)) for side in contents)
+            overlap = np.fromiter(map(_intersection_size, *sides), np.int64, len(batch))
+            yield batch.select(["a", "b"]).filter(similarity.met(overlap, sizes))
 
 
 def _intersection_size(first: np.ndarray, second: np.ndarray) -> int:
     return np.count_nonzero(first.take(first.searchsorted(second), mode="clip") == second)
-
-
-def _bit_matrix(column: pa.Array) -> np.ndarray:
-    return arrays.raw_bytes(column)[0].view(np.uint64).reshape(-1, BITMAP_BITS // 64)
-
-
-def _overlap_bound(first: np.ndarray, second: np.ndarray, both_counts: np.ndarray) -> np.ndarray:
-    return (both_counts - np.bitwise_count(first ^ second).sum(axis=1, dtype=np.int64)) // 2

@@ -7,32 +7,42 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siltgate.session import scratch_path
+from siltgate.session import shared_folder
+from siltgate.sources.location import Location
 
 BROADCAST_ROWS = 2_000_000
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def store(rows: DataFrame) -> DataFrame:
-    """Compute rows once into the shared folder, where they outlive any executor."""
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """A new place in the shared folder, for tables that are removed when the block ends."""
+    with Location(spark, shared_folder(spark)).staging() as folder:
+        yield folder.uri
+
+
+def store(rows: DataFrame, folder: str = "") -> DataFrame:
+    """Compute rows once into a shared folder, where they outlive any executor."""
     spark = rows.sparkSession
-    path = scratch_path(spark)
+    path = f"{folder or shared_folder(spark)}/{_new_name()}"
     with _freeing_shuffles(spark):
         rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def store_by(rows: DataFrame, key: str) -> DataFrame:
-    """Like ``store``, in buckets, so that grouping by this key never shuffles the rows again.
+def store_by(rows: DataFrame, key: str, folder: str = "") -> DataFrame:
+    """Like ``store``, in buckets, so that grouping or joining by this key never shuffles them.
 
-    Each task writes a file per bucket that it has rows for, so this suits few, large rows.
+    Each task writes a file per bucket that it has rows for, so rows should be few or already be
+    partitioned by the key.
     """
     spark = rows.sparkSession
-    name = f"siltgate_{uuid.uuid4().hex}"
+    name = _new_name()
+    path = f"{folder or shared_folder(spark)}/{name}"
     bucketed = rows.write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), key)
     with _freeing_shuffles(spark):
-        bucketed.saveAsTable(name, "parquet", path=scratch_path(spark), compression="zstd")
+        bucketed.saveAsTable(name, "parquet", path=path, compression="zstd")
     stored = spark.table(name)
     # Only the catalog can tell Spark about buckets. The frame keeps that knowledge and the files.
     spark.sql(f"DROP TABLE {name}")
@@ -44,6 +54,10 @@ def broadcast_if_small(rows: DataFrame, most_rows: int) -> DataFrame:
     return F.broadcast(rows) if most_rows <= BROADCAST_ROWS else rows
 
 
+def _new_name() -> str:
+    return f"siltgate_{uuid.uuid4().hex}"
+
+
 @contextmanager
 def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark drop a write's shuffle files when it ends, so disks hold one step's at a time."""
