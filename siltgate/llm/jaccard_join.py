@@ -14,14 +14,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siltgate.llm import arrays, columns, linking
 from siltgate.llm.blocks import Blocks, Columns
 from siltgate.llm.columns import ROW_KEY
-from siltgate.llm.linking import TILE_SIZE, Jaccard
+from siltgate.llm.linking import TILE_SIZE, Jaccard, Linker
 from siltgate.llm.storage import store, store_by, temporary_folder
+from siltgate.operators.skew import join_per_key
 
 _PROFILE = (
     "doc_id long, rank long, variant long, size long, digest binary, "
@@ -58,32 +59,62 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Of each component, one row with the smallest id, unchanged. A repeated row stays once."""
     grouped = _components(docs, shingle_words, Jaccard.at_least(threshold), tile_size)
-    later = store(grouped.where(F.col("first") != F.struct(*ROW_KEY, "doc_id")).select(ROW_KEY))
+    later = store(grouped.where(F.col("first") != _document()).select(ROW_KEY))
     rows = columns.keyed_rows(docs).dropDuplicates(ROW_KEY)
     return rows.join(later, ROW_KEY, "left_anti").select("row.*")
 
 
-def _components(docs: DataFrame, width: int, similarity: Jaccard, tile_size: int) -> DataFrame:
-    """Each row's set ``size``, its component's ``first`` document and number of ``documents``."""
+def similar_pairs(
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, tile_size: int = TILE_SIZE
+) -> tuple[DataFrame, DataFrame]:
+    """All links between different sets, and which documents have each of these sets.
+
+    Equal sets form a class, which is named by its smallest id. The links are ``class_id`` and
+    ``other_id``, and the second frame gives the ``class_id`` of each ``doc_id`` that may have a
+    partner. A group of near copies has quadratically many links; ``near_duplicates`` needs few.
+    """
+    similarity = Jaccard.at_least(threshold)
+    profiles, sets = _profiles_and_sets(docs, shingle_words, similarity)
+    links = Linker(sets, _elements, similarity, tile_size).links(_members(sets, similarity))
+    for end in "ab":
+        classes = sets.select(F.col("node").alias(end), F.col("first.doc_id").alias(f"id_{end}"))
+        links = join_per_key(links, classes, [end], "inner")
+    classes = sets.select("digest", F.col("first.doc_id").alias("class_id"))
+    candidates = profiles.where(F.col("digest").isNotNull())
+    return (
+        links.selectExpr("least(id_a, id_b) AS class_id", "greatest(id_a, id_b) AS other_id"),
+        join_per_key(candidates, classes, ["digest"], "inner").select("doc_id", "class_id"),
+    )
+
+
+def _document() -> Column:
+    return F.struct(*ROW_KEY, "doc_id")
+
+
+def _profiles_and_sets(
+    docs: DataFrame, width: int, similarity: Jaccard
+) -> tuple[DataFrame, DataFrame]:
+    """Every row's profile, and one ``node`` for each distinct set that may have a partner."""
     texts = docs.select(columns.doc_id(), *columns.row_key(), columns.text())
     with temporary_folder(docs.sparkSession) as folder:
         corpus = Blocks.of(texts, _encode, folder)
         frequencies = corpus.count(lambda block: _shingle_sets(width, block)[0])
         profiles = corpus.map(partial(_profiles, width, similarity), _PROFILE, frequencies)
         profiles = store(profiles.withColumn("node", F.monotonically_increasing_id()))
-    candidates = profiles.where(F.col("digest").isNotNull())
-    document = F.struct(*ROW_KEY, "doc_id")
-
-    distinct = candidates.groupBy("digest").agg(
+    copies = profiles.where(F.col("digest").isNotNull()).groupBy("digest")
+    distinct = copies.agg(
         F.min("node").alias("node"),
-        F.min(document).alias("first"),
+        F.min(_document()).alias("first"),
         F.count("*").alias("documents"),
         *(F.first(name).alias(name) for name in _SET_COLUMNS),
     )
-    sets = store_by(distinct.repartition("node"), "node")
-    members = _members(sets, similarity)
-    roots = linking.similar_groups(sets, members, _elements, similarity, tile_size)
+    return profiles, store_by(distinct.repartition("node"), "node")
+
 
+def _components(docs: DataFrame, width: int, similarity: Jaccard, tile_size: int) -> DataFrame:
+    """Each row's set ``size``, its component's ``first`` document and number of ``documents``."""
+    profiles, sets = _profiles_and_sets(docs, width, similarity)
+    roots = Linker(sets, _elements, similarity, tile_size).groups(_members(sets, similarity))
     rooted = sets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     totals = [F.min("first").alias("first"), F.sum("documents").alias("documents")]
     groups = store(rooted.groupBy("root").agg(*totals))
@@ -91,9 +122,9 @@ def _components(docs: DataFrame, width: int, similarity: Jaccard, tile_size: int
     own = ["doc_id", *ROW_KEY, "size"]
     alone = profiles.where(F.col("digest").isNull())
     return (
-        candidates.join(by_digest, "digest")
+        profiles.join(by_digest, "digest")
         .select(*own, "first", "documents")
-        .union(alone.select(*own, document, F.lit(1)))
+        .union(alone.select(*own, _document(), F.lit(1)))
     )
 
 

@@ -18,7 +18,7 @@ from siltgate.functions.literals import schema_text
 from siltgate.llm import arrays, columns, linking
 from siltgate.llm.blocks import Blocks, Columns
 from siltgate.llm.columns import ROW_KEY
-from siltgate.llm.linking import Jaccard
+from siltgate.llm.linking import Jaccard, Linker
 from siltgate.llm.minhash import MinHash
 from siltgate.llm.storage import store, store_by, temporary_folder
 
@@ -103,7 +103,7 @@ def _later_lines(shared: DataFrame, similarity: Jaccard, minhash: MinHash) -> Da
         F.lit(2**31).alias("rest"),
         F.lit(False).alias("visitor"),
     )
-    roots = linking.similar_groups(sets, members, minhash.shingle_sets, similarity)
+    roots = Linker(sets, minhash.shingle_sets, similarity).groups(members)
 
     groups = sets.join(roots, "node", "left").groupBy(F.coalesce("root", "node"))
     firsts = groups.agg(F.min("first").alias("first")).select("first.*")

@@ -38,6 +38,8 @@ _MEMBER = ["bucket", "node", "priority", "rest", "visitor"]
 _PAIR = "a long, b long"
 _OUTLINE = ["size", "shared", "bitmap"]
 _LARGE_BUCKET = 32
+# New leaders are drawn for as long as a round leaves less than this share of the crowd.
+_LEAST_PROGRESS = 0.9
 _PAIRS_AT_ONCE = 20_000
 
 
@@ -73,65 +75,76 @@ def bitmaps(elements: np.ndarray, counts: np.ndarray) -> pa.Array:
     return arrays.as_lists(words, np.full(len(counts), BITMAP_BITS // 64))
 
 
-def similar_groups(
-    sets: DataFrame,
-    members: DataFrame,
-    elements: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]],
-    similarity: Jaccard,
-    tile_size: int = TILE_SIZE,
-) -> DataFrame:
-    """Each ``node`` that is linked to a smaller one, with the smallest of its group as ``root``.
-
-    ``sets`` has one row per ``node``: its ``size``, the number of elements that may be ``shared``
-    with others, and the ``bitmap`` and ``content`` of those. ``elements`` turns contents into
-    sorted arrays. If the sets are stored by node, only the contents that are checked travel.
-
-    ``members`` puts a ``node`` into a ``bucket``, which the member of lowest ``priority`` leads.
-    Only pairs that overlap in at most ``rest`` elements need to be found in this bucket, and none
-    between two members that are a ``visitor``.
+@dataclass(frozen=True)
+class Linker:
+    """Sets, and how to tell whether two of them are similar.
+
+    Its methods take ``members``, which put a ``node`` into a ``bucket``. The member of lowest
+    ``priority`` leads the bucket. Only pairs that overlap in at most ``rest`` elements need to be
+    found in this bucket, and none between two members that are a ``visitor``.
+
+    Attributes:
+        sets: One row per ``node``: its ``size``, the number of elements that may be ``shared``
+            with others, and the ``bitmap`` and ``content`` of those. If they are stored by node,
+            only the contents that are checked travel.
+        elements: Turns contents into sorted arrays.
+        similarity: The threshold for a link.
+        tile_size: About how many sets a tile has along each side.
     """
 
-    def of_node(end: str, *names: str) -> DataFrame:
-        return sets.select(F.col("node").alias(end), F.struct(*names).alias(f"set_{end}"))
-
-    def hopeful(led: DataFrame) -> DataFrame:
-        pairs = led.where("node != leader").selectExpr("node AS a", "leader AS b")
-        outlined = pairs.distinct().join(of_node("a", *_OUTLINE), "a")
-        outlined = join_per_key(outlined, of_node("b", *_OUTLINE), ["b"], "inner")
-        return outlined.where(_bitmaps_allow(F.col("set_a"), F.col("set_b"), similarity))
-
-    def check(pairs: DataFrame) -> DataFrame:
+    sets: DataFrame
+    elements: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
+    similarity: Jaccard
+    tile_size: int = TILE_SIZE
+
+    def groups(self, members: DataFrame) -> DataFrame:
+        """Each ``node`` that is connected to a smaller one, with the smallest as ``root``."""
+        led = store(_with_leaders(members))
+        roots = component_roots(self._checked(self._leader_pairs(led)))
+        waiting = _unsettled(led, roots)
+
+        crowd_before = float("inf")
+        while True:
+            crowd = waiting.where(F.col("outsider") & (F.col("outsiders") > self.tile_size))
+            if not 0 < (crowd_size := crowd.count()) < _LEAST_PROGRESS * crowd_before:
+                break
+            drawn = crowd.withColumn("priority", F.xxhash64("node", F.lit(crowd_size)))
+            roots = self._extended(roots, self._leader_pairs(_with_leaders(drawn)))
+            waiting, crowd_before = _unsettled(waiting, roots), crowd_size
+
+        if not (large := waiting.where(F.col("members") > _LARGE_BUCKET)).isEmpty():
+            roots = self._extended(roots, self._screened(large, best_only=True))
+            waiting = _unsettled(waiting, roots)
+        return roots if waiting.isEmpty() else self._extended(roots, self._screened(waiting))
+
+    def links(self, members: DataFrame) -> DataFrame:
+        """Every similar pair of nodes ``a`` and ``b`` once, whether connected otherwise or not."""
+        apart = {"root": F.col("node"), "outsider": F.lit(True), "outsiders": F.col("members")}
+        return self._checked(self._screened(_with_leaders(members).withColumns(apart)))
+
+    def _extended(self, roots: DataFrame, pairs: DataFrame) -> DataFrame:
+        return component_roots(roots.toDF("a", "b").union(self._checked(pairs)))
+
+    def _leader_pairs(self, led: DataFrame) -> DataFrame:
+        pairs = led.where("node != leader").selectExpr("node AS a", "leader AS b").distinct()
+        first, second = (self._of_node(end, *_OUTLINE) for end in "ab")
+        outlined = join_per_key(pairs.join(first, "a"), second, ["b"], "inner")
+        return outlined.where(_bitmaps_allow(F.col("set_a"), F.col("set_b"), self.similarity))
+
+    def _screened(self, waiting: DataFrame, best_only: bool = False) -> DataFrame:
+        tiles = _tiles(waiting.join(self.sets.select("node", *_OUTLINE), "node"), self.tile_size)
+        return tiles.mapInArrow(partial(_screen, self.similarity, best_only), _PAIR).distinct()
+
+    def _checked(self, pairs: DataFrame) -> DataFrame:
         pairs = store(pairs.select("a", "b"))
-        first, second = (of_node(end, "size", "content") for end in "ab")
+        first, second = (self._of_node(end, "size", "content") for end in "ab")
         # A leader is in very many pairs, so its content goes to them and not they to it.
         second = second.join(pairs.select("b").distinct(), "b", "left_semi")
         joined = join_per_key(pairs.join(first, "a"), second, ["b"], "inner")
-        return joined.mapInArrow(partial(_verify, elements, similarity), _PAIR)
-
-    def extended(roots: DataFrame, pairs: DataFrame) -> DataFrame:
-        return component_roots(roots.toDF("a", "b").union(check(pairs)))
-
-    def screened(waiting: DataFrame, best_only: bool) -> DataFrame:
-        tiles = _tiles(waiting.join(sets.select("node", *_OUTLINE), "node"), tile_size)
-        return tiles.mapInArrow(partial(_screen, similarity, best_only), _PAIR).distinct()
-
-    led = store(_with_leaders(members))
-    roots = component_roots(check(hopeful(led)))
-    waiting = _unsettled(led, roots)
-
-    crowd_before = float("inf")
-    while True:
-        crowd = waiting.where(F.col("outsider") & (F.col("outsiders") > tile_size))
-        if not 0 < (crowd_size := crowd.count()) < 0.9 * crowd_before:
-            break
-        drawn = crowd.withColumn("priority", F.xxhash64("node", F.lit(crowd_size)))
-        roots = extended(roots, hopeful(_with_leaders(drawn)))
-        waiting, crowd_before = _unsettled(waiting, roots), crowd_size
-
-    if not (large := waiting.where(F.col("members") > _LARGE_BUCKET)).isEmpty():
-        roots = extended(roots, screened(large, best_only=True))
-        waiting = _unsettled(waiting, roots)
-    return roots if waiting.isEmpty() else extended(roots, screened(waiting, best_only=False))
+        return joined.mapInArrow(partial(_verify, self.elements, self.similarity), _PAIR)
+
+    def _of_node(self, end: str, *names: str) -> DataFrame:
+        return self.sets.select(F.col("node").alias(end), F.struct(*names).alias(f"set_{end}"))
 
 
 def _bitmaps_allow(first: Column, second: Column, similarity: Jaccard) -> Column:

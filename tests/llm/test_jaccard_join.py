@@ -2,10 +2,11 @@
 
 import random
 from collections import Counter
+from itertools import combinations
 
 import pytest
 
-from siltgate.llm.jaccard_join import drop_near_duplicates, near_duplicates
+from siltgate.llm.jaccard_join import drop_near_duplicates, near_duplicates, similar_pairs
 from tests.llm.support import ODD_ROWS, documents, edited, prose, shingle_set, similar_groups, words
 from tests.support import bag
 
@@ -44,6 +45,22 @@ def test_components_are_those_of_all_pairs(spark, small_blocks, width, threshold
     assert bag(found) == bag(expected(rows, width, threshold))
 
 
+def test_every_link_between_different_sets_is_listed_once(spark):
+    rows = sorted(corpus()[: -len(ODD_ROWS)])
+    sets = {doc_id: frozenset(shingle_set(words(text, lower=True), 4)) for doc_id, text in rows}
+    class_of = {shingles: doc_id for doc_id, shingles in reversed(sets.items())}
+
+    links, classes = similar_pairs(documents(spark, rows), 4, 0.85, tile_size=16)
+
+    assert bag(links) == bag(
+        (a, b)
+        for a, b in combinations(sorted(class_of.values()), 2)
+        if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])
+    )
+    copies = {(doc_id, class_of[its]) for doc_id, its in sets.items() if class_of[its] != doc_id}
+    assert set(classes.where("doc_id != class_id").collect()) == copies
+
+
 def test_one_unchanged_row_of_each_component_stays(spark):
     text = prose("copied", 200)
     docs = documents(spark, [(3, text), (1, edited(text, [7])), (1, text), (2, "own"), *ODD_ROWS])
