@@ -113,3 +113,16 @@ def test_a_settings_file_can_describe_another_kind_of_record(spark, tmp_path, fi
             ("s", 2, None, None, day(1), None),
         ]
     )
+
+
+def test_recovering_reloading_querying_and_erasing(site, files, capsys):
+    named = ("partial", "--batch", folder_of(1))
+    assert run(site, "publish", *named, files(people([1], age=32))) == 0
+    assert run(site, "recover", "--no-history") == 0
+    assert "accepted" in capsys.readouterr().out
+
+    assert run(site, "publish", *named, files(people([1], age=99))) == 0
+    assert run(site, "load", *named, "--reload", "--no-history") == 0
+    assert run(site, "erase", "2025-01-01") == 0
+    assert run(site, "sql", "SELECT 'age ' || age FROM bronze") == 0
+    assert "age 99" in capsys.readouterr().out
