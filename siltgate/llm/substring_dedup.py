@@ -5,7 +5,7 @@ is made longer until the suffixes that start with it fit into memory. An interna
 the shortest passage to remove is a repeat, and its leaves are the places where it occurs. Repeats
 at neighbouring places chain into maximal ones, so the tree need not be built any deeper.
 
-Two things keep it small. A suffix is spelled by the 64-bit fingerprints of four growing prefixes
+Two things keep it small. A suffix is spelled by the fingerprints of four growing prefixes
 instead of by its words. And a suffix is left out if it provably branches off before that depth:
 equal windows have the same smallest shingle, their *anchor*, so a window whose anchor is no other
 document's anchor cannot repeat.
@@ -26,6 +26,9 @@ from siltgate.llm.storage import store
 # A suffix's labels stand for its first eighth, quarter, half and whole window.
 _LABELS = {"eighth": 8, "quarter": 4, "half": 2, "whole": 1}
 _CHUNK_BYTES = 4 << 20
+_SAMPLED_PER_GROUP = 64
+# Within one group, so few bits tell the branches above the deep nodes apart.
+_BRANCH_BITS = 10
 
 
 def remove_repeats(docs: DataFrame, window: int = 50, group_size: int = 5_000) -> DataFrame:
@@ -34,7 +37,7 @@ def remove_repeats(docs: DataFrame, window: int = 50, group_size: int = 5_000) -
     Words lie between ASCII white space and are compared unchanged. A word goes if it is in a run
     of ``window`` words that a document with a smaller id also has in its input text. Spans give
     the ``start`` and exclusive ``end`` of the removed words, and the white space after a word goes
-    with it. A subtree holds about ``group_size`` suffixes at most.
+    with it. Subtrees are built in groups of about ``group_size`` suffixes.
 
     Repeats within a document, or between rows with the same id, stay. A text without such a
     passage, a null one included, is unchanged and has no spans.
@@ -63,8 +66,8 @@ def _repeated_spans(docs: DataFrame, window: int, group_size: int) -> DataFrame:
     place = "rank long, variant long, position int"
     schema = ", ".join([place, *(f"{label} long" for label in _LABELS)])
     suffixes = store(excerpts).mapInArrow(partial(_suffixes, window), schema)
-    subtrees = _by_prefix(suffixes, group_size).repartition("prefix").sortWithinPartitions("prefix")
-    leaves = subtrees.mapInArrow(_later_leaves, place)
+    groups = _grouped(suffixes, group_size).repartition("group").sortWithinPartitions("group")
+    leaves = groups.mapInArrow(_later_leaves, place)
     found = leaves.groupBy(ROW_KEY).agg(F.sort_array(F.collect_list("position")).alias("positions"))
     spans = _chained(F.col("positions"), window).alias("spans")
     return store(found.select(*ROW_KEY, spans))
@@ -119,35 +122,52 @@ def _suffixes(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Rec
         yield pa.record_batch(found)
 
 
-def _by_prefix(suffixes: DataFrame, group_size: int) -> DataFrame:
-    """Give each suffix the shortest ``prefix`` that at most ``group_size`` suffixes have.
+def _grouped(suffixes: DataFrame, group_size: int) -> DataFrame:
+    """Put each suffix in the ``group`` of its shortest prefix that is not crowded.
 
-    If even its whole window is more frequent, the leaves of that node are dealt into several
-    groups, and ``earliest`` tells each of them the node's first document.
+    If even its whole window is, the leaves of that node are dealt into several groups, and
+    ``earliest`` tells each of them the node's first document.
     """
-
-    def crowded(labelled: DataFrame) -> DataFrame:
-        figures = [F.count("*").alias("leaves"), F.min("rank").alias("earliest")]
-        counted = labelled.groupBy("label").agg(*figures).where(F.col("leaves") > group_size)
-        return store(counted.select("label", F.struct("leaves", "earliest").alias("node")))
-
-    shortest, *_, longest = _LABELS
-    branches = crowded(suffixes.withColumnRenamed(shortest, "label")).toDF(shortest, "node")
-    below = suffixes.join(branches, shortest, "left_semi")
-    nodes = crowded(below.select("rank", F.explode(F.array(*_LABELS)).alias("label")))
+    crowded, total = _crowded_prefixes(suffixes, group_size)
     for label in _LABELS:
-        suffixes = suffixes.join(nodes.toDF(label, f"{label}_node"), label, "left")
+        suffixes = suffixes.join(crowded.toDF(label, f"{label}_node"), label, "left")
 
-    node = F.col(f"{longest}_node")
+    node = F.col("whole_node")
     share = F.pmod(F.xxhash64(*ROW_KEY, "position"), F.ceil(node["leaves"] / group_size))
     fitting = (F.when(F.col(f"{label}_node").isNull(), F.col(label)) for label in _LABELS)
+    prefix = F.coalesce(*fitting, F.xxhash64("whole", share))
+    branches = F.lit(0).cast("long")
+    for label in list(_LABELS)[:-1]:
+        branch = F.shiftrightunsigned(label, 64 - _BRANCH_BITS)
+        branches = F.shiftleft(branches, _BRANCH_BITS) + branch
     return suffixes.select(
+        node["earliest"].alias("earliest"),
         *ROW_KEY,
         "position",
-        *_LABELS,
-        F.coalesce(*fitting, F.xxhash64(longest, share)).alias("prefix"),
-        F.coalesce(node["earliest"], "rank").alias("earliest"),
+        F.pmod(F.xxhash64(prefix), F.lit(total // group_size + 1)).alias("group"),
+        "whole",
+        branches.alias("branches"),
+    )
+
+
+def _crowded_prefixes(suffixes: DataFrame, group_size: int) -> tuple[DataFrame, int]:
+    """The labels with over ``group_size`` leaves, and the number of all suffixes.
+
+    These numbers only decide how the work is split, so a sample gives them. The earliest document
+    under a crowded window decides results, and is exact.
+    """
+    one_in = -(-group_size // _SAMPLED_PER_GROUP)
+    sample = store(suffixes.where(F.pmod(F.hash(*ROW_KEY, "position"), F.lit(one_in)) == 0))
+    crowded = store(
+        sample.select("rank", F.explode(F.array(*_LABELS)).alias("label"))
+        .groupBy("label")
+        .agg((F.count("*") * one_in).alias("leaves"), F.min("rank").alias("earliest"))
+        .where(F.col("leaves") > group_size)
     )
+    still_earlier = (F.col("whole") == F.col("label")) & (F.col("rank") < F.col("earliest"))
+    overlooked = suffixes.join(crowded, still_earlier).select("label", "leaves", "rank")
+    node = F.min(F.struct("earliest", "leaves")).alias("node")
+    return store(crowded.union(overlooked).groupBy("label").agg(node)), sample.count() * one_in
 
 
 def _later_leaves(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,13 +176,14 @@ def _later_leaves(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     A subtree is held as its leaves in order, with the depth at which neighbouring leaves branch.
     The leaves under a deep node are those between two branchings above that depth.
     """
-    for subtrees in arrays.whole_groups(batches, "prefix"):
-        paths = np.stack([subtrees[label].to_numpy() for label in _LABELS])
-        order = np.lexsort(paths[::-1])
-        paths = paths[:, order]
+    for subtrees in arrays.whole_groups(batches, "group"):
+        branches, whole = subtrees["branches"].to_numpy(), subtrees["whole"].to_numpy()
+        order = np.lexsort((whole, branches))
+        levels = (branches >> _BRANCH_BITS * above for above in reversed(range(len(_LABELS) - 1)))
+        paths = np.stack([*levels, whole])[:, order]
         branch_depth = np.cumprod(paths[:, 1:] == paths[:, :-1], axis=0).sum(axis=0)
         opens_node = np.append(True, branch_depth < len(_LABELS))
-        earliest = subtrees["earliest"].to_numpy()[order]
+        earliest = subtrees["earliest"].fill_null(subtrees["rank"]).to_numpy()[order]
         first_document = np.minimum.reduceat(earliest, np.flatnonzero(opens_node))
         later = subtrees["rank"].to_numpy()[order] > first_document[np.cumsum(opens_node) - 1]
         yield subtrees.select([*ROW_KEY, "position"]).take(order[later])
