@@ -57,11 +57,17 @@ def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[edges[0] : edges[-1]], np.diff(edges)
 
 
+def as_texts(data: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """The texts that have these ``raw_bytes``."""
+    edges = np.append(0, np.cumsum(sizes))
+    return pa.LargeStringArray.from_buffers(len(sizes), *map(pa.py_buffer, (edges, data)))
+
+
 def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The characters of all texts as numbers, and how many each text has."""
     joined = raw_bytes(texts)[0].tobytes().decode()
     points = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
-    return points.astype(np.uint64), pc.utf8_length(texts).to_numpy().astype(np.int64)
+    return points, pc.utf8_length(texts).to_numpy().astype(np.int64)
 
 
 def starts(counts: np.ndarray) -> np.ndarray:
@@ -138,6 +144,7 @@ def shingles(values: np.ndarray, counts: np.ndarray, width: int) -> tuple[np.nda
 
     A sequence that is shorter than the window is one shingle, and an empty one has none.
     """
+    values = values.astype(np.uint64, copy=False)
     missing = np.where(counts > 0, np.maximum(width - counts, 0), 0)
     if missing.any():
         values = np.insert(values, np.repeat(np.cumsum(counts), missing), _PADDING)

@@ -106,13 +106,11 @@ class Blocks:
     def of(
         cls, docs: DataFrame, encode: Callable[[pa.RecordBatch], Columns], folder: str = ""
     ) -> "Blocks":
-        """Encode documents. A block's longest array tells about how many keys it will have."""
+        """Encode documents. A block's first array has about as many entries as it has keys."""
 
         def build(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for columns in map(encode, arrays.text_chunks(batches, BLOCK_TEXT_BYTES)):
-                yield pa.record_batch(
-                    {"keys": [max(map(len, columns))], "payload": [pack(columns)]}
-                )
+                yield pa.record_batch({"keys": [len(columns[0])], "payload": [pack(columns)]})
 
         built = docs.mapInArrow(build, "keys long, payload binary")
         rows = store_by(built.withColumn("block", F.monotonically_increasing_id()), "block", folder)

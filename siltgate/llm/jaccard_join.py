@@ -132,11 +132,11 @@ def _encode(batch: pa.RecordBatch) -> Columns:
     words = arrays.split_words(pc.ascii_lower(batch["text"]))
     id_is_null = batch["doc_id"].is_null().to_numpy(zero_copy_only=False)
     keys = (batch[name].to_numpy() for name in ROW_KEY)
-    return [words.vocabulary_hashes(), words.codes, words.counts, id_is_null, *keys]
+    return [words.codes, words.vocabulary_hashes(), words.counts, id_is_null, *keys]
 
 
 def _shingle_sets(width: int, block: Columns) -> tuple[np.ndarray, np.ndarray]:
-    vocabulary, codes, counts, *_ = block
+    codes, vocabulary, counts, *_ = block
     return arrays.sorted_sets(*arrays.shingles(vocabulary[codes], counts, width))
 
 

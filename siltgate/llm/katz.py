@@ -117,12 +117,12 @@ def good_turing_discounts(with_count: Sequence[int]) -> np.ndarray:
 class _Texts(NamedTuple):
     """A block of tokenized documents. ``lengths`` counts words, without the end token."""
 
+    codes: np.ndarray
     doc_ids: np.ndarray
     id_is_null: np.ndarray
     held_out: np.ndarray
     lengths: np.ndarray
     vocabulary: np.ndarray
-    codes: np.ndarray
 
     def reaches(self, order: int) -> np.ndarray:
         """Per token, whether enough comes before it to end an n-gram of this order."""
@@ -145,12 +145,12 @@ def _tokenize(docs: DataFrame, held_out: Column) -> Blocks:
     def encode(batch: pa.RecordBatch) -> Columns:
         words = arrays.split_words(pc.ascii_lower(batch["text"]))
         return _Texts(
+            words.codes,
             batch["doc_id"].fill_null(0).to_numpy(),
             batch["doc_id"].is_null().to_numpy(zero_copy_only=False),
             batch["held_out"].fill_null(False).to_numpy(zero_copy_only=False),
             words.counts,
             words.vocabulary_hashes(),
-            words.codes,
         )
 
     chosen = docs.select(columns.doc_id(), columns.text(), held_out.alias("held_out"))

@@ -22,6 +22,7 @@ from siltgate.llm.linking import Jaccard, Linker
 from siltgate.llm.minhash import MinHash
 from siltgate.llm.storage import store, store_by, temporary_folder
 
+_SHARED = "rank long, variant long, line int, text string, buckets array<long>, sizes array<long>"
 _OUTLINE = "size long, shared long, bitmap array<long>"
 
 
@@ -68,31 +69,26 @@ def _cleaned(docs: DataFrame, similarity: Jaccard, minhash: MinHash) -> DataFram
 
 
 def _shared_lines(docs: DataFrame, minhash: MinHash) -> DataFrame:
-    """Each occurrence of a line that shares ``buckets``, with a hash of it as ``node``."""
+    """Each occurrence of a line that shares ``buckets``, with their ``sizes`` in occurrences."""
     texts = docs.select(*columns.row_key(), columns.text())
-    schema = "rank long, variant long, shared array<struct<line int, buckets array<long>>>"
     with temporary_folder(docs.sparkSession) as folder:
         corpus = Blocks.of(texts, partial(_sign_lines, minhash), folder)
         counts = corpus.count(lambda block: block[0])
-        found = store(corpus.map(partial(_shared_keys, minhash), schema, counts))
-    lines = (
-        texts.join(found.dropDuplicates(ROW_KEY), ROW_KEY)
-        .withColumn("lines", F.split("text", "\n"))
-        .select(*ROW_KEY, "lines", F.inline("shared"))
-        .select(*ROW_KEY, "line", "buckets", F.col("lines")[F.col("line")].alias("text"))
-    )
-    return store(lines.withColumn("node", F.xxhash64("text")))
+        return store(corpus.map(partial(_with_shared_keys, minhash), _SHARED, counts))
 
 
 def _later_lines(shared: DataFrame, similarity: Jaccard, minhash: MinHash) -> DataFrame:
     """Per document, the numbers of the lines that are not the first of their group."""
     place = [*ROW_KEY, "line"]
-    distinct = shared.groupBy("node").agg(
-        F.first("text").alias("text"),
+    copies = F.count("*")
+    # A bucket that holds only the line's own copies has nothing to compare.
+    mixed = F.zip_with(F.first("buckets"), F.first("sizes"), lambda b, n: F.when(n > copies, b))
+    distinct = shared.groupBy(F.xxhash64("text").alias("node")).agg(
         F.min(F.struct(*place)).alias("first"),
-        F.first("buckets").alias("buckets"),
+        F.array_compact(mixed).alias("buckets"),
+        F.when(F.array_max(F.first("sizes")) > copies, F.first("text")).otherwise("").alias("text"),
         # The most frequent wording is the likeliest to be close to all the others.
-        (-F.count("*")).alias("priority"),
+        (-copies).alias("priority"),
     )
     sets = distinct.mapInArrow(partial(_outlined, minhash), f"{schema_text(distinct)}, {_OUTLINE}")
     sets = store_by(sets.withColumnRenamed("text", "content"), "node")
@@ -100,7 +96,7 @@ def _later_lines(shared: DataFrame, similarity: Jaccard, minhash: MinHash) -> Da
         "node",
         "priority",
         F.explode("buckets").alias("bucket"),
-        F.lit(2**31).alias("rest"),
+        F.col("size").alias("rest"),
         F.lit(False).alias("visitor"),
     )
     roots = Linker(sets, minhash.shingle_sets, similarity).groups(members)
@@ -113,27 +109,35 @@ def _later_lines(shared: DataFrame, similarity: Jaccard, minhash: MinHash) -> Da
 
 
 def _sign_lines(minhash: MinHash, batch: pa.RecordBatch) -> Columns:
-    """The band keys and numbers of the lines that are not blank, and their count per document."""
+    """The band keys, numbers and texts of the lines that are not blank, and whose they are."""
     split = pc.split_pattern(batch["text"], "\n")
     lines, counts = split.flatten(), split.value_lengths().to_numpy()
     filled = pc.binary_length(pc.ascii_trim_whitespace(lines)).to_numpy() > 0
+    lines = lines.filter(filled)
     return [
-        minhash.band_keys(lines.filter(filled)),
+        minhash.band_keys(lines),
         arrays.ranges(0, counts)[filled].astype(np.int32),
+        *arrays.raw_bytes(lines),
         arrays.sums(filled.astype(np.int64), counts),
         *(batch[name].to_numpy() for name in ROW_KEY),
     ]
 
 
-def _shared_keys(minhash: MinHash, _block_id: int, block: Columns, counted: Columns) -> pa.Table:
-    keys, numbers, counts, rank, variant = block
-    is_shared = counted[0] > 1
-    per_line = is_shared.reshape(-1, minhash.bands).sum(axis=1)
-    per_document = arrays.sums(np.minimum(per_line, 1), counts)
-    buckets = arrays.as_lists(keys[is_shared].view(np.int64), per_line[per_line > 0])
-    lines = pa.StructArray.from_arrays([numbers[per_line > 0], buckets], ["line", "buckets"])
-    found = {"rank": rank, "variant": variant, "shared": arrays.as_lists(lines, per_document)}
-    return pa.table(found).filter(per_document > 0)
+def _with_shared_keys(minhash: MinHash, _id: int, block: Columns, counted: Columns) -> pa.Table:
+    (keys, numbers, data, lengths, counts, rank, variant), (sizes,) = block, counted
+    per_line = (sizes > 1).reshape(-1, minhash.bands).sum(axis=1)
+    chosen = np.flatnonzero(per_line)
+    owner = arrays.owners(counts)[chosen]
+    return pa.table(
+        {
+            "rank": rank[owner],
+            "variant": variant[owner],
+            "line": numbers[chosen],
+            "text": arrays.as_texts(data, lengths).take(chosen).cast(pa.string()),
+            "buckets": arrays.as_lists(keys[sizes > 1].view(np.int64), per_line[chosen]),
+            "sizes": arrays.as_lists(sizes[sizes > 1], per_line[chosen]),
+        }
+    )
 
 
 def _outlined(minhash: MinHash, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

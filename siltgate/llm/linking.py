@@ -153,10 +153,15 @@ def _bitmaps_allow(first: Column, second: Column, similarity: Jaccard) -> Column
     return similarity.met(twice_most, 2 * (first["size"] + second["size"]))
 
 
+def _untied(value: str, node: str) -> Column:
+    """The value with ties broken by the node. Unlike a struct, it aggregates without a sort."""
+    return F.col(value) + F.xxhash64(node) * 1e-22
+
+
 def _with_leaders(members: DataFrame) -> DataFrame:
     """The members that are not alone in their bucket, with its ``leader``."""
     members = members.select(_MEMBER)
-    leader = F.min(F.struct("priority", "node"))["node"].alias("leader")
+    leader = F.min_by("node", _untied("priority", "node")).alias("leader")
     buckets = members.groupBy("bucket").agg(leader, F.count("*").alias("members"))
     return join_per_key(members, buckets.where("members > 1"), ["bucket"], "inner")
 
@@ -175,7 +180,7 @@ def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
         .agg(
             F.sum("count").alias("members"),
             (F.sum("count") - F.max("count")).alias("outsiders"),
-            F.max(F.struct("count", "root"))["root"].alias("largest"),
+            F.max_by("root", _untied("count", "root")).alias("largest"),
         )
     )
     mixed = join_per_key(labelled, buckets.where("outsiders > 0"), ["bucket"], "inner")

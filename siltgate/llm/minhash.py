@@ -14,7 +14,9 @@ import pyarrow.compute as pc
 
 from siltgate.llm import arrays
 
-_EMPTY = np.iinfo(np.uint64).max
+_EMPTY = np.uint32(0xFFFFFFFF)
+_ODD_MULTIPLIER = np.uint32(0x9E3779B1)
+_TEXTS_AT_ONCE = 2_000
 
 
 @dataclass(frozen=True)
@@ -31,41 +33,53 @@ class MinHash:
 
     def shingle_sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each text's distinct shingle hashes in order. Case and outer white space are ignored."""
-        return arrays.sorted_sets(*self._shingles(texts))
+        points = arrays.code_points(self._plain(texts))
+        return arrays.sorted_sets(*arrays.shingles(*points, self.shingle_chars))
 
     def band_keys(self, texts: pa.Array) -> np.ndarray:
-        """``bands`` hashes for each text in turn. No text may be blank."""
-        weights = pc.binary_length(texts).to_numpy().astype(np.int64) + self.bands * self.rows
-        slices = arrays.even_slices(weights, arrays.CACHED_ELEMENTS)
-        parts = [self._band_keys(texts[rows]) for rows in slices]
-        return np.concatenate([np.zeros(0, np.uint64), *parts])
+        """``bands`` hashes for each text in turn."""
+        keys = np.empty((len(texts), self.bands), np.uint64)
+        for first in range(0, len(texts), _TEXTS_AT_ONCE):
+            some = slice(first, first + _TEXTS_AT_ONCE)
+            signatures = _filled(self._smallest_hashes(self._plain(texts[some])))
+            hashed = np.arange(self.bands, dtype=np.uint64).repeat(signatures.shape[1])
+            for row in signatures.reshape(self.rows, -1):
+                hashed = arrays.chain(hashed, row)
+            keys[some] = hashed.reshape(self.bands, -1).T
+        return keys.ravel()
 
-    def _shingles(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        plain = pc.utf8_lower(pc.ascii_trim_whitespace(texts))
-        return arrays.shingles(*arrays.code_points(plain), self.shingle_chars)
+    def _plain(self, texts: pa.Array) -> pa.Array:
+        """The texts as they are compared, filled up with spaces to the length of one shingle."""
+        return pc.utf8_rpad(pc.utf8_lower(pc.ascii_trim_whitespace(texts)), self.shingle_chars)
 
-    def _band_keys(self, texts: pa.Array) -> np.ndarray:
-        keys = np.tile(np.arange(self.bands, dtype=np.uint64)[:, None], len(texts))
-        for row in self._signatures(texts).reshape(self.rows, self.bands, len(texts)):
-            keys = arrays.chain(keys, row)
-        return keys.T.ravel()
+    def _smallest_hashes(self, texts: pa.Array) -> np.ndarray:
+        """One row per cell and one column per text. This pass costs most, so it uses 32 bits."""
+        cells, width = self.bands * self.rows, self.shingle_chars
+        smallest = np.full((len(texts), cells), _EMPTY)
+        sizes = pc.binary_length(texts).to_numpy().astype(np.int64)
+        for some in arrays.even_slices(sizes, arrays.CACHED_ELEMENTS):
+            points, counts = arrays.code_points(texts[some])
+            hashes = np.zeros(len(points), np.uint32)
+            for step in range(width):
+                hashes[: len(points) - step] += points[step:]
+                hashes *= _ODD_MULTIPLIER
+                hashes ^= hashes >> 15
+            hashes *= _ODD_MULTIPLIER
+            places = np.repeat(np.arange(len(counts)) * cells, counts)
+            places += (hashes >> 16) * cells >> 16
+            hashes >>= 1
+            # The last windows of a text would reach into the next one.
+            hashes[np.cumsum(counts)[:, None] - np.arange(1, width)] = _EMPTY
+            np.minimum.at(smallest[some].ravel(), places, hashes)
+        return np.ascontiguousarray(smallest.T)
 
-    def _signatures(self, texts: pa.Array) -> np.ndarray:
-        """One row per cell and one column per text."""
-        cells = self.bands * self.rows
-        hashes, counts = self._shingles(texts)
-        if not counts.all():
-            raise ValueError("A blank text has no signature")
-        hashes = arrays.chain(hashes, cells)
-        cell = (((hashes >> np.uint64(32)) * np.uint64(cells)) >> np.uint64(32)).view(np.int64)
-        signatures = np.full((cells, len(texts)), _EMPTY, np.uint64)
-        np.minimum.at(signatures.ravel(), cell * len(texts) + arrays.owners(counts), hashes >> 1)
 
-        lenders = np.random.RandomState(0)
-        unfinished = np.flatnonzero((signatures == _EMPTY).any(axis=0))
-        while len(unfinished):
-            part = signatures.take(unfinished, axis=1)
-            part = np.where(part == _EMPTY, part[lenders.permutation(cells)], part)
-            signatures[:, unfinished] = part
-            unfinished = unfinished[(part == _EMPTY).any(axis=0)]
-        return signatures
+def _filled(signatures: np.ndarray, lenders: np.random.RandomState | None = None) -> np.ndarray:
+    """Let empty cells borrow until none is left. Only the texts that still have some go on."""
+    lenders = lenders or np.random.RandomState(0)
+    borrowed = signatures[lenders.permutation(len(signatures))]
+    # An empty cell has all bits set, so it takes the borrowed value and no other cell changes.
+    signatures &= borrowed | (signatures != _EMPTY) * _EMPTY
+    if len(unfinished := np.flatnonzero(signatures.max(axis=0) == _EMPTY)):
+        signatures[:, unfinished] = _filled(signatures.take(unfinished, axis=1), lenders)
+    return signatures

@@ -41,6 +41,8 @@ def store_by(rows: DataFrame, key: str, folder: str = "") -> DataFrame:
     name = _new_name()
     path = f"{folder or shared_folder(spark)}/{name}"
     bucketed = rows.write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), key)
+    # Such rows are large and all different, so building dictionaries would be wasted on them.
+    bucketed = bucketed.option("parquet.enable.dictionary", False)
     with _freeing_shuffles(spark):
         bucketed.saveAsTable(name, "parquet", path=path, compression="zstd")
     stored = spark.table(name)

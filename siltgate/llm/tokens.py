@@ -125,8 +125,7 @@ def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     text_edges = np.append(0, np.cumsum(sizes))
     is_edge[spaces[(before > ord(" ")) & ~wide_space]] = is_edge[text_edges] = True
     edges = np.flatnonzero(is_edge)
-    words = pa.LargeStringArray.from_buffers(len(edges) - 1, *map(pa.py_buffer, (edges, data)))
-    return words, np.diff(np.searchsorted(edges, text_edges))
+    return arrays.as_texts(data, np.diff(edges)), np.diff(np.searchsorted(edges, text_edges))
 
 
 def _pieces(
