@@ -44,14 +44,20 @@ def remove_repeats(docs: DataFrame, window: int = 50, group_size: int = 5_000) -
     """
     if window < 1:
         raise ValueError("window must be at least 1")
+    rows = docs.select(columns.doc_id(), *columns.row_key(), "text")
+    marked = rows.join(_anchored_ranges(rows, window), ROW_KEY, "left")
+    # From here on every row has a key of its own, so even very many repeated rows are spread out.
+    marked = store(marked.withColumn("variant", F.monotonically_increasing_id()))
+    suspects, others = (marked.where(f"ranges {test}") for test in ("IS NOT NULL", "IS NULL"))
+
     spans, text = F.col("spans"), F.col("text")
     remaining = let(
         F.regexp_extract_all(text, F.lit(f"[^{BLANK}]+[{BLANK}]*"), 0),
         lambda words: F.array_join(columns.without_ranges(words, spans.start, spans.end), ""),
     )
     return (
-        docs.select(columns.doc_id(), *columns.row_key(), "text")
-        .join(_repeated_spans(docs, window, group_size), ROW_KEY, "left")
+        suspects.join(_repeated_spans(suspects, window, group_size), ROW_KEY, "left")
+        .unionByName(others, allowMissingColumns=True)
         .select(
             "doc_id",
             F.when(spans.isNull(), text).otherwise(remaining).alias("text"),
@@ -60,22 +66,22 @@ def remove_repeats(docs: DataFrame, window: int = 50, group_size: int = 5_000) -
     )
 
 
-def _repeated_spans(docs: DataFrame, window: int, group_size: int) -> DataFrame:
-    texts = docs.select(*columns.row_key(), columns.text())
-    excerpts = texts.dropDuplicates(ROW_KEY).join(_anchored_ranges(texts, window), ROW_KEY)
+def _repeated_spans(suspects: DataFrame, window: int, group_size: int) -> DataFrame:
+    texts = suspects.select(*ROW_KEY, columns.text(), "ranges")
     place = "rank long, variant long, position int"
     schema = ", ".join([place, *(f"{label} long" for label in _LABELS)])
-    suffixes = store(excerpts).mapInArrow(partial(_suffixes, window), schema)
+    suffixes = texts.mapInArrow(partial(_suffixes, window), schema)
     groups = _grouped(suffixes, group_size).repartition("group").sortWithinPartitions("group")
     leaves = groups.mapInArrow(_later_leaves, place)
     found = leaves.groupBy(ROW_KEY).agg(F.sort_array(F.collect_list("position")).alias("positions"))
     spans = _chained(F.col("positions"), window).alias("spans")
-    return store(found.select(*ROW_KEY, spans))
+    return found.select(*ROW_KEY, spans)
 
 
-def _anchored_ranges(texts: DataFrame, window: int) -> DataFrame:
+def _anchored_ranges(rows: DataFrame, window: int) -> DataFrame:
     """Per document, the ``ranges`` of windows whose anchor another document has too."""
     schema = "rank long, variant long, anchor long, first int, count int"
+    texts = rows.select(*ROW_KEY, columns.text())
     anchors = store(texts.mapInArrow(partial(_anchors, window), schema))
     spread = anchors.groupBy("anchor").agg((F.min("rank") < F.max("rank")).alias("is_shared"))
     shared = store(spread.where("is_shared").select("anchor"))
