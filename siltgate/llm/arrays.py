@@ -164,6 +164,8 @@ def text_chunks(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[p
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).to_numpy().astype(np.int64) + _ROW_OVERHEAD_BYTES
         yield from (batch[rows] for rows in even_slices(sizes, max_bytes))
+    # The worker lives on for other tasks, and Arrow would keep this one's memory for itself.
+    pa.default_memory_pool().release_unused()
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:

@@ -31,7 +31,7 @@ _UNSEEN_MASS = 0.01
 _LIKELIHOOD_FLOOR = 1e-4
 _TOLERANCE = 1e-3
 _MAX_STEPS = 100
-_CHUNK_BYTES = 4 << 20
+_CHUNK_BYTES = 2 << 20
 _RESULT = "lang_pred string, score double, mixture array<struct<lang string, share double>>"
 
 
