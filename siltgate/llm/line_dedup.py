@@ -26,32 +26,37 @@ _SHARED = "rank long, variant long, line int, text string, buckets array<long>,
 _OUTLINE = "size long, shared long, bitmap array<long>"
 
 
-def dedup_lines(docs: DataFrame, threshold: float = 0.8, minhash: MinHash = MinHash()) -> DataFrame:
+def dedup_lines(
+    docs: DataFrame, threshold: float = 0.8, minhash: MinHash | None = None
+) -> DataFrame:
     """One row per input row: ``doc_id``, the remaining ``text``, ``n_lines`` and ``removed_lines``.
 
     Lines end at line feeds and are numbered from 0. Two lines link if their sets of character
-    shingles reach the threshold, which ``minhash.recall`` tells the chance of noticing; equal lines
-    always link. Of all lines that links connect, the first one of the smallest id stays.
+    shingles reach the threshold. Unless ``minhash`` is given, its bands are sized to notice 99.7%
+    of the pairs right on the threshold; equal lines always link. Of all lines that links connect,
+    the first one of the smallest id stays.
 
     Blank lines always stay, and a null text stays null and has no lines. Rows with the same id and
     text count as one document and get the same result; different texts under one id are taken in
     a fixed order.
     """
-    cleaned = _cleaned(docs, Jaccard.at_least(threshold), minhash)
+    cleaned = _cleaned(docs, threshold, minhash)
     return cleaned.select("row.doc_id", "text", "n_lines", "removed_lines")
 
 
 def drop_repeated_lines(
-    docs: DataFrame, threshold: float = 0.8, minhash: MinHash = MinHash()
+    docs: DataFrame, threshold: float = 0.8, minhash: MinHash | None = None
 ) -> DataFrame:
     """The rows with their remaining text. Those that lose all their words are left out."""
-    cleaned = _cleaned(docs, Jaccard.at_least(threshold), minhash)
+    cleaned = _cleaned(docs, threshold, minhash)
     survives = (F.size("removed_lines") == 0) | F.col("text").rlike(f"[^{columns.BLANK}]")
     row = F.col("row").withField("text", F.col("text")).alias("row")
     return cleaned.where(survives).select(row).select("row.*")
 
 
-def _cleaned(docs: DataFrame, similarity: Jaccard, minhash: MinHash) -> DataFrame:
+def _cleaned(docs: DataFrame, threshold: float, minhash: MinHash | None) -> DataFrame:
+    similarity = Jaccard.at_least(threshold)
+    minhash = minhash or MinHash.for_similarity(threshold)
     removals = _later_lines(_shared_lines(docs, minhash), similarity, minhash)
     lines, removed = F.col("lines"), F.col("removed")
     remaining = columns.without_ranges(lines, removed, F.transform(removed, lambda at: at + 1))

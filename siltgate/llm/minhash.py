@@ -6,6 +6,7 @@ empty borrow from other cells in a fixed random order, so that two texts still a
 the probability of their Jaccard similarity (Shrivastava, 2017).
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,6 +18,7 @@ from siltgate.llm import arrays
 _EMPTY = np.uint32(0xFFFFFFFF)
 _ODD_MULTIPLIER = np.uint32(0x9E3779B1)
 _TEXTS_AT_ONCE = 2_000
+_LONGEST_BAND = 32
 
 
 @dataclass(frozen=True)
@@ -27,6 +29,23 @@ class MinHash:
     bands: int = 20
     rows: int = 6
 
+    @classmethod
+    def for_similarity(
+        cls, similarity: float, recall: float = 0.997, rows: int | None = None
+    ) -> "MinHash":
+        """The fewest bands that bring two texts of this similarity together with this recall.
+
+        By default a band is as long as such texts agree in a quarter of the time. More ``rows``
+        take more bands, and bring fewer unrelated texts together, which suits a larger corpus.
+        """
+        if not (0 < similarity <= 1 and 0 < recall < 1):
+            raise ValueError("similarity must be above 0 and at most 1, and recall between 0 and 1")
+        lengths = (n for n in range(1, _LONGEST_BAND + 1) if similarity**n >= 0.25)
+        rows = rows or max(lengths, default=1)
+        if similarity == 1:
+            return cls(bands=1, rows=rows)
+        return cls(bands=math.ceil(math.log(1 - recall, 1 - similarity**rows)), rows=rows)
+
     def recall(self, similarity: float) -> float:
         """The probability that two texts of this similarity agree in some band."""
         return 1 - (1 - similarity**self.rows) ** self.bands

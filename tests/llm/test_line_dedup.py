@@ -15,10 +15,10 @@ def characters(line: str) -> set:
     return shingle_set(line.strip(" \t\r\x0b\x0c").lower(), 5)
 
 
-def expected(rows):
+def expected(rows, threshold="0.8"):
     distinct = sorted(set(rows), key=lambda row: (row[0] is None, row[0] or 0))
     lines = [(row, *line) for row in distinct for line in enumerate((row[1] or "").split("\n"))]
-    groups = similar_groups([characters(line) for *_, line in lines], "0.8")
+    groups = similar_groups([characters(line) for *_, line in lines], threshold)
     later = {line[:2] for number, line in enumerate(lines) if groups[number] != number}
     for row in rows:
         own = [] if row[1] is None else row[1].split("\n")
@@ -40,6 +40,24 @@ def test_each_group_of_similar_lines_keeps_its_first(spark, small_blocks):
     assert bag(dedup_lines(documents(spark, rows))) == bag(expected(rows))
 
 
+@pytest.mark.parametrize("threshold", ["0.4", "1"])
+def test_the_bands_follow_the_threshold(spark, threshold):
+    lines = [prose(number, 20) for number in range(40)]
+    rows = list(enumerate([*lines, *(edited(line, range(6), line) for line in lines), lines[0]]))
+
+    found = dedup_lines(documents(spark, rows), float(threshold))
+
+    assert bag(found) == bag(expected(rows, threshold))
+
+
+def test_bands_are_as_few_as_the_recall_allows():
+    assert MinHash.for_similarity(0.8) == MinHash()
+    for similarity, rows in [(0.1, None), (0.5, None), (0.95, None), (0.8, 10)]:
+        sized = MinHash.for_similarity(similarity, 0.99, rows)
+        fewer = MinHash(bands=sized.bands - 1, rows=sized.rows)
+        assert fewer.recall(similarity) < 0.99 <= sized.recall(similarity)
+
+
 def test_only_documents_that_lose_all_their_words_are_dropped(spark):
     docs = documents(spark, [(1, "Menu\nfirst"), (2, "menu\n\nsecond"), (3, "MENU\n "), (4, None)])
 
