@@ -78,13 +78,14 @@ def find_leaks(
     docs: DataFrame,
     benchmark: Benchmark,
     threshold: float = 0.8,
-    index: HammingIndex = HammingIndex(),
+    index: HammingIndex | None = None,
 ) -> DataFrame:
     """One row per input row: ``doc_id``, whether it is ``contaminated``, and its ``leaks``.
 
     A leak names an ``item_id``, the first word (``start``) of the most similar window, and that
     ``similarity``; of equally good windows the earliest is taken. A window is cut short at the end
-    of its text. An exact copy has distance 0 and is always found.
+    of its text. An exact copy has distance 0 and is always found. Unless ``index`` is given, its
+    radius is sized to hold 97% of the windows right on the threshold.
 
     A text that is null or shorter than a shingle is clean. Rows that share an id or have none are
     judged by their own texts, and repeated rows stay repeated.
@@ -107,7 +108,7 @@ def drop_contaminated(
     docs: DataFrame,
     benchmark: Benchmark,
     threshold: float = 0.8,
-    index: HammingIndex = HammingIndex(),
+    index: HammingIndex | None = None,
 ) -> DataFrame:
     """The rows, unchanged, in which ``find_leaks`` finds nothing."""
     matches = _matches(docs, benchmark, threshold, index).select(ROW_KEY)
@@ -115,9 +116,10 @@ def drop_contaminated(
 
 
 def _matches(
-    docs: DataFrame, benchmark: Benchmark, threshold: float, index: HammingIndex
+    docs: DataFrame, benchmark: Benchmark, threshold: float, index: HammingIndex | None
 ) -> DataFrame:
     """Per document and item, the best verified window."""
+    index = index or HammingIndex.for_similarity(threshold)
     stretches = _suspect_stretches(docs, benchmark, threshold)
     candidates = _near_items(_fingerprints(stretches, benchmark, threshold), benchmark, index)
 

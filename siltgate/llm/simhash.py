@@ -5,9 +5,10 @@ A fingerprint has a bit set where more than half of its features' weight has tha
 the tallies of a window are the difference between two running sums.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import batched, combinations
+from itertools import accumulate, batched, combinations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -61,6 +62,18 @@ class HammingIndex:
         if self.blocks not in (2, 4, 8, 16):
             raise ValueError("blocks must be 2, 4, 8 or 16")
 
+    @classmethod
+    def for_similarity(cls, similarity: float, recall: float = 0.97) -> "HammingIndex":
+        """The smallest radius that holds this share of the pairs of this Jaccard similarity.
+
+        Two fingerprints differ in a bit with the probability of their sets' angle, divided by pi.
+        """
+        if not (0 < similarity <= 1 and 0 < recall < 1):
+            raise ValueError("similarity must be above 0 and at most 1, and recall between 0 and 1")
+        differs = math.acos(2 * similarity / (1 + similarity)) / math.pi
+        chances = (math.comb(64, n) * differs**n * (1 - differs) ** (64 - n) for n in range(64))
+        return cls(radius=sum(within < recall for within in accumulate(chances)))
+
     def keys(self, fingerprint: Column) -> Column:
         """An array with each block's number and bits as one integer."""
         keys = (self._bits(fingerprint, n) + (n << self._width()) for n in range(self.blocks))

@@ -68,6 +68,16 @@ def test_leaks_are_those_of_all_windows_and_need_no_python(spark, benchmark, mon
     assert bag(found) == bag((doc_id, bool(own), own) for doc_id, own in leaks)
 
 
+def test_the_radius_follows_the_threshold(spark, benchmark):
+    # Each copy keeps 56 of the item's 86 shingles, a similarity of 0.48.
+    copies = [edited(ITEMS[3], range(5 + n % 20, 65 + n % 20, 10), n) for n in range(60)]
+
+    found = find_leaks(documents(spark, enumerate(copies)), benchmark, threshold=0.45)
+
+    assert HammingIndex.for_similarity(0.8) == HammingIndex()
+    assert found.where("contaminated").count() >= 0.9 * len(copies)
+
+
 def test_case_and_punctuation_hide_no_leak_and_clean_rows_stay(spark, benchmark):
     disguised = "Q:" + ITEMS[1].upper().replace(" ", ",\n") + "?"
 
