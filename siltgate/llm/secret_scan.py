@@ -33,7 +33,10 @@ class KnownForm:
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """An alphabet of keys, and the bits per character from which a window of it looks random."""
+    """An alphabet of keys, and the bits per character from which a window of it looks random.
+
+    ``characters`` lists them as between the brackets of a regular expression, without negation.
+    """
 
     kind: str
     characters: str
@@ -122,7 +125,11 @@ class _Scanner:
     """The compiled patterns. ``any_lead`` matches every text that can have a span."""
 
     def __init__(self, classes: Sequence[CharacterClass], allow_list: Sequence[str]):
-        candidate = f"[{_KEY_CHARACTERS}]{{{min(each.window for each in classes)},}}"
+        if not classes:
+            raise ValueError("classes must not be empty")
+        alphabets = [_KEY_CHARACTERS, *(each.characters for each in classes)]
+        character = "|".join(f"[{alphabet}]" for alphabet in alphabets)
+        candidate = f"(?:{character}){{{min(each.window for each in classes)},}}"
         self.any_lead = "|".join([candidate, *(form.pattern for form in KNOWN_FORMS)])
         self._candidate = re.compile(candidate)
         self._forms = [(form, re.compile(form.pattern, re.ASCII)) for form in KNOWN_FORMS]
