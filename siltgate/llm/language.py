@@ -87,7 +87,13 @@ def language_of(spark: SparkSession, model: LanguageModel, penalty: float = 2.0)
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.4) -> DataFrame:
-    """The rows, unchanged, whose language is determined with at least this score."""
+    """The rows, unchanged, whose language is determined with at least this score.
+
+    Texts that are null or have no letter always go. A model without languages has no grounds to
+    reject any other text, so a corpus without labels is not emptied.
+    """
+    if not model.languages:
+        return docs.where(columns.text().rlike(r"\p{L}"))
     found = language_of(docs.sparkSession, model).alias("found")
     accepted = (F.size("found.mixture") > 0) & (F.col("found.score") >= min_score)
     return docs.select(F.struct("*").alias("row"), found).where(accepted).select("row.*")

@@ -62,6 +62,14 @@ def test_identified_rows_pass_unchanged(spark, model):
     assert bag(kept) == bag(documents(spark, clear))
 
 
+def test_without_labels_only_texts_without_letters_go(spark, no_documents):
+    docs = documents(spark, [(1, "12 + 3"), *ODD_ROWS])
+
+    kept = keep_identified(docs, learn_languages(no_documents))
+
+    assert bag(kept) == bag(documents(spark, [row for row in ODD_ROWS[3:] if row[1]]))
+
+
 def test_nothing_to_learn_from_leaves_everything_undetermined(spark, model, no_documents):
     assert identified(spark, learn_languages(no_documents), ["some text"]) == [("und", 0.0, [])]
     assert keep_identified(no_documents, model).isEmpty()
