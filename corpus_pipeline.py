@@ -15,7 +15,7 @@ from siltgate.llm.storage import store
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the rows that name one, and drop texts in no clear language.
 
-    Null texts and texts without letters go. If no row names a language, all rows go.
+    Null texts and texts without letters go. If no row names a language, all other rows pass.
     """
     return language.keep_identified(docs, language.learn_languages(docs))
 
