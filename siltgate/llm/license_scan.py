@@ -1,10 +1,13 @@
 """Recognise licences by the Dice coefficient between sets of word bigrams.
 
-A licence may be a whole document, a paragraph or a single line, so each of these passages is
+A licence may be a whole document, a paragraph, a line or a sentence, so each of these passages is
 compared. Dice is 2|P & T| / (|P| + |T|) for a passage P and a template T. Their overlap is at most
 |T|, and at most the number of the passage's bigrams that occur in any template. These sizes alone
 rule out nearly every pair, and only the rest is intersected.
 
+No passage has more of a template than its whole document has. A document is therefore only cut
+into passages if it has enough of some template, and they are compared with those templates alone.
+
 The scan is one projection of built-in functions: the templates are constants, and nothing is
 shuffled.
 """
@@ -24,6 +27,7 @@ _COPYRIGHT_NOTICE = (
     r"(?im)^[^\p{L}\n]{0,8}(copyright|\(c\)|©)[ (c)©]{0,8}\d{4}.{0,120}?(?=all rights reserved|$)"
 )
 _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*\n"
+_SENTENCE_BREAK = r"[.!?|]\s"
 _TEMPLATE_TYPE = "array<struct<license string, bigrams array<long>>>"
 
 
@@ -47,12 +51,22 @@ def scan_licenses(
     vocabulary = sorted({bigram for template in compiled for bigram in template["bigrams"]})
     catalog = constant(compiled, _TEMPLATE_TYPE)
 
-    def best_match(bigrams: Column) -> Column:
-        known = F.filter(bigrams, lambda bigram: bigram.isin(vocabulary))
-        return let(known, lambda known: _best_match(known, F.size(bigrams), catalog, threshold))
+    def known(bigrams: Column) -> Column:
+        return F.array_distinct(F.filter(bigrams, lambda bigram: bigram.isin(vocabulary)))
+
+    def by_passage(text: Column, candidates: Column) -> Column:
+        def best_match(bigrams: Column) -> Column:
+            size = F.size(bigrams)
+            return let(known(bigrams), lambda some: _best_match(some, size, candidates, threshold))
+
+        sets = F.transform(_passages(text), lambda passage: F.array_distinct(_bigrams(passage)))
+        return F.when(F.size(candidates) > 0, F.transform(sets, best_match)).otherwise(F.array())
 
-    passages = let(_normalized(columns.text()), _passages)
-    best = F.transform(F.transform(passages, _bigrams), best_match)
+    def by_document(text: Column) -> Column:
+        candidates = let(known(_bigrams(text)), lambda some: _candidates(some, catalog, threshold))
+        return let(candidates, lambda candidates: by_passage(text, candidates))
+
+    best = let(_normalized(columns.text()), by_document)
     matches = F.sort_array(F.filter(best, lambda match: match.isNotNull()))
     first = F.get("matches", 0)
     return docs.select(columns.doc_id(), matches.alias("matches")).select(
@@ -67,7 +81,7 @@ def _compile(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> list[
     """The templates' bigrams, made by the same expressions as those of the documents."""
     given = [{"license": name, "text": text} for name, text in templates]
     rows = literal_frame(spark, given, "license string, text string")
-    bigrams = _bigrams(_normalized(columns.text())).alias("bigrams")
+    bigrams = F.array_distinct(_bigrams(_normalized(columns.text()))).alias("bigrams")
     return [row.asDict() for row in rows.select("license", bigrams).collect()]
 
 
@@ -76,8 +90,9 @@ def _normalized(text: Column) -> Column:
 
 
 def _passages(text: Column) -> Column:
-    lines, paragraphs = F.split(text, "\n"), F.split(text, _PARAGRAPH_BREAK)
-    return F.array_distinct(F.concat(lines, paragraphs, F.array(text)))
+    blocks = F.array_distinct(F.concat(F.split(text, "\n"), F.split(text, _PARAGRAPH_BREAK)))
+    sentences = F.flatten(F.transform(blocks, lambda block: F.split(block, _SENTENCE_BREAK)))
+    return F.array_distinct(F.concat(sentences, blocks, F.array(text)))
 
 
 def _bigrams(passage: Column) -> Column:
@@ -85,7 +100,21 @@ def _bigrams(passage: Column) -> Column:
         firsts = columns.indices(F.size(words) - 1)
         return F.transform(firsts, lambda at: F.xxhash64(words[at], words[at + 1]))
 
-    return F.array_distinct(let(columns.plain_words(passage), hashed))
+    return let(columns.plain_words(passage), hashed)
+
+
+def _candidates(known: Column, catalog: Column, threshold: float) -> Column:
+    """The templates that some passage could match, if a document has these ``known`` bigrams."""
+
+    def within_reach(template: Column) -> Column:
+        def suffices(overlap: Column) -> Column:
+            both_sizes = F.greatest(overlap + F.size(template["bigrams"]), F.lit(1))
+            return 2 * overlap / both_sizes >= threshold
+
+        overlap = F.size(F.array_intersect(known, template["bigrams"]))
+        return suffices(F.size(known)) & let(overlap, suffices)
+
+    return F.filter(catalog, within_reach)
 
 
 def _best_match(known: Column, size: Column, catalog: Column, threshold: float) -> Column:

@@ -19,6 +19,9 @@ def test_notices_headers_and_whole_licences_are_told_apart(spark):
         textwrap.fill(FULL_TEXT["BSD-3-Clause"], 60): "BSD-3-Clause",
         f"{header}\n{prose(0, 900)}": "Apache-2.0",
         f"{prose(1, 99)}\nLicensed under CC BY-NC 4.0.\n{prose(2, 99)}": "CC-BY-NC-4.0",
+        f"{prose(3, 40)}. Released under the MIT License. {prose(4, 40)}": "MIT",
+        f"{prose(5, 9)}! Licensed under the Apache\nLicense, Version 2.0. Enjoy it": "Apache-2.0",
+        "Home | About us | Licensed under CC BY-SA 4.0 | Contact": "CC-BY-SA-4.0",
         "licenced under CC BY 4.0": "CC-BY-4.0",
         "This work is licensed under the GNU General Public License, version 2.": "GPL-2.0",
         "// SPDX-License-Identifier: MPL-2.0": "MPL-2.0",
