@@ -37,7 +37,10 @@ def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the table ``benchmark``; all other rows pass."""
+    """Drop the documents that hold an item of the table ``benchmark``; all other rows pass.
+
+    Thirteen words of an item in a row suffice, since the line stage may have cut into the passage.
+    """
     benchmark = decontamination.prepare_benchmark(read_table(spark, sf_dir, "benchmark"))
     return decontamination.drop_contaminated(docs, benchmark)
 

@@ -7,7 +7,12 @@ the exact weighted Jaccard similarity of window and item then decides.
 
 A window cannot reach the threshold unless that share of its weight is in shingles that the
 benchmark has at all. Only such windows are fingerprinted, which loses nothing and spares nearly
-the whole corpus. Everything is done by built-in functions.
+the whole corpus.
+
+A passage that has lost a line, or that quotes only a part of an item, need not resemble the whole
+item. So every long run of an item's words, a quote, is also looked up exactly.
+
+Everything is done by built-in functions.
 """
 
 from dataclasses import dataclass
@@ -29,22 +34,26 @@ FULL_WEIGHT = 8
 class Benchmark:
     """A benchmark made ready for the search; see ``prepare_benchmark``.
 
-    ``sizes`` are the different numbers of shingles that its items have, in order.
+    ``sizes`` are the different numbers of shingles that its items have, in order. ``quotes`` has
+    the hash and the place of every run of ``quote_shingles`` shingles in an item.
     """
 
     items: DataFrame
     weights: DataFrame
+    quotes: DataFrame
     item_count: int
     sizes: list[int]
     shingle_words: int
+    quote_shingles: int
     tallies: Tallies
 
 
-def prepare_benchmark(items: DataFrame, shingle_words: int = 5) -> Benchmark:
+def prepare_benchmark(items: DataFrame, shingle_words: int = 5, quote_words: int = 13) -> Benchmark:
     """Weigh and fingerprint rows of ``item_id`` and ``text``.
 
     Case, punctuation and layout are ignored. An item with fewer words than a shingle is too short
-    to be evidence and matches nothing. Repeated items count once.
+    to be evidence and matches nothing. Repeated items count once. A quote is a run of at least
+    ``quote_words`` words of one item, and never shorter than a shingle.
     """
     shingles = let(
         columns.plain_words(columns.text()), lambda words: _all_shingles(words, shingle_words)
@@ -71,7 +80,11 @@ def prepare_benchmark(items: DataFrame, shingle_words: int = 5) -> Benchmark:
         tallies.fingerprint(sums, F.sum(mass)).alias("item_print"),
         F.collect_list(F.struct("shingle", "weight", "uses")).alias("bag"),
     )
-    return Benchmark(store(weighed), weights, count, sizes, shingle_words, tallies)
+
+    run = max(quote_words - shingle_words + 1, 1)
+    placed = F.posexplode(_runs(F.col("shingles"), run)).alias("place", "quote")
+    quotes = broadcast_if_small(numbered.select("item", placed), total or 0)
+    return Benchmark(store(weighed), weights, quotes, count, sizes, shingle_words, run, tallies)
 
 
 def find_leaks(
@@ -91,7 +104,7 @@ def find_leaks(
     judged by their own texts, and repeated rows stay repeated.
     """
     leak = F.struct("item_id", "start", "similarity")
-    matches = _matches(docs, benchmark, threshold, index)
+    matches = _matches(_suspect_stretches(docs, benchmark, threshold), benchmark, threshold, index)
     found = matches.groupBy(ROW_KEY).agg(F.sort_array(F.collect_list(leak)).alias("leaks"))
     return (
         docs.select(columns.doc_id(), *columns.row_key())
@@ -110,17 +123,18 @@ def drop_contaminated(
     threshold: float = 0.8,
     index: HammingIndex | None = None,
 ) -> DataFrame:
-    """The rows, unchanged, in which ``find_leaks`` finds nothing."""
-    matches = _matches(docs, benchmark, threshold, index).select(ROW_KEY)
+    """The rows, unchanged, in which ``find_leaks`` finds nothing and that quote no item."""
+    stretches = _suspect_stretches(docs, benchmark, threshold)
+    quoting = stretches.join(_quoted_items(stretches, benchmark), "stretch").select(ROW_KEY)
+    matches = _matches(stretches, benchmark, threshold, index).select(ROW_KEY).union(store(quoting))
     return columns.keyed_rows(docs).join(matches, ROW_KEY, "left_anti").select("row.*")
 
 
 def _matches(
-    docs: DataFrame, benchmark: Benchmark, threshold: float, index: HammingIndex | None
+    stretches: DataFrame, benchmark: Benchmark, threshold: float, index: HammingIndex | None
 ) -> DataFrame:
     """Per document and item, the best verified window."""
     index = index or HammingIndex.for_similarity(threshold)
-    stretches = _suspect_stretches(docs, benchmark, threshold)
     candidates = _near_items(_fingerprints(stretches, benchmark, threshold), benchmark, index)
 
     def common_weight(total: Column, entry: Column) -> Column:
@@ -152,7 +166,7 @@ def _suspect_stretches(docs: DataFrame, benchmark: Benchmark, threshold: float)
     texts = docs.select(*columns.row_key(), columns.text())
     words, at = F.col("words"), F.col("at")
     origins = F.array(at - at % step, at - at % step - step)
-    least_known = threshold * benchmark.sizes[0] / FULL_WEIGHT
+    least_known = min(threshold * benchmark.sizes[0] / FULL_WEIGHT, benchmark.quote_shingles)
     suspects = (
         texts.select(*ROW_KEY, columns.plain_words(F.col("text")).alias("words"))
         .withColumn("at", F.explode(columns.indices(F.size(words) - width + 1)))
@@ -224,6 +238,24 @@ def _near_items(windows: DataFrame, benchmark: Benchmark, index: HammingIndex) -
     )
 
 
+def _quoted_items(stretches: DataFrame, benchmark: Benchmark) -> DataFrame:
+    """Each quoted item with the window that it would fill if the quote went on to both sides."""
+    placed = F.posexplode(_runs(F.col("shingles"), benchmark.quote_shingles)).alias("at", "quote")
+    aligned = F.greatest(F.col("at") - F.col("place"), -F.col("origin"))
+    return (
+        stretches.select("stretch", "origin", placed)
+        .join(benchmark.quotes, "quote")
+        .select("stretch", aligned.alias("at"), "item")
+        .where(F.col("at").between(0, benchmark.sizes[-1] - 1))
+        .distinct()
+    )
+
+
+def _runs(shingles: Column, length: int) -> Column:
+    firsts = columns.indices(F.size(shingles) - length + 1)
+    return F.transform(firsts, lambda at: F.xxhash64(F.slice(shingles, at + 1, length)))
+
+
 def _shingle(words: Column, at: Column, width: int) -> Column:
     return F.xxhash64(*(words[at + step] for step in range(width)))
 

@@ -21,10 +21,10 @@ ROWS = [
 
 @pytest.fixture
 def tables(spark, tmp_path):
-    def write(rows):
+    def write(rows, item=ITEM):
         docs = documents(spark, rows).selectExpr("*", "'xx' AS lang", "0L AS n_chars")
         docs.write.parquet(f"{tmp_path}/documents.parquet")
-        items = frame(spark, [(0, ITEM)], "item_id bigint, text string")
+        items = frame(spark, [(0, item)], "item_id bigint, text string")
         items.write.parquet(f"{tmp_path}/benchmark.parquet")
         return docs, str(tmp_path)
 
@@ -52,5 +52,14 @@ def test_each_stage_removes_its_own_fault_and_nothing_else(spark, tables):
     assert (shortened.text, shortened.n_chars) == (prose(3, 50), len(prose(3, 50)))
 
 
+def test_an_item_that_loses_an_inner_line_is_not_packed(spark, tables):
+    item = f"{prose('head', 20)}\nThe.\n{prose('tail', 19)}"
+    rows = [(1, f"{prose(1, 50)}\nThe."), (2, f"{prose(2, 80)} {item} {prose(-2, 80)}")]
+
+    plan = corpus_pipeline.run(spark, tables(rows, item)[1])
+
+    assert {row.doc_id for row in plan.collect()} == {1}
+
+
 def test_no_documents_give_an_empty_plan(spark, tables):
     assert corpus_pipeline.run(spark, tables([])[1]).isEmpty()

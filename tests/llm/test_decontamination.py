@@ -86,6 +86,21 @@ def test_case_and_punctuation_hide_no_leak_and_clean_rows_stay(spark, benchmark)
     assert bag(kept) == bag(documents(spark, ODD_ROWS))
 
 
+def test_thirteen_words_of_an_item_are_a_quote_wherever_they_stand(spark):
+    item = prose("long item", 150)
+    long_item = prepare_benchmark(frame(spark, [(0, item)], "item_id bigint, text string"))
+    rows = [
+        (length, f"{prose(first, before)} {' '.join(item.split()[first : first + length])}")
+        for length in (12, 13)
+        for first in (0, 70, 137)
+        for before in (0, 69, 140, 146, 290)
+    ]
+
+    kept = drop_contaminated(documents(spark, rows), long_item).select("doc_id", "text")
+
+    assert bag(kept) == bag(row for row in rows if row[0] == 12)
+
+
 @pytest.mark.parametrize("width", [16, 32])
 def test_packed_tallies_give_the_weighted_majority_of_each_bit(spark, width):
     draw = random.Random(width)
