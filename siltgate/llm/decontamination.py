@@ -3,11 +3,11 @@
 Texts are sequences of word shingles. A shingle weighs less the more items have it, so the stock
 phrases of a benchmark prove little. Windows of the items' sizes, at every position of a document,
 get a SimHash fingerprint. A multi-index finds every item of that size within a Hamming radius, and
-the exact weighted Jaccard similarity of window and item then decides.
+the exact share of the item's weight that the window contains then decides.
 
-A window cannot reach the threshold unless that share of its weight is in shingles that the
-benchmark has at all. Only such windows are fingerprinted, which loses nothing and spares nearly
-the whole corpus.
+A window cannot reach the threshold unless its shingles that the benchmark has at all weigh that
+share of the lightest item of its size. Only such windows are fingerprinted, which loses nothing
+and spares nearly the whole corpus.
 
 A passage that has lost a line, or that quotes only a part of an item, need not resemble the whole
 item. So every long run of an item's words, a quote, is also looked up exactly.
@@ -34,8 +34,9 @@ FULL_WEIGHT = 8
 class Benchmark:
     """A benchmark made ready for the search; see ``prepare_benchmark``.
 
-    ``sizes`` are the different numbers of shingles that its items have, in order. ``quotes`` has
-    the hash and the place of every run of ``quote_shingles`` shingles in an item.
+    ``sizes`` are the different numbers of shingles that its items have, in order, and ``lightest``
+    is the least weight of an item of each size. ``quotes`` has the hash and the place of every run
+    of ``quote_shingles`` shingles in an item.
     """
 
     items: DataFrame
@@ -43,6 +44,7 @@ class Benchmark:
     quotes: DataFrame
     item_count: int
     sizes: list[int]
+    lightest: list[int]
     shingle_words: int
     quote_shingles: int
     tallies: Tallies
@@ -81,10 +83,14 @@ def prepare_benchmark(items: DataFrame, shingle_words: int = 5, quote_words: int
         F.collect_list(F.struct("shingle", "weight", "uses")).alias("bag"),
     )
 
+    weighed = store(weighed)
+    least = dict(weighed.groupBy("size").agg(F.min("item_weight")).collect())
+    lightest = [least.get(each, FULL_WEIGHT) for each in sizes]
+
     run = max(quote_words - shingle_words + 1, 1)
     placed = F.posexplode(_runs(F.col("shingles"), run)).alias("place", "quote")
     quotes = broadcast_if_small(numbered.select("item", placed), total or 0)
-    return Benchmark(store(weighed), weights, quotes, count, sizes, shingle_words, run, tallies)
+    return Benchmark(weighed, weights, quotes, count, sizes, lightest, shingle_words, run, tallies)
 
 
 def find_leaks(
@@ -95,16 +101,18 @@ def find_leaks(
 ) -> DataFrame:
     """One row per input row: ``doc_id``, whether it is ``contaminated``, and its ``leaks``.
 
-    A leak names an ``item_id``, the first word (``start``) of the most similar window, and that
-    ``similarity``; of equally good windows the earliest is taken. A window is cut short at the end
-    of its text. An exact copy has distance 0 and is always found. Unless ``index`` is given, its
-    radius is sized to hold 97% of the windows right on the threshold.
+    A window's ``similarity`` is the share of an item's weight that it contains. It matches if that
+    reaches the threshold, or if it lines up with the item at a quote. A leak names an ``item_id``,
+    the first word (``start``) of the most similar match, and its ``similarity``; of equally good
+    windows the earliest is taken. A window is cut short at the end of its text. Exact copies and
+    quotes are always found. Unless ``index`` is given, its radius is sized to hold 97% of the
+    windows that are right on the threshold and as heavy as their item.
 
     A text that is null or shorter than a shingle is clean. Rows that share an id or have none are
     judged by their own texts, and repeated rows stay repeated.
     """
     leak = F.struct("item_id", "start", "similarity")
-    matches = _matches(_suspect_stretches(docs, benchmark, threshold), benchmark, threshold, index)
+    matches = _matches(docs, benchmark, threshold, index)
     found = matches.groupBy(ROW_KEY).agg(F.sort_array(F.collect_list(leak)).alias("leaks"))
     return (
         docs.select(columns.doc_id(), *columns.row_key())
@@ -123,37 +131,42 @@ def drop_contaminated(
     threshold: float = 0.8,
     index: HammingIndex | None = None,
 ) -> DataFrame:
-    """The rows, unchanged, in which ``find_leaks`` finds nothing and that quote no item."""
-    stretches = _suspect_stretches(docs, benchmark, threshold)
-    quoting = stretches.join(_quoted_items(stretches, benchmark), "stretch").select(ROW_KEY)
-    matches = _matches(stretches, benchmark, threshold, index).select(ROW_KEY).union(store(quoting))
+    """The rows, unchanged, in which ``find_leaks`` finds nothing."""
+    matches = _matches(docs, benchmark, threshold, index).select(ROW_KEY)
     return columns.keyed_rows(docs).join(matches, ROW_KEY, "left_anti").select("row.*")
 
 
 def _matches(
-    stretches: DataFrame, benchmark: Benchmark, threshold: float, index: HammingIndex | None
+    docs: DataFrame, benchmark: Benchmark, threshold: float, index: HammingIndex | None
 ) -> DataFrame:
     """Per document and item, the best verified window."""
-    index = index or HammingIndex.for_similarity(threshold)
-    candidates = _near_items(_fingerprints(stretches, benchmark, threshold), benchmark, index)
+    # Two equally heavy bags with this share in common have this Jaccard similarity.
+    index = index or HammingIndex.for_similarity(threshold / (2 - threshold))
+    stretches = _suspect_stretches(docs, benchmark, threshold)
+    near = _near_items(_fingerprints(stretches, benchmark, threshold), benchmark, index)
+    quoted = _quoted_items(stretches, benchmark).withColumn("quoted", F.lit(True))
+    candidates = near.withColumn("quoted", F.lit(False)).unionByName(quoted)
 
     def common_weight(total: Column, entry: Column) -> Column:
         in_window = F.size("window") - F.size(F.array_remove("window", entry["shingle"]))
         return total + entry["weight"] * F.least(entry["uses"], in_window)
 
+    def if_matching(similarity: Column) -> Column:
+        start = (F.col("origin") + F.col("at")).alias("start")
+        match = F.struct((-similarity).alias("negated"), start)
+        return F.when(F.col("quoted") | (similarity >= threshold), match)
+
     common = F.aggregate("bag", F.lit(0).cast("long"), common_weight)
-    similarity = let(common, lambda both: both / (F.col("weight") + F.col("item_weight") - both))
-    start = (F.col("origin") + F.col("at")).alias("start")
-    best = F.min(F.struct((-similarity).alias("negated"), start))
+    best = F.min(let(common / F.col("item_weight"), if_matching))
     verified = (
         candidates.join(stretches, "stretch")
+        .join(benchmark.items.select("item", "item_id", "size", "item_weight", "bag"), "item")
         .withColumn("window", F.slice("shingles", F.col("at") + 1, F.col("size")))
-        .join(benchmark.items.select("item", "item_id", "item_weight", "bag"), "item")
         .groupBy(*ROW_KEY, "item_id")
         .agg(best.alias("best"))
         .select(*ROW_KEY, "item_id", "best.start", (-F.col("best.negated")).alias("similarity"))
     )
-    return store(verified.where(F.col("similarity") >= threshold))
+    return store(verified.where(F.col("similarity").isNotNull()))
 
 
 def _suspect_stretches(docs: DataFrame, benchmark: Benchmark, threshold: float) -> DataFrame:
@@ -191,7 +204,7 @@ def _suspect_stretches(docs: DataFrame, benchmark: Benchmark, threshold: float)
 
 
 def _fingerprints(stretches: DataFrame, benchmark: Benchmark, threshold: float) -> DataFrame:
-    """The ``weight`` and ``print`` of every hopeful window, from running sums over its stretch."""
+    """The ``print`` of every hopeful window, from running sums over its stretch."""
     weight = F.coalesce("weight", F.lit(FULL_WEIGHT))
     lanes = benchmark.tallies.of_feature(F.col("shingle"), weight)
     tallies = {f"tally_{number}": each for number, each in enumerate(lanes)}
@@ -207,6 +220,8 @@ def _fingerprints(stretches: DataFrame, benchmark: Benchmark, threshold: float)
     fingerprint = benchmark.tallies.fingerprint([inside[n] for n in tallies], inside["weight"])
     # Known not to be null, it is not computed a second time for a null test below the next join.
     fingerprint = F.coalesce(fingerprint, F.lit(0)).alias("print")
+    sizes = F.posexplode(constant(benchmark.sizes, "array<int>")).alias("nth", "size")
+    lightest = constant(benchmark.lightest, "array<long>")[F.col("nth")]
     return (
         stretches.select("stretch", F.posexplode("shingles").alias("at", "shingle"))
         .join(benchmark.weights, "shingle", "left")
@@ -214,9 +229,9 @@ def _fingerprints(stretches: DataFrame, benchmark: Benchmark, threshold: float)
         .groupBy("stretch")
         .agg(F.array_prepend(F.sort_array(F.collect_list("running")), nothing).alias("sums"))
         .withColumn("at", F.explode(columns.indices(F.least(length, F.lit(benchmark.sizes[-1])))))
-        .withColumn("size", F.explode(constant(benchmark.sizes, "array<int>")))
-        .where(inside["known"] / inside["weight"] >= threshold)
-        .select("stretch", "at", "size", inside["weight"].alias("weight"), fingerprint)
+        .select("*", sizes)
+        .where(inside["known"] / lightest >= threshold)
+        .select("stretch", "at", "size", fingerprint)
     )
 
 
@@ -234,7 +249,7 @@ def _near_items(windows: DataFrame, benchmark: Benchmark, index: HammingIndex) -
         windows.withColumn("key", F.explode(index.keys(F.col("print"))))
         .join(entries, ["size", "key"])
         .where(index.reports(F.col("key"), F.col("print").bitwiseXOR(F.col("item_print"))))
-        .select("stretch", "at", "size", "weight", "item")
+        .select("stretch", "at", "item")
     )
 
 

@@ -36,9 +36,16 @@ def best_windows(text):
     for item, wanted in bags.items():
         if wanted.keys() & set(own):
             seen = (Counter(own[at : at + wanted.total()]) for at in range(len(own)))
-            scores = [weight(window & wanted) / weight(window | wanted) for window in seen]
-            if max(scores) >= 0.8:
-                yield item, scores.index(max(scores)), max(scores)
+            scores = [weight(window & wanted) / weight(wanted) for window in seen]
+            starts = {at for at, score in enumerate(scores) if score >= 0.8} | {
+                max(at - place, 0)
+                for at, run in enumerate(windows(words(text), 13))
+                for place, quote in enumerate(windows(words(ITEMS[item]), 13))
+                if run == quote
+            }
+            if starts:
+                start = min(starts, key=lambda at: (-scores[at], at))
+                yield item, start, scores[start]
 
 
 def test_leaks_are_those_of_all_windows_and_need_no_python(spark, benchmark, monkeypatch):
@@ -78,6 +85,23 @@ def test_the_radius_follows_the_threshold(spark, benchmark):
     assert found.where("contaminated").count() >= 0.9 * len(copies)
 
 
+def test_one_replaced_word_does_not_hide_an_item_of_thirty_words(spark, benchmark):
+    copies = [f"{prose(n, 40)} {edited(ITEMS[2], [n])} {prose(-n, 40)}" for n in range(30)]
+
+    found = find_leaks(documents(spark, enumerate(copies)), benchmark)
+
+    assert bag(found.select("leaks.item_id")) == bag(([2],) for _ in copies)
+
+
+def test_the_radius_holds_copies_on_the_threshold_that_have_no_quote(spark, benchmark):
+    # Each copy keeps 51 of the item's 86 shingles, and at most 12 words in a row.
+    copies = [edited(ITEMS[3], range(5 + n % 8, 85, 12), n) for n in range(60)]
+
+    found = find_leaks(documents(spark, enumerate(copies)), benchmark, threshold=51 / 86)
+
+    assert found.where("contaminated").count() >= 0.9 * len(copies)
+
+
 def test_case_and_punctuation_hide_no_leak_and_clean_rows_stay(spark, benchmark):
     disguised = "Q:" + ITEMS[1].upper().replace(" ", ",\n") + "?"
 
