@@ -44,6 +44,31 @@ class CharacterClass:
     min_entropy: float
 
 
+def random_entropy(symbols: int, window: int, recall: float = 0.99) -> float:
+    """The entropy that at least this share of the random windows over an alphabet reach.
+
+    Entropy depends only on how often the characters repeat, so all such patterns are counted.
+    """
+
+    def patterns(length: int, most: int) -> Iterator[tuple[int, ...]]:
+        if not length:
+            yield ()
+        for count in range(1, min(length, most) + 1):
+            yield from ((count, *rest) for rest in patterns(length - count, count))
+
+    def entropy(counts: tuple[int, ...]) -> float:
+        return math.log2(window) - sum(count * math.log2(count) for count in counts) / window
+
+    reached = 0
+    for counts in sorted(patterns(window, window), key=entropy, reverse=True):
+        alike = math.prod(map(math.factorial, [*counts, *Counter(counts).values()]))
+        reached += math.perm(symbols, len(counts)) * math.factorial(window) // alike
+        if reached >= recall * symbols**window:
+            break
+    # The margin absorbs the rounding of the running sums in ``window_entropies``.
+    return entropy(counts) - 1e-6
+
+
 KNOWN_FORMS = (
     KnownForm(
         "assign",
@@ -59,6 +84,10 @@ KNOWN_FORMS = (
 CHARACTER_CLASSES = (
     CharacterClass("entropy_hex", "0-9a-fA-F", window=20, min_entropy=3.0),
     CharacterClass("entropy_base32", "A-Z0-9", window=20, min_entropy=3.5),
+    CharacterClass("entropy_base36", "a-z0-9", window=20, min_entropy=random_entropy(36, 20)),
+    CharacterClass(
+        "entropy_base64", "A-Za-z0-9+/_-", window=20, min_entropy=random_entropy(64, 20)
+    ),
     CharacterClass("entropy_base64", "A-Za-z0-9+/_-", window=24, min_entropy=4.05),
 )
 
