@@ -8,11 +8,15 @@ rule out nearly every pair, and only the rest is intersected.
 No passage has more of a template than its whole document has. A document is therefore only cut
 into passages if it has enough of some template, and they are compared with those templates alone.
 
+Nothing need set a licence off from the text around it, so such a document's runs of consecutive
+lines and sentences are compared as well. Of runs that overlap, the closest match counts, because a
+part of one licence often resembles another.
+
 The scan is one projection of built-in functions: the templates are constants, and nothing is
 shuffled.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +32,8 @@ _COPYRIGHT_NOTICE = (
 )
 _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*\n"
 _SENTENCE_BREAK = r"[.!?|]\s"
-_TEMPLATE_TYPE = "array<struct<license string, bigrams array<long>>>"
+_TEMPLATE_TYPE = "array<struct<license string, bigrams array<long>, length int>>"
+_RUNS_TYPE = "array<struct<negated_dice double, negated_end int, license string, start int>>"
 
 
 def scan_licenses(
@@ -60,7 +65,9 @@ def scan_licenses(
             return let(known(bigrams), lambda some: _best_match(some, size, candidates, threshold))
 
         sets = F.transform(_passages(text), lambda passage: F.array_distinct(_bigrams(passage)))
-        return F.when(F.size(candidates) > 0, F.transform(sets, best_match)).otherwise(F.array())
+        runs = _closest_runs(_matching_runs(text, known, candidates, threshold))
+        matches = F.concat(F.transform(sets, best_match), runs)
+        return F.when(F.size(candidates) > 0, matches).otherwise(F.array())
 
     def by_document(text: Column) -> Column:
         candidates = let(known(_bigrams(text)), lambda some: _candidates(some, catalog, threshold))
@@ -81,8 +88,9 @@ def _compile(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> list[
     """The templates' bigrams, made by the same expressions as those of the documents."""
     given = [{"license": name, "text": text} for name, text in templates]
     rows = literal_frame(spark, given, "license string, text string")
-    bigrams = F.array_distinct(_bigrams(_normalized(columns.text()))).alias("bigrams")
-    return [row.asDict() for row in rows.select("license", bigrams).collect()]
+    bigrams = _bigrams(_normalized(columns.text()))
+    fields = F.array_distinct(bigrams).alias("bigrams"), F.size(bigrams).alias("length")
+    return [row.asDict() for row in rows.select("license", *fields).collect()]
 
 
 def _normalized(text: Column) -> Column:
@@ -95,6 +103,73 @@ def _passages(text: Column) -> Column:
     return F.array_distinct(F.concat(sentences, blocks, F.array(text)))
 
 
+def _cuts(text: Column) -> Column:
+    """The places of the words that open a line or a sentence, and last the number of words."""
+
+    def openings(piece: Column) -> Column:
+        return F.transform(columns.plain_words(piece), lambda _, at: at == 0)
+
+    opens = F.flatten(F.transform(F.split(text, rf"\n|{_SENTENCE_BREAK}"), openings))
+    places = F.transform(F.array_append(opens, True), lambda is_cut, at: F.when(is_cut, at))
+    return F.filter(places, lambda at: at.isNotNull())
+
+
+def _matching_runs(
+    text: Column, known: Callable[[Column], Column], catalog: Column, threshold: float
+) -> Column:
+    """From each line or sentence on, the run that matches best; of equally good ones the longest.
+
+    Runs go up to the length at which a whole template, diluted by other words, still matches.
+    """
+    longest = F.ceil(F.array_max(catalog["length"]) * (2 - threshold) / threshold).cast("int")
+
+    def search(bigrams: Column, cuts: Column) -> Column:
+        def best_from(start: Column, nth: Column) -> Column:
+            def best_among(near: Column) -> Column:
+                def run_to(end: Column) -> Column:
+                    def matched(own: Column) -> Column:
+                        return _best_match(own, F.size(own), near, threshold)
+
+                    def placed(match: Column) -> Column:
+                        run = F.struct(match["negated_dice"], -end, match["license"], start)
+                        return F.when(match.isNotNull(), run)
+
+                    own = F.array_distinct(F.slice(bigrams, start + 1, end - start - 1))
+                    return let(let(own, matched), placed)
+
+                later = F.slice(cuts, nth + 2, longest + 1)
+                ends = F.filter(later, lambda end: end - start - 1 <= longest)
+                return F.when(F.size(near) > 0, F.array_min(F.transform(ends, run_to)))
+
+            # A run whose first piece adds no known bigram matches better without that piece.
+            first = known(F.slice(bigrams, start + 1, cuts[nth + 1] - start))
+            ahead = known(F.slice(bigrams, start + 1, longest))
+            near = let(ahead, lambda some: _candidates(some, catalog, threshold))
+            return F.when(F.size(first) > 0, let(near, best_among))
+
+        runs = F.transform(F.slice(cuts, 1, F.size(cuts) - 1), best_from)
+        return F.filter(runs, lambda run: run.isNotNull()).cast(_RUNS_TYPE)
+
+    return let(_bigrams(text), lambda bigrams: let(_cuts(text), lambda cuts: search(bigrams, cuts)))
+
+
+def _closest_runs(runs: Column) -> Column:
+    """The matches of runs, which are in order; of two that overlap, only the closer one stays."""
+
+    def add(kept: Column, run: Column) -> Column:
+        last = F.get(kept, F.size(kept) - 1)
+        is_apart = last.isNull() | (run["start"] >= -last["negated_end"])
+        replaced = F.array_append(F.slice(kept, 1, F.size(kept) - 1), run)
+        return (
+            F.when(is_apart, F.array_append(kept, run))
+            .when(run["negated_dice"] < last["negated_dice"], replaced)
+            .otherwise(kept)
+        )
+
+    kept = F.aggregate(runs, F.array().cast(_RUNS_TYPE), add)
+    return F.transform(kept, lambda run: run.dropFields("negated_end", "start"))
+
+
 def _bigrams(passage: Column) -> Column:
     def hashed(words: Column) -> Column:
         firsts = columns.indices(F.size(words) - 1)

@@ -35,6 +35,32 @@ def test_notices_headers_and_whole_licences_are_told_apart(spark):
     assert [row.license for row in sorted(found.collect())] == list(cases.values())
 
 
+def test_licences_over_several_lines_are_found_without_blank_lines_around(spark):
+    def lines(name, width):
+        return textwrap.fill(" ".join(FULL_TEXT[name].split()), width, break_long_words=False)
+
+    names = ["BSD-2-Clause", "BSD-3-Clause", "MIT", "ISC", "Apache-2.0", "MPL-2.0", "GPL-3.0"]
+    cases = [(lines(name, width), [name]) for name in names for width in (30, 72)]
+    cases += [
+        (f"{lines('BSD-3-Clause', 60)}\n{lines('BSD-2-Clause', 60)}", names[:2]),
+        ("Released under\nthe MIT\nLicense", ["MIT"]),
+    ]
+    texts = [f"{prose(1, 400)}\n{passage}\n{prose(2, 400)}" for passage, _ in cases]
+
+    found = sorted(scan_licenses(documents(spark, enumerate(texts))).collect())
+
+    for row, (_, wanted) in zip(found, cases, strict=True):
+        assert row[1:] == (wanted[0], 1.0, wanted)
+
+
+def test_a_licence_of_several_sentences_is_found_inside_a_line(spark):
+    text = f"{prose(1, 300)}. {' '.join(FULL_TEXT['BSD-3-Clause'].split())} {prose(2, 300)}"
+
+    found = scan_licenses(documents(spark, [(1, text)])).first()
+
+    assert (found.license, found.dice) == ("BSD-3-Clause", 1.0)
+
+
 def test_the_size_bounds_lose_no_match(spark):
     draw = random.Random(0)
     source = prose("terms", 60).split()
