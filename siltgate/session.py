@@ -1,9 +1,13 @@
 """A Spark session for the jobs, and the shared folder for their intermediate results."""
 
+import re
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Mapping
+from collections import Counter
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +22,23 @@ _DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Spark sizes tasks by compressed bytes. Narrow rows take over ten times as much once they are
+# sorted or hashed, so its usual 64 or 128 MB become a gigabyte of memory.
+_TASK_BYTES = 16 << 20
+_TASK_SIZES = (
+    "spark.sql.files.maxPartitionBytes",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes",
+)
+
+# A task that writes to fewer folders than this need not sort its rows. Each open file has buffers.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+
+# Per session: how many ``small_tasks`` blocks are open, and what the first one replaced.
+_open_blocks: Counter[SparkSession] = Counter()
+_replaced: dict[SparkSession, dict[str, str | None]] = {}
+_blocks_lock = threading.Lock()
+
 
 def build_session(config: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. The master and its resources come from ``spark-submit``."""
@@ -54,9 +75,47 @@ def pin(rows: DataFrame, path: str = "") -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def small_tasks(spark: SparkSession) -> Iterator[None]:
+    """Within this block, more data makes more tasks instead of tasks that need more memory.
+
+    Sizes that the session has set lower are kept. Blocks may nest or overlap in several threads;
+    the session has its own settings back when the last one ends.
+    """
+    with _blocks_lock:
+        if not _open_blocks[spark]:
+            larger = [name for name in _TASK_SIZES if _bytes(spark.conf.get(name)) > _TASK_BYTES]
+            settings = dict.fromkeys(larger, str(_TASK_BYTES)) | _OPEN_FILES
+            _replaced[spark] = {name: spark.conf.get(name, None) for name in settings}
+            _configure(spark, settings)
+        _open_blocks[spark] += 1
+    try:
+        yield
+    finally:
+        with _blocks_lock:
+            _open_blocks[spark] -= 1
+            if not _open_blocks[spark]:
+                del _open_blocks[spark]
+                _configure(spark, _replaced.pop(spark))
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> None:
     """Run independent Spark actions at the same time. Wait for all, then raise the first error."""
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     for action in running:
         action.result()
+
+
+def _configure(spark: SparkSession, settings: Mapping[str, str | None]) -> None:
+    for name, value in settings.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
+def _bytes(size: str) -> int:
+    """A size as Spark's settings give it, such as ``64MB`` or ``134217728b``."""
+    number, unit = re.fullmatch(r"([0-9]+)([kmgtp]?)i?b?", size.strip().lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")

@@ -10,7 +10,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from siltgate.session import pin
+from siltgate.session import pin, small_tasks
 
 
 class Location:
@@ -57,9 +57,11 @@ class Location:
     def write_apart(self, rows: DataFrame, label: Column) -> dict[str, str]:
         """Write one subfolder per ``label`` in a single job, and give their names by label.
 
-        There is no shuffle, so a label that most rows have is still written by many tasks.
+        There is no shuffle, so a label that most rows have is still written by many tasks. A task
+        with few labels passes its rows straight to their files, however many rows it makes.
         """
-        rows.withColumn("_part", label).write.partitionBy("_part").parquet(self.uri)
+        with small_tasks(rows.sparkSession):
+            rows.withColumn("_part", label).write.partitionBy("_part").parquet(self.uri)
         return {name.removeprefix("_part="): name for name in self.names() if "=" in name}
 
     def read_json(self) -> Any:

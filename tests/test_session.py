@@ -4,7 +4,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from siltgate.session import pin, shared_folder
+from siltgate.session import pin, shared_folder, small_tasks
 
 
 def test_intermediate_results_go_to_the_configured_shared_folder(spark):
@@ -22,3 +22,18 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
 
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def test_small_tasks_keep_lower_sizes_and_give_the_settings_back_after_a_failure(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1GB")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    before = session.conf.getAll
+
+    with pytest.raises(LookupError), small_tasks(session):
+        with small_tasks(session):
+            assert session.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "16k"
+        assert session.conf.get("spark.sql.files.maxPartitionBytes") == str(16 << 20)
+        raise LookupError
+
+    assert session.conf.getAll == before
