@@ -12,6 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from siltgate.session import pin, small_tasks
 
+# Repeated rows compress to almost nothing, so bytes alone would put millions in one reading task.
+_ROWS_PER_FILE = 500_000
+
 
 class Location:
     """A file or folder, reached through Hadoop's ``FileSystem`` as Spark itself would."""
@@ -60,8 +63,9 @@ class Location:
         There is no shuffle, so a label that most rows have is still written by many tasks. A task
         with few labels passes its rows straight to their files, however many rows it makes.
         """
+        writer = rows.withColumn("_part", label).write.option("maxRecordsPerFile", _ROWS_PER_FILE)
         with small_tasks(rows.sparkSession):
-            rows.withColumn("_part", label).write.partitionBy("_part").parquet(self.uri)
+            writer.partitionBy("_part").parquet(self.uri)
         return {name.removeprefix("_part="): name for name in self.names() if "=" in name}
 
     def read_json(self) -> Any:

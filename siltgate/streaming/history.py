@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from siltgate.errors import StaleCheckpointError
 from siltgate.operators.feed import operation_log
 from siltgate.operators.history import HistorySpec
+from siltgate.session import small_tasks
 from siltgate.sources.feed import ChangeFeed
 from siltgate.sources.location import Location
 from siltgate.sources.silver import SilverTable
@@ -72,9 +73,13 @@ def follow_feed(
 
     checkpoint = checkpoints / binding["checkpoint"]
     changes = feed.stream()
-    run_together(
-        lambda: start_operation_log(changes, log, checkpoint / "operation_log", state_partitions),
-        lambda: start_deliveries(
-            changes.where(spec.relevant), silver, checkpoint / "history", apply
-        ),
-    )
+    # A stream keeps the settings with which it starts.
+    with small_tasks(changes.sparkSession):
+        run_together(
+            lambda: start_operation_log(
+                changes, log, checkpoint / "operation_log", state_partitions
+            ),
+            lambda: start_deliveries(
+                changes.where(spec.relevant), silver, checkpoint / "history", apply
+            ),
+        )

@@ -3,6 +3,10 @@
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from siltgate.operators.history import feed_spec
+from siltgate.sources.feed import ChangeFeed
+from siltgate.streaming.history import follow_feed
+
 
 def test_rows_written_apart_reach_their_files_while_the_task_still_makes_more(
     spark, folder, tmp_path
@@ -20,3 +24,24 @@ def test_rows_written_apart_reach_their_files_while_the_task_still_makes_more(
     written = spark.read.parquet((folder / "rows").uri).groupBy("_part")
     totals = written.agg(F.count("*"), F.bool_or("begun"))
     assert sorted(totals.collect()) == [(0, 1_500_000, True), (1, 1_500_000, True)]
+
+
+def test_the_history_reads_millions_of_equal_changes_in_several_tasks(site, folder, monkeypatch):
+    stamps = ("batch_ts", "commit_timestamp", "commit_batch_ts")
+    changes = site.spark.range(4_500_000, numPartitions=1).selectExpr(
+        *("1L AS id", "'Ann' AS name", "30L AS age"),
+        *("'insert' AS change_type", "0L AS commit_version"),
+        *(f"TIMESTAMP_NTZ '2025-03-01' AS {stamp}" for stamp in stamps),
+    )
+    (folder / "feed").write_apart(changes, F.lit("past"))
+    sizes = []
+
+    def measure(delivery, *_, **__):
+        sizes.extend(size for _, size in delivery.groupBy(F.spark_partition_id()).count().collect())
+
+    monkeypatch.setattr(site.silver, "apply", measure)
+    stores = (site.silver, site.operation_log, site.checkpoints)
+    follow_feed(ChangeFeed(folder / "feed"), feed_spec(["id"], ["name", "age"]), *stores)
+
+    assert sum(sizes) == 4_500_000
+    assert max(sizes) <= 2_000_000
