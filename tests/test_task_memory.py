@@ -3,9 +3,27 @@
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from siltgate import Batch
+from siltgate.operators.gate import ambiguous_merges
 from siltgate.operators.history import feed_spec
+from siltgate.session import pin
 from siltgate.sources.feed import ChangeFeed
 from siltgate.streaming.history import follow_feed
+from tests.support import folder_of, landed, people
+
+
+def most_tasks(spark, group, action):
+    """The result of an action, and the number of tasks in its widest stage."""
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        result = action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds)
+    return result, max(stage.numTasks for stage in stages if stage)
 
 
 def test_rows_written_apart_reach_their_files_while_the_task_still_makes_more(
@@ -45,3 +63,13 @@ def test_the_history_reads_millions_of_equal_changes_in_several_tasks(site, fold
 
     assert sum(sizes) == 4_500_000
     assert max(sizes) <= 2_000_000
+
+
+def test_the_search_for_repeated_keys_takes_more_tasks_for_more_files(spark):
+    batches = {(1, "partial"): people(range(400)), (2, "partial"): people([*range(400), 7])}
+    rows = pin(landed(spark, batches).repartition(40))
+
+    refused, tasks = most_tasks(spark, "repeated keys", lambda: ambiguous_merges(rows, ["id"]))
+
+    assert refused == {Batch(folder_of(2), "partial")}
+    assert tasks >= 10
