@@ -24,6 +24,7 @@ from siltgate.operators.gate import ambiguous_merges
 from siltgate.operators.landing import is_among
 from siltgate.operators.merge import latest_wins_changes, load_changes
 from siltgate.operators.skew import drop_superseded, join_per_key
+from siltgate.session import small_tasks
 from siltgate.sources.feed import ChangeFeed
 from siltgate.sources.location import Location
 from siltgate.sources.tables import SNAPSHOT_AFTER, State, Versioned
@@ -221,7 +222,7 @@ class BronzeTable(Versioned):
     ) -> None:
         first = state["next_commit"]
         loads = [(batch, editions[batch], version) for version, batch in enumerate(batches, first)]
-        with self.root.holding() as hold:
+        with small_tasks(self.spark), self.root.holding() as hold:
             changes = load_changes(stored, rows, batches, self.keys, first, hold)
             self._append(
                 {**state, "schema": schema_text(stored), "loads": state["loads"] + loads},

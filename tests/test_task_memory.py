@@ -9,7 +9,7 @@ from siltgate.operators.history import feed_spec
 from siltgate.session import pin
 from siltgate.sources.feed import ChangeFeed
 from siltgate.streaming.history import follow_feed
-from tests.support import folder_of, landed, people
+from tests.support import bag, folder_of, landed, people
 
 
 def most_tasks(spark, group, action):
@@ -73,3 +73,15 @@ def test_the_search_for_repeated_keys_takes_more_tasks_for_more_files(spark):
 
     assert refused == {Batch(folder_of(2), "partial")}
     assert tasks >= 10
+
+
+def test_a_merge_matches_a_table_of_more_files_in_more_tasks(spark, site, folder):
+    stored = landed(spark, {(1, "full"): people(range(400))}).drop("load_type", "folder")
+    stored.repartition(40).write.parquet((folder / "start").uri)
+    site.bronze.adopt((folder / "start").uri)
+    rows, batch = landed(spark, {(2, "partial"): people([7], 31)}), Batch(folder_of(2), "partial")
+
+    _, tasks = most_tasks(spark, "merge", lambda: site.bronze.commit(rows, [batch], {batch: 0}))
+
+    assert bag(site.bronze.read().select("age")) == {(30,): 399, (31,): 1}
+    assert tasks >= 10
